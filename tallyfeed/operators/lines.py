@@ -52,7 +52,7 @@ def split_fields(lines: DataFrame, delimiter: str = ",") -> DataFrame:
 def _trailing_empty_trimmed(list_sql: str) -> str:
     return (f"CASE WHEN value = '' THEN [''] ELSE "
             f"list_slice({list_sql}, 1, len({list_sql}) - "
-            f"coalesce(list_position(list_transform(list_reverse({list_sql}), x -> x <> ''), true) - 1,"
+            f"coalesce(list_position(list_transform(list_reverse({list_sql}), lambda x: x <> ''), true) - 1,"
             f" len({list_sql}))) END")
 
 

@@ -62,13 +62,16 @@ def _check(aggs: Aggs) -> None:
             raise ValueError(f"{name}: unsupported running operation {op!r}")
 
 
-def _frame(window, exclusive: bool):
+def _frame(window, exclusive: bool, peers: bool = False):
+    if peers:
+        # Value-based frame: ties in the order column are all in or all out.
+        return window.rangeBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
     return window.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
 
 
 def _plain(df: DataFrame, order_cols: Sequence[str], aggs: Aggs, keys: Sequence[str],
-           exclusive: bool) -> DataFrame:
-    w = _frame(Window.partitionBy(*keys).orderBy(*order_cols), exclusive)
+           exclusive: bool, peers: bool = False) -> DataFrame:
+    w = _frame(Window.partitionBy(*keys).orderBy(*order_cols), exclusive, peers)
     out = df
     for name, (op, c) in aggs.items():
         value = _within(op, c).over(w)
@@ -79,7 +82,7 @@ def _plain(df: DataFrame, order_cols: Sequence[str], aggs: Aggs, keys: Sequence[
 
 
 def _chunked(df: DataFrame, order_cols: Sequence[str], aggs: Aggs, keys: Sequence[str],
-             exclusive: bool) -> DataFrame:
+             exclusive: bool, peers: bool = False) -> DataFrame:
     """Scan ``df``, which already carries the chunk column ``_CHUNK``."""
     names = list(aggs)
     values = {f"_scan_v{i}": aggs[n][1] for i, n in enumerate(names)}
@@ -97,7 +100,7 @@ def _chunked(df: DataFrame, order_cols: Sequence[str], aggs: Aggs, keys: Sequenc
         *[_across(ops[v], F.col(v)).over(earlier).alias(f"{v}_b") for v in values])
 
     # Running values inside each (key, chunk).
-    local_w = _frame(Window.partitionBy(*keys, _CHUNK).orderBy(*order_cols), exclusive)
+    local_w = _frame(Window.partitionBy(*keys, _CHUNK).orderBy(*order_cols), exclusive, peers)
     local = staged.select(
         "*", *[_within(ops[v], F.col(v)).over(local_w).alias(f"{v}_l") for v in values])
 
@@ -113,12 +116,16 @@ def _chunked(df: DataFrame, order_cols: Sequence[str], aggs: Aggs, keys: Sequenc
 
 
 def running(df: DataFrame, order: str, aggs: Aggs, keys: Sequence[str] = (),
-            exclusive: bool = False, rows_per_chunk: int | None = None) -> DataFrame:
-    """Add running aggregates per ``keys`` in ascending ``order`` (a unique number).
+            exclusive: bool = False, rows_per_chunk: int | None = None,
+            peers: bool = False) -> DataFrame:
+    """Add running aggregates per ``keys`` in ascending ``order`` (a number).
 
     ``aggs`` maps each output column to ``(op, column)`` with op one of
     ``sum``, ``count``, ``min``, ``max``.  With ``exclusive`` the current row
-    is left out (the aggregate of strictly earlier rows).  Batch frames only.
+    is left out (the aggregate of strictly earlier rows).  ``order`` should be
+    unique within a key; with ``peers`` it may repeat, and rows with an equal
+    order value are treated alike (all included, or with ``exclusive`` all
+    left out).  Batch frames only.
     """
     _check(aggs)
     keys = list(keys)
@@ -126,11 +133,11 @@ def running(df: DataFrame, order: str, aggs: Aggs, keys: Sequence[str] = (),
     stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
                    F.count(F.lit(1)).alias("n")).first()
     if stats is None or stats["n"] <= per_chunk:
-        return _plain(df, [order], aggs, keys, exclusive)
+        return _plain(df, [order], aggs, keys, exclusive, peers)
     chunks = math.ceil(stats["n"] / per_chunk)
     width = max(1, math.ceil((stats["hi"] - stats["lo"] + 1) / chunks))
     chunk = F.floor((F.col(order) - F.lit(stats["lo"])) / F.lit(width)).cast("long")
-    return _chunked(df.withColumn(_CHUNK, chunk), [order], aggs, keys, exclusive)
+    return _chunked(df.withColumn(_CHUNK, chunk), [order], aggs, keys, exclusive, peers)
 
 
 def _text_rank(c: Column) -> Column:
