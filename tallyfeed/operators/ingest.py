@@ -170,6 +170,10 @@ SELECT seq, month, qty, 1 AS one FROM purchase_records WHERE qty IS NOT NULL
 EMPLOYEE_FIELDS = ["seq", "employee_id", "name", "role", "department", "department_id"]
 
 
+# The employee feed as landed.
+EMPLOYEES_SQL = "SELECT seq, employee_id, name, role, department, department_id FROM staff_records"
+
+
 def type_employees(staff: DataFrame) -> DataFrame:
     """Employee feed rows, all six fields unchanged."""
     return staff.select(*EMPLOYEE_FIELDS)
@@ -179,6 +183,12 @@ CLICK_FIELDS = ["user_id", "network_name", "user_ip", "user_country", "website",
                 "time_spent_seconds"]
 
 
+# The visit log as landed.
+CLICKS_SQL = """
+SELECT user_id, network_name, user_ip, user_country, website, time_spent_seconds FROM visit_records
+"""
+
+
 def type_clicks(visits: DataFrame) -> DataFrame:
     """Visit log rows with their six typed fields unchanged."""
     return visits.select(*CLICK_FIELDS)

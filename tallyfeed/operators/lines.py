@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfeed.functions.text import first_two, jvm_split
+from tallyfeed.operators.ingest import VALID_TICKS_SQL
+
+# Every line of the text file.
+TEXT_SCAN_SQL = "SELECT line_no, value FROM text_lines"
 
 
 def first_n(lines: DataFrame, n: int = 10, order: str = "line_no") -> DataFrame:
@@ -85,3 +89,12 @@ def render_tick_lines(ticks: DataFrame) -> DataFrame:
         "offset",
         F.concat_ws(" ", "id", "name", F.col("qty").cast("string"),
                     F.col("time").cast("string"), F.col("row_num").cast("string")).alias("value"))
+
+
+# Valid ticks written back as feed lines.
+RENDER_TICK_LINES_SQL = f"""
+WITH v AS ({VALID_TICKS_SQL})
+SELECT "offset", concat_ws(' ', id, name, CAST(qty AS VARCHAR), CAST(time AS VARCHAR),
+                           CAST(row_num AS VARCHAR)) AS value
+FROM v
+"""
