@@ -148,6 +148,11 @@ g AS (
 )
 """
 
+# Ten buffered row numbers per completed cycle.
+FLUSH_CYCLES_SQL = _CYCLES_SQL + """
+SELECT name, cycle, row_nums FROM g WHERE top = 11
+"""
+
 # Ten buffered row numbers per cycle with true and legacy totals.
 VALUE_STATE_FLUSH_SQL = _CYCLES_SQL + """
 SELECT name, cycle, row_nums, CAST(list_sum(row_nums) AS BIGINT) AS total,

@@ -41,18 +41,19 @@ def build_session(app_name: str = "tallyfeed", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  When
-    neither is set, creates a fresh local folder and registers it, which is
-    only suitable for single-machine runs.
+    Reads ``spark.checkpoint.dir`` (or the folder already registered with the
+    context).  When neither is set, creates a fresh local folder and
+    registers it, which is only suitable for single-machine runs.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = tempfile.mkdtemp(prefix="tallyfeed-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
