@@ -48,7 +48,8 @@ SELECT name, n AS cnt, run AS total, first_t AS first_time, "offset" FROM p WHER
 """
 
 
-def _positions(ticks: DataFrame, rows_per_chunk: int | None) -> DataFrame:
+def positions(ticks: DataFrame, rows_per_chunk: int | None = None) -> DataFrame:
+    """Ticks with ``n``, their position within their name in arrival order."""
     scanned = running(ticks, "offset", {"n": ("count", F.lit(1))}, keys=["name"],
                       rows_per_chunk=rows_per_chunk)
     return scanned.withColumn("n", F.col("n").cast("long"))
@@ -57,7 +58,7 @@ def _positions(ticks: DataFrame, rows_per_chunk: int | None) -> DataFrame:
 def count_evictor_sum(ticks: DataFrame, every: int = 10, keep: int = 6,
                       rows_per_chunk: int | None = None) -> DataFrame:
     """On every ``every``-th tick of a name, aggregate only its last ``keep`` ticks."""
-    pos = _positions(ticks, rows_per_chunk)
+    pos = positions(ticks, rows_per_chunk)
     slot = (F.col("n") - 1) % every + 1
     tail = pos.withColumn("_g", F.floor((F.col("n") - 1) / every).cast("long")).filter(
         slot > every - keep)
@@ -91,7 +92,7 @@ def flush_cycles(ticks: DataFrame, size: int = 10, rows_per_chunk: int | None =
     buffer and is itself discarded.  Returns ``name, cycle, row_nums`` (the
     buffered row numbers in arrival order) for cycles whose trigger arrived.
     """
-    pos = _positions(ticks, rows_per_chunk)
+    pos = positions(ticks, rows_per_chunk)
     span = size + 1
     staged = pos.select(
         "name", "row_num",

@@ -256,3 +256,12 @@ FROM t WHERE pax IS NOT NULL GROUP BY {key}
 PICKUP_PAX_TOTALS_SQL = pax_totals_sql("pickup_loc")
 # Trips and passengers per driver name.
 DRIVER_PAX_TOTALS_SQL = pax_totals_sql("driver_name")
+
+
+# Running count, total and minimum quantity per month.
+RUNNING_MONTH_FOLD_SQL = _PURCHASES + f"""
+SELECT seq, month, count(*) OVER {_MONTH_RUNNING} AS num_products,
+       CAST(sum(qty) OVER {_MONTH_RUNNING} AS BIGINT) AS total_price,
+       min(qty) OVER {_MONTH_RUNNING} AS min_qty
+FROM p
+"""

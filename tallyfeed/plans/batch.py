@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfeed.operators import count_windows, exclusion, ingest, joins, lines, numbers, running
-from tallyfeed.operators import time_windows, visits
+from tallyfeed.operators import time_windows, udf, visits
 from tallyfeed.sources.tables import read_table
 
 
@@ -309,3 +309,62 @@ def bulk_iterate(spark: SparkSession, root: str, iterations: int = 9) -> DataFra
 def sample_hit_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Monte Carlo estimate of pi over the points table."""
     return numbers.sample_hit_ratio(read_table(spark, root, "dart_points"))
+
+
+# --- user-function hooks ----------------------------------------------------------
+
+def _add_one(frame):
+    return frame.assign(one=1)
+
+
+def udf_map(spark: SparkSession, root: str) -> DataFrame:
+    """A user function per row: valid purchases narrowed, with a constant one."""
+    valid = ingest.valid_purchases(read_table(spark, root, "purchase_records"))
+    return udf.map_rows(valid.select("seq", "month", "qty"), _add_one,
+                        "seq long, month string, qty int, one int")
+
+
+def _month_reduce(a: dict, b: dict) -> dict:
+    return {"num_products": a["num_products"] + b["num_products"],
+            "total_price": a["total_price"] + b["total_price"],
+            "min_qty": min(a["min_qty"], b["min_qty"])}
+
+
+def udf_keyed_reduce(spark: SparkSession, root: str) -> DataFrame:
+    """A user reduce folded per month: running count, total and minimum quantity."""
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    valid = ingest.valid_purchases(read_table(spark, root, "purchase_records"))
+    staged = valid.select("seq", "month", F.lit(1).cast("long").alias("num_products"),
+                          F.col("qty").cast("long").alias("total_price"), "qty")
+    staged = staged.withColumnRenamed("qty", "min_qty")
+    schema = T.StructType([T.StructField("num_products", T.LongType()),
+                           T.StructField("total_price", T.LongType()),
+                           T.StructField("min_qty", T.IntegerType())])
+    return udf.keyed_reduce(staged, "month", "seq", ["num_products", "total_price", "min_qty"],
+                            _month_reduce, schema)
+
+
+def _flush_group(frame):
+    import pandas as pd
+
+    if frame["slot"].max() < 11:
+        return pd.DataFrame({"name": pd.Series([], dtype=object),
+                             "cycle": pd.Series([], dtype="int64"),
+                             "row_nums": pd.Series([], dtype=object)})
+    buffered = frame[frame["slot"] <= 10]["row_num"].astype("int32").tolist()
+    return pd.DataFrame({"name": [frame["name"].iloc[0]], "cycle": [int(frame["cycle"].iloc[0])],
+                         "row_nums": [buffered]})
+
+
+def udf_group_reduce(spark: SparkSession, root: str) -> DataFrame:
+    """A user function per sorted group: each name's eleven-tick cycles flushed as lists."""
+    from pyspark.sql import functions as F
+
+    pos = count_windows.positions(_ticks(spark, root))
+    cycles = pos.select("name", "row_num",
+                        (F.floor((F.col("n") - 1) / 11).cast("long") + 1).alias("cycle"),
+                        ((F.col("n") - 1) % 11 + 1).alias("slot"))
+    return udf.group_reduce(cycles, ["name", "cycle"], ["slot"], _flush_group,
+                            "name string, cycle long, row_nums array<int>")
