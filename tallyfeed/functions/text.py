@@ -28,7 +28,8 @@ def jvm_split(value: Column, delimiter: str = ",") -> Column:
     if delimiter == "":
         raise ValueError("delimiter must not be empty")
     pattern = literal_regex(delimiter)
-    stripped = F.regexp_replace(value, f"(?:{pattern})+$", "")
+    # \z is the absolute end; $ would also match before a trailing \r.
+    stripped = F.regexp_replace(value, f"(?:{pattern})+\\z", "")
     return (
         F.when(value.isNull(), F.lit(None))
         .when(value == "", F.array(F.lit("")))

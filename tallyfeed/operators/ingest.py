@@ -17,35 +17,31 @@ from tallyfeed.functions.text import millis_to_timestamp, strict_int
 # ---------------------------------------------------------------------------
 
 
+# A field of id or name: anything but space, tab or carriage return.
+_WORD = r"[^ \t\r]+"
+# Sign and digits that always fit: up to 9 significant digits for an int,
+# 18 for a bigint.  Longer numbers take the slow path with a range check.
+_INT_FITS = r"[+-]?0*[0-9]{1,9}"
+_LONG_FITS = r"[+-]?0*[0-9]{1,18}"
+_NUMBER = r"[+-]?[0-9]+"
+# The whole line; \z is the absolute end, so a trailing \r never matches.
+TICK_FAST_PATTERN = rf"^{_WORD} {_WORD} {_INT_FITS} {_LONG_FITS} {_INT_FITS} *\z"
+TICK_SHAPE_PATTERN = rf"^{_WORD} {_WORD} {_NUMBER} {_NUMBER} {_NUMBER} *\z"
+
+
 def _tick_fields(value: Column) -> Column:
     # Only trailing spaces are dropped; everything else must already be clean.
-    return F.split(F.regexp_replace(value, " +$", ""), " ", -1)
-
-
-def _tick_columns(df: DataFrame) -> DataFrame:
-    fields = F.col("_f")
-    return (
-        df.withColumn("_f", _tick_fields(F.col("value")))
-        .withColumn("_n", F.size(fields))
-        .withColumn("id", F.when(F.col("_n") == 5, F.get(fields, 0)))
-        .withColumn("name", F.when(F.col("_n") == 5, F.get(fields, 1)))
-        .withColumn("qty", F.when(F.col("_n") == 5, strict_int(F.get(fields, 2), "int")))
-        .withColumn("time", F.when(F.col("_n") == 5, strict_int(F.get(fields, 3), "bigint")))
-        .withColumn("row_num", F.when(F.col("_n") == 5, strict_int(F.get(fields, 4), "int")))
-    )
-
-
-def _tick_is_valid() -> Column:
-    return (
-        (F.col("_n") == 5)
-        & (F.col("id") != "")
-        & (F.col("name") != "")
-        & ~F.col("value").contains("\t")
-        & ~F.col("value").contains("\r")
-        & F.col("qty").isNotNull()
-        & F.col("time").isNotNull()
-        & F.col("row_num").isNotNull()
-    )
+    return F.split(F.regexp_replace(value, r" +\z", ""), " ", -1)
+
+
+def _tick_is_valid(value: Column) -> Column:
+    """One regex for nearly every line; the range check only for long numbers."""
+    fields = _tick_fields(value)
+    fits = (F.get(fields, 2).try_cast("int").isNotNull()
+            & F.get(fields, 3).try_cast("bigint").isNotNull()
+            & F.get(fields, 4).try_cast("int").isNotNull())
+    return F.coalesce(value.rlike(TICK_FAST_PATTERN)
+                      | (value.rlike(TICK_SHAPE_PATTERN) & fits), F.lit(False))
 
 
 def parse_tick_lines(lines: DataFrame) -> DataFrame:
@@ -53,19 +49,26 @@ def parse_tick_lines(lines: DataFrame) -> DataFrame:
 
     A line is valid when, after dropping trailing spaces, it splits on single
     spaces into exactly five non-empty fields with ``qty`` and ``row_num``
-    ints and ``time`` a bigint.  ``ts`` is the UTC timestamp of ``time`` ms.
-    Works on batch and streaming frames alike.
+    ints and ``time`` a bigint, each a sign and ASCII digits in range; a tab
+    or carriage return anywhere makes it invalid.  ``ts`` is the UTC
+    timestamp of ``time`` ms.  Validation is a single anchored regex, and the
+    line is split once, in the projection.  Works on batch and streaming
+    frames alike.
     """
-    typed = _tick_columns(lines.select("offset", "value"))
-    return typed.filter(_tick_is_valid()).select(
-        "offset", "id", "name", "qty", "time", "row_num",
-        millis_to_timestamp(F.col("time")).alias("ts"))
+    valid = lines.select("offset", "value").filter(_tick_is_valid(F.col("value")))
+    fields = _tick_fields(F.col("value"))
+    typed = valid.select(
+        "offset",
+        F.get(fields, 0).alias("id"), F.get(fields, 1).alias("name"),
+        F.get(fields, 2).try_cast("int").alias("qty"),
+        F.get(fields, 3).try_cast("bigint").alias("time"),
+        F.get(fields, 4).try_cast("int").alias("row_num"))
+    return typed.withColumn("ts", millis_to_timestamp(F.col("time")))
 
 
 def reject_tick_lines(lines: DataFrame) -> DataFrame:
     """Event feed lines that fail the tick format, unchanged, for quarantine."""
-    typed = _tick_columns(lines.select("offset", "value"))
-    return typed.filter(~F.coalesce(_tick_is_valid(), F.lit(False))).select("offset", "value")
+    return lines.select("offset", "value").filter(~_tick_is_valid(F.col("value")))
 
 
 TICK_RULE_SQL = """

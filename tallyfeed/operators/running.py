@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfeed.operators.ingest import ONGOING_TRIPS_SQL, VALID_PURCHASES_SQL, ongoing_trips, valid_purchases
-from tallyfeed.operators.scan import running
+from tallyfeed.operators.scan import running, scan_bounds
 
 # ---------------------------------------------------------------------------
 # Purchases, keyed by month name (years merge, case matters).
@@ -193,13 +193,14 @@ def running_pax(trips: DataFrame, key: str, rows_per_chunk: int | None = None) -
     It needs ``n`` first, so it is a second chunked scan.
     """
     rides = ongoing_trips(trips).filter(F.col("pax").isNotNull()).select("seq", key, "pax")
+    bounds = scan_bounds(rides, "seq")["seq"]
     counted = running(rides, "seq", {
         "trips": ("count", F.lit(1)),
         "_total": ("sum", F.col("pax").cast("long")),
-    }, keys=[key], rows_per_chunk=rows_per_chunk)
+    }, keys=[key], rows_per_chunk=rows_per_chunk, bounds=bounds)
     termed = counted.withColumn("_term", F.expr("pax div trips"))
     legacy = running(termed, "seq", {"legacy_avg": ("sum", F.col("_term"))},
-                     keys=[key], rows_per_chunk=rows_per_chunk)
+                     keys=[key], rows_per_chunk=rows_per_chunk, bounds=bounds)
     return legacy.select("seq", key, F.col("trips").cast("long").alias("trips"),
                          (F.col("_total") / F.col("trips")).alias("avg_pax"),
                          F.col("legacy_avg").cast("long").alias("legacy_avg"))

@@ -115,9 +115,24 @@ def _chunked(df: DataFrame, order_cols: Sequence[str], aggs: Aggs, keys: Sequenc
     return out.drop(_CHUNK)
 
 
+Bounds = tuple[int, int, int]
+
+
+def scan_bounds(df: DataFrame, *cols: str) -> dict[str, Bounds]:
+    """``(min, max, rows)`` of each order column in one pass, for :func:`running`.
+
+    Chained scans over the same rows can share these, so that sizing the
+    chunks of a later scan does not recompute the earlier ones.
+    """
+    row = df.agg(F.count(F.lit(1)).alias("_n"),
+                 *[F.min(c).alias(f"_lo_{i}") for i, c in enumerate(cols)],
+                 *[F.max(c).alias(f"_hi_{i}") for i, c in enumerate(cols)]).first()
+    return {c: (row[f"_lo_{i}"], row[f"_hi_{i}"], row["_n"]) for i, c in enumerate(cols)}
+
+
 def running(df: DataFrame, order: str, aggs: Aggs, keys: Sequence[str] = (),
             exclusive: bool = False, rows_per_chunk: int | None = None,
-            peers: bool = False) -> DataFrame:
+            peers: bool = False, bounds: Bounds | None = None) -> DataFrame:
     """Add running aggregates per ``keys`` in ascending ``order`` (a number).
 
     ``aggs`` maps each output column to ``(op, column)`` with op one of
@@ -130,13 +145,15 @@ def running(df: DataFrame, order: str, aggs: Aggs, keys: Sequence[str] = (),
     _check(aggs)
     keys = list(keys)
     per_chunk = rows_per_chunk or DEFAULT_ROWS_PER_CHUNK
-    stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats["n"] <= per_chunk:
+    lo, hi, n = bounds if bounds is not None else scan_bounds(df, order)[order]
+    # Without keys a plain window would put every row in one task, so a
+    # keyless scan always uses at least one chunk per shuffle partition.
+    least = 1 if keys else int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if not n or lo is None or (keys and n <= per_chunk):
         return _plain(df, [order], aggs, keys, exclusive, peers)
-    chunks = math.ceil(stats["n"] / per_chunk)
-    width = max(1, math.ceil((stats["hi"] - stats["lo"] + 1) / chunks))
-    chunk = F.floor((F.col(order) - F.lit(stats["lo"])) / F.lit(width)).cast("long")
+    chunks = max(least, math.ceil(n / per_chunk))
+    width = max(1, math.ceil((hi - lo + 1) / chunks))
+    chunk = F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long")
     return _chunked(df.withColumn(_CHUNK, chunk), [order], aggs, keys, exclusive, peers)
 
 

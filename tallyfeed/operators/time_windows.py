@@ -16,16 +16,16 @@ from pyspark.sql import functions as F
 
 from tallyfeed.functions.text import millis_to_timestamp
 from tallyfeed.operators.ingest import VALID_TICKS_SQL
-from tallyfeed.operators.scan import running
+from tallyfeed.operators.scan import Bounds, running, scan_bounds
 
 WATERMARK = "watermark"
 
 
-def with_watermark(ticks: DataFrame, delay_ms: int = 0,
-                   rows_per_chunk: int | None = None) -> DataFrame:
+def with_watermark(ticks: DataFrame, delay_ms: int = 0, rows_per_chunk: int | None = None,
+                   bounds: Bounds | None = None) -> DataFrame:
     """Add ``watermark``: max ``time`` of all earlier-arrived ticks minus ``delay_ms``."""
     scanned = running(ticks, "offset", {"_seen": ("max", F.col("time"))},
-                      exclusive=True, rows_per_chunk=rows_per_chunk)
+                      exclusive=True, rows_per_chunk=rows_per_chunk, bounds=bounds)
     return scanned.withColumn(WATERMARK, F.col("_seen") - F.lit(delay_ms)).drop("_seen")
 
 
@@ -131,16 +131,19 @@ def session_sum(ticks: DataFrame, gap_ms: int = 1000, delay_ms: int = 0,
     Session starts are found with two chunked scans over ``(name, time)``:
     the previous distinct time, then the latest session start so far.
     """
-    marked = with_watermark(ticks, delay_ms, rows_per_chunk)
+    bounds = scan_bounds(ticks, "offset", "time")
+    marked = with_watermark(ticks, delay_ms, rows_per_chunk, bounds["offset"])
     kept = marked.filter(F.col(WATERMARK).isNull()
                          | (F.col("time") + F.lit(gap_ms) > F.col(WATERMARK)))
     prev = running(kept, "time", {"_prev": ("max", F.col("time"))}, keys=["name"],
-                   exclusive=True, rows_per_chunk=rows_per_chunk, peers=True)
+                   exclusive=True, rows_per_chunk=rows_per_chunk, peers=True,
+                   bounds=bounds["time"])
     flagged = prev.withColumn(
         "_opens", F.col("_prev").isNull() | (F.col("time") - F.col("_prev") > F.lit(gap_ms)))
     started = running(flagged, "time",
                       {"_start": ("max", F.when(F.col("_opens"), F.col("time")))},
-                      keys=["name"], rows_per_chunk=rows_per_chunk, peers=True)
+                      keys=["name"], rows_per_chunk=rows_per_chunk, peers=True,
+                      bounds=bounds["time"])
     return (started.groupBy("name", "_start")
             .agg(F.max("time").alias("_last"), _first_time(),
                  F.sum(F.col("row_num").cast("long")).alias("total"),
@@ -189,8 +192,9 @@ def watermark_monotonic(ticks: DataFrame, size_ms: int = 3000,
     Only windows ending at or before the largest event time of the feed are
     emitted; the last windows are still open when the feed ends.
     """
-    marked = with_watermark(ticks, 0, rows_per_chunk)
-    horizon = ticks.agg(F.max("time")).first()[0]
+    bounds = scan_bounds(ticks, "offset", "time")
+    marked = with_watermark(ticks, 0, rows_per_chunk, bounds["offset"])
+    horizon = bounds["time"][1]
     start = _window_start(F.col("time"), size_ms)
     kept = marked.withColumn("_ws", start).filter(_open(F.col("_ws") + F.lit(size_ms)))
     closed = kept.filter(F.col("_ws") + F.lit(size_ms) <= F.lit(horizon))

@@ -35,26 +35,27 @@ SELECT website, count(*) AS visits, count(DISTINCT user_id) AS users
 FROM visit_records GROUP BY website
 """
 
-# Relative standard deviation of the distinct-user sketch: 0.5% keeps every
-# estimate well inside 5% of the exact count.
-SKETCH_RSD = 0.005
+# Log2 of the distinct-user sketch's bucket count: 2^16 buckets give a
+# relative standard error near 0.4%, so every estimate stays well inside 5%.
+SKETCH_LG_K = 16
 # Sketch estimates below this are replaced by an exact count; a site whose
 # true count is under 100 can never be estimated this high.
 EXACT_BELOW = 1000
 
 
-def approx_distinct_users_per_site(visits: DataFrame, rsd: float = SKETCH_RSD,
+def approx_distinct_users_per_site(visits: DataFrame, lg_k: int = SKETCH_LG_K,
                                    exact_below: int = EXACT_BELOW) -> DataFrame:
     """Visits and an estimate of distinct users per website.
 
-    A HyperLogLog++ sketch per website gives the estimate in one pass with a
-    fixed-size buffer per group.  Sites whose estimate is small are counted
-    exactly in a second, narrow pass over just those sites, so small counts
-    are exact while large sites never need an exact distinct.
+    A HyperLogLog sketch per website gives the estimate in one pass; sketches
+    are merged map-side, so a site's buffer never grows with its traffic.
+    Sites whose estimate is small are counted exactly in a second, narrow
+    pass over just those sites, so small counts are exact while large sites
+    never need an exact distinct.
     """
     sketch = visits.groupBy("website").agg(
         F.count(F.lit(1)).alias("visits"),
-        F.approx_count_distinct("user_id", rsd).alias("estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("estimate"))
     small = sketch.filter(F.col("estimate") < exact_below).select("website")
     exact = (visits.join(small, "website", "left_semi")
              .groupBy("website").agg(F.count_distinct("user_id").alias("exact")))

@@ -19,28 +19,35 @@ def _stream(spark, n=22, key="k"):
 
 def test_split_fields_drops_trailing_empty_pieces(spark):
     got = {r.line_no: r.fields for r in
-           lines.split_fields(_lines(spark, ["a,b,,", "a,,b", ",,", "", "plain", ",a"])).collect()}
-    assert got == {0: ["a", "b"], 1: ["a", "", "b"], 2: [], 3: [""], 4: ["plain"], 5: ["", "a"]}
+           lines.split_fields(_lines(spark, ["a,b,,", "a,,b", ",,", "", "plain", ",a", "a,,\r",
+                                              "a, ,", "x\t,"])).collect()}
+    assert got == {0: ["a", "b"], 1: ["a", "", "b"], 2: [], 3: [""], 4: ["plain"], 5: ["", "a"],
+                   6: ["a", "", "\r"], 7: ["a", " "], 8: ["x\t"]}
 
 
 def test_first_two_tokens_edge_cases(spark):
-    df = _lines(spark, ["a b c", "a", "a ", " a", "a  b", "a\tb c", ""])
+    df = _lines(spark, ["a b c", "a", "a ", " a", "a  b", "a\tb c", "", "a \r", "a\tb"])
     got = {r.line_no: (r.first, r.second) for r in lines.first_two_tokens(df).collect()}
     assert got == {0: ("a", "b"), 1: (None, None), 2: (None, None), 3: ("", "a"),
-                   4: ("a", ""), 5: ("a\tb", "c"), 6: (None, None)}
+                   4: ("a", ""), 5: ("a\tb", "c"), 6: (None, None), 7: ("a", "\r"),
+                   8: (None, None)}
 
 
 def test_tick_parsing_and_rejects_partition_the_feed(spark):
     # Made-up feed lines covering the malformed shapes.
     values = ["u1 alpha 5 1000 1", "u2 beta -3 2000 2 ", "u3 gamma 7 3000", "u4 delta x 1 4",
               "", " u5 eps 1 2 3", "u6  eps 1 2 3", "u7\teps\t1\t2\t3", "u8 eps 1 2 3\r",
-              "u9 zeta 2147483648 1 1", "u10 eta +4 -5 006", "u11 theta 1 2 3 4"]
+              "u9 zeta 2147483648 1 1", "u10 eta +4 -5 006", "u11 theta 1 2 3 4",
+              "u12 iota 1 2 3  \r", "u13 kappa 0000000000042 -9223372036854775808 2147483647",
+              "u14 lam 1 9223372036854775808 1", "u15 mu\u00e9 1 2 3   ", "u16 nu 1 2 3\n"]
     df = spark.createDataFrame([(i, None, v) for i, v in enumerate(values)], TICK_LINES)
     ok = {r.offset: (r.id, r.name, r.qty, r.time, r.row_num)
           for r in ingest.parse_tick_lines(df).collect()}
     bad = {r.offset for r in ingest.reject_tick_lines(df).collect()}
     assert ok == {0: ("u1", "alpha", 5, 1000, 1), 1: ("u2", "beta", -3, 2000, 2),
-                  10: ("u10", "eta", 4, -5, 6)}
+                  10: ("u10", "eta", 4, -5, 6),
+                  13: ("u13", "kappa", 42, -9223372036854775808, 2147483647),
+                  15: ("u15", "mu\u00e9", 1, 2, 3)}
     assert bad == set(range(len(values))) - set(ok)
 
 
