@@ -138,8 +138,47 @@ def pax_totals(spark: SparkSession, landing: str, table: str, checkpoint: str, k
     return [sinks.start_upsert_sink(totals, table, checkpoint, trigger)]
 
 
+def running_pax_changelog(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                          key: str, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Publish running trips and average passengers per ``key`` as a changelog table.
+
+    Trips are filtered to ongoing ones before passenger counts are typed;
+    trips without a count are skipped.
+    """
+    trips = ingest.ongoing_trips(landed_stream(spark, landing, schemas.TRIP_RECORDS))
+    rides = trips.filter(F.col("pax").isNotNull()).select("seq", key, "pax")
+    updates = state.ordered_flat_map(rides, [key], "seq", state.pax_step(key),
+                                     state.pax_output(key), state.PAX_STATE)
+    return [sinks.start_changelog_sink(updates, table, checkpoint, trigger=trigger)]
+
+
 # --- purchases and employees ------------------------------------------------------------
 
+def running_purchases_changelog(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                                measure: str = "min", quarantine: str | None = None,
+                                trigger: dict | None = None) -> list[StreamingQuery]:
+    """Publish a running per-month measure of valid purchases as a changelog table.
+
+    ``measure`` is ``min`` (lowest quantity so far) or ``avg`` (count, total,
+    average and the original faulty average).  Records without a quantity go
+    to ``quarantine`` when given.
+    """
+    feed = landed_stream(spark, landing, schemas.PURCHASE_RECORDS)
+    valid = ingest.valid_purchases(feed).select("seq", "month", "qty")
+    if measure == "min":
+        step, out, st = state.running_min_step, state.RUNNING_MIN_OUTPUT, state.RUNNING_MIN_STATE
+    elif measure == "avg":
+        step, out, st = state.month_avg_step, state.MONTH_AVG_OUTPUT, state.MONTH_AVG_STATE
+    else:
+        raise ValueError(f"unknown measure {measure!r}")
+    updates = state.ordered_flat_map(valid, ["month"], "seq", step, out, st)
+    queries = [sinks.start_changelog_sink(updates, table, _sub(checkpoint, "updates"), trigger)]
+    if quarantine:
+        queries.append(sinks.start_file_sink(ingest.purchase_rejects(feed), quarantine,
+                                             _sub(checkpoint, "rejects"), trigger=trigger))
+    return queries
+
+
 def month_purchase_totals(spark: SparkSession, landing: str, table: str, checkpoint: str,
                           quarantine: str | None = None,
                           trigger: dict | None = None) -> list[StreamingQuery]:
