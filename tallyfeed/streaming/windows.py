@@ -1,0 +1,69 @@
+"""Event-time windows as Structured Streaming jobs on Spark's watermark.
+
+These are the live forms of :mod:`tallyfeed.operators.time_windows`.  Spark
+keeps one partial aggregate per open window in the state store, emits each
+window once in append mode when the watermark passes its end, and drops rows
+for windows already closed.  Spark moves the watermark once per micro-batch
+rather than per record, so a stream may keep a few late rows that the exact
+batch rule drops; the batch functions give the exact per-record result.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tallyfeed import schemas
+from tallyfeed.operators import ingest
+from tallyfeed.streaming import sinks
+from tallyfeed.streaming.sources import landed_stream
+
+
+def _ms(value: int) -> str:
+    return f"{value} milliseconds"
+
+
+def _finish(grouped, value: str, window_col: str) -> DataFrame:
+    return grouped.agg(
+        F.min_by("time", "offset").alias("first_time"),
+        F.sum(F.col(value).cast("long")).alias("total"),
+        F.count(F.lit(1)).alias("cnt"),
+    ).select("name", F.col(f"{window_col}.start").alias("window_start"),
+             F.col(f"{window_col}.end").alias("window_end"), "first_time", "total", "cnt")
+
+
+def windowed_totals(ticks: DataFrame, size_ms: int = 3000, slide_ms: int | None = None,
+                    delay_ms: int = 0, value: str = "qty") -> DataFrame:
+    """Per name and tumbling (or sliding) window: first time, total of ``value``, count."""
+    w = F.window("ts", _ms(size_ms), _ms(slide_ms) if slide_ms else None)
+    grouped = ticks.withWatermark("ts", _ms(delay_ms)).groupBy("name", w.alias("w"))
+    return _finish(grouped, value, "w")
+
+
+def session_totals(ticks: DataFrame, gap_ms: int = 1000, delay_ms: int = 0,
+                   value: str = "row_num") -> DataFrame:
+    """Per name and session (split by ``gap_ms``): first time, total of ``value``, count."""
+    grouped = ticks.withWatermark("ts", _ms(delay_ms)).groupBy(
+        "name", F.session_window("ts", _ms(gap_ms)).alias("s"))
+    return _finish(grouped, value, "s")
+
+
+def window_job(spark: SparkSession, landing: str, output: str, checkpoint: str,
+               kind: str = "tumbling", delay_ms: int = 0,
+               trigger: dict | None = None) -> list[StreamingQuery]:
+    """Parse the landed feed and write closed windows once each to ``output``.
+
+    ``kind`` is ``tumbling`` (3 s, sum of qty), ``sliding`` (3 s by 1 s, sum
+    of row_num) or ``session`` (1 s gap, sum of row_num).
+    """
+    ticks = ingest.parse_tick_lines(landed_stream(spark, landing, schemas.TICK_LINES))
+    if kind == "tumbling":
+        result = windowed_totals(ticks, 3000, None, delay_ms, "qty")
+    elif kind == "sliding":
+        result = windowed_totals(ticks, 3000, 1000, delay_ms, "row_num")
+    elif kind == "session":
+        result = session_totals(ticks, 1000, delay_ms, "row_num")
+    else:
+        raise ValueError(f"unknown window kind {kind!r}")
+    return [sinks.start_file_sink(result, output, checkpoint, trigger=trigger)]

@@ -1,0 +1,38 @@
+"""Live window jobs on a small in-order stream built here."""
+
+import os
+
+import pandas as pd
+
+from tallyfeed.session import new_work_dir
+from tallyfeed.streaming import windows
+from tallyfeed.streaming.jobs import run_to_end
+
+
+def _land(spark, folder, start, stop, stamp):
+    # Made-up feed lines: one name, row_num = qty = i, 200 ms apart.
+    rows = [(i, None, f"id{i} k {i} {200 * (i - 1)} {i}") for i in range(start, stop)]
+    pdf = pd.DataFrame(rows, columns=["offset", "landed_at", "value"])
+    path = f"{folder}/part-{start:05d}.parquet"
+    local = path.replace("file:", "", 1)
+    pdf.astype({"landed_at": "datetime64[us, UTC]"}).to_parquet(local)
+    os.utime(local, (stamp, stamp))
+
+
+def test_tumbling_stream_emits_closed_windows_once(spark):
+    work = new_work_dir(spark, "window-stream").replace("file:", "", 1)
+    landing = f"{work}/landing"
+    os.makedirs(landing)
+    _land(spark, landing, 1, 12, 1_000_000)
+    _land(spark, landing, 12, 23, 1_000_100)
+    run_to_end(windows.window_job(spark, landing, f"{work}/out", f"{work}/ckpt",
+                                  kind="tumbling", trigger={"availableNow": True}))
+    got = spark.read.parquet(f"{work}/out").collect()
+    # [0, 3000) closes once the second file moves the watermark to 4200; [3000, 6000) stays open.
+    assert [(r.total, r.cnt, r.first_time) for r in got] == [(120, 15, 0)]
+    _land(spark, landing, 23, 40, 1_000_200)
+    run_to_end(windows.window_job(spark, landing, f"{work}/out", f"{work}/ckpt",
+                                  kind="tumbling", trigger={"availableNow": True}))
+    totals = sorted((r.window_start.timestamp(), r.total) for r in
+                    spark.read.parquet(f"{work}/out").collect())
+    assert [t for _, t in totals][:2] == [120, sum(range(16, 31))]
