@@ -4,7 +4,8 @@
 
 ``DIR`` for input holds the landed tables (``<table>.parquet``).  Single
 result jobs write ``<output>/<JOB>`` as Parquet; the visit-log and cab jobs
-write one folder per branch.
+write one folder per branch, the ingestion jobs a typed table beside a
+quarantine folder, and the export job a text folder.
 """
 
 from __future__ import annotations
@@ -12,12 +13,15 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from tallyfeed.plans import analyses, batch
+from tallyfeed.plans import analyses, batch, ingestion
 from tallyfeed.session import build_session
 
 MULTI_OUTPUT = {
     "click_analysis": analyses.run_click_analysis,
     "cab_trip_analysis": analyses.run_cab_trip_analysis,
+    "ingest_stream_events": ingestion.run_ingest_stream_events,
+    "ingest_purchases": ingestion.run_ingest_purchases,
+    "export_event_lines": ingestion.run_export_event_lines,
 }
 
 
