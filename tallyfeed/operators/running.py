@@ -5,7 +5,7 @@ Each job emits one row per input record, in the record's arrival order
 so a month or destination holding a large share of the feed is spread over
 many tasks.  Final per-key totals are plain two-phase aggregates.
 
-Two of the reference averages carry an arithmetic slip; the true value is
+Two of the original averages carry an arithmetic slip; the true value is
 given and the old one is kept beside it in a ``legacy_*`` column.
 """
 
@@ -217,7 +217,7 @@ def avg_pax_by_driver(trips: DataFrame, rows_per_chunk: int | None = None) -> Da
 
 
 def running_pax_sql(key: str) -> str:
-    """Reference SQL of :func:`running_pax` for ``key``."""
+    """SQL stating the expected result of :func:`running_pax` for ``key``."""
     w = f"(PARTITION BY {key} ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
     return _TRIPS + f"""
 , r AS (
@@ -246,7 +246,7 @@ def pax_totals(trips: DataFrame, key: str) -> DataFrame:
 
 
 def pax_totals_sql(key: str) -> str:
-    """Reference SQL of :func:`pax_totals` for ``key``."""
+    """SQL stating the expected result of :func:`pax_totals` for ``key``."""
     return _TRIPS + f"""
 SELECT {key}, count(*) AS trips, CAST(sum(pax) AS BIGINT) AS total_pax, sum(pax) / count(*) AS avg_pax
 FROM t WHERE pax IS NOT NULL GROUP BY {key}

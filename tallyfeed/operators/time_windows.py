@@ -70,7 +70,7 @@ m AS (
 
 
 def tumbling_sql(size_ms: int = 3000, delay_ms: int = 0) -> str:
-    """Reference SQL of :func:`tumbling_sum`."""
+    """SQL stating the expected result of :func:`tumbling_sum`."""
     return _watermarked_sql(delay_ms) + f"""
 , k AS (
     SELECT *, time - (((time % {size_ms}) + {size_ms}) % {size_ms}) AS ws FROM m
@@ -103,7 +103,7 @@ def sliding_sum(ticks: DataFrame, size_ms: int = 3000, slide_ms: int = 1000, del
 
 
 def sliding_sql(size_ms: int = 3000, slide_ms: int = 1000, delay_ms: int = 0) -> str:
-    """Reference SQL of :func:`sliding_sum`."""
+    """SQL stating the expected result of :func:`sliding_sum`."""
     return _watermarked_sql(delay_ms) + f"""
 , k AS (
     SELECT m.*, ws FROM m,
@@ -154,7 +154,7 @@ def session_sum(ticks: DataFrame, gap_ms: int = 1000, delay_ms: int = 0,
 
 
 def session_sql(gap_ms: int = 1000, delay_ms: int = 0) -> str:
-    """Reference SQL of :func:`session_sum`."""
+    """SQL stating the expected result of :func:`session_sum`."""
     return _watermarked_sql(delay_ms) + f"""
 , k AS (SELECT * FROM m WHERE wm IS NULL OR time + {gap_ms} > wm),
 f AS (

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfeed.operators.joins import broadcast_if_bounded
 from tallyfeed.operators.scan import running_sorted
 
 
@@ -56,7 +57,9 @@ def approx_distinct_users_per_site(visits: DataFrame, lg_k: int = SKETCH_LG_K,
     sketch = visits.groupBy("website").agg(
         F.count(F.lit(1)).alias("visits"),
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("estimate"))
-    small = sketch.filter(F.col("estimate") < exact_below).select("website")
+    # The small-site list is broadcast when bounded, so the log is filtered
+    # map-side and a hot site's rows are never shuffled just to be dropped.
+    small = broadcast_if_bounded(sketch.filter(F.col("estimate") < exact_below).select("website"))
     exact = (visits.join(small, "website", "left_semi")
              .groupBy("website").agg(F.count_distinct("user_id").alias("exact")))
     return (sketch.join(exact, "website", "left")

@@ -1,4 +1,4 @@
-"""Every batch job against reference SQL run by DuckDB over the same tables."""
+"""Every batch job against SQL stating its expected result, run by DuckDB over the same tables."""
 
 import os
 
@@ -70,7 +70,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_dir, folder, name):
+def test_matches_expected_sql(spark, data_dir, folder, name):
     root = os.path.join(data_dir, folder)
     if not os.path.isdir(root):
         root = os.path.join(os.path.dirname(data_dir.rstrip("/")), folder)
