@@ -123,3 +123,27 @@ def test_running_month_avg_matches_row_model(spark, rows, chunk):
     mins = {r.seq: r.min_qty for r in running.running_min(df, rows_per_chunk=chunk).collect()}
     assert avg == {k: v[:4] for k, v in expected.items()}
     assert mins == {k: v[4] for k, v in expected.items()}
+
+
+def _java_split(text, delimiter):
+    """Plain model of the JVM split: trailing empty pieces dropped, '' gives ['']."""
+    if text == "":
+        return [""]
+    pieces = text.split(delimiter)
+    while pieces and pieces[-1] == "":
+        pieces.pop()
+    return pieces
+
+
+@SETTINGS
+@given(values=st.lists(st.text(alphabet=" ,a\tb\r.|é", max_size=12), max_size=25),
+       delimiter=st.sampled_from([",", " ", "|", ".", ", "]))
+def test_jvm_split_matches_model(spark, values, delimiter):
+    from pyspark.sql import functions as F
+
+    from tallyfeed.functions.text import jvm_split
+    from tallyfeed.schemas import TEXT_LINES
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], TEXT_LINES)
+    got = {r.line_no: r.f for r in df.select("line_no", jvm_split(F.col("value"), delimiter).alias("f")).collect()}
+    assert got == {i: _java_split(v, delimiter) for i, v in enumerate(values)}
