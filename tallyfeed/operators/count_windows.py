@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfeed.operators.ingest import VALID_TICKS_SQL
-from tallyfeed.operators.scan import running
+from tallyfeed.operators.scan import Bounds, running
 
 
-def count_trigger_sum(ticks: DataFrame, every: int = 10,
-                      rows_per_chunk: int | None = None) -> DataFrame:
+def count_trigger_sum(ticks: DataFrame, every: int = 10, rows_per_chunk: int | None = None,
+                      offset_bounds: Bounds | None = None) -> DataFrame:
     """On every ``every``-th tick of a name, the cumulative row-number sum and count.
 
     The window never purges, so ``first_time`` stays the name's first tick.
@@ -25,7 +25,7 @@ def count_trigger_sum(ticks: DataFrame, every: int = 10,
         "cnt": ("count", F.lit(1)),
         "total": ("sum", F.col("row_num").cast("long")),
         "_first": ("min", F.struct("offset", "time")),
-    }, keys=["name"], rows_per_chunk=rows_per_chunk)
+    }, keys=["name"], rows_per_chunk=rows_per_chunk, bounds=offset_bounds)
     return scanned.filter(F.col("cnt") % every == 0).select(
         "name", F.col("cnt").cast("long").alias("cnt"), "total",
         F.col("_first.time").alias("first_time"), "offset")
@@ -48,17 +48,19 @@ SELECT name, n AS cnt, run AS total, first_t AS first_time, "offset" FROM p WHER
 """
 
 
-def positions(ticks: DataFrame, rows_per_chunk: int | None = None) -> DataFrame:
+def positions(ticks: DataFrame, rows_per_chunk: int | None = None,
+              offset_bounds: Bounds | None = None) -> DataFrame:
     """Ticks with ``n``, their position within their name in arrival order."""
     scanned = running(ticks, "offset", {"n": ("count", F.lit(1))}, keys=["name"],
-                      rows_per_chunk=rows_per_chunk)
+                      rows_per_chunk=rows_per_chunk, bounds=offset_bounds)
     return scanned.withColumn("n", F.col("n").cast("long"))
 
 
 def count_evictor_sum(ticks: DataFrame, every: int = 10, keep: int = 6,
-                      rows_per_chunk: int | None = None) -> DataFrame:
+                      rows_per_chunk: int | None = None,
+                      offset_bounds: Bounds | None = None) -> DataFrame:
     """On every ``every``-th tick of a name, aggregate only its last ``keep`` ticks."""
-    pos = positions(ticks, rows_per_chunk)
+    pos = positions(ticks, rows_per_chunk, offset_bounds)
     slot = (F.col("n") - 1) % every + 1
     tail = pos.withColumn("_g", F.floor((F.col("n") - 1) / every).cast("long")).filter(
         slot > every - keep)
@@ -85,14 +87,15 @@ SELECT name, n, first_time, total, cnt, "offset" FROM e WHERE n % 10 = 0
 """
 
 
-def flush_cycles(ticks: DataFrame, size: int = 10, rows_per_chunk: int | None = None) -> DataFrame:
+def flush_cycles(ticks: DataFrame, size: int = 10, rows_per_chunk: int | None = None,
+                 offset_bounds: Bounds | None = None) -> DataFrame:
     """Completed buffer cycles per name: ``size`` buffered ticks and one trigger tick.
 
     Ticks ``1..size`` of a cycle are buffered; tick ``size + 1`` flushes the
     buffer and is itself discarded.  Returns ``name, cycle, row_nums`` (the
     buffered row numbers in arrival order) for cycles whose trigger arrived.
     """
-    pos = positions(ticks, rows_per_chunk)
+    pos = positions(ticks, rows_per_chunk, offset_bounds)
     span = size + 1
     staged = pos.select(
         "name", "row_num",
@@ -106,13 +109,14 @@ def flush_cycles(ticks: DataFrame, size: int = 10, rows_per_chunk: int | None =
         "name", "cycle", F.transform("_buf", lambda x: x.getField("row_num")).alias("row_nums"))
 
 
-def value_state_flush(ticks: DataFrame, size: int = 10, rows_per_chunk: int | None = None) -> DataFrame:
+def value_state_flush(ticks: DataFrame, size: int = 10, rows_per_chunk: int | None = None,
+        offset_bounds: Bounds | None = None) -> DataFrame:
     """Flushed buffers with their true sum and the original series total.
 
     ``legacy_total`` is ``10 * last - 50``, what the original series formula
     reduces to for a buffer of ten, rather than the buffer's sum.
     """
-    cycles = flush_cycles(ticks, size, rows_per_chunk)
+    cycles = flush_cycles(ticks, size, rows_per_chunk, offset_bounds)
     last = F.element_at("row_nums", -1).cast("long")
     return cycles.select(
         "name", "cycle", "row_nums",
@@ -120,9 +124,10 @@ def value_state_flush(ticks: DataFrame, size: int = 10, rows_per_chunk: int | No
         (F.lit(10) * last - F.lit(50)).alias("legacy_total"))
 
 
-def list_state_flush(ticks: DataFrame, size: int = 10, rows_per_chunk: int | None = None) -> DataFrame:
+def list_state_flush(ticks: DataFrame, size: int = 10, rows_per_chunk: int | None = None,
+        offset_bounds: Bounds | None = None) -> DataFrame:
     """Flushed buffers with the last row number and the list written as ``[a, b, ...]``."""
-    cycles = flush_cycles(ticks, size, rows_per_chunk)
+    cycles = flush_cycles(ticks, size, rows_per_chunk, offset_bounds)
     text = F.concat(F.lit("["), F.array_join(F.transform("row_nums", lambda x: x.cast("string")), ", "),
                     F.lit("]"))
     return cycles.select("name", "cycle", F.element_at("row_nums", -1).alias("last_row_num"),
@@ -130,9 +135,10 @@ def list_state_flush(ticks: DataFrame, size: int = 10, rows_per_chunk: int | Non
 
 
 def reducing_state_flush(ticks: DataFrame, size: int = 10,
-                         rows_per_chunk: int | None = None) -> DataFrame:
+                         rows_per_chunk: int | None = None,
+        offset_bounds: Bounds | None = None) -> DataFrame:
     """Flushed buffers with the last row number and the buffer's sum as text."""
-    cycles = flush_cycles(ticks, size, rows_per_chunk)
+    cycles = flush_cycles(ticks, size, rows_per_chunk, offset_bounds)
     total = F.aggregate("row_nums", F.lit(0).cast("long"), lambda acc, x: acc + x)
     return cycles.select("name", "cycle", F.element_at("row_nums", -1).alias("last_row_num"),
                          total.cast("string").alias("total"))

@@ -48,9 +48,13 @@ def _bounds(start: Column, size_ms: int) -> list[Column]:
 
 
 def tumbling_sum(ticks: DataFrame, size_ms: int = 3000, delay_ms: int = 0,
-                 rows_per_chunk: int | None = None) -> DataFrame:
-    """Sum of ``qty`` per name and tumbling window, late ticks dropped."""
-    marked = with_watermark(ticks, delay_ms, rows_per_chunk)
+                 rows_per_chunk: int | None = None, offset_bounds: Bounds | None = None) -> DataFrame:
+    """Sum of ``qty`` per name and tumbling window, late ticks dropped.
+
+    ``offset_bounds`` (min, max, rows of ``offset``) may come from the landed
+    table, which saves a pass over the parsed feed.
+    """
+    marked = with_watermark(ticks, delay_ms, rows_per_chunk, offset_bounds)
     start = _window_start(F.col("time"), size_ms)
     kept = marked.withColumn("_ws", start).filter(_open(F.col("_ws") + F.lit(size_ms)))
     return (kept.groupBy("name", "_ws")
@@ -87,10 +91,10 @@ TUMBLING_SUM_SQL = tumbling_sql()
 
 
 def sliding_sum(ticks: DataFrame, size_ms: int = 3000, slide_ms: int = 1000, delay_ms: int = 0,
-                rows_per_chunk: int | None = None) -> DataFrame:
+                rows_per_chunk: int | None = None, offset_bounds: Bounds | None = None) -> DataFrame:
     """Sum of ``row_num`` per name and sliding window; a tick is dropped only
     from those of its windows that its watermark has closed."""
-    marked = with_watermark(ticks, delay_ms, rows_per_chunk)
+    marked = with_watermark(ticks, delay_ms, rows_per_chunk, offset_bounds)
     time = F.col("time")
     last = _window_start(time, slide_ms)
     first = (time - F.lit(size_ms)) - F.pmod(time - F.lit(size_ms), F.lit(slide_ms)) + F.lit(slide_ms)
@@ -122,7 +126,7 @@ SLIDING_SUM_SQL = sliding_sql()
 
 
 def session_sum(ticks: DataFrame, gap_ms: int = 1000, delay_ms: int = 0,
-                rows_per_chunk: int | None = None) -> DataFrame:
+                rows_per_chunk: int | None = None, offset_bounds: Bounds | None = None) -> DataFrame:
     """Sum of ``row_num`` and count per name and session, late ticks dropped.
 
     A tick is late when ``time + gap <= W``.  Kept ticks of a name ordered by
@@ -132,7 +136,7 @@ def session_sum(ticks: DataFrame, gap_ms: int = 1000, delay_ms: int = 0,
     the previous distinct time, then the latest session start so far.
     """
     bounds = scan_bounds(ticks, "offset", "time")
-    marked = with_watermark(ticks, delay_ms, rows_per_chunk, bounds["offset"])
+    marked = with_watermark(ticks, delay_ms, rows_per_chunk, offset_bounds or bounds["offset"])
     kept = marked.filter(F.col(WATERMARK).isNull()
                          | (F.col("time") + F.lit(gap_ms) > F.col(WATERMARK)))
     prev = running(kept, "time", {"_prev": ("max", F.col("time"))}, keys=["name"],
@@ -180,9 +184,11 @@ SESSION_SUM_SQL = session_sql()
 WATERMARK_BOUNDED_SESSION_SQL = session_sql(delay_ms=1000)
 
 
-def watermark_bounded_session(ticks: DataFrame, rows_per_chunk: int | None = None) -> DataFrame:
+def watermark_bounded_session(ticks: DataFrame, rows_per_chunk: int | None = None,
+                              offset_bounds: Bounds | None = None) -> DataFrame:
     """Sessions over the disordered feed with 1 second of tolerated lateness."""
-    return session_sum(ticks, gap_ms=1000, delay_ms=1000, rows_per_chunk=rows_per_chunk)
+    return session_sum(ticks, gap_ms=1000, delay_ms=1000, rows_per_chunk=rows_per_chunk,
+                       offset_bounds=offset_bounds)
 
 
 def watermark_monotonic(ticks: DataFrame, size_ms: int = 3000,
@@ -212,9 +218,9 @@ GROUP BY name, ws
 
 
 def late_data_drop(ticks: DataFrame, size_ms: int = 3000, delay_ms: int = 0,
-                   rows_per_chunk: int | None = None) -> DataFrame:
+                   rows_per_chunk: int | None = None, offset_bounds: Bounds | None = None) -> DataFrame:
     """Ticks a tumbling window job discards because their window had closed."""
-    marked = with_watermark(ticks, delay_ms, rows_per_chunk)
+    marked = with_watermark(ticks, delay_ms, rows_per_chunk, offset_bounds)
     start = _window_start(F.col("time"), size_ms)
     late = marked.withColumn("_ws", start).filter(~_open(F.col("_ws") + F.lit(size_ms)))
     return late.select("offset", "name", "time",

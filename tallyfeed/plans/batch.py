@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfeed.operators import count_windows, exclusion, ingest, joins, lines, numbers, running
 from tallyfeed.operators import time_windows, udf, visits
+from tallyfeed.operators.scan import Bounds, scan_bounds
 from tallyfeed.sources.tables import read_table
 
 
@@ -19,6 +20,11 @@ def _ticks(spark: SparkSession, root: str) -> DataFrame:
     return ingest.parse_tick_lines(read_table(spark, root, "tick_lines"))
 
 
+def _offsets(spark: SparkSession, root: str) -> Bounds:
+    """Offset range and row count of the landed feed, read without parsing a line."""
+    return scan_bounds(read_table(spark, root, "tick_lines"), "offset")["offset"]
+
+
 # --- text files -------------------------------------------------------------
 
 def text_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -70,22 +76,22 @@ def export_event_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def tumbling_sum(spark: SparkSession, root: str) -> DataFrame:
     """Quantity per name in 3-second tumbling windows."""
-    return time_windows.tumbling_sum(_ticks(spark, root))
+    return time_windows.tumbling_sum(_ticks(spark, root), offset_bounds=_offsets(spark, root))
 
 
 def sliding_sum(spark: SparkSession, root: str) -> DataFrame:
     """Row numbers per name in 3-second windows sliding by 1 second."""
-    return time_windows.sliding_sum(_ticks(spark, root))
+    return time_windows.sliding_sum(_ticks(spark, root), offset_bounds=_offsets(spark, root))
 
 
 def session_sum(spark: SparkSession, root: str) -> DataFrame:
     """Sessions per name split by 1-second gaps."""
-    return time_windows.session_sum(_ticks(spark, root))
+    return time_windows.session_sum(_ticks(spark, root), offset_bounds=_offsets(spark, root))
 
 
 def watermark_bounded_session(spark: SparkSession, root: str) -> DataFrame:
     """Sessions with 1 second of tolerated disorder."""
-    return time_windows.watermark_bounded_session(_ticks(spark, root))
+    return time_windows.watermark_bounded_session(_ticks(spark, root), offset_bounds=_offsets(spark, root))
 
 
 def watermark_monotonic(spark: SparkSession, root: str) -> DataFrame:
@@ -95,32 +101,32 @@ def watermark_monotonic(spark: SparkSession, root: str) -> DataFrame:
 
 def late_data_drop(spark: SparkSession, root: str) -> DataFrame:
     """Ticks a tumbling window job drops as late."""
-    return time_windows.late_data_drop(_ticks(spark, root))
+    return time_windows.late_data_drop(_ticks(spark, root), offset_bounds=_offsets(spark, root))
 
 
 def count_trigger_sum(spark: SparkSession, root: str) -> DataFrame:
     """Cumulative sums on every tenth tick of a name."""
-    return count_windows.count_trigger_sum(_ticks(spark, root))
+    return count_windows.count_trigger_sum(_ticks(spark, root), offset_bounds=_offsets(spark, root))
 
 
 def count_evictor_sum(spark: SparkSession, root: str) -> DataFrame:
     """Sums of the last six ticks on every tenth tick of a name."""
-    return count_windows.count_evictor_sum(_ticks(spark, root))
+    return count_windows.count_evictor_sum(_ticks(spark, root), offset_bounds=_offsets(spark, root))
 
 
 def value_state_flush(spark: SparkSession, root: str) -> DataFrame:
     """Flushed ten-tick buffers with true and legacy totals."""
-    return count_windows.value_state_flush(_ticks(spark, root))
+    return count_windows.value_state_flush(_ticks(spark, root), offset_bounds=_offsets(spark, root))
 
 
 def list_state_flush(spark: SparkSession, root: str) -> DataFrame:
     """Flushed ten-tick buffers written as lists."""
-    return count_windows.list_state_flush(_ticks(spark, root))
+    return count_windows.list_state_flush(_ticks(spark, root), offset_bounds=_offsets(spark, root))
 
 
 def reducing_state_flush(spark: SparkSession, root: str) -> DataFrame:
     """Flushed ten-tick buffers summed as text."""
-    return count_windows.reducing_state_flush(_ticks(spark, root))
+    return count_windows.reducing_state_flush(_ticks(spark, root), offset_bounds=_offsets(spark, root))
 
 
 # --- cab trips ---------------------------------------------------------------
@@ -362,7 +368,7 @@ def udf_group_reduce(spark: SparkSession, root: str) -> DataFrame:
     """A user function per sorted group: each name's eleven-tick cycles flushed as lists."""
     from pyspark.sql import functions as F
 
-    pos = count_windows.positions(_ticks(spark, root))
+    pos = count_windows.positions(_ticks(spark, root), offset_bounds=_offsets(spark, root))
     cycles = pos.select("name", "row_num",
                         (F.floor((F.col("n") - 1) / 11).cast("long") + 1).alias("cycle"),
                         ((F.col("n") - 1) % 11 + 1).alias("slot"))

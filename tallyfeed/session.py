@@ -23,6 +23,8 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # min/max/count of a plain column are answered from Parquet footers.
+    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 
