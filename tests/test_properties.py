@@ -45,7 +45,7 @@ def test_tumbling_matches_row_model(spark, rows, chunk):
             if slot[0] is None:
                 slot[0] = time
             slot[1] += qty
-    got = {(r.name, int(r.window_start.timestamp() * 1000)): [r.first_time, r.total]
+    got = {(r.name, round(r.window_start.timestamp() * 1000)): [r.first_time, r.total]
            for r in time_windows.tumbling_sum(_ticks(spark, rows), rows_per_chunk=chunk).collect()}
     assert got == dict(expected)
 
@@ -69,7 +69,7 @@ def test_sessions_match_row_model(spark, rows, chunk):
             session.append(item)
         if session:
             expected.add(_close(name, session))
-    got = {(r.name, int(r.session_start.timestamp() * 1000), int(r.session_end.timestamp() * 1000),
+    got = {(r.name, round(r.session_start.timestamp() * 1000), round(r.session_end.timestamp() * 1000),
             r.first_time, r.total, r.cnt)
            for r in time_windows.session_sum(_ticks(spark, rows), rows_per_chunk=chunk).collect()}
     assert got == expected
