@@ -30,6 +30,10 @@ from pyspark.sql import functions as F
 # single task handles, so this bounds per-task work regardless of key skew.
 DEFAULT_ROWS_PER_CHUNK = 4_000_000
 
+# Most chunk edges a sorted scan evaluates per row: a comparison tree of this
+# many leaves stays eleven levels deep; past that, chunks grow instead.
+MAX_SORTED_CHUNKS = 1024
+
 Aggs = Mapping[str, tuple[str, Column]]
 
 _CHUNK = "_scan_chunk"
@@ -191,7 +195,8 @@ def _bucket(point: Column, bounds: list[tuple], kinds: list[str], lo: int, hi: i
 
 def running_sorted(df: DataFrame, order: Sequence[tuple[str, bool]], aggs: Aggs,
                    keys: Sequence[str] = (), exclusive: bool = False,
-                   chunks: int | None = None, sample_per_chunk: int = 64) -> DataFrame:
+                   chunks: int | None = None, sample_per_chunk: int = 64,
+                   rows_per_chunk: int | None = None) -> DataFrame:
     """Like :func:`running` for a composite order of numeric or string columns.
 
     ``order`` lists ``(column, descending)`` pairs and must be unique within a
@@ -210,8 +215,11 @@ def running_sorted(df: DataFrame, order: Sequence[tuple[str, bool]], aggs: Aggs,
     point = F.struct(*[m.alias(f"k{i}") for i, (m, _) in enumerate(mapped)])
     kinds = [k for _, k in mapped]
     total = df.count()
-    if total == 0:
+    per_chunk = rows_per_chunk or DEFAULT_ROWS_PER_CHUNK
+    if total == 0 or (keys and chunks is None and total <= per_chunk):
+        # Small keyed input: one window per key is cheaper and still bounded.
         return _plain(df, sort_cols, aggs, keys, exclusive)
+    n_chunks = min(MAX_SORTED_CHUNKS, max(n_chunks, math.ceil(total / per_chunk)))
     fraction = min(1.0, n_chunks * sample_per_chunk / total)
     sample = sorted(tuple(r) for r in df.select(point.alias("p")).sample(fraction, seed=17)
                     .select("p.*").collect() if None not in tuple(r))
