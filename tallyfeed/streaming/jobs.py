@@ -205,6 +205,23 @@ def department_exclusion_totals(spark: SparkSession, landing: str, exclusions: D
     return [sinks.start_upsert_sink(totals, table, checkpoint, trigger)]
 
 
+def broadcast_exclude_count_changelog(spark: SparkSession, landing: str, exclusions: DataFrame,
+                                      table: str, checkpoint: str,
+                                      trigger: dict | None = None) -> list[StreamingQuery]:
+    """Publish, for each kept feed row, its department's kept and total rows so far.
+
+    The exclusion list, reduced to each id's earliest effective position, is
+    shared with every task (broadcast when its size is bounded) and applied
+    from that position on.  Kept and total counts live in keyed state.
+    """
+    staff = landed_stream(spark, landing, schemas.STAFF_RECORDS)
+    flagged = exclusion.flag_excluded(staff, exclusions).select(
+        "seq", "employee_id", "department", "excluded")
+    updates = state.ordered_flat_map(flagged, ["department"], "seq", state.exclusion_count_step,
+                                     state.EXCLUSION_COUNT_OUTPUT, state.EXCLUSION_COUNT_STATE)
+    return [sinks.start_changelog_sink(updates, table, checkpoint, trigger=trigger)]
+
+
 # --- integers and messages ----------------------------------------------------------------
 
 def parity_split_files(spark: SparkSession, landing: str, root: str, quarantine: str,

@@ -147,3 +147,22 @@ def pax_output(key_name: str) -> T.StructType:
 
 PAX_STATE = T.StructType([T.StructField("n", T.LongType()), T.StructField("total", T.LongType()),
                           T.StructField("legacy", T.LongType())])
+
+
+def exclusion_count_step(key: tuple, rows: pd.DataFrame, previous: tuple | None):
+    """Per department: kept and total rows so far; excluded rows count but emit nothing."""
+    kept0, total0 = previous if previous is not None else (0, 0)
+    excluded = rows["excluded"].astype(bool)
+    total = pd.Series(range(total0 + 1, total0 + len(rows) + 1), dtype="int64")
+    kept = (~excluded).astype("int64").cumsum() + kept0
+    out = pd.DataFrame({"seq": rows["seq"].astype("int64"), "employee_id": rows["employee_id"],
+                        "department": key[0], "kept": kept, "total": total})[~excluded.values]
+    return out.reset_index(drop=True), (int(kept.iloc[-1]), int(total.iloc[-1]))
+
+
+EXCLUSION_COUNT_OUTPUT = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("employee_id", T.StringType()),
+    T.StructField("department", T.StringType()), T.StructField("kept", T.LongType()),
+    T.StructField("total", T.LongType())])
+EXCLUSION_COUNT_STATE = T.StructType([T.StructField("kept", T.LongType()),
+                                      T.StructField("total", T.LongType())])
