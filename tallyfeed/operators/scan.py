@@ -122,16 +122,27 @@ def _chunked(df: DataFrame, order_cols: Sequence[str], aggs: Aggs, keys: Sequenc
 Bounds = tuple[int, int, int]
 
 
+# Share of rows left out at each end when choosing the chunking range, so a
+# few extreme order values cannot stretch the range and crowd all other rows
+# into one chunk.  Rows outside the range still get their own, ordered chunks.
+ROBUST_TAIL = 0.001
+
+
 def scan_bounds(df: DataFrame, *cols: str) -> dict[str, Bounds]:
-    """``(min, max, rows)`` of each order column in one pass, for :func:`running`.
+    """Chunking range and row count of each order column in one pass, for :func:`running`.
 
-    Chained scans over the same rows can share these, so that sizing the
-    chunks of a later scan does not recompute the earlier ones.
+    The range is the approximate ``ROBUST_TAIL`` and ``1 - ROBUST_TAIL``
+    quantiles rather than the extremes.  Chained scans over the same rows can
+    share these bounds, so sizing a later scan does not recompute earlier ones.
     """
     row = df.agg(F.count(F.lit(1)).alias("_n"),
-                 *[F.min(c).alias(f"_lo_{i}") for i, c in enumerate(cols)],
-                 *[F.max(c).alias(f"_hi_{i}") for i, c in enumerate(cols)]).first()
-    return {c: (row[f"_lo_{i}"], row[f"_hi_{i}"], row["_n"]) for i, c in enumerate(cols)}
+                 *[F.percentile_approx(c, [ROBUST_TAIL, 1 - ROBUST_TAIL], 10_000).alias(f"_q_{i}")
+                   for i, c in enumerate(cols)]).first()
+    out = {}
+    for i, c in enumerate(cols):
+        q = row[f"_q_{i}"]
+        out[c] = (q[0], q[1], row["_n"]) if q else (None, None, row["_n"])
+    return out
 
 
 def running(df: DataFrame, order: str, aggs: Aggs, keys: Sequence[str] = (),
@@ -156,7 +167,7 @@ def running(df: DataFrame, order: str, aggs: Aggs, keys: Sequence[str] = (),
     if not n or lo is None or (keys and n <= per_chunk):
         return _plain(df, [order], aggs, keys, exclusive, peers)
     chunks = max(least, math.ceil(n / per_chunk))
-    width = max(1, math.ceil((hi - lo + 1) / chunks))
+    width = max(1, math.ceil((int(hi) - int(lo) + 1) / chunks))
     chunk = F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long")
     return _chunked(df.withColumn(_CHUNK, chunk), [order], aggs, keys, exclusive, peers)
 

@@ -192,15 +192,15 @@ def watermark_bounded_session(ticks: DataFrame, rows_per_chunk: int | None = Non
 
 
 def watermark_monotonic(ticks: DataFrame, size_ms: int = 3000,
-                        rows_per_chunk: int | None = None) -> DataFrame:
+                        rows_per_chunk: int | None = None,
+                        offset_bounds: Bounds | None = None) -> DataFrame:
     """Tick counts per name in tumbling windows already closed by event time.
 
     Only windows ending at or before the largest event time of the feed are
     emitted; the last windows are still open when the feed ends.
     """
-    bounds = scan_bounds(ticks, "offset", "time")
-    marked = with_watermark(ticks, 0, rows_per_chunk, bounds["offset"])
-    horizon = bounds["time"][1]
+    marked = with_watermark(ticks, 0, rows_per_chunk, offset_bounds)
+    horizon = ticks.agg(F.max("time")).first()[0]
     start = _window_start(F.col("time"), size_ms)
     kept = marked.withColumn("_ws", start).filter(_open(F.col("_ws") + F.lit(size_ms)))
     closed = kept.filter(F.col("_ws") + F.lit(size_ms) <= F.lit(horizon))

@@ -96,7 +96,7 @@ def watermark_bounded_session(spark: SparkSession, root: str) -> DataFrame:
 
 def watermark_monotonic(spark: SparkSession, root: str) -> DataFrame:
     """Tick counts in tumbling windows already closed by event time."""
-    return time_windows.watermark_monotonic(_ticks(spark, root))
+    return time_windows.watermark_monotonic(_ticks(spark, root), offset_bounds=_offsets(spark, root))
 
 
 def late_data_drop(spark: SparkSession, root: str) -> DataFrame:

@@ -78,3 +78,14 @@ def test_site_positions_chunked(spark, root):
     v = read_table(spark, root, "visit_records")
     _same(visits.sort_within_group(v, chunks=13, block=3), visits.sort_within_group(v, chunks=1))
     _same(visits.site_click_summary(v, chunks=7), visits.site_click_summary(v, chunks=1))
+
+
+def test_extreme_order_values_keep_results(spark, ticks):
+    # Made-up ticks with extreme but valid times and offsets, next to the real ones.
+    extra = spark.createDataFrame(
+        [(10 ** 15, "x1", "beldra", 1, -(10 ** 15), 7, None),
+         (10 ** 15 + 1, "x2", "beldra", 2, 10 ** 15, 8, None)], ticks.schema)
+    wide = ticks.unionByName(extra)
+    _same(time_windows.session_sum(wide, rows_per_chunk=301), time_windows.session_sum(wide))
+    _same(count_windows.count_trigger_sum(wide, rows_per_chunk=301),
+          count_windows.count_trigger_sum(wide))
