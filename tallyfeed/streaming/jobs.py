@@ -222,6 +222,70 @@ def broadcast_exclude_count_changelog(spark: SparkSession, landing: str, exclusi
     return [sinks.start_changelog_sink(updates, table, checkpoint, trigger=trigger)]
 
 
+def growing_exclusion_count(spark: SparkSession, landing: str, exclusions_path: str, table: str,
+                            totals: str, checkpoint: str,
+                            trigger: dict | None = None) -> list[StreamingQuery]:
+    """Kept and total rows per department for a feed and an exclusion list that both grow.
+
+    Every micro-batch re-reads the list at ``exclusions_path`` (so entries
+    landed since the last batch apply), flags its rows, counts them with the
+    chunked running scan and adds each department's totals from the latest
+    earlier snapshot in ``totals``.  The batch's changelog rows and its new
+    totals snapshot go to their own ``batch_id=N`` folders with overwrite, so
+    a retried batch recomputes the same output from the same earlier snapshot.
+    An entry applies from its effective position; rows before it stay kept.
+    """
+    from tallyfeed.operators.joins import broadcast_if_bounded
+    from tallyfeed.operators.scan import running
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*exclusion.FEED_COLUMNS).persist()
+        try:
+            listed = spark.read.schema(schemas.STAFF_EXCLUSIONS).parquet(exclusions_path)
+            counted = running(exclusion.flag_excluded(rows, listed), "seq", {
+                "total": ("count", F.lit(1)),
+                "kept": ("sum", (~F.col("excluded")).cast("long")),
+            }, keys=["department"]).persist()
+            prior = broadcast_if_bounded(_snapshot_before(spark, totals, batch_id))
+            counted_all = counted.join(prior, "department", "left")
+            shifted = counted_all.select(
+                "seq", "employee_id", "department", "excluded",
+                (F.col("kept") + F.coalesce("_kept0", F.lit(0))).cast("long").alias("kept"),
+                (F.col("total") + F.coalesce("_total0", F.lit(0))).cast("long").alias("total"))
+            sinks.write_batch_folder(
+                shifted.filter(~F.col("excluded")).drop("excluded"), table, batch_id)
+            now = (shifted.groupBy("department")
+                   .agg(F.max("kept").alias("_kept0"), F.max("total").alias("_total0"))
+                   .unionByName(prior).groupBy("department")
+                   .agg(F.max("_kept0").alias("_kept0"), F.max("_total0").alias("_total0")))
+            sinks.write_batch_folder(now, totals, batch_id)
+            counted.unpersist()
+        finally:
+            rows.unpersist()
+
+    # An empty snapshot before the first batch, written once, so every batch
+    # finds an earlier snapshot to start from.
+    spark.createDataFrame([], SNAPSHOT_SCHEMA).write.mode("ignore").parquet(
+        f"{totals.rstrip('/')}/batch_id=-1")
+    writer = (landed_stream(spark, landing, schemas.STAFF_RECORDS).writeStream
+              .option("checkpointLocation", checkpoint).foreachBatch(each))
+    return [writer.trigger(**(trigger or sinks.EVERY_SECOND)).start()]
+
+
+SNAPSHOT_SCHEMA = T.StructType([T.StructField("department", T.StringType()),
+                               T.StructField("_kept0", T.LongType()),
+                               T.StructField("_total0", T.LongType())])
+
+
+def _snapshot_before(spark: SparkSession, totals: str, batch_id: int) -> DataFrame:
+    """Department totals as of the latest snapshot written before ``batch_id``."""
+    earlier = sinks.read_changelog(spark, totals).filter(F.col("batch_id") < batch_id)
+    return (earlier.groupBy("department")
+            .agg(F.max_by(F.struct("_kept0", "_total0"), F.col("batch_id")).alias("_s"))
+            .select("department", F.col("_s._kept0").alias("_kept0"),
+                    F.col("_s._total0").alias("_total0")))
+
+
 # --- integers and messages ----------------------------------------------------------------
 
 def parity_split_files(spark: SparkSession, landing: str, root: str, quarantine: str,
