@@ -165,3 +165,24 @@ def test_approx_distinct_is_close_and_exact_when_small(spark):
     got = {r.website: r for r in visits.approx_distinct_users_per_site(df).collect()}
     assert got["small"].users_estimate == 40.0 and got["small"].visits == 500
     assert abs(got["big"].users_estimate - 20000) <= 0.05 * 20000
+
+
+def test_keyed_reduce_sequential_fold_keeps_order(spark):
+    from pyspark.sql import types as T
+
+    from tallyfeed.operators import udf
+
+    rows = [(i, "k" if i % 3 else "j", v) for i, v in enumerate([3, 1, 4, 1, 5, 9, 2, 6, 5, 3])]
+    df = spark.createDataFrame(rows, "seq long, key string, v long")
+    schema = T.StructType([T.StructField("v", T.LongType())])
+
+    def fold(a, b):
+        return {"v": a["v"] * 2 - b["v"]}
+
+    got = {r.seq: r.v for r in udf.keyed_reduce(df, "key", "seq", ["v"], fold, schema,
+                                               associative=False).collect()}
+    expected, acc = {}, {}
+    for seq, key, v in rows:
+        acc[key] = v if key not in acc else acc[key] * 2 - v
+        expected[seq] = acc[key]
+    assert got == expected

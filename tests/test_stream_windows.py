@@ -36,3 +36,22 @@ def test_tumbling_stream_emits_closed_windows_once(spark):
     totals = sorted((r.window_start.timestamp(), r.total) for r in
                     spark.read.parquet(f"{work}/out").collect())
     assert [t for _, t in totals][:2] == [120, sum(range(16, 31))]
+
+
+def test_session_and_sliding_streams_close_with_later_data(spark):
+    work = new_work_dir(spark, "window-stream-2").replace("file:", "", 1)
+    landing = f"{work}/landing"
+    os.makedirs(landing)
+    _land(spark, landing, 1, 23, 2_000_000)
+    # A made-up far later tick moves the watermark past every earlier window.
+    far = pd.DataFrame([(99, None, "idz k 1 60000 99")], columns=["offset", "landed_at", "value"])
+    far.astype({"landed_at": "datetime64[us, UTC]"}).to_parquet(f"{landing}/part-99999.parquet")
+    os.utime(f"{landing}/part-99999.parquet", (2_000_100, 2_000_100))
+    run_to_end(windows.window_job(spark, landing, f"{work}/sessions", f"{work}/ckpt-s",
+                                  kind="session", trigger={"availableNow": True}))
+    sessions = [(r.total, r.cnt) for r in spark.read.parquet(f"{work}/sessions").collect()]
+    assert sessions == [(253, 22)]
+    run_to_end(windows.window_job(spark, landing, f"{work}/sliding", f"{work}/ckpt-w",
+                                  kind="sliding", trigger={"availableNow": True}))
+    sliding = [r.total for r in spark.read.parquet(f"{work}/sliding").orderBy("window_start").collect()]
+    assert sliding == [15, 55, 120, 195, 198, 133, 43]
