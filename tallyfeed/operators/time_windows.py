@@ -125,6 +125,47 @@ GROUP BY name, ws
 SLIDING_SUM_SQL = sliding_sql()
 
 
+def merge_sessions(spans: DataFrame, gap_ms: int, rows_per_chunk: int | None = None,
+                   time_bounds: Bounds | None = None) -> DataFrame:
+    """Merge time spans per name into sessions split by gaps longer than ``gap_ms``.
+
+    ``spans`` has ``name, start, last, _first`` (struct of offset and time),
+    ``total`` and ``cnt``; a single tick is the span ``[time, time]``.  Ordered
+    by start, a span opens a new session when it starts more than ``gap_ms``
+    after every earlier span of its name has ended; spans exactly ``gap_ms``
+    apart merge.  Two chunked scans over ``(name, start)`` find the latest end
+    before each span and then the start of its session.
+    """
+    prev = running(spans, "start", {"_prev": ("max", F.col("last"))}, keys=["name"],
+                   exclusive=True, rows_per_chunk=rows_per_chunk, peers=True, bounds=time_bounds)
+    flagged = prev.withColumn(
+        "_opens", F.col("_prev").isNull() | (F.col("start") - F.col("_prev") > F.lit(gap_ms)))
+    started = running(flagged, "start",
+                      {"_session": ("max", F.when(F.col("_opens"), F.col("start")))},
+                      keys=["name"], rows_per_chunk=rows_per_chunk, peers=True, bounds=time_bounds)
+    return (started.groupBy("name", "_session")
+            .agg(F.min("start").alias("start"), F.max("last").alias("last"),
+                 F.min("_first").alias("_first"), F.sum("total").alias("total"),
+                 F.sum("cnt").alias("cnt"))
+            .drop("_session"))
+
+
+def tick_spans(ticks: DataFrame) -> DataFrame:
+    """Each tick as a one-point span for :func:`merge_sessions`."""
+    return ticks.select("name", F.col("time").alias("start"), F.col("time").alias("last"),
+                        F.struct("offset", "time").alias("_first"),
+                        F.col("row_num").cast("long").alias("total"),
+                        F.lit(1).cast("long").alias("cnt"))
+
+
+def session_rows(sessions: DataFrame, gap_ms: int) -> DataFrame:
+    """Merged sessions in output form."""
+    return sessions.select(
+        "name", millis_to_timestamp(F.col("start")).alias("session_start"),
+        millis_to_timestamp(F.col("last") + F.lit(gap_ms)).alias("session_end"),
+        F.col("_first.time").alias("first_time"), "total", "cnt")
+
+
 def session_sum(ticks: DataFrame, gap_ms: int = 1000, delay_ms: int = 0,
                 rows_per_chunk: int | None = None, offset_bounds: Bounds | None = None) -> DataFrame:
     """Sum of ``row_num`` and count per name and session, late ticks dropped.
@@ -132,29 +173,13 @@ def session_sum(ticks: DataFrame, gap_ms: int = 1000, delay_ms: int = 0,
     A tick is late when ``time + gap <= W``.  Kept ticks of a name ordered by
     time form sessions; a new one starts where time exceeds the previous
     time by more than ``gap``, so ticks exactly ``gap`` apart share one.
-    Session starts are found with two chunked scans over ``(name, time)``:
-    the previous distinct time, then the latest session start so far.
     """
     bounds = scan_bounds(ticks, "offset", "time")
     marked = with_watermark(ticks, delay_ms, rows_per_chunk, offset_bounds or bounds["offset"])
     kept = marked.filter(F.col(WATERMARK).isNull()
                          | (F.col("time") + F.lit(gap_ms) > F.col(WATERMARK)))
-    prev = running(kept, "time", {"_prev": ("max", F.col("time"))}, keys=["name"],
-                   exclusive=True, rows_per_chunk=rows_per_chunk, peers=True,
-                   bounds=bounds["time"])
-    flagged = prev.withColumn(
-        "_opens", F.col("_prev").isNull() | (F.col("time") - F.col("_prev") > F.lit(gap_ms)))
-    started = running(flagged, "time",
-                      {"_start": ("max", F.when(F.col("_opens"), F.col("time")))},
-                      keys=["name"], rows_per_chunk=rows_per_chunk, peers=True,
-                      bounds=bounds["time"])
-    return (started.groupBy("name", "_start")
-            .agg(F.max("time").alias("_last"), _first_time(),
-                 F.sum(F.col("row_num").cast("long")).alias("total"),
-                 F.count(F.lit(1)).alias("cnt"))
-            .select("name", millis_to_timestamp(F.col("_start")).alias("session_start"),
-                    millis_to_timestamp(F.col("_last") + F.lit(gap_ms)).alias("session_end"),
-                    "first_time", "total", "cnt"))
+    merged = merge_sessions(tick_spans(kept), gap_ms, rows_per_chunk, bounds["time"])
+    return session_rows(merged, gap_ms)
 
 
 def session_sql(gap_ms: int = 1000, delay_ms: int = 0) -> str:

@@ -1,4 +1,4 @@
-"""Tumbling and sliding windows as streams, with the exact per-record lateness rule.
+"""Tumbling, sliding and session windows as streams, with the exact per-record lateness rule.
 
 Spark's own watermark moves once per micro-batch.  This job applies the same
 rule as :mod:`tallyfeed.operators.time_windows` instead: a row is late when
@@ -17,6 +17,12 @@ Every output of batch ``N`` (closed windows, open windows, largest time) goes
 to its own ``batch_id=N`` folder with overwrite and depends only on batch
 ``N - 1``'s folders, so a retried or restarted batch writes the same thing
 again.  :func:`flush_open_windows` emits what is still open at end of input.
+
+Sessions (:func:`exact_session_stream`) carry their open sessions as spans
+and merge them with the batch's kept ticks.  A session whose last time ``L``
+has ``L + 2 * gap <= largest time - delay`` is final: a later tick is kept only
+if its time is above ``largest time - delay - gap``, more than ``gap`` after
+``L``, so it can neither extend the session nor bridge it to another.
 """
 
 from __future__ import annotations
@@ -28,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyfeed import schemas
 from tallyfeed.functions.text import millis_to_timestamp
-from tallyfeed.operators import ingest
+from tallyfeed.operators import ingest, time_windows
 from tallyfeed.operators.scan import running
 from tallyfeed.streaming import sinks
 from tallyfeed.streaming.sources import landed_stream
@@ -108,6 +114,62 @@ def exact_window_stream(spark: SparkSession, landing: str, output: str, state: s
     return writer.trigger(**(trigger or sinks.EVERY_SECOND)).start()
 
 
+SPAN_SCHEMA = T.StructType([
+    T.StructField("name", T.StringType()), T.StructField("start", T.LongType()),
+    T.StructField("last", T.LongType()),
+    T.StructField("_first", T.StructType([T.StructField("offset", T.LongType()),
+                                          T.StructField("time", T.LongType())])),
+    T.StructField("total", T.LongType()), T.StructField("cnt", T.LongType())])
+
+
+def exact_session_stream(spark: SparkSession, landing: str, output: str, state: str,
+                         checkpoint: str, gap_ms: int = 1000, delay_ms: int = 0,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Sessions per name (sum of row_num, count), each emitted once when it can no longer change."""
+    open_path, seen_path = f"{state.rstrip('/')}/open", f"{state.rstrip('/')}/seen"
+    spark.createDataFrame([], SPAN_SCHEMA).write.mode("ignore").parquet(_folder(open_path, -1))
+    spark.createDataFrame([], SEEN_SCHEMA).write.mode("ignore").parquet(_folder(seen_path, -1))
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        ticks = ingest.parse_tick_lines(batch).persist()
+        try:
+            seen_before = spark.read.schema(SEEN_SCHEMA).parquet(
+                _folder(seen_path, batch_id - 1)).agg(F.max("seen")).first()[0]
+            scanned = running(ticks, "offset", {"_prior": ("max", F.col("time"))}, exclusive=True)
+            wm = F.greatest(F.col("_prior"), F.lit(seen_before).cast("long")) - F.lit(delay_ms)
+            kept = scanned.filter(wm.isNull() | (F.col("time") + F.lit(gap_ms) > wm))
+            carried = spark.read.schema(SPAN_SCHEMA).parquet(_folder(open_path, batch_id - 1))
+            spans = time_windows.tick_spans(kept).unionByName(carried)
+            merged = time_windows.merge_sessions(spans, gap_ms).persist()
+            known = [v for v in (seen_before, ticks.agg(F.max("time")).first()[0]) if v is not None]
+            if known:
+                closed_rule = F.col("last") + F.lit(2 * gap_ms) <= F.lit(max(known) - delay_ms)
+            else:
+                closed_rule = F.lit(False)
+            sinks.write_batch_folder(time_windows.session_rows(merged.filter(closed_rule), gap_ms),
+                                     output, batch_id)
+            merged.filter(~closed_rule).write.mode("overwrite").parquet(_folder(open_path, batch_id))
+            spark.createDataFrame([(max(known) if known else None,)], SEEN_SCHEMA).write.mode(
+                "overwrite").parquet(_folder(seen_path, batch_id))
+            merged.unpersist()
+        finally:
+            ticks.unpersist()
+
+    feed = landed_stream(spark, landing, schemas.TICK_LINES)
+    writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each)
+    return writer.trigger(**(trigger or sinks.EVERY_SECOND)).start()
+
+
+def flush_open_sessions(spark: SparkSession, output: str, state: str, gap_ms: int = 1000) -> None:
+    """At end of input, emit the sessions still open after the last batch."""
+    open_path = f"{state.rstrip('/')}/open"
+    versions = sinks.read_changelog(spark, open_path).agg(F.max("batch_id")).first()[0]
+    last = -1 if versions is None else versions
+    remaining = spark.read.schema(SPAN_SCHEMA).parquet(_folder(open_path, last))
+    time_windows.session_rows(remaining, gap_ms).write.mode("overwrite").parquet(
+        f"{output.rstrip('/')}/batch_id=final")
+
+
 def flush_open_windows(spark: SparkSession, output: str, state: str, size_ms: int = 3000) -> None:
     """At end of input, emit the windows still open after the last batch."""
     open_path = f"{state.rstrip('/')}/open"
