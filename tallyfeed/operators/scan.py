@@ -25,6 +25,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Rows per chunk of the order range.  A hot key's share of one chunk is what a
 # single task handles, so this bounds per-task work regardless of key skew.
@@ -85,33 +86,55 @@ def _plain(df: DataFrame, order_cols: Sequence[str], aggs: Aggs, keys: Sequence[
     return out
 
 
+def _null_safe_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Add, per key, its value with nulls replaced and an is-null flag.
+
+    Partitioning the window and joining the chunk prefixes on these plain
+    columns lets the join reuse the window's partitioning; a null-safe join
+    condition would be rewritten into other hash keys and reshuffle every row.
+    """
+    cols = []
+    for i, k in enumerate(keys):
+        dtype = df.schema[k].dataType
+        if isinstance(dtype, T.StringType):
+            fill = F.lit("")
+        elif isinstance(dtype, T.BooleanType):
+            fill = F.lit(False)
+        elif isinstance(dtype, T.NumericType):
+            fill = F.lit(0).cast(dtype)
+        else:
+            fill = None
+        if fill is None:
+            value = F.col(k)
+        else:
+            value = F.coalesce(F.col(k), fill)
+        df = df.withColumn(f"_scan_kv{i}", value).withColumn(f"_scan_kn{i}", F.col(k).isNull())
+        cols += [f"_scan_kv{i}", f"_scan_kn{i}"]
+    return df, cols
+
+
 def _chunked(df: DataFrame, order_cols: Sequence[str], aggs: Aggs, keys: Sequence[str],
              exclusive: bool, peers: bool = False) -> DataFrame:
     """Scan ``df``, which already carries the chunk column ``_CHUNK``."""
     names = list(aggs)
     values = {f"_scan_v{i}": aggs[n][1] for i, n in enumerate(names)}
     ops = {f"_scan_v{i}": aggs[n][0] for i, n in enumerate(names)}
-    staged = df.select("*", *[c.alias(v) for v, c in values.items()])
+    staged, part = _null_safe_keys(df.select("*", *[c.alias(v) for v, c in values.items()]), keys)
 
     # Per (key, chunk) totals, then the totals of all earlier chunks of the key.
-    totals = staged.groupBy(*keys, _CHUNK).agg(
+    totals = staged.groupBy(*part, _CHUNK).agg(
         *[_within(ops[v], F.col(v)).alias(v) for v in values])
-    earlier = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    key_alias = {k: f"_scan_k{i}" for i, k in enumerate(keys)}
+    earlier = Window.partitionBy(*part).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     before = totals.select(
-        *[F.col(k).alias(key_alias[k]) for k in keys],
-        F.col(_CHUNK).alias("_scan_bchunk"),
+        *part, _CHUNK,
         *[_across(ops[v], F.col(v)).over(earlier).alias(f"{v}_b") for v in values])
 
     # Running values inside each (key, chunk).
-    local_w = _frame(Window.partitionBy(*keys, _CHUNK).orderBy(*order_cols), exclusive, peers)
+    local_w = _frame(Window.partitionBy(*part, _CHUNK).orderBy(*order_cols), exclusive, peers)
     local = staged.select(
         "*", *[_within(ops[v], F.col(v)).over(local_w).alias(f"{v}_l") for v in values])
 
-    cond = F.col(_CHUNK) == F.col("_scan_bchunk")
-    for k in keys:
-        cond = cond & local[k].eqNullSafe(F.col(key_alias[k]))
-    joined = local.join(before, cond, "left")
+    joined = local.join(before, [*part, _CHUNK], "left")
     out = joined.select(
         *df.columns,
         *[_combine(ops[v], F.col(f"{v}_b"), F.col(f"{v}_l")).alias(n)

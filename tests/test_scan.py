@@ -89,3 +89,15 @@ def test_extreme_order_values_keep_results(spark, ticks):
     _same(time_windows.session_sum(wide, rows_per_chunk=301), time_windows.session_sum(wide))
     _same(count_windows.count_trigger_sum(wide, rows_per_chunk=301),
           count_windows.count_trigger_sum(wide))
+
+
+def test_null_keys_form_their_own_group(spark):
+    rows = [(i, None if i % 4 == 0 else ("" if i % 4 == 1 else "k"), i % 7 - 3) for i in range(200)]
+    df = spark.createDataFrame(rows, "seq long, key string, v long")
+    aggs = {"n": ("count", F.lit(1)), "s": ("sum", F.col("v")), "m": ("min", F.col("v"))}
+    _same(run_scan(df, "seq", aggs, keys=["key"], rows_per_chunk=9),
+          run_scan(df, "seq", aggs, keys=["key"]))
+    nums = spark.createDataFrame([(i, None if i % 3 == 0 else 0, i) for i in range(90)],
+                                 "seq long, key int, v long")
+    _same(run_scan(nums, "seq", aggs, keys=["key"], rows_per_chunk=7),
+          run_scan(nums, "seq", aggs, keys=["key"]))
