@@ -16,6 +16,13 @@ instead:
 Only associative operations are supported: ``sum``, ``count``, ``min`` and
 ``max`` (``min``/``max`` also order structs, which gives arg-min/arg-max).
 The chunk table never holds more than one row per non-empty ``(key, chunk)``.
+
+Numeric orders are cut into equal slices of a robust range (approximate
+quantiles, so a few extreme values cannot crowd everything into one chunk);
+composite and string orders get edges from a bounded sample.  The window and
+the prefix join share explicit null-safe key columns, so the rows are
+shuffled once.  A keyed scan whose whole input fits one chunk runs as one
+window per key; a keyless scan always uses chunks, never a single task.
 """
 
 from __future__ import annotations
