@@ -119,23 +119,30 @@ def read_running_count_changelog(spark: SparkSession, table: str) -> DataFrame:
     return sinks.read_changelog(spark, table).select("batch_id", "seq", "dest_loc", "trips")
 
 
+# Upsert tables write a full snapshot every this many micro-batches, so reading
+# the current table never scans more than that many batch folders of updates.
+SNAPSHOT_EVERY = 100
+
+
 def destination_trip_counts(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                            trigger: dict | None = None) -> list[StreamingQuery]:
+                            trigger: dict | None = None,
+                            snapshot_every: int = SNAPSHOT_EVERY) -> list[StreamingQuery]:
     """Upsert the ongoing trips per destination as trips arrive."""
     trips = ingest.ongoing_trips(landed_stream(spark, landing, schemas.TRIP_RECORDS))
     counts = trips.groupBy("dest_loc").agg(F.count(F.lit(1)).alias("trips"))
-    return [sinks.start_upsert_sink(counts, table, checkpoint, trigger)]
+    return [sinks.start_upsert_sink(counts, table, checkpoint, trigger, ["dest_loc"], snapshot_every)]
 
 
 def pax_totals(spark: SparkSession, landing: str, table: str, checkpoint: str, key: str,
-               trigger: dict | None = None) -> list[StreamingQuery]:
+               trigger: dict | None = None,
+               snapshot_every: int = SNAPSHOT_EVERY) -> list[StreamingQuery]:
     """Upsert trips, passengers and average passengers per ``key`` as trips arrive."""
     trips = ingest.ongoing_trips(landed_stream(spark, landing, schemas.TRIP_RECORDS))
     totals = (trips.filter(F.col("pax").isNotNull()).groupBy(key)
               .agg(F.count(F.lit(1)).alias("trips"),
                    F.sum(F.col("pax").cast("long")).alias("total_pax"))
               .withColumn("avg_pax", F.col("total_pax") / F.col("trips")))
-    return [sinks.start_upsert_sink(totals, table, checkpoint, trigger)]
+    return [sinks.start_upsert_sink(totals, table, checkpoint, trigger, [key], snapshot_every)]
 
 
 def running_pax_changelog(spark: SparkSession, landing: str, table: str, checkpoint: str,
@@ -180,12 +187,13 @@ def running_purchases_changelog(spark: SparkSession, landing: str, table: str, c
 
 
 def month_purchase_totals(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                          quarantine: str | None = None,
-                          trigger: dict | None = None) -> list[StreamingQuery]:
+                          quarantine: str | None = None, trigger: dict | None = None,
+                          snapshot_every: int = SNAPSHOT_EVERY) -> list[StreamingQuery]:
     """Upsert count, quantity total and average per month; null quantities set aside."""
     feed = landed_stream(spark, landing, schemas.PURCHASE_RECORDS)
     queries = [sinks.start_upsert_sink(running.month_purchase_totals(feed), table,
-                                       _sub(checkpoint, "totals"), trigger)]
+                                       _sub(checkpoint, "totals"), trigger, ["month"],
+                                       snapshot_every)]
     if quarantine:
         queries.append(sinks.start_file_sink(ingest.purchase_rejects(feed), quarantine,
                                              _sub(checkpoint, "rejects"), trigger=trigger))
@@ -193,8 +201,8 @@ def month_purchase_totals(spark: SparkSession, landing: str, table: str, checkpo
 
 
 def department_exclusion_totals(spark: SparkSession, landing: str, exclusions: DataFrame,
-                                table: str, checkpoint: str,
-                                trigger: dict | None = None) -> list[StreamingQuery]:
+                                table: str, checkpoint: str, trigger: dict | None = None,
+                                snapshot_every: int = SNAPSHOT_EVERY) -> list[StreamingQuery]:
     """Upsert kept, excluded and total feed rows per department as rows arrive.
 
     The exclusion list is a static table joined to the stream (broadcast when
@@ -202,7 +210,8 @@ def department_exclusion_totals(spark: SparkSession, landing: str, exclusions: D
     """
     staff = landed_stream(spark, landing, schemas.STAFF_RECORDS)
     totals = exclusion.department_exclusion_totals(staff, exclusions)
-    return [sinks.start_upsert_sink(totals, table, checkpoint, trigger)]
+    return [sinks.start_upsert_sink(totals, table, checkpoint, trigger, ["department"],
+                                    snapshot_every)]
 
 
 def broadcast_exclude_count_changelog(spark: SparkSession, landing: str, exclusions: DataFrame,

@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -61,20 +62,64 @@ def read_changelog(spark: SparkSession, path: str) -> DataFrame:
     return df.withColumn("batch_id", F.col("batch_id").cast("long"))
 
 
-def start_upsert_sink(df: DataFrame, path: str, checkpoint: str,
-                      trigger: dict | None = None) -> StreamingQuery:
+SNAPSHOTS = "_snapshots"
+
+
+def start_upsert_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+                      keys: Sequence[str] = (), snapshot_every: int = 0) -> StreamingQuery:
     """Keep one current row per key: each batch writes the keys it updated.
 
     ``df`` is a streaming aggregation run in update mode, so every batch holds
     only the keys whose totals changed; :func:`read_latest` picks each key's
-    row from its latest batch.
+    row from its latest batch.  With ``keys`` and ``snapshot_every``, every
+    that many batches the current table is also written to
+    ``path/_snapshots/batch_id=N``, so readers start from the newest snapshot
+    and read only later batch folders.  Nothing is deleted.
     """
-    return start_changelog_sink(df, path, checkpoint, trigger, output_mode="update")
+    root = path.rstrip("/")
+    if snapshot_every and keys:
+        df.sparkSession.createDataFrame([], df.schema).write.mode("ignore").parquet(
+            f"{root}/{SNAPSHOTS}/batch_id=-1")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write_batch_folder(batch, root, batch_id)
+        if snapshot_every and keys and (batch_id + 1) % snapshot_every == 0:
+            current = read_latest(batch.sparkSession, root, keys, upto=batch_id)
+            current.write.mode("overwrite").parquet(f"{root}/{SNAPSHOTS}/batch_id={batch_id}")
+
+    writer = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(each))
+    return _trigger(writer, trigger).start()
+
+
+def _newest_snapshot(spark: SparkSession, root: str, upto: int | None) -> tuple[int, DataFrame] | None:
+    try:
+        snaps = read_changelog(spark, f"{root}/{SNAPSHOTS}")
+    except AnalysisException:
+        return None
+    if upto is not None:
+        snaps = snaps.filter(F.col("batch_id") <= upto)
+    newest = snaps.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return None
+    return newest, snaps.filter(F.col("batch_id") == newest)
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The current table of an upsert sink: each key's row from its latest batch."""
-    log = read_changelog(spark, path)
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str],
+                upto: int | None = None) -> DataFrame:
+    """The current table of an upsert sink: each key's row from its latest batch.
+
+    Starts from the newest snapshot (when the sink writes them) and reads
+    only batch folders after it; ``upto`` reads the table as of that batch.
+    """
+    root = path.rstrip("/")
+    log = read_changelog(spark, root)
+    if upto is not None:
+        log = log.filter(F.col("batch_id") <= upto)
+    snapshot = _newest_snapshot(spark, root, upto)
+    if snapshot is not None:
+        newest, rows = snapshot
+        log = log.filter(F.col("batch_id") > newest).unionByName(rows)
     values = [c for c in log.columns if c not in set(keys) | {"batch_id"}]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
