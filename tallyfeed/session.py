@@ -45,8 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     Reads ``spark.checkpoint.dir`` (or the folder already registered with the
-    context).  When neither is set, creates a fresh local folder and
-    registers it, which is only suitable for single-machine runs.
+    context).  When neither is set, a local-mode session gets a fresh local
+    folder; any other session must name a shared folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -54,6 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     root = sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="tallyfeed-ckpt-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root

@@ -27,3 +27,11 @@ def test_ingestion_jobs_write_table_and_quarantine(spark, data_dir):
 def test_sequence_sources(spark):
     assert [r.value for r in inclusive_range(spark, 0, 5).orderBy("value").collect()] == list(range(6))
     assert from_values(spark, [0]).count() == 1
+
+
+def test_work_folders_live_under_the_checkpoint_root(spark):
+    from tallyfeed.session import checkpoint_root, new_work_dir
+
+    root = checkpoint_root(spark)
+    first, second = new_work_dir(spark, "job"), new_work_dir(spark, "job")
+    assert first.startswith(root.rstrip("/")) and first != second
