@@ -18,6 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyfeed import schemas
 from tallyfeed.operators import exclusion, ingest, lines, numbers, running
+from tallyfeed.operators.joins import broadcast_if_bounded
+from tallyfeed.operators.scan import running as running_scan
 from tallyfeed.streaming import sinks, state
 from tallyfeed.streaming.sources import landed_stream
 
@@ -239,19 +241,16 @@ def growing_exclusion_count(spark: SparkSession, landing: str, exclusions_path:
     Every micro-batch re-reads the list at ``exclusions_path`` (so entries
     landed since the last batch apply), flags its rows, counts them with the
     chunked running scan and adds each department's totals from the latest
-    earlier snapshot in ``totals``.  The batch's changelog rows and its new
+    snapshot in ``totals`` (that of the previous batch).  The batch's changelog rows and its new
     totals snapshot go to their own ``batch_id=N`` folders with overwrite, so
     a retried batch recomputes the same output from the same earlier snapshot.
     An entry applies from its effective position; rows before it stay kept.
     """
-    from tallyfeed.operators.joins import broadcast_if_bounded
-    from tallyfeed.operators.scan import running
-
     def each(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*exclusion.FEED_COLUMNS).persist()
         try:
             listed = spark.read.schema(schemas.STAFF_EXCLUSIONS).parquet(exclusions_path)
-            counted = running(exclusion.flag_excluded(rows, listed), "seq", {
+            counted = running_scan(exclusion.flag_excluded(rows, listed), "seq", {
                 "total": ("count", F.lit(1)),
                 "kept": ("sum", (~F.col("excluded")).cast("long")),
             }, keys=["department"]).persist()
@@ -287,12 +286,9 @@ SNAPSHOT_SCHEMA = T.StructType([T.StructField("department", T.StringType()),
 
 
 def _snapshot_before(spark: SparkSession, totals: str, batch_id: int) -> DataFrame:
-    """Department totals as of the latest snapshot written before ``batch_id``."""
-    earlier = sinks.read_changelog(spark, totals).filter(F.col("batch_id") < batch_id)
-    return (earlier.groupBy("department")
-            .agg(F.max_by(F.struct("_kept0", "_total0"), F.col("batch_id")).alias("_s"))
-            .select("department", F.col("_s._kept0").alias("_kept0"),
-                    F.col("_s._total0").alias("_total0")))
+    """Department totals as of the previous batch (each snapshot holds every department)."""
+    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(
+        f"{totals.rstrip('/')}/batch_id={batch_id - 1}")
 
 
 # --- integers and messages ----------------------------------------------------------------
