@@ -240,12 +240,13 @@ def growing_exclusion_count(spark: SparkSession, landing: str, exclusions_path:
 
     Every micro-batch re-reads the list at ``exclusions_path`` (so entries
     landed since the last batch apply), flags its rows, counts them with the
-    chunked running scan and adds each department's totals from the latest
-    snapshot in ``totals`` (that of the previous batch).  The batch's changelog rows and its new
+    chunked running scan and adds each department's totals from the previous
+    batch's snapshot in ``totals``.  The batch's changelog rows and its new
     totals snapshot go to their own ``batch_id=N`` folders with overwrite, so
     a retried batch recomputes the same output from the same earlier snapshot.
     An entry applies from its effective position; rows before it stay kept.
     """
+
     def each(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*exclusion.FEED_COLUMNS).persist()
         try:
