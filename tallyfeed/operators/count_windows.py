@@ -88,15 +88,17 @@ SELECT name, n, first_time, total, cnt, "offset" FROM e WHERE n % 10 = 0
 
 
 def flush_cycles(ticks: DataFrame, size: int = 10, rows_per_chunk: int | None = None,
-                 offset_bounds: Bounds | None = None) -> DataFrame:
+                 offset_bounds: Bounds | None = None, drop_trigger: bool = True) -> DataFrame:
     """Completed buffer cycles per name: ``size`` buffered ticks and one trigger tick.
 
     Ticks ``1..size`` of a cycle are buffered; tick ``size + 1`` flushes the
     buffer and is itself discarded.  Returns ``name, cycle, row_nums`` (the
     buffered row numbers in arrival order) for cycles whose trigger arrived.
+    With ``drop_trigger=False`` nothing is discarded: every ``size`` ticks form
+    a cycle, emitted once complete.
     """
     pos = positions(ticks, rows_per_chunk, offset_bounds)
-    span = size + 1
+    span = size + 1 if drop_trigger else size
     staged = pos.select(
         "name", "row_num",
         (F.floor((F.col("n") - 1) / span).cast("long") + 1).alias("cycle"),

@@ -44,7 +44,7 @@ def _tick_is_valid(value: Column) -> Column:
                       | (value.rlike(TICK_SHAPE_PATTERN) & fits), F.lit(False))
 
 
-def parse_tick_lines(lines: DataFrame) -> DataFrame:
+def parse_tick_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """Typed ticks from event feed lines ``(offset, value)``; invalid lines give no row.
 
     A line is valid when, after dropping trailing spaces, it splits on single
@@ -53,9 +53,16 @@ def parse_tick_lines(lines: DataFrame) -> DataFrame:
     or carriage return anywhere makes it invalid.  ``ts`` is the UTC
     timestamp of ``time`` ms.  Validation is a single anchored regex, and the
     line is split once, in the projection.  Works on batch and streaming
-    frames alike.
+    frames alike.  With ``on_error="raise"`` the job fails on the first
+    invalid line instead of leaving it out.
     """
-    valid = lines.select("offset", "value").filter(_tick_is_valid(F.col("value")))
+    if on_error not in ("drop", "raise"):
+        raise ValueError(f"on_error must be 'drop' or 'raise', not {on_error!r}")
+    checked = _tick_is_valid(F.col("value"))
+    if on_error == "raise":
+        checked = F.when(checked, F.lit(True)).otherwise(F.raise_error(
+            F.concat(F.lit("invalid tick line at offset "), F.col("offset").cast("string"))))
+    valid = lines.select("offset", "value").filter(checked)
     fields = _tick_fields(F.col("value"))
     typed = valid.select(
         "offset",

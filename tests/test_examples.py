@@ -186,3 +186,19 @@ def test_keyed_reduce_sequential_fold_keeps_order(spark):
         acc[key] = v if key not in acc else acc[key] * 2 - v
         expected[seq] = acc[key]
     assert got == expected
+
+
+def test_lossless_cycles_keep_every_tick(spark):
+    s = _stream(spark)
+    got = [r.row_nums for r in count_windows.flush_cycles(s, drop_trigger=False).orderBy("cycle").collect()]
+    assert got == [list(range(1, 11)), list(range(11, 21))]
+
+
+def test_parse_can_fail_on_a_bad_line(spark):
+    import pytest
+
+    # Made-up feed lines: one valid, one malformed.
+    df = spark.createDataFrame([(1, None, "u1 a 1 2 3"), (2, None, "u2 b x 2 3")], TICK_LINES)
+    assert ingest.parse_tick_lines(df.filter("offset = 1"), on_error="raise").count() == 1
+    with pytest.raises(Exception, match="invalid tick line at offset 2"):
+        ingest.parse_tick_lines(df, on_error="raise").collect()
