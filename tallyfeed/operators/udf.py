@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyfeed.operators.scan import DEFAULT_ROWS_PER_CHUNK
+from tallyfeed.operators.scan import DEFAULT_ROWS_PER_CHUNK, scan_bounds
 
 Record = dict
 Reducer = Callable[[Record, Record], Record]
@@ -91,12 +91,11 @@ def keyed_reduce(df: DataFrame, key: str, order: str, values: Sequence[str], red
         return staged.groupBy(key).applyInPandas(whole, out_schema)
 
     per_chunk = rows_per_chunk or DEFAULT_ROWS_PER_CHUNK
-    stats = staged.agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
-                       F.count(F.lit(1)).alias("n")).first()
-    chunks = max(1, math.ceil((stats["n"] or 0) / per_chunk))
-    width = max(1, math.ceil(((stats["hi"] or 0) - (stats["lo"] or 0) + 1) / chunks))
+    lo, hi, n = scan_bounds(staged, order)[order]
+    chunks = max(1, math.ceil((n or 0) / per_chunk))
+    width = max(1, math.ceil(((hi or 0) - (lo or 0) + 1) / chunks))
     chunked = staged.withColumn(
-        "_chunk", F.floor((F.col(order) - F.lit(stats["lo"] or 0)) / F.lit(width)).cast("long"))
+        "_chunk", F.floor((F.col(order) - F.lit(lo or 0)) / F.lit(width)).cast("long"))
 
     total_schema = T.StructType([df.schema[key], T.StructField("_chunk", T.LongType()),
                                  *value_schema.fields])
@@ -124,7 +123,8 @@ def keyed_reduce(df: DataFrame, key: str, order: str, values: Sequence[str], red
         return pd.DataFrame(out)
 
     prefixes = totals.groupBy(key).applyInPandas(chunk_prefix, prefix_schema)
-    joined = chunked.join(prefixes, [key, "_chunk"], "left")
+    on = chunked[key].eqNullSafe(prefixes[key]) & (chunked["_chunk"] == prefixes["_chunk"])
+    joined = chunked.join(prefixes, on, "left").drop(prefixes[key]).drop(prefixes["_chunk"])
 
     def finish(frame: pd.DataFrame) -> pd.DataFrame:
         rows = frame.sort_values(order, kind="stable").reset_index(drop=True)

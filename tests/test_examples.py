@@ -202,3 +202,24 @@ def test_parse_can_fail_on_a_bad_line(spark):
     assert ingest.parse_tick_lines(df.filter("offset = 1"), on_error="raise").count() == 1
     with pytest.raises(Exception, match="invalid tick line at offset 2"):
         ingest.parse_tick_lines(df, on_error="raise").collect()
+
+
+def test_keyed_reduce_chunked_with_null_keys(spark):
+    from pyspark.sql import types as T
+
+    from tallyfeed.operators import udf
+
+    rows = [(i, None if i % 3 == 0 else "k", i % 5 - 2) for i in range(60)]
+    df = spark.createDataFrame(rows, "seq long, key string, v long")
+    schema = T.StructType([T.StructField("v", T.LongType())])
+
+    def add(a, b):
+        return {"v": a["v"] + b["v"]}
+
+    got = {r.seq: r.v for r in udf.keyed_reduce(df, "key", "seq", ["v"], add, schema,
+                                               rows_per_chunk=7).collect()}
+    expected, acc = {}, {}
+    for seq, key, v in rows:
+        acc[key] = acc.get(key, 0) + v
+        expected[seq] = acc[key]
+    assert got == expected
