@@ -35,3 +35,25 @@ def test_work_folders_live_under_the_checkpoint_root(spark):
     root = checkpoint_root(spark)
     first, second = new_work_dir(spark, "job"), new_work_dir(spark, "job")
     assert first.startswith(root.rstrip("/")) and first != second
+
+
+def test_text_file_stream_keeps_every_line(spark):
+    from tallyfeed.session import new_work_dir
+    from tallyfeed.streaming.jobs import run_to_end
+    from tallyfeed.streaming.sinks import start_file_sink
+    from tallyfeed.streaming.sources import text_file_stream
+
+    work = new_work_dir(spark, "text-stream").replace("file:", "", 1)
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    # Made-up text lines with blanks, repeats, tabs and trailing spaces.
+    first = ["alpha", "", "beta  ", "alpha"]
+    second = ["\tgamma", "", "délta"]
+    for name, lines in (("a.txt", first), ("b.txt", second)):
+        with open(os.path.join(landing, name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+    query = start_file_sink(text_file_stream(spark, landing), os.path.join(work, "out"),
+                            os.path.join(work, "ckpt"), trigger={"availableNow": True})
+    run_to_end([query])
+    got = sorted(r.value for r in spark.read.parquet(os.path.join(work, "out")).collect())
+    assert got == sorted(first + second)
