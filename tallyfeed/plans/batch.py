@@ -8,7 +8,10 @@ result to an output folder.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyfeed.operators import count_windows, exclusion, ingest, joins, lines, numbers, running
 from tallyfeed.operators import time_windows, udf, visits
@@ -319,7 +322,7 @@ def sample_hit_ratio(spark: SparkSession, root: str) -> DataFrame:
 
 # --- user-function hooks ----------------------------------------------------------
 
-def _add_one(frame):
+def _add_one(frame: pd.DataFrame) -> pd.DataFrame:
     return frame.assign(one=1)
 
 
@@ -338,9 +341,6 @@ def _month_reduce(a: dict, b: dict) -> dict:
 
 def udf_keyed_reduce(spark: SparkSession, root: str) -> DataFrame:
     """A user reduce folded per month: running count, total and minimum quantity."""
-    from pyspark.sql import functions as F
-    from pyspark.sql import types as T
-
     valid = ingest.valid_purchases(read_table(spark, root, "purchase_records"))
     staged = valid.select("seq", "month", F.lit(1).cast("long").alias("num_products"),
                           F.col("qty").cast("long").alias("total_price"), "qty")
@@ -352,9 +352,7 @@ def udf_keyed_reduce(spark: SparkSession, root: str) -> DataFrame:
                             _month_reduce, schema)
 
 
-def _flush_group(frame):
-    import pandas as pd
-
+def _flush_group(frame: pd.DataFrame) -> pd.DataFrame:
     if frame["slot"].max() < 11:
         return pd.DataFrame({"name": pd.Series([], dtype=object),
                              "cycle": pd.Series([], dtype="int64"),
@@ -366,8 +364,6 @@ def _flush_group(frame):
 
 def udf_group_reduce(spark: SparkSession, root: str) -> DataFrame:
     """A user function per sorted group: each name's eleven-tick cycles flushed as lists."""
-    from pyspark.sql import functions as F
-
     pos = count_windows.positions(_ticks(spark, root), offset_bounds=_offsets(spark, root))
     cycles = pos.select("name", "row_num",
                         (F.floor((F.col("n") - 1) / 11).cast("long") + 1).alias("cycle"),
