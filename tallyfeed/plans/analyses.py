@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfeed.operators import running, visits
+from tallyfeed.session import checkpoint_root
 from tallyfeed.sources.tables import read_table
 
 
@@ -53,10 +54,13 @@ def cab_trip_analysis(spark: SparkSession, root: str) -> DataFrame:
 
     ``branch`` is ``leader`` (``key`` a destination, one row per new leading
     count), ``pickup`` or ``driver`` (one row per ongoing trip with a
-    passenger count).  Trips are read once; the ongoing filter runs before
-    passenger counts are typed.
+    passenger count).  Trips are read once: the ongoing ones are kept as a
+    checkpoint in the session's shared checkpoint folder and feed all three
+    branches.  The ongoing filter runs before passenger counts are typed.
     """
-    trips = read_table(spark, root, "trip_records")
+    checkpoint_root(spark)
+    trips = (read_table(spark, root, "trip_records").filter(F.col("is_ongoing") == "yes")
+             .checkpoint(eager=True))
     b = trip_branches(trips)
     leader = b["running_top_destination"].select(
         F.lit("leader").alias("branch"), "seq", F.col("dest_loc").alias("key"), "trips",

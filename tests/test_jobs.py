@@ -57,3 +57,19 @@ def test_text_file_stream_keeps_every_line(spark):
     run_to_end([query])
     got = sorted(r.value for r in spark.read.parquet(os.path.join(work, "out")).collect())
     assert got == sorted(first + second)
+
+
+def test_cab_analysis_branches_equal_their_jobs(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from tallyfeed.plans import analyses, batch
+
+    root = os.path.join(data_dir, "sf0.01")
+    cabs = analyses.cab_trip_analysis(spark, root).cache()
+    pickup = cabs.filter(F.col("branch") == "pickup").select(
+        "seq", F.col("key").alias("pickup_loc"), "trips", "avg_pax", "legacy_avg")
+    leader = cabs.filter(F.col("branch") == "leader").select(
+        "seq", F.col("key").alias("dest_loc"), "trips")
+    for got, want in [(pickup, batch.avg_pax_by_pickup(spark, root)),
+                      (leader, batch.running_top_destination(spark, root))]:
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
