@@ -174,7 +174,7 @@ def session_sum(ticks: DataFrame, gap_ms: int = 1000, delay_ms: int = 0,
     time form sessions; a new one starts where time exceeds the previous
     time by more than ``gap``, so ticks exactly ``gap`` apart share one.
     """
-    bounds = scan_bounds(ticks, "offset", "time")
+    bounds = scan_bounds(ticks, "time") if offset_bounds else scan_bounds(ticks, "offset", "time")
     marked = with_watermark(ticks, delay_ms, rows_per_chunk, offset_bounds or bounds["offset"])
     kept = marked.filter(F.col(WATERMARK).isNull()
                          | (F.col("time") + F.lit(gap_ms) > F.col(WATERMARK)))
