@@ -73,3 +73,24 @@ def test_cab_analysis_branches_equal_their_jobs(spark, data_dir):
     for got, want in [(pickup, batch.avg_pax_by_pickup(spark, root)),
                       (leader, batch.running_top_destination(spark, root))]:
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stream_runner_ingests_and_quarantines(spark, data_dir):
+    import shutil
+
+    from tallyfeed.session import new_work_dir
+    from tallyfeed.streaming import run
+    from tallyfeed.streaming.jobs import run_to_end
+
+    work = new_work_dir(spark, "stream-runner").replace("file:", "", 1)
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    shutil.copy(os.path.join(data_dir, "sf0.001", "tick_lines.parquet"),
+                os.path.join(landing, "part-0.parquet"))
+    out = os.path.join(work, "out")
+    run_to_end(run.start(spark, "tick_ingest", landing, out, os.path.join(work, "ckpt"),
+                         {"availableNow": True}))
+    total = spark.read.parquet(os.path.join(landing, "part-0.parquet")).count()
+    ticks = spark.read.parquet(os.path.join(out, "ticks")).count()
+    bad = spark.read.parquet(os.path.join(out, "quarantine")).count()
+    assert ticks + bad == total and bad > 0
