@@ -9,7 +9,7 @@ from tallyfeed.streaming import windows
 from tallyfeed.streaming.jobs import run_to_end
 
 
-def _land(spark, folder, start, stop, stamp):
+def _land(folder, start, stop, stamp):
     # Made-up feed lines: one name, row_num = qty = i, 200 ms apart.
     rows = [(i, None, f"id{i} k {i} {200 * (i - 1)} {i}") for i in range(start, stop)]
     pdf = pd.DataFrame(rows, columns=["offset", "landed_at", "value"])
@@ -23,14 +23,14 @@ def test_tumbling_stream_emits_closed_windows_once(spark):
     work = new_work_dir(spark, "window-stream").replace("file:", "", 1)
     landing = f"{work}/landing"
     os.makedirs(landing)
-    _land(spark, landing, 1, 12, 1_000_000)
-    _land(spark, landing, 12, 23, 1_000_100)
+    _land(landing, 1, 12, 1_000_000)
+    _land(landing, 12, 23, 1_000_100)
     run_to_end(windows.window_job(spark, landing, f"{work}/out", f"{work}/ckpt",
                                   kind="tumbling", trigger={"availableNow": True}))
     got = spark.read.parquet(f"{work}/out").collect()
     # [0, 3000) closes once the second file moves the watermark to 4200; [3000, 6000) stays open.
     assert [(r.total, r.cnt, r.first_time) for r in got] == [(120, 15, 0)]
-    _land(spark, landing, 23, 40, 1_000_200)
+    _land(landing, 23, 40, 1_000_200)
     run_to_end(windows.window_job(spark, landing, f"{work}/out", f"{work}/ckpt",
                                   kind="tumbling", trigger={"availableNow": True}))
     totals = sorted((r.window_start.timestamp(), r.total) for r in
@@ -42,7 +42,7 @@ def test_session_and_sliding_streams_close_with_later_data(spark):
     work = new_work_dir(spark, "window-stream-2").replace("file:", "", 1)
     landing = f"{work}/landing"
     os.makedirs(landing)
-    _land(spark, landing, 1, 23, 2_000_000)
+    _land(landing, 1, 23, 2_000_000)
     # A made-up far later tick moves the watermark past every earlier window.
     far = pd.DataFrame([(99, None, "idz k 1 60000 99")], columns=["offset", "landed_at", "value"])
     far.astype({"landed_at": "datetime64[us, UTC]"}).to_parquet(f"{landing}/part-99999.parquet")
