@@ -42,8 +42,10 @@ def run(spark, job: str, input_root: str, output: str) -> None:
 
 
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("job")
+    names = sorted([*single_output_jobs(), *MULTI_OUTPUT])
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0],
+                                     epilog="jobs: " + ", ".join(names))
+    parser.add_argument("job", help="name of the job to run")
     parser.add_argument("--input", required=True)
     parser.add_argument("--output", required=True)
     parser.add_argument("--master", default=None)
