@@ -15,6 +15,9 @@ import argparse
 from tallyfeed.session import build_session
 from tallyfeed.streaming import jobs
 
+# Jobs with their own output layout, started by :func:`start`.
+OTHER_JOBS = ["tick_ingest", "flush_cycles", "parity_split_files", "rolling_file_sink"]
+
 # Jobs taking (spark, landing, output, checkpoint, trigger).
 SIMPLE_JOBS = {
     "line_feed_ingest": jobs.line_feed_ingest,
@@ -39,14 +42,14 @@ def start(spark, job: str, landing: str, output: str, checkpoint: str, trigger:
                                        checkpoint, trigger=trigger)
     if job == "rolling_file_sink":
         return jobs.rolling_file_sink(spark, landing, output, checkpoint, trigger=trigger)
-    known = sorted([*SIMPLE_JOBS, "tick_ingest", "flush_cycles", "parity_split_files",
-                    "rolling_file_sink"])
+    known = sorted([*SIMPLE_JOBS, *OTHER_JOBS])
     raise SystemExit(f"unknown stream job {job!r}; known: {', '.join(known)}")
 
 
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("job")
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0],
+                                     epilog="jobs: " + ", ".join(sorted([*SIMPLE_JOBS, *OTHER_JOBS])))
+    parser.add_argument("job", help="name of the stream job")
     parser.add_argument("--landing", required=True)
     parser.add_argument("--output", required=True)
     parser.add_argument("--checkpoint", required=True)
