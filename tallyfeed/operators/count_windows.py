@@ -61,15 +61,16 @@ def count_evictor_sum(ticks: DataFrame, every: int = 10, keep: int = 6,
                       offset_bounds: Bounds | None = None) -> DataFrame:
     """On every ``every``-th tick of a name, aggregate only its last ``keep`` ticks."""
     pos = positions(ticks, rows_per_chunk, offset_bounds)
-    slot = (F.col("n") - 1) % every + 1
-    tail = pos.withColumn("_g", F.floor((F.col("n") - 1) / every).cast("long")).filter(
-        slot > every - keep)
+    # The n-th tick belongs to every firing among the n-th to the (n + keep - 1)-th tick.
+    first = F.ceil(F.col("n") / every).cast("long")
+    last = F.floor((F.col("n") + keep - 1) / every).cast("long")
+    tail = pos.filter(first <= last).withColumn("_g", F.explode(F.sequence(first, last)))
     grouped = tail.groupBy("name", "_g").agg(
         F.count(F.lit(1)).alias("cnt"),
         F.min(F.struct("n", "time")).getField("time").alias("first_time"),
         F.sum(F.col("row_num").cast("long")).alias("total"),
         F.max(F.struct("n", "offset")).alias("_last"))
-    full = grouped.filter(F.col("_last.n") == (F.col("_g") + 1) * every)
+    full = grouped.filter(F.col("_last.n") == F.col("_g") * every)
     return full.select("name", F.col("_last.n").alias("n"), "first_time", "total",
                        F.col("cnt").cast("long").alias("cnt"), F.col("_last.offset").alias("offset"))
 

@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest row count we are willing to ship to every task.
+# Largest side we are willing to ship to every task.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably has at most ``max_rows`` rows.
+def _row_bytes(df: DataFrame) -> Column:
+    """Bytes of a row: the length of its texts, and 16 for any other value."""
+    return sum((F.coalesce(F.octet_length(f.name), F.lit(0)) if isinstance(f.dataType, T.StringType) else F.lit(16)
+                for f in df.schema), F.lit(0))
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                         max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when it provably is small, in rows and in bytes.
 
     The check reads at most ``max_rows + 1`` rows.  Larger inputs are left to a
     shuffle join, where adaptive execution still splits skewed partitions.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(_row_bytes(df))).first()
+    if rows <= max_rows and (size or 0) <= max_bytes:
         return F.broadcast(df)
     return df
 

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfeed.session import checkpoint_root
+
 
 def parity_split(numbers: DataFrame) -> DataFrame:
     """Non-null values with ``route`` ``even`` or ``odd``; ``%`` keeps the sign, so -3 is odd."""
@@ -33,9 +35,11 @@ def bulk_iterate(numbers: DataFrame, iterations: int = 9,
     """Apply ``step`` to the whole table ``iterations`` times, starting at counter 1.
 
     Lineage is cut with a reliable checkpoint every ``checkpoint_every``
-    steps (the session's checkpoint folder must be set), so long loops keep a
+    steps, in the session's checkpoint folder, so long loops keep a
     short plan and survive the loss of an executor.
     """
+    if checkpoint_every and iterations > checkpoint_every:
+        checkpoint_root(numbers.sparkSession)
     current = numbers.select("seq", "value", F.lit(1).alias("counter"))
     for i in range(1, iterations + 1):
         current = current.transform(step)

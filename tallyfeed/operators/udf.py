@@ -16,15 +16,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyfeed.operators.scan import DEFAULT_ROWS_PER_CHUNK, scan_bounds
+from tallyfeed.operators.scan import scan_bounds
 
 Record = dict
+#: Rows of the order range that one call of a user's reducer may see.
+PYTHON_ROWS_PER_CHUNK = 100_000
 Reducer = Callable[[Record, Record], Record]
 
 
@@ -64,6 +68,19 @@ def _fold(rows: pd.DataFrame, values: Sequence[str], reduce: Reducer,
     return out, acc
 
 
+def _exact_field(field: T.StructField) -> T.StructField:
+    """Longs travel between steps as decimals: next to nulls pandas would round them."""
+    return T.StructField(field.name, T.DecimalType(20, 0)) if isinstance(field.dataType, T.LongType) else field
+
+
+def _exact(value: object) -> object:
+    return Decimal(int(value)) if isinstance(value, (int, np.integer)) and not isinstance(value, bool) else value
+
+
+def _plain(value: object) -> object:
+    return int(value) if isinstance(value, Decimal) else value
+
+
 def keyed_reduce(df: DataFrame, key: str, order: str, values: Sequence[str], reduce: Reducer,
                  value_schema: T.StructType, rows_per_chunk: int | None = None,
                  associative: bool = True) -> DataFrame:
@@ -73,9 +90,11 @@ def keyed_reduce(df: DataFrame, key: str, order: str, values: Sequence[str], red
     reducer is folded in two levels: each ``(key, chunk)`` slice of the order
     range is folded on its own, the slices' results are folded per key, and
     each slice is then folded again from its prefix, so no task holds a
-    whole key.  A non-associative reducer runs one sequential fold per key.
+    whole key.  A non-associative reducer runs one sequential fold per key, in
+    one task: each key must fit there.
     """
     fields = [f.name for f in value_schema.fields]
+    longs = {f.name for f in value_schema.fields if isinstance(f.dataType, T.LongType)}
     out_schema = T.StructType([df.schema[order], df.schema[key], *value_schema.fields])
     staged = df.select(order, key, *values)
 
@@ -90,7 +109,7 @@ def keyed_reduce(df: DataFrame, key: str, order: str, values: Sequence[str], red
             return emit(rows, running)
         return staged.groupBy(key).applyInPandas(whole, out_schema)
 
-    per_chunk = rows_per_chunk or DEFAULT_ROWS_PER_CHUNK
+    per_chunk = rows_per_chunk or PYTHON_ROWS_PER_CHUNK
     lo, hi, n = scan_bounds(staged, order)[order]
     chunks = max(1, math.ceil((n or 0) / per_chunk))
     width = max(1, math.ceil(((hi or 0) - (lo or 0) + 1) / chunks))
@@ -98,28 +117,29 @@ def keyed_reduce(df: DataFrame, key: str, order: str, values: Sequence[str], red
         "_chunk", F.floor((F.col(order) - F.lit(lo or 0)) / F.lit(width)).cast("long"))
 
     total_schema = T.StructType([df.schema[key], T.StructField("_chunk", T.LongType()),
-                                 *value_schema.fields])
+                                 *map(_exact_field, value_schema.fields)])
 
     def chunk_total(frame: pd.DataFrame) -> pd.DataFrame:
         rows = frame.sort_values(order, kind="stable")
         _, acc = _fold(rows, values, reduce, None)
         head = {key: [frame[key].iloc[0]], "_chunk": [frame["_chunk"].iloc[0]]}
-        return pd.DataFrame({**head, **{f: [acc[f]] for f in fields}})
+        return pd.DataFrame({**head, **{f: pd.Series([_exact(acc[f]) if f in longs else acc[f]], dtype=object) for f in fields}})
 
     totals = chunked.groupBy(key, "_chunk").applyInPandas(chunk_total, total_schema)
 
     prefix_schema = T.StructType([df.schema[key], T.StructField("_chunk", T.LongType()),
-                                  *[T.StructField(f"_p_{f.name}", f.dataType) for f in value_schema.fields]])
+                                  *[T.StructField(f"_p_{f.name}", _exact_field(f).dataType) for f in value_schema.fields]])
 
     def chunk_prefix(frame: pd.DataFrame) -> pd.DataFrame:
         rows = frame.sort_values("_chunk", kind="stable").reset_index(drop=True)
         acc, before = None, []
         for rec in rows[fields].to_dict("records"):
+            rec = {f: _plain(v) for f, v in rec.items()}
             before.append(acc)
             acc = rec if acc is None else reduce(acc, rec)
         out = {key: rows[key], "_chunk": rows["_chunk"]}
         for f in fields:
-            out[f"_p_{f}"] = [b[f] if b is not None else None for b in before]
+            out[f"_p_{f}"] = pd.Series([(_exact(b[f]) if f in longs else b[f]) if b is not None else None for b in before], dtype=object)
         return pd.DataFrame(out)
 
     prefixes = totals.groupBy(key).applyInPandas(chunk_prefix, prefix_schema)
@@ -130,7 +150,7 @@ def keyed_reduce(df: DataFrame, key: str, order: str, values: Sequence[str], red
         rows = frame.sort_values(order, kind="stable").reset_index(drop=True)
         first = rows.iloc[0]
         start = None if pd.isna(first[f"_p_{fields[0]}"]) and all(
-            pd.isna(first[f"_p_{f}"]) for f in fields) else {f: first[f"_p_{f}"] for f in fields}
+            pd.isna(first[f"_p_{f}"]) for f in fields) else {f: _plain(first[f"_p_{f}"]) for f in fields}
         running, _ = _fold(rows, values, reduce, start)
         return emit(rows, running)
 
