@@ -112,14 +112,12 @@ def flush_cycles(ticks: DataFrame, size: int = 10, rows_per_chunk: int | None =
         "name", "cycle", F.transform("_buf", lambda x: x.getField("row_num")).alias("row_nums"))
 
 
-def value_state_flush(ticks: DataFrame, size: int = 10, rows_per_chunk: int | None = None,
-        offset_bounds: Bounds | None = None) -> DataFrame:
+def with_totals(cycles: DataFrame) -> DataFrame:
     """Flushed buffers with their true sum and the original series total.
 
     ``legacy_total`` is ``10 * last - 50``, what the original series formula
     reduces to for a buffer of ten, rather than the buffer's sum.
     """
-    cycles = flush_cycles(ticks, size, rows_per_chunk, offset_bounds)
     last = F.element_at("row_nums", -1).cast("long")
     return cycles.select(
         "name", "cycle", "row_nums",
@@ -127,26 +125,39 @@ def value_state_flush(ticks: DataFrame, size: int = 10, rows_per_chunk: int | No
         (F.lit(10) * last - F.lit(50)).alias("legacy_total"))
 
 
-def list_state_flush(ticks: DataFrame, size: int = 10, rows_per_chunk: int | None = None,
-        offset_bounds: Bounds | None = None) -> DataFrame:
+def value_state_flush(ticks: DataFrame, size: int = 10, rows_per_chunk: int | None = None,
+                      offset_bounds: Bounds | None = None) -> DataFrame:
+    """Flushed buffers of ten with their totals."""
+    return with_totals(flush_cycles(ticks, size, rows_per_chunk, offset_bounds))
+
+
+def with_list_text(cycles: DataFrame) -> DataFrame:
     """Flushed buffers with the last row number and the list written as ``[a, b, ...]``."""
-    cycles = flush_cycles(ticks, size, rows_per_chunk, offset_bounds)
     text = F.concat(F.lit("["), F.array_join(F.transform("row_nums", lambda x: x.cast("string")), ", "),
                     F.lit("]"))
     return cycles.select("name", "cycle", F.element_at("row_nums", -1).alias("last_row_num"),
                          text.alias("row_nums"))
 
 
-def reducing_state_flush(ticks: DataFrame, size: int = 10,
-                         rows_per_chunk: int | None = None,
-        offset_bounds: Bounds | None = None) -> DataFrame:
+def list_state_flush(ticks: DataFrame, size: int = 10, rows_per_chunk: int | None = None,
+                     offset_bounds: Bounds | None = None) -> DataFrame:
+    """Flushed buffers with their list as text."""
+    return with_list_text(flush_cycles(ticks, size, rows_per_chunk, offset_bounds))
+
+
+def with_total_text(cycles: DataFrame) -> DataFrame:
     """Flushed buffers with the last row number and the buffer's sum as text."""
-    cycles = flush_cycles(ticks, size, rows_per_chunk, offset_bounds)
     total = F.aggregate("row_nums", F.lit(0).cast("long"), lambda acc, x: acc + x)
     return cycles.select("name", "cycle", F.element_at("row_nums", -1).alias("last_row_num"),
                          total.cast("string").alias("total"))
 
 
+def reducing_state_flush(ticks: DataFrame, size: int = 10, rows_per_chunk: int | None = None,
+                         offset_bounds: Bounds | None = None) -> DataFrame:
+    """Flushed buffers with their sum as text."""
+    return with_total_text(flush_cycles(ticks, size, rows_per_chunk, offset_bounds))
+
+
 _CYCLES_SQL = _POSITIONED_SQL + """
 , c AS (
     SELECT name, (n - 1) // 11 + 1 AS cycle, (n - 1) % 11 + 1 AS slot, row_num FROM p

@@ -7,11 +7,13 @@ count toward their department's total.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfeed.operators.joins import broadcast_if_bounded
-from tallyfeed.operators.scan import running
+from tallyfeed.operators.running_job import RunningJob, run
 
 # Stand-in for "from the start of the feed".
 _FROM_START = -(2 ** 63)
@@ -55,16 +57,21 @@ SELECT seq, employee_id, name, role, department, department_id FROM flagged WHER
 """
 
 
+def count_job(exclusions: Callable[[], DataFrame]) -> RunningJob:
+    """Kept and total rows so far per department, published for each kept row.
+
+    ``exclusions`` gives the list; a stream asks for it again in each micro-batch.
+    """
+    return RunningJob(
+        lambda staff: flag_excluded(staff, exclusions()), "department",
+        ({"total": ("count", "1"), "kept": ("sum", "CAST(NOT excluded AS bigint)")},),
+        ("seq", "employee_id", "department", "kept", "total"), where="NOT excluded")
+
+
 def broadcast_exclude_count(staff: DataFrame, exclusions: DataFrame,
                             rows_per_chunk: int | None = None) -> DataFrame:
     """For each kept row, its department's kept and total rows so far (by ``seq``)."""
-    flagged = flag_excluded(staff, exclusions)
-    counted = running(flagged, "seq", {
-        "total": ("count", F.lit(1)),
-        "kept": ("sum", (~F.col("excluded")).cast("long")),
-    }, keys=["department"], rows_per_chunk=rows_per_chunk)
-    return counted.filter(~F.col("excluded")).select(
-        "seq", "employee_id", "department", F.col("kept").cast("long").alias("kept"), "total")
+    return run(count_job(lambda: exclusions), staff, rows_per_chunk)
 
 
 # Kept and total rows per department so far, for each kept row.

@@ -15,18 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfeed.operators.ingest import ONGOING_TRIPS_SQL, VALID_PURCHASES_SQL, ongoing_trips, valid_purchases
-from tallyfeed.operators.scan import running, scan_bounds
+from tallyfeed.operators.running_job import RunningJob, run
 
 # ---------------------------------------------------------------------------
 # Purchases, keyed by month name (years merge, case matters).
 # ---------------------------------------------------------------------------
 
 
+RUNNING_MIN = RunningJob(valid_purchases, "month", ({"min_qty": ("min", "qty")},), ("seq", "month", "min_qty"))
+
+
 def running_min(purchases: DataFrame, rows_per_chunk: int | None = None) -> DataFrame:
     """Lowest ``qty`` so far per month, one row per valid purchase."""
-    scanned = running(valid_purchases(purchases), "seq", {"min_qty": ("min", F.col("qty"))},
-                      keys=["month"], rows_per_chunk=rows_per_chunk)
-    return scanned.select("seq", "month", "min_qty")
+    return run(RUNNING_MIN, purchases, rows_per_chunk)
 
 
 _PURCHASES = f"WITH p AS ({VALID_PURCHASES_SQL})"
@@ -38,19 +39,19 @@ SELECT seq, month, min(qty) OVER {_MONTH_RUNNING} AS min_qty FROM p
 """
 
 
+RUNNING_MIN_KEEP_FIRST = RunningJob(
+    valid_purchases, "month",
+    ({"_first": ("min", "struct(seq, date, cat, product)"), "_min_qty": ("min", "qty")},),
+    ("seq", "_first.date AS date", "month", "_first.cat AS cat", "_first.product AS product", "_min_qty AS qty"))
+
+
 def running_min_keep_first(purchases: DataFrame, rows_per_chunk: int | None = None) -> DataFrame:
     """Running minimum that replaces only ``qty``.
 
     The other fields stay those of the month's first valid purchase, so a
     row may combine two records; that is the intended behaviour.
     """
-    scanned = running(valid_purchases(purchases), "seq", {
-        "_first": ("min", F.struct("seq", "date", "cat", "product")),
-        "_min_qty": ("min", F.col("qty")),
-    }, keys=["month"], rows_per_chunk=rows_per_chunk)
-    return scanned.select("seq", F.col("_first.date").alias("date"), "month",
-                          F.col("_first.cat").alias("cat"), F.col("_first.product").alias("product"),
-                          F.col("_min_qty").alias("qty"))
+    return run(RUNNING_MIN_KEEP_FIRST, purchases, rows_per_chunk)
 
 
 # Month's first record with the running minimum quantity.
@@ -64,14 +65,15 @@ FROM p
 """
 
 
+RUNNING_MIN_BY = RunningJob(
+    valid_purchases, "month", ({"_best": ("min", "struct(qty, seq, date, month, cat, product)")},),
+    ("seq", "_best.seq AS src_seq", "_best.date AS date", "_best.month AS month", "_best.cat AS cat",
+     "_best.product AS product", "_best.qty AS qty"))
+
+
 def running_min_by(purchases: DataFrame, rows_per_chunk: int | None = None) -> DataFrame:
     """The whole record with the lowest ``qty`` so far per month; earliest wins ties."""
-    scanned = running(valid_purchases(purchases), "seq", {
-        "_best": ("min", F.struct("qty", "seq", "date", "month", "cat", "product")),
-    }, keys=["month"], rows_per_chunk=rows_per_chunk)
-    return scanned.select("seq", F.col("_best.seq").alias("src_seq"),
-                          *[F.col(f"_best.{c}").alias(c)
-                            for c in ("date", "month", "cat", "product", "qty")])
+    return run(RUNNING_MIN_BY, purchases, rows_per_chunk)
 
 
 # Record with the running lowest quantity per month, earliest on ties.
@@ -84,6 +86,13 @@ FROM best JOIN p src ON src.seq = best.b.seq
 """
 
 
+RUNNING_MONTH_AVG = RunningJob(
+    valid_purchases, "month",
+    ({"num_products": ("count", "1"), "total_price": ("sum", "CAST(qty AS bigint)")},),
+    ("seq", "month", "num_products", "total_price", "total_price / num_products AS avg_profit",
+     "total_price - qty + qty div num_products AS legacy_avg"))
+
+
 def running_month_avg(purchases: DataFrame, rows_per_chunk: int | None = None) -> DataFrame:
     """Running count, total and average ``qty`` per month, with the old average.
 
@@ -91,16 +100,7 @@ def running_month_avg(purchases: DataFrame, rows_per_chunk: int | None = None) -
     truncating toward zero), what the original reduce computed for the n-th
     record of a month.
     """
-    scanned = running(valid_purchases(purchases), "seq", {
-        "num_products": ("count", F.lit(1)),
-        "total_price": ("sum", F.col("qty").cast("long")),
-    }, keys=["month"], rows_per_chunk=rows_per_chunk)
-    legacy = (F.col("total_price") - F.col("qty")) + F.expr("qty div num_products")
-    return scanned.select(
-        "seq", "month", F.col("num_products").cast("long").alias("num_products"),
-        F.col("total_price").cast("long").alias("total_price"),
-        (F.col("total_price") / F.col("num_products")).alias("avg_profit"),
-        legacy.cast("long").alias("legacy_avg"))
+    return run(RUNNING_MONTH_AVG, purchases, rows_per_chunk)
 
 
 # Running count, total, true and legacy average per month.
@@ -136,11 +136,12 @@ FROM p GROUP BY month
 # ---------------------------------------------------------------------------
 
 
+RUNNING_COUNT = RunningJob(ongoing_trips, "dest_loc", ({"trips": ("count", "1")},), ("seq", "dest_loc", "trips"))
+
+
 def running_count(trips: DataFrame, rows_per_chunk: int | None = None) -> DataFrame:
     """Ongoing trips so far per destination, one row per ongoing trip."""
-    scanned = running(ongoing_trips(trips), "seq", {"trips": ("count", F.lit(1))},
-                      keys=["dest_loc"], rows_per_chunk=rows_per_chunk)
-    return scanned.select("seq", "dest_loc", F.col("trips").cast("long").alias("trips"))
+    return run(RUNNING_COUNT, trips, rows_per_chunk)
 
 
 _TRIPS = f"WITH t AS ({ONGOING_TRIPS_SQL})"
@@ -154,21 +155,23 @@ FROM t
 """
 
 
-def running_top_destination(trips: DataFrame, rows_per_chunk: int | None = None) -> DataFrame:
-    """The leading destination each time the leading count rises.
+def leaders(counts: DataFrame, beyond: int = 0) -> DataFrame:
+    """The first trip to reach each count above ``beyond``, from running counts.
 
-    For every count ``k`` the leader is the first trip (lowest ``seq``) at
-    which any destination reaches ``k``; a destination that only ties does
-    not take the lead.  Grouping by ``k`` replaces the single global stream
-    of the original, so no task sees every trip.
+    A destination that only ties does not take the lead.  Grouping by the count
+    replaces the single global stream of the original, so no task sees every trip.
     """
-    counts = running_count(trips, rows_per_chunk)
-    return (counts.groupBy("trips")
+    return (counts.filter(F.col("trips") > beyond).groupBy("trips")
             .agg(F.min(F.struct("seq", "dest_loc")).alias("_first"))
             .select(F.col("_first.seq").alias("seq"), F.col("_first.dest_loc").alias("dest_loc"),
                     "trips"))
 
 
+def running_top_destination(trips: DataFrame, rows_per_chunk: int | None = None) -> DataFrame:
+    """The leading destination each time the leading count rises."""
+    return leaders(running_count(trips, rows_per_chunk))
+
+
 # First trip reaching each leading count.
 RUNNING_TOP_DESTINATION_SQL = f"""
 WITH c AS ({RUNNING_COUNT_SQL})
@@ -185,25 +188,23 @@ def destination_trip_counts(trips: DataFrame) -> DataFrame:
 DESTINATION_TRIP_COUNTS_SQL = _TRIPS + " SELECT dest_loc, count(*) AS trips FROM t GROUP BY dest_loc"
 
 
-def running_pax(trips: DataFrame, key: str, rows_per_chunk: int | None = None) -> DataFrame:
+def pax_job(key: str) -> RunningJob:
     """Running trips and average passengers per ``key`` over ongoing trips with pax.
 
     ``legacy_avg`` is the running sum of ``pax div n``, the value the original
     job produced by feeding its mis-parenthesised average back into itself.
-    It needs ``n`` first, so it is a second chunked scan.
+    It needs ``n`` first, so it is a second scan.
     """
-    rides = ongoing_trips(trips).filter(F.col("pax").isNotNull()).select("seq", key, "pax")
-    bounds = scan_bounds(rides, "seq")["seq"]
-    counted = running(rides, "seq", {
-        "trips": ("count", F.lit(1)),
-        "_total": ("sum", F.col("pax").cast("long")),
-    }, keys=[key], rows_per_chunk=rows_per_chunk, bounds=bounds)
-    termed = counted.withColumn("_term", F.expr("pax div trips"))
-    legacy = running(termed, "seq", {"legacy_avg": ("sum", F.col("_term"))},
-                     keys=[key], rows_per_chunk=rows_per_chunk, bounds=bounds)
-    return legacy.select("seq", key, F.col("trips").cast("long").alias("trips"),
-                         (F.col("_total") / F.col("trips")).alias("avg_pax"),
-                         F.col("legacy_avg").cast("long").alias("legacy_avg"))
+    return RunningJob(
+        lambda trips: ongoing_trips(trips).filter(F.col("pax").isNotNull()).select("seq", key, "pax"), key,
+        ({"trips": ("count", "1"), "_total": ("sum", "CAST(pax AS bigint)")},
+         {"legacy_avg": ("sum", "pax div trips")}),
+        ("seq", key, "trips", "_total / trips AS avg_pax", "legacy_avg"))
+
+
+def running_pax(trips: DataFrame, key: str, rows_per_chunk: int | None = None) -> DataFrame:
+    """The result of :func:`pax_job` over a table of trips."""
+    return run(pax_job(key), trips, rows_per_chunk)
 
 
 def avg_pax_by_pickup(trips: DataFrame, rows_per_chunk: int | None = None) -> DataFrame:

@@ -17,11 +17,12 @@ Only associative operations are supported: ``sum``, ``count``, ``min`` and
 ``max`` (``min``/``max`` also order structs, which gives arg-min/arg-max).
 The chunk table never holds more than one row per non-empty ``(key, chunk)``.
 
-Numeric orders are cut into equal slices of a robust range (approximate
-quantiles, so a few extreme values cannot crowd everything into one chunk);
-composite and string orders get edges from a bounded sample.  The window and
-the prefix join share explicit null-safe key columns, so the rows are
-shuffled once.  A keyed scan whose whole input fits one chunk runs as one
+Numeric orders are cut at approximate quantiles, and between two of them into
+equal slices, so chunks hold like numbers of rows where values crowd together;
+composite and string orders get edges from a bounded sample.  The rows are
+written once to the shared work folder, since both steps read them; chained
+scans therefore never repeat the work before them.  The window and the prefix
+join share explicit null-safe key columns, so the rows are shuffled once.  A keyed scan whose whole input fits one chunk runs as one
 window per key; a keyless scan always uses chunks, never a single task.
 """
 
@@ -34,6 +35,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyfeed.session import written_once
+
 # Rows per chunk of the order range.  A hot key's share of one chunk is what a
 # single task handles, so this bounds per-task work regardless of key skew.
 DEFAULT_ROWS_PER_CHUNK = 4_000_000
@@ -81,6 +84,26 @@ def _frame(window, exclusive: bool, peers: bool = False):
     return window.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
 
 
+def key_totals(df: DataFrame, aggs: Aggs, keys: Sequence[str], earlier: DataFrame | None = None) -> DataFrame:
+    """The final value of each running aggregate per key, with ``earlier`` totals of the same form added."""
+    totals = df.groupBy(*keys).agg(*[_within(op, c).alias(name) for name, (op, c) in aggs.items()])
+    if earlier is None:
+        return totals
+    return totals.unionByName(earlier).groupBy(*keys).agg(
+        *[_across(op, F.col(name)).alias(name) for name, (op, _) in aggs.items()])
+
+
+def continued(scanned: DataFrame, aggs: Aggs, keys: Sequence[str], earlier: DataFrame) -> DataFrame:
+    """Running aggregates of later rows, carried on from the ``earlier`` totals of their keys."""
+    before = earlier.select(*[F.col(k).alias(f"_before_{k}") for k in keys],
+                            *[F.col(name).alias(f"_before_{name}") for name in aggs])
+    same = [scanned[k].eqNullSafe(before[f"_before_{k}"]) for k in keys]
+    joined = scanned.join(before, same, "left")
+    return joined.select(*[
+        _combine(aggs[c][0], F.col(f"_before_{c}"), F.col(c)).alias(c) if c in aggs else F.col(c)
+        for c in scanned.columns])
+
+
 def _plain(df: DataFrame, order_cols: Sequence[str], aggs: Aggs, keys: Sequence[str],
            exclusive: bool, peers: bool = False) -> DataFrame:
     w = _frame(Window.partitionBy(*keys).orderBy(*order_cols), exclusive, peers)
@@ -127,6 +150,7 @@ def _chunked(df: DataFrame, order_cols: Sequence[str], aggs: Aggs, keys: Sequenc
     values = {f"_scan_v{i}": aggs[n][1] for i, n in enumerate(names)}
     ops = {f"_scan_v{i}": aggs[n][0] for i, n in enumerate(names)}
     staged, part = _null_safe_keys(df.select("*", *[c.alias(v) for v, c in values.items()]), keys)
+    staged = written_once(staged, "scan")
 
     # Per (key, chunk) totals, then the totals of all earlier chunks of the key.
     totals = staged.groupBy(*part, _CHUNK).agg(
@@ -149,30 +173,48 @@ def _chunked(df: DataFrame, order_cols: Sequence[str], aggs: Aggs, keys: Sequenc
     return out.drop(_CHUNK)
 
 
-Bounds = tuple[int, int, int]
-
+#: Ascending values of an order column, from its least to its greatest, and the row count.
+Bounds = tuple[list[int], int]
 
-# Share of rows left out at each end when choosing the chunking range, so a
-# few extreme order values cannot stretch the range and crowd all other rows
-# into one chunk.  Rows outside the range still get their own, ordered chunks.
-ROBUST_TAIL = 0.001
+# Quantiles that chunks are cut at; the outermost ones keep extreme values apart.
+QUANTILES = [0.0, 0.001, *[i / 64 for i in range(1, 64)], 0.999, 1.0]
 
 
 def scan_bounds(df: DataFrame, *cols: str) -> dict[str, Bounds]:
-    """Chunking range and row count of each order column in one pass, for :func:`running`.
+    """Quantiles and row count of each order column in one pass, for :func:`running`.
 
-    The range is the approximate ``ROBUST_TAIL`` and ``1 - ROBUST_TAIL``
-    quantiles rather than the extremes.  Chained scans over the same rows can
-    share these bounds, so sizing a later scan does not recompute earlier ones.
+    Chained scans over the same rows can share these bounds, so sizing a later
+    scan does not recompute earlier ones.
     """
     row = df.agg(F.count(F.lit(1)).alias("_n"),
-                 *[F.percentile_approx(c, [ROBUST_TAIL, 1 - ROBUST_TAIL], 10_000).alias(f"_q_{i}")
+                 *[F.percentile_approx(c, QUANTILES, 10_000).alias(f"_q_{i}")
                    for i, c in enumerate(cols)]).first()
-    out = {}
-    for i, c in enumerate(cols):
-        q = row[f"_q_{i}"]
-        out[c] = (q[0], q[1], row["_n"]) if q else (None, None, row["_n"])
-    return out
+    return {c: (sorted(set(row[f"_q_{i}"] or [])), row["_n"]) for i, c in enumerate(cols)}
+
+
+def chunk_number(order: str, bounds: Bounds, chunks: int) -> Column:
+    """Number of the chunk that holds a row; it never falls as ``order`` rises.
+
+    Each stretch between two quantiles gives an equal share of the ``chunks``.
+    """
+    edges, _ = bounds
+    stretches = list(zip(edges, edges[1:])) or [(edges[0], edges[0])]
+    share = math.ceil(chunks / len(stretches))
+    value = F.col(order)
+
+    def within(i: int) -> Column:
+        low, high = stretches[i]
+        place = (value.cast("double") - F.lit(float(low))) * F.lit(share / max(high - low, 1))
+        slot = F.least(F.greatest(place, F.lit(0.0)), F.lit(share - 1.0)).cast("long")
+        return slot + F.lit(i * share).cast("long")
+
+    def search(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return within(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(value < F.lit(stretches[mid][0]), search(lo, mid - 1)).otherwise(search(mid, hi))
+
+    return search(0, len(stretches) - 1)
 
 
 def running(df: DataFrame, order: str, aggs: Aggs, keys: Sequence[str] = (),
@@ -190,16 +232,15 @@ def running(df: DataFrame, order: str, aggs: Aggs, keys: Sequence[str] = (),
     _check(aggs)
     keys = list(keys)
     per_chunk = rows_per_chunk or DEFAULT_ROWS_PER_CHUNK
-    lo, hi, n = bounds if bounds is not None else scan_bounds(df, order)[order]
+    bounds = bounds if bounds is not None else scan_bounds(df, order)[order]
+    edges, n = bounds
     # Without keys a plain window would put every row in one task, so a
     # keyless scan always uses at least one chunk per shuffle partition.
     least = 1 if keys else int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if not n or lo is None or (keys and n <= per_chunk):
+    if not edges or (keys and n <= per_chunk):
         return _plain(df, [order], aggs, keys, exclusive, peers)
     chunks = max(least, math.ceil(n / per_chunk))
-    width = max(1, math.ceil((int(hi) - int(lo) + 1) / chunks))
-    chunk = F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long")
-    return _chunked(df.withColumn(_CHUNK, chunk), [order], aggs, keys, exclusive, peers)
+    return _chunked(df.withColumn(_CHUNK, chunk_number(order, bounds, chunks)), [order], aggs, keys, exclusive, peers)
 
 
 def _text_rank(c: Column) -> Column:

@@ -6,7 +6,9 @@ minus the tolerated delay.  A tick is dropped from a window that ``W(r)``
 has already closed.  ``W`` is an exclusive running maximum over the whole
 feed, computed with the chunked scan so no single task reads every tick.
 
-Times are epoch milliseconds; windows are epoch-aligned and half-open.
+Times are epoch milliseconds; windows are epoch-aligned and half-open.  Any
+bigint is a valid time: window bounds that no timestamp can hold are null, and
+a window that would begin below the least bigint is left out.
 """
 
 from __future__ import annotations
@@ -26,16 +28,39 @@ def with_watermark(ticks: DataFrame, delay_ms: int = 0, rows_per_chunk: int | No
     """Add ``watermark``: max ``time`` of all earlier-arrived ticks minus ``delay_ms``."""
     scanned = running(ticks, "offset", {"_seen": ("max", F.col("time"))},
                       exclusive=True, rows_per_chunk=rows_per_chunk, bounds=bounds)
-    return scanned.withColumn(WATERMARK, F.col("_seen") - F.lit(delay_ms)).drop("_seen")
+    return scanned.withColumn(WATERMARK, minus(F.col("_seen"), delay_ms)).drop("_seen")
 
 
-def _window_start(time: Column, size_ms: int) -> Column:
-    return time - F.pmod(time, F.lit(size_ms))
+def plus(time: Column, ms: int) -> Column:
+    """``time + ms``; null past the end of the bigint range."""
+    return F.try_add(time, F.lit(ms).cast("long"))
+
+
+def minus(time: Column, ms: int | Column) -> Column:
+    """``time - ms``; null past the end of the bigint range."""
+    return F.try_subtract(time, (ms if isinstance(ms, Column) else F.lit(ms)).cast("long"))
+
+
+def window_start(time: Column, size_ms: int) -> Column:
+    """Start of the window of ``size_ms`` that holds ``time``."""
+    return minus(time, F.pmod(time, F.lit(size_ms)))
+
+
+def sliding_starts(time: Column, size_ms: int, slide_ms: int) -> Column:
+    """Starts of all windows of ``size_ms``, one every ``slide_ms``, that hold ``time``."""
+    since = F.pmod(time, F.lit(slide_ms)).cast("long")
+    back = F.sequence(since, F.lit(size_ms - 1).cast("long"), F.lit(slide_ms).cast("long"))
+    return F.when(since < size_ms, F.transform(back, lambda ms: F.try_subtract(time, ms)))
+
+
+def still_open(end: Column, watermark: Column) -> Column:
+    """True while a window ending at ``end`` takes ticks; a null end lies past every watermark."""
+    return F.coalesce(end > watermark, F.lit(True))
 
 
 def _open(end: Column) -> Column:
     """The window ending at ``end`` is still open at the tick's watermark."""
-    return F.col(WATERMARK).isNull() | (end > F.col(WATERMARK))
+    return still_open(end, F.col(WATERMARK))
 
 
 def _first_time() -> Column:
@@ -44,7 +69,7 @@ def _first_time() -> Column:
 
 def _bounds(start: Column, size_ms: int) -> list[Column]:
     return [millis_to_timestamp(start).alias("window_start"),
-            millis_to_timestamp(start + F.lit(size_ms)).alias("window_end")]
+            millis_to_timestamp(plus(start, size_ms)).alias("window_end")]
 
 
 def tumbling_sum(ticks: DataFrame, size_ms: int = 3000, delay_ms: int = 0,
@@ -55,8 +80,8 @@ def tumbling_sum(ticks: DataFrame, size_ms: int = 3000, delay_ms: int = 0,
     table, which saves a pass over the parsed feed.
     """
     marked = with_watermark(ticks, delay_ms, rows_per_chunk, offset_bounds)
-    start = _window_start(F.col("time"), size_ms)
-    kept = marked.withColumn("_ws", start).filter(_open(F.col("_ws") + F.lit(size_ms)))
+    start = window_start(F.col("time"), size_ms)
+    kept = marked.withColumn("_ws", start).filter(F.col("_ws").isNotNull() & _open(plus(F.col("_ws"), size_ms)))
     return (kept.groupBy("name", "_ws")
             .agg(_first_time(), F.sum(F.col("qty").cast("long")).alias("total"))
             .select("name", *_bounds(F.col("_ws"), size_ms), "first_time", "total"))
@@ -95,12 +120,8 @@ def sliding_sum(ticks: DataFrame, size_ms: int = 3000, slide_ms: int = 1000, del
     """Sum of ``row_num`` per name and sliding window; a tick is dropped only
     from those of its windows that its watermark has closed."""
     marked = with_watermark(ticks, delay_ms, rows_per_chunk, offset_bounds)
-    time = F.col("time")
-    last = _window_start(time, slide_ms)
-    first = (time - F.lit(size_ms)) - F.pmod(time - F.lit(size_ms), F.lit(slide_ms)) + F.lit(slide_ms)
-    exploded = marked.withColumn(
-        "_ws", F.explode(F.sequence(first, last, F.lit(slide_ms).cast("long"))))
-    kept = exploded.filter(_open(F.col("_ws") + F.lit(size_ms)))
+    exploded = marked.withColumn("_ws", F.explode(sliding_starts(F.col("time"), size_ms, slide_ms)))
+    kept = exploded.filter(F.col("_ws").isNotNull() & _open(plus(F.col("_ws"), size_ms)))
     return (kept.groupBy("name", "_ws")
             .agg(_first_time(), F.sum(F.col("row_num").cast("long")).alias("total"))
             .select("name", *_bounds(F.col("_ws"), size_ms), "first_time", "total"))
@@ -136,10 +157,11 @@ def merge_sessions(spans: DataFrame, gap_ms: int, rows_per_chunk: int | None = N
     apart merge.  Two chunked scans over ``(name, start)`` find the latest end
     before each span and then the start of its session.
     """
+    # Of spans with an equal start only the first in this scan may open a session; all join it.
     prev = running(spans, "start", {"_prev": ("max", F.col("last"))}, keys=["name"],
-                   exclusive=True, rows_per_chunk=rows_per_chunk, peers=True, bounds=time_bounds)
+                   exclusive=True, rows_per_chunk=rows_per_chunk, bounds=time_bounds)
     flagged = prev.withColumn(
-        "_opens", F.col("_prev").isNull() | (F.col("start") - F.col("_prev") > F.lit(gap_ms)))
+        "_opens", F.coalesce(F.try_subtract("start", "_prev") > gap_ms, F.lit(True)))
     started = running(flagged, "start",
                       {"_session": ("max", F.when(F.col("_opens"), F.col("start")))},
                       keys=["name"], rows_per_chunk=rows_per_chunk, peers=True, bounds=time_bounds)
@@ -150,19 +172,23 @@ def merge_sessions(spans: DataFrame, gap_ms: int, rows_per_chunk: int | None = N
             .drop("_session"))
 
 
-def tick_spans(ticks: DataFrame) -> DataFrame:
-    """Each tick as a one-point span for :func:`merge_sessions`."""
-    return ticks.select("name", F.col("time").alias("start"), F.col("time").alias("last"),
-                        F.struct("offset", "time").alias("_first"),
-                        F.col("row_num").cast("long").alias("total"),
-                        F.lit(1).cast("long").alias("cnt"))
+def tick_spans(ticks: DataFrame, gap_ms: int) -> DataFrame:
+    """Ticks as spans for :func:`merge_sessions`, one for each name and ``gap_ms`` of time.
+
+    Ticks of one such cell are less than ``gap_ms`` apart, so they always share a session.
+    """
+    return (ticks.groupBy("name", window_start(F.col("time"), max(gap_ms, 1)).alias("_cell"))
+            .agg(F.min("time").alias("start"), F.max("time").alias("last"),
+                 F.min(F.struct("offset", "time")).alias("_first"),
+                 F.sum(F.col("row_num").cast("long")).alias("total"), F.count(F.lit(1)).alias("cnt"))
+            .drop("_cell"))
 
 
 def session_rows(sessions: DataFrame, gap_ms: int) -> DataFrame:
     """Merged sessions in output form."""
     return sessions.select(
         "name", millis_to_timestamp(F.col("start")).alias("session_start"),
-        millis_to_timestamp(F.col("last") + F.lit(gap_ms)).alias("session_end"),
+        millis_to_timestamp(plus(F.col("last"), gap_ms)).alias("session_end"),
         F.col("_first.time").alias("first_time"), "total", "cnt")
 
 
@@ -176,9 +202,8 @@ def session_sum(ticks: DataFrame, gap_ms: int = 1000, delay_ms: int = 0,
     """
     bounds = scan_bounds(ticks, "time") if offset_bounds else scan_bounds(ticks, "offset", "time")
     marked = with_watermark(ticks, delay_ms, rows_per_chunk, offset_bounds or bounds["offset"])
-    kept = marked.filter(F.col(WATERMARK).isNull()
-                         | (F.col("time") + F.lit(gap_ms) > F.col(WATERMARK)))
-    merged = merge_sessions(tick_spans(kept), gap_ms, rows_per_chunk, bounds["time"])
+    kept = marked.filter(_open(plus(F.col("time"), gap_ms)))
+    merged = merge_sessions(tick_spans(kept, gap_ms), gap_ms, rows_per_chunk, bounds["time"])
     return session_rows(merged, gap_ms)
 
 
@@ -226,9 +251,9 @@ def watermark_monotonic(ticks: DataFrame, size_ms: int = 3000,
     """
     marked = with_watermark(ticks, 0, rows_per_chunk, offset_bounds)
     horizon = ticks.agg(F.max("time")).first()[0]
-    start = _window_start(F.col("time"), size_ms)
-    kept = marked.withColumn("_ws", start).filter(_open(F.col("_ws") + F.lit(size_ms)))
-    closed = kept.filter(F.col("_ws") + F.lit(size_ms) <= F.lit(horizon))
+    start = window_start(F.col("time"), size_ms)
+    kept = marked.withColumn("_ws", start).filter(F.col("_ws").isNotNull() & _open(plus(F.col("_ws"), size_ms)))
+    closed = kept.filter(plus(F.col("_ws"), size_ms) <= F.lit(horizon))
     return (closed.groupBy("name", "_ws").agg(F.count(F.lit(1)).alias("cnt"))
             .select("name", *_bounds(F.col("_ws"), size_ms), "cnt"))
 
@@ -246,8 +271,8 @@ def late_data_drop(ticks: DataFrame, size_ms: int = 3000, delay_ms: int = 0,
                    rows_per_chunk: int | None = None, offset_bounds: Bounds | None = None) -> DataFrame:
     """Ticks a tumbling window job discards because their window had closed."""
     marked = with_watermark(ticks, delay_ms, rows_per_chunk, offset_bounds)
-    start = _window_start(F.col("time"), size_ms)
-    late = marked.withColumn("_ws", start).filter(~_open(F.col("_ws") + F.lit(size_ms)))
+    start = window_start(F.col("time"), size_ms)
+    late = marked.withColumn("_ws", start).filter(F.col("_ws").isNotNull() & ~_open(plus(F.col("_ws"), size_ms)))
     return late.select("offset", "name", "time",
                        millis_to_timestamp(F.col("_ws")).alias("window_start"), WATERMARK)
 

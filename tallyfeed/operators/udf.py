@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyfeed.operators.scan import scan_bounds
+from tallyfeed.operators.scan import chunk_number, scan_bounds
 
 Record = dict
 #: Rows of the order range that one call of a user's reducer may see.
@@ -110,11 +110,9 @@ def keyed_reduce(df: DataFrame, key: str, order: str, values: Sequence[str], red
         return staged.groupBy(key).applyInPandas(whole, out_schema)
 
     per_chunk = rows_per_chunk or PYTHON_ROWS_PER_CHUNK
-    lo, hi, n = scan_bounds(staged, order)[order]
-    chunks = max(1, math.ceil((n or 0) / per_chunk))
-    width = max(1, math.ceil(((hi or 0) - (lo or 0) + 1) / chunks))
+    edges, n = bounds = scan_bounds(staged, order)[order]
     chunked = staged.withColumn(
-        "_chunk", F.floor((F.col(order) - F.lit(lo or 0)) / F.lit(width)).cast("long"))
+        "_chunk", chunk_number(order, bounds, math.ceil(n / per_chunk)) if edges else F.lit(0).cast("long"))
 
     total_schema = T.StructType([df.schema[key], T.StructField("_chunk", T.LongType()),
                                  *map(_exact_field, value_schema.fields)])

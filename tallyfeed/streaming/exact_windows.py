@@ -27,7 +27,7 @@ if its time is above ``largest time - delay - gap``, more than ``gap`` after
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -51,18 +51,25 @@ def _folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={batch_id}"
 
 
-def _window_starts(time, size_ms: int, slide_ms: int | None):
-    if not slide_ms:
-        return F.array(time - F.pmod(time, F.lit(size_ms)))
-    last = time - F.pmod(time, F.lit(slide_ms))
-    first = (time - F.lit(size_ms)) - F.pmod(time - F.lit(size_ms), F.lit(slide_ms)) + F.lit(slide_ms)
-    return F.sequence(first, last, F.lit(slide_ms).cast("long"))
+def _window_starts(time: Column, size_ms: int, slide_ms: int | None) -> Column:
+    return time_windows.sliding_starts(time, size_ms, slide_ms or size_ms)
+
+
+def _less(time: int, delay_ms: int) -> int:
+    return max(time - delay_ms, -2**63)
+
+
+def _last_batch(spark: SparkSession, path: str) -> int:
+    """The newest batch folder under ``path``, from the folder names alone."""
+    names = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path")
+    number = F.regexp_extract("path", r"batch_id=(-?\d+)/[^/]*$", 1)
+    return names.agg(F.max(number.cast("long"))).first()[0]
 
 
 def _result(windows: DataFrame, size_ms: int) -> DataFrame:
     return windows.select(
         "name", millis_to_timestamp(F.col("_ws")).alias("window_start"),
-        millis_to_timestamp(F.col("_ws") + F.lit(size_ms)).alias("window_end"),
+        millis_to_timestamp(time_windows.plus(F.col("_ws"), size_ms)).alias("window_end"),
         F.col("_first.time").alias("first_time"), "total")
 
 
@@ -86,9 +93,10 @@ def exact_window_stream(spark: SparkSession, landing: str, output: str, state: s
                 _folder(seen_path, batch_id - 1)).agg(F.max("seen")).first()[0]
             scanned = running(ticks, "offset", {"_prior": ("max", F.col("time"))}, exclusive=True)
             prior = F.greatest(F.col("_prior"), F.lit(seen_before).cast("long"))
-            marked = scanned.withColumn("_wm", prior - F.lit(delay_ms))
+            marked = scanned.withColumn("_wm", time_windows.minus(prior, delay_ms))
             exploded = marked.withColumn("_ws", F.explode(_window_starts(F.col("time"), size_ms, slide_ms)))
-            kept = exploded.filter(F.col("_wm").isNull() | (F.col("_ws") + F.lit(size_ms) > F.col("_wm")))
+            kept = exploded.filter(F.col("_ws").isNotNull() & time_windows.still_open(
+                time_windows.plus(F.col("_ws"), size_ms), F.col("_wm")))
             fresh = kept.groupBy("name", "_ws").agg(
                 F.min(F.struct("offset", "time")).alias("_first"),
                 F.sum(F.col(value).cast("long")).alias("total"))
@@ -100,7 +108,8 @@ def exact_window_stream(spark: SparkSession, landing: str, output: str, state: s
             if seen_now is None:
                 closed_rule = F.lit(False)
             else:
-                closed_rule = F.col("_ws") + F.lit(size_ms) <= F.lit(seen_now - delay_ms)
+                closed_rule = F.coalesce(
+                    time_windows.plus(F.col("_ws"), size_ms) <= F.lit(_less(seen_now, delay_ms)), F.lit(False))
             sinks.write_batch_folder(_result(merged.filter(closed_rule), size_ms), output, batch_id)
             merged.filter(~closed_rule).write.mode("overwrite").parquet(_folder(open_path, batch_id))
             spark.createDataFrame([(seen_now,)], SEEN_SCHEMA).write.mode("overwrite").parquet(
@@ -136,14 +145,15 @@ def exact_session_stream(spark: SparkSession, landing: str, output: str, state:
             seen_before = spark.read.schema(SEEN_SCHEMA).parquet(
                 _folder(seen_path, batch_id - 1)).agg(F.max("seen")).first()[0]
             scanned = running(ticks, "offset", {"_prior": ("max", F.col("time"))}, exclusive=True)
-            wm = F.greatest(F.col("_prior"), F.lit(seen_before).cast("long")) - F.lit(delay_ms)
-            kept = scanned.filter(wm.isNull() | (F.col("time") + F.lit(gap_ms) > wm))
+            wm = time_windows.minus(F.greatest(F.col("_prior"), F.lit(seen_before).cast("long")), delay_ms)
+            kept = scanned.filter(time_windows.still_open(time_windows.plus(F.col("time"), gap_ms), wm))
             carried = spark.read.schema(SPAN_SCHEMA).parquet(_folder(open_path, batch_id - 1))
-            spans = time_windows.tick_spans(kept).unionByName(carried)
+            spans = time_windows.tick_spans(kept, gap_ms).unionByName(carried)
             merged = time_windows.merge_sessions(spans, gap_ms).persist()
             known = [v for v in (seen_before, ticks.agg(F.max("time")).first()[0]) if v is not None]
             if known:
-                closed_rule = F.col("last") + F.lit(2 * gap_ms) <= F.lit(max(known) - delay_ms)
+                closed_rule = F.coalesce(
+                    time_windows.plus(F.col("last"), 2 * gap_ms) <= F.lit(_less(max(known), delay_ms)), F.lit(False))
             else:
                 closed_rule = F.lit(False)
             sinks.write_batch_folder(time_windows.session_rows(merged.filter(closed_rule), gap_ms),
@@ -163,9 +173,7 @@ def exact_session_stream(spark: SparkSession, landing: str, output: str, state:
 def flush_open_sessions(spark: SparkSession, output: str, state: str, gap_ms: int = 1000) -> None:
     """At end of input, emit the sessions still open after the last batch."""
     open_path = f"{state.rstrip('/')}/open"
-    versions = sinks.read_changelog(spark, open_path).agg(F.max("batch_id")).first()[0]
-    last = -1 if versions is None else versions
-    remaining = spark.read.schema(SPAN_SCHEMA).parquet(_folder(open_path, last))
+    remaining = spark.read.schema(SPAN_SCHEMA).parquet(_folder(open_path, _last_batch(spark, open_path)))
     time_windows.session_rows(remaining, gap_ms).write.mode("overwrite").parquet(
         f"{output.rstrip('/')}/batch_id=final")
 
@@ -173,9 +181,7 @@ def flush_open_sessions(spark: SparkSession, output: str, state: str, gap_ms: in
 def flush_open_windows(spark: SparkSession, output: str, state: str, size_ms: int = 3000) -> None:
     """At end of input, emit the windows still open after the last batch."""
     open_path = f"{state.rstrip('/')}/open"
-    versions = sinks.read_changelog(spark, open_path).agg(F.max("batch_id")).first()[0]
-    last = -1 if versions is None else versions
-    remaining = spark.read.schema(OPEN_SCHEMA).parquet(_folder(open_path, last))
+    remaining = spark.read.schema(OPEN_SCHEMA).parquet(_folder(open_path, _last_batch(spark, open_path)))
     remaining.transform(lambda d: _result(d, size_ms)).write.mode("overwrite").parquet(
         f"{output.rstrip('/')}/batch_id=final")
 

@@ -11,15 +11,15 @@ The matching ``read_*`` functions read a job's output back as a table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyfeed import schemas
 from tallyfeed.operators import exclusion, ingest, lines, numbers, running
-from tallyfeed.operators.joins import broadcast_if_bounded
-from tallyfeed.operators.scan import running as running_scan
+from tallyfeed.operators.running_job import RunningJob
 from tallyfeed.streaming import sinks, state
 from tallyfeed.streaming.sources import landed_stream
 
@@ -86,34 +86,44 @@ def socket_token_pairs(spark: SparkSession, landing: str, output: str, checkpoin
 
 
 def flush_cycles(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                 size: int = 10, trigger: dict | None = None) -> list[StreamingQuery]:
-    """Keyed ten-row buffers per name kept in state across micro-batches."""
+                 size: int = 10, trigger: dict | None = None,
+                 form: Callable[[DataFrame], DataFrame] | None = None) -> list[StreamingQuery]:
+    """Keyed ten-row buffers per name kept in state across micro-batches.
+
+    ``form`` gives flushed buffers other columns, for instance
+    :func:`tallyfeed.operators.count_windows.with_totals`.
+    """
     ticks = ingest.parse_tick_lines(landed_stream(spark, landing, schemas.TICK_LINES))
     cycles = state.ordered_flat_map(ticks, ["name"], "offset", state.flush_cycle_step(size),
                                     state.FLUSH_OUTPUT, state.FLUSH_STATE)
-    return [sinks.start_file_sink(cycles, output, checkpoint, trigger=trigger)]
+    return [sinks.start_file_sink(form(cycles) if form else cycles, output, checkpoint, trigger=trigger)]
 
 
 # --- trips --------------------------------------------------------------------------
 
-RUNNING_COUNT_OUTPUT = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("dest_loc", T.StringType()),
-    T.StructField("trips", T.LongType())])
-RUNNING_COUNT_STATE = T.StructType([T.StructField("count", T.LongType())])
+def _running_changelog(feed: DataFrame, job: RunningJob, table: str, checkpoint: str, trigger: dict | None,
+                       publish: Callable | None = None) -> StreamingQuery:
+    """A running job whose totals lie beside its checkpoint."""
+    return sinks.start_running_changelog(feed, job, table, _sub(checkpoint, "totals"), _sub(checkpoint, "stream"),
+                                         trigger, publish)
 
 
 def running_count_changelog(spark: SparkSession, landing: str, table: str, checkpoint: str,
                             trigger: dict | None = None) -> list[StreamingQuery]:
-    """Publish the running ongoing-trip count per destination as a changelog table.
+    """Publish the running ongoing-trip count per destination as a changelog table."""
+    trips = landed_stream(spark, landing, schemas.TRIP_RECORDS)
+    return [_running_changelog(trips, running.RUNNING_COUNT, table, checkpoint, trigger)]
 
-    Counts live in keyed state; every trip emits one update, written once per
-    micro-batch into the batch's own folder of ``table``.
-    """
-    trips = ingest.ongoing_trips(landed_stream(spark, landing, schemas.TRIP_RECORDS))
-    updates = state.ordered_flat_map(
-        trips.select("seq", "dest_loc"), ["dest_loc"], "seq",
-        state.running_count_step("dest_loc"), RUNNING_COUNT_OUTPUT, RUNNING_COUNT_STATE)
-    return [sinks.start_changelog_sink(updates, table, checkpoint, trigger=trigger)]
+
+def leader_changelog(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                     trigger: dict | None = None) -> list[StreamingQuery]:
+    """Publish the leading destination each time the leading count rises."""
+    def publish(counts: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        highest = earlier.agg(F.max("trips")).first()[0] if earlier is not None else None
+        return running.leaders(counts, highest or 0)
+
+    trips = landed_stream(spark, landing, schemas.TRIP_RECORDS)
+    return [_running_changelog(trips, running.RUNNING_COUNT, table, checkpoint, trigger, publish)]
 
 
 def read_running_count_changelog(spark: SparkSession, table: str) -> DataFrame:
@@ -154,34 +164,30 @@ def running_pax_changelog(spark: SparkSession, landing: str, table: str, checkpo
     Trips are filtered to ongoing ones before passenger counts are typed;
     trips without a count are skipped.
     """
-    trips = ingest.ongoing_trips(landed_stream(spark, landing, schemas.TRIP_RECORDS))
-    rides = trips.filter(F.col("pax").isNotNull()).select("seq", key, "pax")
-    updates = state.ordered_flat_map(rides, [key], "seq", state.pax_step(key),
-                                     state.pax_output(key), state.PAX_STATE)
-    return [sinks.start_changelog_sink(updates, table, checkpoint, trigger=trigger)]
+    trips = landed_stream(spark, landing, schemas.TRIP_RECORDS)
+    return [_running_changelog(trips, running.pax_job(key), table, checkpoint, trigger)]
 
 
 # --- purchases and employees ------------------------------------------------------------
 
+#: Running measures of purchases per month.
+PURCHASE_MEASURES = {
+    "min": running.RUNNING_MIN,
+    "min_keep_first": running.RUNNING_MIN_KEEP_FIRST,
+    "min_by": running.RUNNING_MIN_BY,
+    "avg": running.RUNNING_MONTH_AVG,
+}
+
+
 def running_purchases_changelog(spark: SparkSession, landing: str, table: str, checkpoint: str,
                                 measure: str = "min", quarantine: str | None = None,
                                 trigger: dict | None = None) -> list[StreamingQuery]:
-    """Publish a running per-month measure of valid purchases as a changelog table.
+    """Publish one of ``PURCHASE_MEASURES`` over valid purchases as a changelog table.
 
-    ``measure`` is ``min`` (lowest quantity so far) or ``avg`` (count, total,
-    average and the original faulty average).  Records without a quantity go
-    to ``quarantine`` when given.
+    Records without a quantity go to ``quarantine`` when given.
     """
     feed = landed_stream(spark, landing, schemas.PURCHASE_RECORDS)
-    valid = ingest.valid_purchases(feed).select("seq", "month", "qty")
-    if measure == "min":
-        step, out, st = state.running_min_step, state.RUNNING_MIN_OUTPUT, state.RUNNING_MIN_STATE
-    elif measure == "avg":
-        step, out, st = state.month_avg_step, state.MONTH_AVG_OUTPUT, state.MONTH_AVG_STATE
-    else:
-        raise ValueError(f"unknown measure {measure!r}")
-    updates = state.ordered_flat_map(valid, ["month"], "seq", step, out, st)
-    queries = [sinks.start_changelog_sink(updates, table, _sub(checkpoint, "updates"), trigger)]
+    queries = [_running_changelog(feed, PURCHASE_MEASURES[measure], table, _sub(checkpoint, "updates"), trigger)]
     if quarantine:
         queries.append(sinks.start_file_sink(ingest.purchase_rejects(feed), quarantine,
                                              _sub(checkpoint, "rejects"), trigger=trigger))
@@ -223,73 +229,25 @@ def broadcast_exclude_count_changelog(spark: SparkSession, landing: str, exclusi
 
     The exclusion list, reduced to each id's earliest effective position, is
     shared with every task (broadcast when its size is bounded) and applied
-    from that position on.  Kept and total counts live in keyed state.
+    from that position on.
     """
     staff = landed_stream(spark, landing, schemas.STAFF_RECORDS)
-    flagged = exclusion.flag_excluded(staff, exclusions).select(
-        "seq", "employee_id", "department", "excluded")
-    updates = state.ordered_flat_map(flagged, ["department"], "seq", state.exclusion_count_step,
-                                     state.EXCLUSION_COUNT_OUTPUT, state.EXCLUSION_COUNT_STATE)
-    return [sinks.start_changelog_sink(updates, table, checkpoint, trigger=trigger)]
+    return [_running_changelog(staff, exclusion.count_job(lambda: exclusions), table, checkpoint, trigger)]
 
 
 def growing_exclusion_count(spark: SparkSession, landing: str, exclusions_path: str, table: str,
-                            totals: str, checkpoint: str,
-                            trigger: dict | None = None) -> list[StreamingQuery]:
-    """Kept and total rows per department for a feed and an exclusion list that both grow.
-
-    Every micro-batch re-reads the list at ``exclusions_path`` (so entries
-    landed since the last batch apply), flags its rows, counts them with the
-    chunked running scan and adds each department's totals from the previous
-    batch's snapshot in ``totals``.  The batch's changelog rows and its new
-    totals snapshot go to their own ``batch_id=N`` folders with overwrite, so
-    a retried batch recomputes the same output from the same earlier snapshot.
-    An entry applies from its effective position; rows before it stay kept.
+                            checkpoint: str, trigger: dict | None = None) -> list[StreamingQuery]:
+    """The same for a feed and an exclusion list that both grow.
+
+    Every micro-batch reads the list at ``exclusions_path`` again, so entries
+    landed since the last batch apply.  An entry applies from its effective
+    position; rows before it stay kept.
     """
+    def listed() -> DataFrame:
+        return spark.read.schema(schemas.STAFF_EXCLUSIONS).parquet(exclusions_path)
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*exclusion.FEED_COLUMNS).persist()
-        try:
-            listed = spark.read.schema(schemas.STAFF_EXCLUSIONS).parquet(exclusions_path)
-            counted = running_scan(exclusion.flag_excluded(rows, listed), "seq", {
-                "total": ("count", F.lit(1)),
-                "kept": ("sum", (~F.col("excluded")).cast("long")),
-            }, keys=["department"]).persist()
-            prior = broadcast_if_bounded(_snapshot_before(spark, totals, batch_id))
-            counted_all = counted.join(prior, "department", "left")
-            shifted = counted_all.select(
-                "seq", "employee_id", "department", "excluded",
-                (F.col("kept") + F.coalesce("_kept0", F.lit(0))).cast("long").alias("kept"),
-                (F.col("total") + F.coalesce("_total0", F.lit(0))).cast("long").alias("total"))
-            sinks.write_batch_folder(
-                shifted.filter(~F.col("excluded")).drop("excluded"), table, batch_id)
-            now = (shifted.groupBy("department")
-                   .agg(F.max("kept").alias("_kept0"), F.max("total").alias("_total0"))
-                   .unionByName(prior).groupBy("department")
-                   .agg(F.max("_kept0").alias("_kept0"), F.max("_total0").alias("_total0")))
-            sinks.write_batch_folder(now, totals, batch_id)
-            counted.unpersist()
-        finally:
-            rows.unpersist()
-
-    # An empty snapshot before the first batch, written once, so every batch
-    # finds an earlier snapshot to start from.
-    spark.createDataFrame([], SNAPSHOT_SCHEMA).write.mode("ignore").parquet(
-        f"{totals.rstrip('/')}/batch_id=-1")
-    writer = (landed_stream(spark, landing, schemas.STAFF_RECORDS).writeStream
-              .option("checkpointLocation", checkpoint).foreachBatch(each))
-    return [writer.trigger(**(trigger or sinks.EVERY_SECOND)).start()]
-
-
-SNAPSHOT_SCHEMA = T.StructType([T.StructField("department", T.StringType()),
-                               T.StructField("_kept0", T.LongType()),
-                               T.StructField("_total0", T.LongType())])
-
-
-def _snapshot_before(spark: SparkSession, totals: str, batch_id: int) -> DataFrame:
-    """Department totals as of the previous batch (each snapshot holds every department)."""
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(
-        f"{totals.rstrip('/')}/batch_id={batch_id - 1}")
+    staff = landed_stream(spark, landing, schemas.STAFF_RECORDS)
+    return [_running_changelog(staff, exclusion.count_job(listed), table, checkpoint, trigger)]
 
 
 # --- integers and messages ----------------------------------------------------------------

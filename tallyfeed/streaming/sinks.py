@@ -2,18 +2,15 @@
 
 * :func:`start_file_sink` uses Spark's file sink, whose commit log makes
   every micro-batch visible exactly once, across restarts too.
-* :func:`start_changelog_sink` and :func:`start_upsert_sink` write each
+* :func:`start_running_changelog` and :func:`start_upsert_sink` write each
   micro-batch into its own ``batch_id=N`` folder with overwrite, so a retried
   batch replaces its own output instead of adding to it.
 * :func:`start_rolling_text_sink` writes UTF-8 lines into part files that
-  roll at a byte size; part names are derived from batch, partition and
-  sequence, and each file is written under a hidden name and renamed when
-  complete, so a retry rewrites the same names and leaves no partial file.
+  roll at a byte size, also in a folder for each micro-batch.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -22,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyfeed.operators.running_job import RunningJob, run_on
+
 # Default trigger: a checkpointed micro-batch every second.
 EVERY_SECOND = {"processingTime": "1 second"}
 
@@ -48,11 +47,27 @@ def write_batch_folder(batch: DataFrame, path: str, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
-def start_changelog_sink(df: DataFrame, path: str, checkpoint: str,
-                         trigger: dict | None = None, output_mode: str = "append") -> StreamingQuery:
-    """Publish every update of a stream to a table of updates tagged with its batch."""
-    writer = (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, batch_id: write_batch_folder(batch, path, batch_id)))
+def start_running_changelog(feed: DataFrame, job: RunningJob, table: str, totals: str, checkpoint: str,
+                            trigger: dict | None = None,
+                            publish: Callable[[DataFrame, DataFrame | None], DataFrame] | None = None) -> StreamingQuery:
+    """Publish every update of a running job to a table of updates tagged with its batch.
+
+    The totals of all keys after batch N go to ``totals/batch_id=N``, and batch N + 1
+    carries on from them, so a retried batch writes the same again.  ``publish`` may
+    turn a batch's updates and the totals before it into what is written.
+    """
+    def each(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        earlier = None if batch_id == 0 else batch.sparkSession.read.parquet(
+            f"{totals.rstrip('/')}/batch_id={batch_id - 1}")
+        try:
+            updates, now = run_on(job, rows, earlier)
+            write_batch_folder(publish(updates, earlier) if publish else updates, table, batch_id)
+            write_batch_folder(now, totals, batch_id)
+        finally:
+            rows.unpersist()
+
+    writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each)
     return _trigger(writer, trigger).start()
 
 
@@ -130,64 +145,53 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str],
 PART_BYTES = 1024
 
 
-def _rolled_writer(folder: str, batch_id: int, part_bytes: int,
-                   route_col: str | None) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs as pafs
-        from pyspark import TaskContext
-
-        filesystem, base = pafs.FileSystem.from_uri(folder)
-        part = TaskContext.get().partitionId()
-        buffers: dict[str, list[bytes]] = {}
+def _blocks(part_bytes: int, route: str | None) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Join consecutive lines of each route into blocks that fill a part file."""
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        open_lines: dict[str, list[str]] = {}
         sizes: dict[str, int] = {}
-        counters: dict[str, int] = {}
-        written = 0
-
-        def flush(route: str) -> None:
-            nonlocal written
-            if not buffers.get(route):
-                return
-            sub = f"{base}/{route_col}={route}" if route_col else base
-            filesystem.create_dir(sub, recursive=True)
-            name = f"part-b{batch_id:08d}-p{part:05d}-{counters.get(route, 0):06d}.txt"
-            temp = f"{sub}/.{name}.{uuid.uuid4().hex}.tmp"
-            with filesystem.open_output_stream(temp) as out:
-                out.write(b"".join(buffers[route]))
-            filesystem.move(temp, f"{sub}/{name}")
-            counters[route] = counters.get(route, 0) + 1
-            buffers[route], sizes[route] = [], 0
-            written += 1
+
+        def rows(full: list[tuple[str, str]]) -> pd.DataFrame:
+            out = pd.DataFrame({"value": [text for _, text in full]}, dtype=object)
+            return out.assign(**{route: [r for r, _ in full]}) if route else out
 
         for frame in frames:
-            routes = frame[route_col] if route_col else [""] * len(frame)
-            for route, value in zip(routes, frame["line"]):
-                data = (value if value is not None else "").encode("utf-8") + b"\n"
-                if buffers.get(route) and sizes[route] + len(data) > part_bytes:
-                    flush(route)
-                buffers.setdefault(route, []).append(data)
-                sizes[route] = sizes.get(route, 0) + len(data)
-        for route in list(buffers):
-            flush(route)
-        yield pd.DataFrame({"files": [written]})
+            full = []
+            for r, line in zip(frame[route] if route else [""] * len(frame), frame["value"]):
+                size = len(line.encode("utf-8")) + 1
+                if r in open_lines and sizes[r] + size > part_bytes:
+                    full.append((r, "\n".join(open_lines.pop(r))))
+                open_lines.setdefault(r, []).append(line)
+                sizes[r] = size + (sizes[r] if len(open_lines[r]) > 1 else 0)
+            if full:
+                yield rows(full)
+        if open_lines:
+            yield rows([(r, "\n".join(lines)) for r, lines in open_lines.items()])
 
-    return write
+    return run
 
 
 def write_rolled_text(batch: DataFrame, folder: str, batch_id: int, line: Column,
                       order: str | None = None, route: str | None = None,
                       part_bytes: int = PART_BYTES) -> None:
-    """Write ``line`` of every row as UTF-8 text under ``folder``, rolling parts by size.
+    """Write ``line`` of every row as UTF-8 text to ``folder/batch_id=N``, rolling parts by size.
 
     A part exceeds ``part_bytes`` only when it holds one line that is longer
-    by itself.  With ``route`` the lines go to ``folder/<route>=<value>/``.
+    by itself.  With ``route`` the lines of a batch are split into
+    ``<route>=<value>`` folders.  A null line is written as an empty one.
+    Writing a batch again replaces all its parts, however many tasks each
+    attempt had.
     """
-    cols = [line.alias("line")] + ([F.col(route).cast("string").alias(route)] if route else [])
-    staged = batch.select(*cols, *([order] if order else []))
+    columns = [F.coalesce(line, F.lit("")).alias("value")] + ([F.col(route).cast("string").alias(route)] if route else [])
+    staged = batch.select(*columns, *([F.col(order).alias("_order")] if order else []))
     if order:
-        staged = staged.sortWithinPartitions(order)
-    staged = staged.select("line", *([route] if route else []))
-    counts = staged.mapInPandas(_rolled_writer(folder, batch_id, part_bytes, route), "files long")
-    counts.agg(F.sum("files")).collect()
+        staged = staged.sortWithinPartitions("_order").drop("_order")
+    blocks = staged.mapInPandas(_blocks(part_bytes, route), staged.schema)
+    # A block is one record of Spark's text writer, which starts a new file after each.
+    writer = blocks.write.mode("overwrite").option("maxRecordsPerFile", 1).option("lineSep", "\n")
+    if route:
+        writer = writer.partitionBy(route)
+    writer.text(f"{folder.rstrip('/')}/batch_id={batch_id}")
 
 
 def start_rolling_text_sink(df: DataFrame, folder: str, checkpoint: str, line: Column,
@@ -203,4 +207,4 @@ def start_rolling_text_sink(df: DataFrame, folder: str, checkpoint: str, line: C
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the text part files under ``folder`` (route folders become columns)."""
-    return spark.read.option("lineSep", "\n").text(folder)
+    return spark.read.option("lineSep", "\n").text(folder).drop("batch_id")

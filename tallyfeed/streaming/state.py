@@ -44,16 +44,6 @@ def ordered_flat_map(df: DataFrame, keys: list[str], order: str, step: Step,
         run, output_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
 
 
-def running_count_step(key_name: str):
-    """Step of a running count per key: emits ``(order, key, n)`` for every row."""
-    def step(key: tuple, rows: pd.DataFrame, previous: tuple | None):
-        start = previous[0] if previous else 0
-        n = pd.Series(range(start + 1, start + len(rows) + 1), dtype="int64")
-        out = pd.DataFrame({"seq": rows["seq"].astype("int64"), key_name: key[0], "trips": n})
-        return out, (int(start + len(rows)),)
-    return step
-
-
 def flush_cycle_step(size: int = 10):
     """Step of the keyed buffer: ``size`` rows buffered, the next one flushes them.
 
@@ -80,89 +70,3 @@ FLUSH_OUTPUT = T.StructType([
     T.StructField("row_nums", T.ArrayType(T.IntegerType()))])
 FLUSH_STATE = T.StructType([
     T.StructField("cycle", T.LongType()), T.StructField("buffer", T.ArrayType(T.IntegerType()))])
-
-
-def running_min_step(key: tuple, rows: pd.DataFrame, previous: tuple | None):
-    """Running minimum ``qty`` per month: emits ``(seq, month, min_qty)`` per row."""
-    mins = rows["qty"].astype("int64").cummin()
-    if previous is not None:
-        mins = mins.clip(upper=previous[0])
-    out = pd.DataFrame({"seq": rows["seq"].astype("int64"), "month": key[0],
-                        "min_qty": mins.astype("int32")})
-    return out, (int(mins.iloc[-1]),)
-
-
-RUNNING_MIN_OUTPUT = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("month", T.StringType()),
-    T.StructField("min_qty", T.IntegerType())])
-RUNNING_MIN_STATE = T.StructType([T.StructField("min_qty", T.LongType())])
-
-
-def _trunc_div(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Integer division truncating toward zero, as the JVM divides."""
-    q = a.abs() // b.abs()
-    return q.where((a >= 0) == (b > 0), -q)
-
-
-def month_avg_step(key: tuple, rows: pd.DataFrame, previous: tuple | None):
-    """Running count, total, average and the original faulty average per month."""
-    n0, total0 = previous if previous is not None else (0, 0)
-    qty = rows["qty"].astype("int64")
-    n = pd.Series(range(n0 + 1, n0 + len(rows) + 1), dtype="int64")
-    total = qty.cumsum() + total0
-    out = pd.DataFrame({
-        "seq": rows["seq"].astype("int64"), "month": key[0], "num_products": n,
-        "total_price": total, "avg_profit": total / n,
-        "legacy_avg": (total - qty) + _trunc_div(qty, n)})
-    return out, (int(n.iloc[-1]), int(total.iloc[-1]))
-
-
-MONTH_AVG_OUTPUT = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("month", T.StringType()),
-    T.StructField("num_products", T.LongType()), T.StructField("total_price", T.LongType()),
-    T.StructField("avg_profit", T.DoubleType()), T.StructField("legacy_avg", T.LongType())])
-MONTH_AVG_STATE = T.StructType([T.StructField("n", T.LongType()), T.StructField("total", T.LongType())])
-
-
-def pax_step(key_name: str):
-    """Running trips, average passengers and the original running value per key."""
-    def step(key: tuple, rows: pd.DataFrame, previous: tuple | None):
-        n0, total0, legacy0 = previous if previous is not None else (0, 0, 0)
-        pax = rows["pax"].astype("int64")
-        n = pd.Series(range(n0 + 1, n0 + len(rows) + 1), dtype="int64")
-        total = pax.cumsum() + total0
-        legacy = _trunc_div(pax, n).cumsum() + legacy0
-        out = pd.DataFrame({"seq": rows["seq"].astype("int64"), key_name: key[0], "trips": n,
-                            "avg_pax": total / n, "legacy_avg": legacy})
-        return out, (int(n.iloc[-1]), int(total.iloc[-1]), int(legacy.iloc[-1]))
-    return step
-
-
-def pax_output(key_name: str) -> T.StructType:
-    return T.StructType([
-        T.StructField("seq", T.LongType()), T.StructField(key_name, T.StringType()),
-        T.StructField("trips", T.LongType()), T.StructField("avg_pax", T.DoubleType()),
-        T.StructField("legacy_avg", T.LongType())])
-
-
-PAX_STATE = T.StructType([T.StructField("n", T.LongType()), T.StructField("total", T.LongType()),
-                          T.StructField("legacy", T.LongType())])
-
-
-def exclusion_count_step(key: tuple, rows: pd.DataFrame, previous: tuple | None):
-    """Per department: kept and total rows so far; excluded rows count but emit nothing."""
-    kept0, total0 = previous if previous is not None else (0, 0)
-    excluded = rows["excluded"].astype(bool)
-    total = pd.Series(range(total0 + 1, total0 + len(rows) + 1), dtype="int64")
-    kept = (~excluded).astype("int64").cumsum() + kept0
-    out = pd.DataFrame({"seq": rows["seq"].astype("int64"), "employee_id": rows["employee_id"],
-                        "department": key[0], "kept": kept, "total": total})[~excluded.values]
-    return out.reset_index(drop=True), (int(kept.iloc[-1]), int(total.iloc[-1]))
-
-
-EXCLUSION_COUNT_OUTPUT = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("employee_id", T.StringType()),
-    T.StructField("department", T.StringType()), T.StructField("kept", T.LongType()),
-    T.StructField("total", T.LongType())])
-EXCLUSION_COUNT_STATE = T.StructType([T.StructField("kept", T.LongType()),
-                                      T.StructField("total", T.LongType())])

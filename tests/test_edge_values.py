@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyfeed.functions import text
+from tallyfeed.operators import scan, time_windows
 from tallyfeed.operators.count_windows import count_evictor_sum
 from tallyfeed.operators.udf import keyed_reduce
 from tallyfeed.session import new_work_dir
@@ -51,3 +52,24 @@ def test_files_with_old_time_stamps_arrive_after_a_restart(spark):
     land("older.parquet", 2, 1_700_000_000 - 10 * 86_400)
     drain()
     assert sorted(r.seq for r in spark.read.parquet(f"{work}/out").collect()) == [1, 2]
+
+
+def test_windows_take_every_bigint_time(spark):
+    # Made-up ticks: one at each end of the bigint range around an ordinary one.
+    ends = [(1, "a", -2**63, 1, 5), (2, "a", 10_000, 2, 5), (3, "a", 2**63 - 1, 3, 5)]
+    ticks = spark.createDataFrame(ends, "offset long, name string, time long, row_num int, qty int")
+    for job in (time_windows.tumbling_sum, time_windows.sliding_sum, time_windows.session_sum,
+                time_windows.watermark_monotonic, time_windows.late_data_drop):
+        for rows in (None, 1):
+            job(ticks, rows_per_chunk=rows).collect()
+    sums = {r.first_time: r.total for r in time_windows.tumbling_sum(ticks).collect()}
+    assert sums[10_000] == 5 and sums[2**63 - 1] == 5
+    sessions = {r.first_time: r.total for r in time_windows.session_sum(ticks, rows_per_chunk=1).collect()}
+    assert sessions == {-2**63: 1, 10_000: 2, 2**63 - 1: 3}
+
+
+def test_chunks_hold_like_numbers_of_rows_where_values_crowd(spark):
+    rows = spark.range(20_000).select((F.when(F.col("id") < 19_000, F.col("id")).otherwise(F.col("id") * 10**9)).alias("v"))
+    bounds = scan.scan_bounds(rows, "v")["v"]
+    sizes = rows.groupBy(scan.chunk_number("v", bounds, 20)).count().agg(F.max("count")).first()[0]
+    assert sizes <= 2_000
