@@ -192,29 +192,31 @@ def scan_bounds(df: DataFrame, *cols: str) -> dict[str, Bounds]:
     return {c: (sorted(set(row[f"_q_{i}"] or [])), row["_n"]) for i, c in enumerate(cols)}
 
 
-def chunk_number(order: str, bounds: Bounds, chunks: int) -> Column:
-    """Number of the chunk that holds a row; it never falls as ``order`` rises.
+def with_chunk(df: DataFrame, name: str, order: str, bounds: Bounds, chunks: int) -> DataFrame:
+    """Add the number of the chunk that holds each row; it never falls as ``order`` rises.
 
     Each stretch between two quantiles gives an equal share of the ``chunks``.
     """
     edges, _ = bounds
+    # Few chunks need few of the quantiles.
+    edges = [*edges[:-1:max(1, (len(edges) - 1) // chunks)], edges[-1]]
     stretches = list(zip(edges, edges[1:])) or [(edges[0], edges[0])]
     share = math.ceil(chunks / len(stretches))
     value = F.col(order)
 
-    def within(i: int) -> Column:
-        low, high = stretches[i]
-        place = (value.cast("double") - F.lit(float(low))) * F.lit(share / max(high - low, 1))
-        slot = F.least(F.greatest(place, F.lit(0.0)), F.lit(share - 1.0)).cast("long")
-        return slot + F.lit(i * share).cast("long")
-
     def search(lo: int, hi: int) -> Column:
         if lo == hi:
-            return within(lo)
+            return F.lit(lo)
         mid = (lo + hi + 1) // 2
         return F.when(value < F.lit(stretches[mid][0]), search(lo, mid - 1)).otherwise(search(mid, hi))
 
-    return search(0, len(stretches) - 1)
+    found = df.withColumn(name, search(0, len(stretches) - 1).cast("long"))
+    if share == 1:
+        return found
+    low = F.get(F.array(*[F.lit(float(a)) for a, _ in stretches]), F.col(name).cast("int"))
+    scale = F.get(F.array(*[F.lit(share / max(b - a, 1)) for a, b in stretches]), F.col(name).cast("int"))
+    slot = F.least(F.greatest((value.cast("double") - low) * scale, F.lit(0.0)), F.lit(share - 1.0))
+    return found.withColumn(name, F.col(name) * share + slot.cast("long"))
 
 
 def running(df: DataFrame, order: str, aggs: Aggs, keys: Sequence[str] = (),
@@ -240,7 +242,7 @@ def running(df: DataFrame, order: str, aggs: Aggs, keys: Sequence[str] = (),
     if not edges or (keys and n <= per_chunk):
         return _plain(df, [order], aggs, keys, exclusive, peers)
     chunks = max(least, math.ceil(n / per_chunk))
-    return _chunked(df.withColumn(_CHUNK, chunk_number(order, bounds, chunks)), [order], aggs, keys, exclusive, peers)
+    return _chunked(with_chunk(df, _CHUNK, order, bounds, chunks), [order], aggs, keys, exclusive, peers)
 
 
 def _text_rank(c: Column) -> Column:

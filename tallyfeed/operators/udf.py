@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyfeed.operators.scan import chunk_number, scan_bounds
+from tallyfeed.operators.scan import scan_bounds, with_chunk
 
 Record = dict
 #: Rows of the order range that one call of a user's reducer may see.
@@ -111,8 +111,8 @@ def keyed_reduce(df: DataFrame, key: str, order: str, values: Sequence[str], red
 
     per_chunk = rows_per_chunk or PYTHON_ROWS_PER_CHUNK
     edges, n = bounds = scan_bounds(staged, order)[order]
-    chunked = staged.withColumn(
-        "_chunk", chunk_number(order, bounds, math.ceil(n / per_chunk)) if edges else F.lit(0).cast("long"))
+    chunked = (with_chunk(staged, "_chunk", order, bounds, math.ceil(n / per_chunk)) if edges
+               else staged.withColumn("_chunk", F.lit(0).cast("long")))
 
     total_schema = T.StructType([df.schema[key], T.StructField("_chunk", T.LongType()),
                                  *map(_exact_field, value_schema.fields)])

@@ -71,5 +71,5 @@ def test_windows_take_every_bigint_time(spark):
 def test_chunks_hold_like_numbers_of_rows_where_values_crowd(spark):
     rows = spark.range(20_000).select((F.when(F.col("id") < 19_000, F.col("id")).otherwise(F.col("id") * 10**9)).alias("v"))
     bounds = scan.scan_bounds(rows, "v")["v"]
-    sizes = rows.groupBy(scan.chunk_number("v", bounds, 20)).count().agg(F.max("count")).first()[0]
-    assert sizes <= 2_000
+    sizes = scan.with_chunk(rows, "chunk", "v", bounds, 200).groupBy("chunk").count().agg(F.max("count")).first()[0]
+    assert sizes <= 400
