@@ -10,11 +10,13 @@ form a group.
    are filled, because later ranks cannot win, so long texts need two or three steps.
 2. Equal shingle sets become one node.  Nodes that agree on all rows of a band are
    candidates.  In a band bucket of few nodes all pairs are compared; in a larger one
-   every node is compared with a fixed number of pivots, so that the work grows with
-   the bucket and not with its square.
+   every node is first compared with a fixed number of pivots, which joins most copies.
 3. Candidate pairs are confirmed on their full shingle sets.
 4. Confirmed links are merged by union-find inside each partition, and the forests
    of all partitions by rounds of star contraction, which are ordinary joins.
+5. Large buckets that still hold several groups are searched for links between them:
+   the nodes outside a bucket's main group are compared with all its nodes, in blocks of
+   bounded size.  So no candidate pair is left out, and only links leave a block.
 
 With 32 bands of 8 rows, a pair at similarity 0.85 shares a band with probability
 0.99996.
@@ -39,6 +41,8 @@ SLOTS = BANDS * ROWS
 SMALL_BUCKET = 12
 #: Pivots of a larger bucket: its first document and some nodes picked by hash.
 HASHED_PIVOTS = 3
+#: Shingles in a block of a larger bucket, and what every node counts besides its own.
+BLOCK_SHINGLES, NODE_SHINGLES = 1 << 20, 1 << 10
 
 _STEP = 0x9E3779B97F4A7C15
 _EMPTY = np.uint64(2**64 - 1)
@@ -124,8 +128,8 @@ def _sets(batch: pa.RecordBatch) -> list:
             list_array(np.concatenate(flat).view(np.int64), np.concatenate(bounds))]
 
 
-def _candidates(nodes: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (a, b) of nodes that share a band and whose sizes allow a link."""
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """Members of all band buckets of two nodes or more, with the bucket's size and pivots."""
     members = nodes.select(
         F.posexplode("bands").alias("band", "bucket"),
         F.struct("first_row", "node", "size").alias("member"))
@@ -134,7 +138,11 @@ def _candidates(nodes: DataFrame, percent: int) -> DataFrame:
                .agg(F.count("*").alias("n"), F.min("member").alias("p"), *pivots)
                .filter("n > 1")
                .select("band", "bucket", "n", F.array("p", *[f"p{i}" for i in range(HASHED_PIVOTS)]).alias("pivots")))
-    shared = saved(members.join(buckets, ["band", "bucket"]), "buckets")
+    return members.join(buckets, ["band", "bucket"])
+
+
+def _candidates(shared: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b) of nodes to compare first, if their sizes allow a link."""
     # Few members: keep them together and compare each with the later ones.
     small = (shared.filter(F.col("n") <= SMALL_BUCKET).groupBy("band", "bucket")
              .agg(F.collect_list("member").alias("others"))
@@ -148,13 +156,16 @@ def _candidates(nodes: DataFrame, percent: int) -> DataFrame:
             .distinct())
 
 
-def _confirmed(keyed: DataFrame, nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def _sets_of(keyed: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The full shingle sets of the wanted nodes, as (node, elements)."""
+    rows = (wanted.distinct().join(nodes.select("node", F.col("first_row.row_key").alias("row_key")), "node")
+            .select("row_key").distinct())
+    texts = keyed.select("row_key", "text").join(rows, "row_key", "left_semi")
+    return saved(map_batches(texts, _sets, "node binary, elements array<bigint>"), "sets").dropDuplicates(["node"])
+
+
+def _confirmed(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are alike enough."""
-    wanted = (pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-              .join(nodes.select("node", F.col("first_row.row_key").alias("row_key")), "node")
-              .select("row_key").distinct())
-    texts = keyed.select("row_key", "text").join(wanted, "row_key", "left_semi")
-    sets = saved(map_batches(texts, _sets, "node binary, elements array<bigint>"), "sets").dropDuplicates(["node"])
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("elements").alias("x")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("elements").alias("y")), "b"))
     common = F.size(F.array_intersect("x", "y"))
@@ -163,6 +174,58 @@ def _confirmed(keyed: DataFrame, nodes: DataFrame, pairs: DataFrame, percent: in
             .select("a", "b"))
 
 
+def _links_between_groups(sets: DataFrame, large: DataFrame, linked: DataFrame, percent: int) -> DataFrame:
+    """Links between nodes of a large bucket that are in different groups so far.
+
+    The nodes outside the main group of their bucket, its rest, are compared with all nodes
+    of the bucket.  Both parts are cut into blocks, and each block of the rest meets every
+    other block once.
+    """
+    weight = F.col("size") + NODE_SHINGLES
+    members = (large.select("band", "bucket", "member.node", "member.size").join(linked, "node", "left")
+               .select("band", "bucket", "node", weight.alias("weight"), F.coalesce("root", "node").alias("root")))
+    open_buckets = (members.groupBy("band", "bucket", "root").agg(F.sum("weight").alias("weight"))
+                    .groupBy("band", "bucket")
+                    .agg(F.max(F.struct("weight", "root")).alias("main"), F.sum("weight").alias("total"), F.count("*").alias("roots"))
+                    .filter("roots > 1")
+                    .select("band", "bucket", F.col("main.root").alias("main"),
+                            F.ceil((F.col("total") - F.col("main.weight")) / BLOCK_SHINGLES).alias("rest_blocks"),
+                            F.ceil(F.col("main.weight") / BLOCK_SHINGLES).alias("main_blocks")))
+    in_rest = F.col("root") != F.col("main")
+    spot = F.xxhash64("node", F.lit("block"))
+    placed = (members.join(open_buckets, ["band", "bucket"])
+              .withColumn("in_rest", in_rest)
+              .withColumn("block", F.when(in_rest, F.pmod(spot, "rest_blocks"))
+                          .otherwise(F.col("rest_blocks") + F.pmod(spot, "main_blocks")))
+              .withColumn("other", F.explode(F.sequence(
+                  F.lit(0).cast("long"), F.col("rest_blocks") - 1 + F.when(in_rest, F.col("main_blocks")).otherwise(0))))
+              .filter("block != other")
+              .select("band", "bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                      "node", "root", "in_rest"))
+
+    def compare(block: pa.Table) -> pa.Table:
+        elements = block["elements"].combine_chunks()
+        sizes = np.asarray(pa.compute.list_value_length(elements)).astype(np.int64)
+        values, ids = np.unique(elements.flatten().to_numpy(), return_inverse=True)
+        bounds = np.concatenate([[0], np.cumsum(sizes)])
+        roots = np.unique(np.array(block["root"].to_pylist(), object), return_inverse=True)[1]
+        found = []
+        for row in np.flatnonzero(block["in_rest"].to_numpy()):
+            own = np.zeros(len(values), bool)
+            own[ids[bounds[row]:bounds[row + 1]]] = True
+            common = ta.per_row(own[ids], bounds)
+            alike = (100 * common >= percent * (sizes + sizes[row] - common)) & (roots != roots[row])
+            # One link joins two groups.
+            hits = np.flatnonzero(alike)
+            found += [(row, hit) for hit in hits[np.unique(roots[hits], return_index=True)[1]]]
+        first, second = np.array(found, np.int64).reshape(-1, 2).T
+        nodes = block["node"].combine_chunks()
+        return pa.table({"a": nodes.take(pa.array(first)), "b": nodes.take(pa.array(second))})
+
+    return (placed.join(sets, "node").groupBy("band", "bucket", "i", "j")
+            .applyInArrow(compare, "a binary, b binary"))
+
+
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge the links of one partition; returns each node with the least of its group."""
     parent: dict[bytes, bytes] = {}
@@ -226,8 +289,15 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
     nodes = saved(filled.groupBy("node").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first_row"),
         F.first("n_shingles").alias("size"), F.first("bands").alias("bands")), "nodes")
-    pairs = saved(_candidates(nodes, percent), "pairs")
-    linked = components(_confirmed(keyed, nodes, pairs, percent))
+    shared = saved(_shared_buckets(nodes), "buckets")
+    large = shared.filter(F.col("n") > SMALL_BUCKET)
+    pairs = saved(_candidates(shared, percent), "pairs")
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(large.select("member.node"))
+    sets = _sets_of(keyed, nodes, compared)
+    linked = components(_confirmed(sets, pairs, percent))
+    further = saved(_links_between_groups(sets, large, linked, percent), "further-links")
+    if not further.isEmpty():
+        linked = components(linked.toDF("a", "b").union(further))
     grouped = nodes.select("node", "first_row").join(linked, "node", "left").select(
         "node", "first_row", F.coalesce("root", "node").alias("group_key"))
     # Only nodes with links can have another's id.

@@ -62,6 +62,21 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, g in enumerate(group) if g == i}
 
 
+@pytest.mark.parametrize("block", [1 << 20, 3000])
+def test_links_that_no_pivot_sees_are_found(spark, monkeypatch, block):
+    """Texts drift along a chain, so that each is like its neighbours only; all share their buckets."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
+    sets = [range(5 * i, 5 * i + 100) for i in range(40) if i != 17]
+    key = lambda i: i.to_bytes(4, "big")
+    frame = spark.createDataFrame([(key(i), list(s)) for i, s in enumerate(sets)], "node binary, elements array<bigint>")
+    large = frame.select(F.lit(0).alias("band"), F.lit(7).alias("bucket"), F.struct("node", F.size("elements").alias("size")).alias("member"))
+    linked = spark.createDataFrame([(key(i), key(0)) for i in range(1, 9)], "node binary, root binary")
+    found = near_duplicates._links_between_groups(frame, large, linked, 85)
+    groups = near_duplicates.components(linked.toDF("a", "b").union(found)).collect()
+    assert {bytes(r.node): bytes(r.root) for r in groups} == {
+        key(i): key(0 if i < 17 else 17) for i in range(1, len(sets)) if i != 17}
+
+
 def test_near_duplicates_with_repeated_and_missing_ids(spark):
     a, b = prose(1), prose(2)
     rows = [(1, a), (1, a), (1, b), (None, a), (None, prose(3))]
