@@ -3,7 +3,8 @@
 All counts are two-phase aggregates (combined map-side before the shuffle),
 so a website holding a large share of the log does not overload one task.
 Exact distinct counts aggregate ``(website, user_id)`` pairs first, which
-spreads a hot website over many tasks.
+spreads a hot website over many tasks.  Jobs that need an aggregate more than once
+write it to the shared work folder, so that the log itself is read once.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyfeed.operators.joins import broadcast_if_bounded
 from tallyfeed.operators.scan import running_sorted
+from tallyfeed.session import written_once
 
 
 def clicks_per_site(visits: DataFrame) -> DataFrame:
@@ -39,9 +41,10 @@ FROM visit_records GROUP BY website
 # Log2 of the distinct-user sketch's bucket count: 2^16 buckets give a
 # relative standard error near 0.4%, so every estimate stays well inside 5%.
 SKETCH_LG_K = 16
-# Sketch estimates below this are replaced by an exact count; a site whose
-# true count is under 100 can never be estimated this high.
-EXACT_BELOW = 1000
+# Sites of fewer distinct users than this get an exact count.
+EXACT_BELOW = 100
+# Sites estimated up to this factor above it are counted too, many times the sketch's error.
+EXACT_MARGIN = 1.1
 
 
 def approx_distinct_users_per_site(visits: DataFrame, lg_k: int = SKETCH_LG_K,
@@ -54,12 +57,12 @@ def approx_distinct_users_per_site(visits: DataFrame, lg_k: int = SKETCH_LG_K,
     pass over just those sites, so small counts are exact while large sites
     never need an exact distinct.
     """
-    sketch = visits.groupBy("website").agg(
+    sketch = written_once(visits.groupBy("website").agg(
         F.count(F.lit(1)).alias("visits"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("estimate")), "site-sketches")
     # The small-site list is broadcast when bounded, so the log is filtered
     # map-side and a hot site's rows are never shuffled just to be dropped.
-    small = broadcast_if_bounded(sketch.filter(F.col("estimate") < exact_below).select("website"))
+    small = broadcast_if_bounded(sketch.filter(F.col("estimate") < exact_below * EXACT_MARGIN).select("website"))
     exact = (visits.join(small, "website", "left_semi")
              .groupBy("website").agg(F.count_distinct("user_id").alias("exact")))
     return (sketch.join(exact, "website", "left")
@@ -74,7 +77,7 @@ def site_click_summary(visits: DataFrame, chunks: int | None = None) -> DataFram
     Rank orders websites by clicks descending, then website ascending; it is
     computed with a chunked scan, so no single task ranks every website.
     """
-    per_site = distinct_users_per_site(visits).withColumnRenamed("visits", "clicks")
+    per_site = written_once(distinct_users_per_site(visits).withColumnRenamed("visits", "clicks"), "sites")
     ranked = running_sorted(per_site, [("clicks", True), ("website", False)],
                             {"rank": ("count", F.lit(1))}, chunks=chunks)
     return ranked.select("website", "clicks", "users", "rank")
@@ -119,7 +122,7 @@ def sort_within_group(visits: DataFrame, chunks: int | None = None,
     sum over the pairs, and generates positions ``start + 1 .. start + count``.
     Large pairs are cut into blocks that are spread over tasks.
     """
-    pairs = visits.groupBy("website", "user_id").agg(F.count(F.lit(1)).alias("c"))
+    pairs = written_once(visits.groupBy("website", "user_id").agg(F.count(F.lit(1)).alias("c")), "site-users")
     starts = running_sorted(pairs, [("user_id", False)], {"before": ("sum", F.col("c"))},
                             keys=["website"], exclusive=True, chunks=chunks)
     starts = starts.withColumn("start", F.coalesce(F.col("before"), F.lit(0)))
