@@ -18,8 +18,8 @@ form a group.
    the nodes outside a bucket's main group are compared with all its nodes, in blocks of
    bounded size.  So no candidate pair is left out, and only links leave a block.
 
-With 32 bands of 8 rows, a pair at similarity 0.85 shares a band with probability
-0.99996.
+Bands get shorter with the threshold, so that a pair at the threshold shares one with
+probability 0.9999 or more: 32 bands of 8 rows at 0.85, and 42 bands of 6 rows at 0.8.
 """
 
 from __future__ import annotations
@@ -35,8 +35,10 @@ from tallyfeed.llm import text_arrays as ta
 from tallyfeed.llm.work import list_array, map_batches, saved
 
 WORDS_PER_SHINGLE = 5
-BANDS, ROWS = 32, 8
-SLOTS = BANDS * ROWS
+#: Values of a signature, and the most of them in a band.
+SLOTS, MOST_ROWS = 256, 8
+#: The largest share of pairs at the threshold that may have no band in common.
+MISSED = 1e-4
 #: Buckets of at most this many nodes compare all pairs.
 SMALL_BUCKET = 12
 #: Pivots of a larger bucket: its first document and some nodes picked by hash.
@@ -103,18 +105,27 @@ def set_keys(elements: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.compute.if_else(pa.array(sizes > 0), fixed.cast(pa.binary()), pa.scalar(None, pa.binary()))
 
 
-def _sketch(batch: pa.RecordBatch) -> list:
+def banding(percent: int) -> tuple[int, int]:
+    """The number of bands and the rows of each for a threshold."""
+    for rows in range(MOST_ROWS, 0, -1):
+        bands = SLOTS // rows
+        if (1 - (percent / 100) ** rows) ** bands <= MISSED:
+            return bands, rows
+    raise ValueError(f"{SLOTS} slots cannot find pairs at a similarity of {percent} percent")
+
+
+def _sketch(batch: pa.RecordBatch, count: int, rows: int) -> list:
     keys, sizes, bands = [], [], []
     for texts in ta.slices(batch["text"]):
         elements, bounds = shingle_sets(texts)
         keys.append(set_keys(elements, bounds))
         sizes.append(np.diff(bounds))
-        grouped = superminhash(elements, bounds).reshape(-1, ROWS)
-        whole = np.arange(len(grouped)) * ROWS
-        bands.append(ta.span_hashes(ta.mix(grouped.ravel()), whole, whole + ROWS))
+        grouped = superminhash(elements, bounds, count * rows).reshape(-1, rows)
+        whole = np.arange(len(grouped)) * rows
+        bands.append(ta.span_hashes(ta.mix(grouped.ravel()), whole, whole + rows))
     flat = np.concatenate(bands).view(np.int64)
     return [batch["doc_id"], batch["row_key"], pa.array(np.concatenate(sizes)),
-            pa.chunked_array(keys).combine_chunks(), list_array(flat, np.arange(batch.num_rows + 1) * BANDS)]
+            pa.chunked_array(keys).combine_chunks(), list_array(flat, np.arange(batch.num_rows + 1) * count)]
 
 
 def _sets(batch: pa.RecordBatch) -> list:
@@ -283,8 +294,10 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
     count only if a group has no other.  Further columns are ignored.
     """
     keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    bands, rows = banding(percent)
     sketches = saved(map_batches(
-        keyed, _sketch, "doc_id bigint, row_key bigint, n_shingles bigint, node binary, bands array<bigint>"), "sketches")
+        keyed, lambda batch: _sketch(batch, bands, rows),
+        "doc_id bigint, row_key bigint, n_shingles bigint, node binary, bands array<bigint>"), "sketches")
     filled = sketches.filter("node is not null")
     nodes = saved(filled.groupBy("node").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first_row"),

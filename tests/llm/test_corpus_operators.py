@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tallyfeed.llm import (chat_format, contamination, language_id, licenses, near_duplicates, piece_tokenizer,
                            quality_neighbours, quality_rules, toxicity, url_rules)
 from tallyfeed.llm.work import saved
@@ -62,6 +63,23 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, g in enumerate(group) if g == i}
 
 
+def test_pipeline_links_from_four_fifths(spark):
+    """Pairs share 80 or 79 of 100 shingles; 32 bands of 8 rows would miss some of the first."""
+    assert near_duplicates.banding(85) == (32, 8)
+    bands, rows = near_duplicates.banding(80)
+    assert (1 - 0.8 ** rows) ** bands < 1e-5 and bands * rows <= near_duplicates.SLOTS
+    texts = []
+    for pair in range(40):
+        # 94 words have 90 shingles; new last words replace the last ten, or eleven, of them.
+        words = [f"w{pair}x{i}" for i in range(94)]
+        new = 10 + pair % 2
+        texts += [" ".join(words), " ".join([*words[:-new], *[f"n{pair}x{i}" for i in range(new)]])]
+    alike = [len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b)) for a, b in zip(texts[::2], texts[1::2])]
+    assert alike[0] == 0.8 > alike[1] > 0.78
+    kept = {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs(spark, texts), "").collect()}
+    assert kept == {i for i in range(80) if i % 4 != 1}
+
+
 @pytest.mark.parametrize("block", [1 << 20, 3000])
 def test_links_that_no_pivot_sees_are_found(spark, monkeypatch, block):
     """Texts drift along a chain, so that each is like its neighbours only; all share their buckets."""
