@@ -5,10 +5,14 @@ shingles, sized so that a notice lies whole in one of them; a window and a templ
 share the MinHash value of any band are a candidate pair, and the share of the template's
 shingles inside the window decides.
 
+Notices of one family differ in a few words only, such as the version.  A template has those
+words in brackets, and counts only in documents that hold them, in this order and about as
+close together: this is its mark.
+
 Nothing is computed for text that cannot match.  A notice counts from four fifths of its
-shingles on, so a document must hold at least one of any fifth of them (plus one): a search
-for the longest words of those shingles passes over most documents.  Likewise a window can
-share a MinHash value with a template only if it holds one of its shingles.
+shingles on, so a document must hold at least one of any fifth of them (plus one), or all words
+of the mark: a search for the longest of these words passes over most documents.  Likewise a
+window can share a MinHash value with a template only if it holds one of its shingles.
 """
 
 from __future__ import annotations
@@ -25,22 +29,63 @@ WORDS_PER_SHINGLE = 5
 BANDS = 48
 CONTAINMENT = 0.8
 
+_GNU = (
+    "is free software: you can redistribute it and/or modify it under the terms of the [GNU {name}] as published by the "
+    "Free Software Foundation, either [version {version}]",
+    "is free software; you can redistribute it and/or modify it under the terms of the [GNU {name} version {version}] as "
+    "published by the Free Software Foundation",
+    "licensed under the [GNU {name}, version {version}]",
+    "licensed under the [GNU {name} v{version}]",
+)
+_GNU_LICENSES = (
+    ("GPL-2.0", "General Public License", "2"),
+    ("GPL-3.0", "General Public License", "3"),
+    ("LGPL-2.0", "Library General Public License", "2"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "Lesser General Public License", "3"),
+    ("AGPL-3.0", "Affero General Public License", "3"),
+)
+_CREATIVE_COMMONS = (
+    "licensed under a Creative [Commons {name} {version}] {area} License",
+    "licensed under the Creative [Commons {name} {version}] {area} License",
+    "licensed under CC {code} {version}",
+)
+_CREATIVE_COMMONS_KINDS = (
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: {0} Redistributions of source code must retain the above copyright notice, this list "
+        "of conditions and the following disclaimer. {1} Redistributions in binary form must reproduce the above copyright "
+        "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided ")
+_BSD_ENDS = (
+    ("BSD-2-Clause", "[with the distribution. This software is provided] by"),
+    ("BSD-3-Clause", "[with the distribution]. {2} Neither [the name of] the copyright holder nor the names of its contributors "
+                     "may be used to endorse or promote products derived from this software"),
+    ("BSD-4-Clause", "[with the distribution]. {2} [All advertising materials] mentioning features or use of this software must "
+                     "display the following acknowledgement"),
+)
+
 #: Common wordings of licence notices, by SPDX identifier.
 NOTICES: tuple[tuple[str, str], ...] = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation"),
     ("MIT", "Released under the MIT License"),
+    ("MIT", "Licensed under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]"),
+    *((license, (_BSD + end).format(*points)) for license, end in _BSD_ENDS for points in (("1.", "2.", "3."), ("", "", ""))),
+    *((license, text.format(name=name, version=version)) for license, name, version in _GNU_LICENSES for text in _GNU),
+    *((f"CC-{code}-{version}", text.format(code=code, name=name, version=version, area=area))
+      for code, name in _CREATIVE_COMMONS_KINDS for version, area in (("4.0", "International"), ("3.0", "Unported"))
+      for text in _CREATIVE_COMMONS),
 )
+#: Words that may stand between two parts of a mark beyond those of the template.
+MORE_BETWEEN = 3
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -80,9 +125,27 @@ def _band_values(shingles: str) -> Column:
     return F.expr(f"transform(sequence(1, {BANDS}), b -> array_min(transform({shingles}, x -> xxhash64(x, b))))")
 
 
+def _words(text: str) -> list[str]:
+    return re.findall("[a-z0-9]+", text.lower())
+
+
+def _mark(notice: str) -> str:
+    """A pattern of the bracketed words of a notice in lower-case text; empty without brackets."""
+    between, marked = re.split(r"[\[\]]", notice)[::2], re.split(r"[\[\]]", notice)[1::2]
+    pattern, gap = "", "[^a-z0-9]+"
+    for before, part in zip(between, marked):
+        if pattern:
+            pattern += f"{gap}(?:[a-z0-9]+{gap}){{0,{len(_words(before)) + MORE_BETWEEN}}}"
+        pattern += gap.join(_words(part))
+    # A pattern that starts with a letter, and looks back after it, is searched for much faster.
+    return pattern and f"{pattern[0]}(?<![a-z0-9]{pattern[0]}){pattern[1:]}(?![a-z0-9])"
+
+
 def _anchor_words(notice: str) -> set[str]:
-    """The longest word of each of the shingles that cannot all be missing from a match."""
-    words = re.findall("[a-z0-9]+", notice.lower())
+    """The longest word of the mark, or of each of the shingles that cannot all be missing from a match."""
+    if marked := re.findall(r"\[(.*?)\]", notice):
+        return {max(_words(" ".join(marked)), key=len)}
+    words = _words(notice)
     longest = [max(words[i:i + WORDS_PER_SHINGLE], key=len) for i in range(len(words) - WORDS_PER_SHINGLE + 1)]
     needed = int((1 - CONTAINMENT) * len(longest) + 1e-9) + 1
     return set(sorted(longest, key=len, reverse=True)[:needed])
@@ -94,30 +157,38 @@ def license_notices(documents: DataFrame, notices: tuple[tuple[str, str], ...] =
     One row for each document and licence, with the largest share of a notice's shingles that
     one window holds, from 0.8 up to 1.  Case, punctuation and spacing do not count.  Null and
     empty texts have no notices; repeated ids count as one document.  A notice needs at least
-    five words.
+    five words; those in brackets must be in the document.
     """
-    if short := [text for _, text in notices if len(re.findall("[a-z0-9]+", text.lower())) < WORDS_PER_SHINGLE]:
+    if short := [text for _, text in notices if len(_words(text)) < WORDS_PER_SHINGLE]:
         raise ValueError(f"notices of fewer than {WORDS_PER_SHINGLE} words: {short}")
     if not notices:
         return documents.select("doc_id", F.lit("").alias("license"), F.lit(1.0).alias("containment")).limit(0)
     spark = documents.sparkSession
-    rows = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(text).alias("notice")) for name, text in notices])
+    rows = F.array(*[F.struct(F.lit(i).alias("number"), F.lit(name).alias("license"), F.lit(text).alias("notice"))
+                     for i, (name, text) in enumerate(notices)])
     templates = (spark.range(1).select(F.explode(rows).alias("t"))
-                 .select("t.license", F.array_distinct(_shingles(F.col("t.notice"))).alias("template"))
+                 .select("t.number", "t.license", F.array_distinct(_shingles(F.col("t.notice"))).alias("template"))
                  # Windows start every ``stride`` shingles; powers of two keep the sizes few.
                  .withColumn("stride", F.expr("cast(pow(2, ceil(log2(size(template)))) AS int)")))
     known = templates.select("template", "stride").collect()
     shingles = sorted({x for row in known for x in row["template"]})
     strides = sorted({row["stride"] for row in known})
     anchors = "|".join(sorted(set().union(*[_anchor_words(text) for _, text in notices])))
+    marks = [_mark(text) for _, text in notices]
+
+    def fitting(text: Column) -> Column:
+        return F.array_compact(F.array(*[F.when(text.rlike(mark), i) if mark else F.lit(i) for i, mark in enumerate(marks)]))
 
     windows = (documents.filter(F.lower("text").rlike(anchors))
-               .select("doc_id", F.explode(_let(_shingles("text"), lambda s: _windows(s, shingles, strides))).alias("w"))
-               .select("doc_id", "w.*"))
-    keyed = windows.select("doc_id", "stride", "window", F.posexplode(_band_values("window")).alias("band", "value"))
-    wanted = templates.select("license", "template", "stride", F.posexplode(_band_values("template")).alias("band", "value"))
+               # A step of its own: beside explode, it would run for every window.
+               .select("doc_id", "text", _let(F.lower("text"), fitting).alias("fitting"))
+               .select("doc_id", "fitting", F.explode(_let(_shingles("text"), lambda s: _windows(s, shingles, strides))).alias("w"))
+               .select("doc_id", "fitting", "w.*"))
+    keyed = windows.select("doc_id", "fitting", "stride", "window", F.posexplode(_band_values("window")).alias("band", "value"))
+    wanted = templates.select("number", "license", "template", "stride", F.posexplode(_band_values("template")).alias("band", "value"))
     share = F.size(F.array_intersect("template", "window")) / F.size("template")
     return (keyed.join(wanted, ["stride", "band", "value"])
+            .filter(F.array_contains("fitting", F.col("number")))
             .select("doc_id", "license", share.alias("containment"))
             .filter(F.col("containment") >= CONTAINMENT)
             .groupBy("doc_id", "license").agg(F.max("containment").alias("containment")))

@@ -211,6 +211,41 @@ def test_licences_survive_edits(spark):
     assert got == {(n, "MIT"), (n + 1, "CC-BY-NC-4.0"), (n + 2, "MIT")}
 
 
+def test_licences_of_one_family_are_told_apart(spark):
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published "
+              "by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+           "following conditions are met:\n{}Redistributions of source code must retain the above copyright notice, this list of "
+           "conditions and the following disclaimer.\n{}Redistributions in binary form must reproduce the above copyright notice, "
+           "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+           "distribution.\n")
+    third = "{}Neither the name of Example Ltd nor the names of its contributors may be used to endorse or promote products " \
+            "derived from this software without specific prior written permission.\n"
+    advert = "3. All advertising materials mentioning features or use of this software must display the following " \
+             "acknowledgement: This product includes software developed by Example Ltd.\n"
+    end = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""
+    commons = "This work is licensed under a Creative Commons {} International License."
+    gpl2, agpl = header.format("General Public License", 2), header.format("Affero General Public License", 3)
+    cases = [
+        (gpl2, {"GPL-2.0"}), (header.format("General Public License", 3), {"GPL-3.0"}), (agpl, {"AGPL-3.0"}),
+        (header.format("Lesser General Public License", "2.1").replace("program", "library"), {"LGPL-2.1"}),
+        (gpl2 + " " + agpl, {"GPL-2.0", "AGPL-3.0"}),
+        (gpl2.replace("License as", "License version 2 as").partition("; either")[0], {"GPL-2.0"}),
+        ("This work is licensed under the GNU General Public License, version 2.", {"GPL-2.0"}),
+        (bsd.format("1. ", "2. ") + end, {"BSD-2-Clause"}), (bsd.format("* ", "* ") + end, {"BSD-2-Clause"}),
+        (bsd.format("1. ", "2. ") + third.format("3. ") + end, {"BSD-3-Clause"}),
+        (bsd.format("* ", "* ") + third.format("* ") + end, {"BSD-3-Clause"}),
+        (bsd.format("1. ", "2. ") + advert + third.format("4. ") + end, {"BSD-4-Clause"}),
+        (commons.format("Attribution 4.0"), {"CC-BY-4.0"}), (commons.format("Attribution-ShareAlike 4.0"), {"CC-BY-SA-4.0"}),
+        (commons.format("Attribution-NonCommercial 4.0"), {"CC-BY-NC-4.0"}),
+    ]
+    texts = [prose(i, 70) + "\n" + text + "\n" + prose(i + 50, 70) for i, (text, _) in enumerate(cases)]
+    got = [set() for _ in cases]
+    for r in licenses.license_notices(docs(spark, texts)).collect():
+        got[r.doc_id].add(r.license)
+    assert got == [want for _, want in cases]
+
+
 def test_longest_url_rule_decides(spark):
     urls = ["http://a.Example.org/es/1?x", "https://example.org/en/12", "https://example.org/en/2#/es/", "http://org", "http://xorg/",
             "ftp://b.com/de/", "no scheme", None, "", "http://notexample.org/es/", "http://x.org?u=http://y.com/de/"]
