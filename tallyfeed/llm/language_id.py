@@ -1,7 +1,9 @@
 """Language identification with string kernels.
 
 Two texts are as alike as the share of byte n-grams, of one to four bytes, that occur in
-both: the blended-spectrum presence kernel, normalised to 1 for equal sets.  A Nyström
+both: the blended-spectrum presence kernel, normalised to 1 for equal sets.  A long text is
+cut into blocks, since the n-grams of a whole one would fill all places, and counts as the mean
+of its blocks; so its value is the mean of theirs.  A Nyström
 approximation stands every text by its kernel values against a few hundred landmark texts,
 and a one-versus-rest kernel ridge regression on top gives each language a value.  Both are
 folded into two matrices, so a batch is scored by two matrix products.
@@ -22,6 +24,8 @@ from tallyfeed.llm.work import balanced_sample, column_matrix, matrix_column, pe
 LONGEST = 4
 #: N-grams are hashed to so many places.
 PLACES = 1 << 12
+#: Bytes in a block of a longer text, at most, and blocks that are held at a time.
+BLOCK_BYTES, BLOCKS = 1 << 10, 1 << 9
 #: Texts of each language that a model is fitted on, and landmarks among all of them.
 PER_LANGUAGE, LANDMARKS = 400, 256
 RIDGE = 1e-3
@@ -32,7 +36,7 @@ _LETTER = ta.byte_table([*range(97, 123), *range(128, 256)])
 
 @dataclass
 class LanguageModel:
-    """Landmarks as columns of unit length, and what each adds to each language."""
+    """Landmarks as columns, and what each adds to each language."""
 
     languages: list[str]
     landmarks: np.ndarray
@@ -40,24 +44,38 @@ class LanguageModel:
 
 
 def presence(texts: ta.Texts) -> np.ndarray:
-    """One row for each text: 1 at the places of its n-grams, scaled to unit length.
+    """One row for each text: the mean of its blocks, by their sizes.
 
+    A block has equal values at the places of its n-grams, scaled to unit length.  An n-gram
+    belongs to the block that it starts in.
     A to Z count as lower case, and all ASCII characters but letters as a space.
     """
     data = texts.lower().data
     data = np.where(_LETTER[data], data, 32).astype(np.uint32)
-    rows = np.repeat(np.arange(len(texts)), np.diff(texts.bounds))
-    left = np.repeat(texts.bounds[1:], np.diff(texts.bounds)) - np.arange(len(data))
-    seen = np.zeros((len(texts), PLACES), np.float32)
-    gram = np.zeros(len(data), np.uint32)
-    for n in range(1, LONGEST + 1):
-        size = max(len(data) - n + 1, 0)
-        gram = (gram[:size] << np.uint32(8)) | data[n - 1:]
-        inside = left[:size] >= n
-        place = ((gram ^ np.uint32(n * 0x3D4D51CB)) * np.uint32(0x9E3779B1)) >> np.uint32(20)
-        seen[rows[:size][inside], place[inside]] = 1
-    seen /= np.sqrt(np.maximum(seen.sum(axis=1, keepdims=True), 1))
-    return seen
+    sizes = np.diff(texts.bounds)
+    counts = -(-sizes // BLOCK_BYTES)
+    owner = np.repeat(np.arange(len(texts)), counts)
+    number = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    edges = np.append(texts.bounds[owner] + number * sizes[owner] // counts[owner], len(data))
+    mean = np.zeros((len(texts), PLACES), np.float32)
+    for start in range(0, len(owner), BLOCKS):
+        own, ends = owner[start:start + BLOCKS], edges[start:start + BLOCKS + 1]
+        lengths = np.diff(ends)
+        rows = np.repeat(np.arange(len(own)), lengths)
+        left = np.repeat(texts.bounds[own + 1], lengths) - np.arange(ends[0], ends[-1])
+        part = data[ends[0]:ends[-1] + LONGEST - 1]
+        seen = np.zeros((len(own), PLACES), np.float32)
+        gram = np.zeros(len(part), np.uint32)
+        for n in range(1, LONGEST + 1):
+            size = max(len(part) - n + 1, 0)
+            gram = (gram[:size] << np.uint32(8)) | part[n - 1:]
+            inside = np.flatnonzero(left[:size] >= n)
+            place = ((gram[inside] ^ np.uint32(n * 0x3D4D51CB)) * np.uint32(0x9E3779B1)) >> np.uint32(20)
+            seen[rows[inside], place] = 1
+        seen *= (lengths / sizes[own] / np.sqrt(seen.sum(axis=1))).astype(np.float32)[:, None]
+        first = np.flatnonzero(np.diff(own, prepend=-1))
+        mean[own[first]] += np.add.reduceat(seen, first, axis=0)
+    return mean
 
 
 def _has_letter(texts: ta.Texts) -> np.ndarray:
@@ -91,10 +109,10 @@ def fit(vectors: np.ndarray, languages: list[str]) -> LanguageModel:
 def train(documents: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
     """Fit a model on ``text`` and ``lang`` of a bounded, balanced sample of documents."""
     sample = balanced_sample(documents.select("doc_id", "lang"), "lang", per_language)
-    vectors = per_text(lambda texts: [matrix_column((presence(texts) > 0).view(np.int8))], "seen array<tinyint>")
+    vectors = per_text(lambda texts: [matrix_column(presence(texts))], "seen array<float>")
     rows = sampled_texts(documents, sample).select("lang", vectors("text")["seen"].alias("seen")).toArrow()
     seen = column_matrix(rows["seen"], PLACES)
-    return fit(seen / np.sqrt(np.maximum(seen.sum(axis=1, keepdims=True), 1)), rows["lang"].to_pylist())
+    return fit(seen, rows["lang"].to_pylist())
 
 
 def identify(texts: ta.Texts, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:

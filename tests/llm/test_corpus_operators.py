@@ -9,12 +9,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyfeed.llm import (chat_format, contamination, language_id, licenses, near_duplicates, piece_tokenizer,
                            quality_neighbours, quality_rules, toxicity, url_rules)
+from tallyfeed.llm import text_arrays as ta
 from tallyfeed.llm.work import saved
 
 SCHEMA = "doc_id long, text string, score double, kept string, node int"
@@ -294,6 +296,19 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in language_id.predict_languages(frame, language_id.train(frame.limit(0))).collect()} == {"und"}
 
 
+def test_languages_of_texts_of_several_megabytes():
+    """Scripts of 4,096 letters each, so that a whole text has far more n-grams than there are places."""
+    rng = np.random.default_rng(4)
+    write = lambda start, n: "".join(map(chr, rng.integers(start, start + 4096, n)))
+    scripts = {"xa": 0x4E00, "xb": 0x6000, "xc": 0x8000}
+    read = lambda texts: next(ta.slices(pa.array(texts), 1 << 30))
+    names = list(scripts) * 30
+    with np.errstate(over="ignore"):
+        model = language_id.fit(language_id.presence(read([write(scripts[x], 200) for x in names])), names)
+        best, _ = language_id.identify(read([write(start, 1_000_000) for start in scripts.values()]), model)
+    assert [model.languages[i] for i in best] == list(scripts)
+
+
 def test_empty_tables(spark):
     none, benchmark = docs(spark, ["x"]).limit(0), spark.createDataFrame([], "item_id long, text string")
     assert near_duplicates.near_duplicate_groups(none).count() == near_duplicates.without_near_duplicates(none).count() == 0
