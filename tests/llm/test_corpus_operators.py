@@ -204,6 +204,18 @@ def test_tokens_equal_the_original_library(spark):
     assert back == {i: t or "" for i, t in enumerate(texts)}
 
 
+def test_markers_in_texts_give_the_original_tokens(spark):
+    """The texts hold U+2581 itself, as text charts do."""
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    original = sentencepiece.SentencePieceProcessor(model_file=path)
+    rng = random.Random(8)
+    texts = ["plain", "\u2581 \u2582", "a\u2581 \u2581b", "\u2581", *["".join(rng.choices(" \u2581\u2582ab", k=12)) for _ in range(300)]]
+    for row in piece_tokenizer.encode_documents(docs(spark, texts).coalesce(1), path).collect():
+        assert row.encoded.tokens == original.encode(row.text)
+
+
 def test_licences_survive_edits(spark):
     texts = [*ODD, prose(1, 500) + " Released   under the MIT license! " + prose(2, 500), "Licensed under CC BY-NC 4.0.",
              "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and some files",
