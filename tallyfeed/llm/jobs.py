@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfeed.llm import (contamination, language_id, licenses, near_duplicates, piece_tokenizer, quality_neighbours,
-                           quality_rules, toxicity, url_rules)
+from tallyfeed.llm import (contamination, importance_sampling, language_id, licenses, main_text, near_duplicates,
+                           piece_tokenizer, quality_neighbours, quality_rules, toxicity, url_rules)
 from tallyfeed.sources.tables import table_path
 
 #: URL rules: what each does, its host and its path prefix.
@@ -94,3 +94,14 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 def page_urls(spark: SparkSession, root: str) -> DataFrame:
     """The verdict of the site rules on every page."""
     return url_rules.judge_urls(_table(spark, root, "pages"), SITE_RULES)
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A weighted draw of the documents that read most like the benchmark, ranked; the others have no rank."""
+    drawn = importance_sampling.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_articles(_table(spark, root, "pages")).select("page_id", "url", "text", "n_chars")
