@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from tallyfeed.operators.ingest import VALID_TICKS_SQL
 from tallyfeed.operators.scan import Bounds, running
 
+# The columns of ticks that count windows need.
+USED = ("offset", "name", "time", "row_num")
+
 
 def count_trigger_sum(ticks: DataFrame, every: int = 10, rows_per_chunk: int | None = None,
                       offset_bounds: Bounds | None = None) -> DataFrame:
@@ -21,7 +24,7 @@ def count_trigger_sum(ticks: DataFrame, every: int = 10, rows_per_chunk: int | N
 
     The window never purges, so ``first_time`` stays the name's first tick.
     """
-    scanned = running(ticks, "offset", {
+    scanned = running(ticks.select(*USED), "offset", {
         "cnt": ("count", F.lit(1)),
         "total": ("sum", F.col("row_num").cast("long")),
         "_first": ("min", F.struct("offset", "time")),
@@ -51,7 +54,7 @@ SELECT name, n AS cnt, run AS total, first_t AS first_time, "offset" FROM p WHER
 def positions(ticks: DataFrame, rows_per_chunk: int | None = None,
               offset_bounds: Bounds | None = None) -> DataFrame:
     """Ticks with ``n``, their position within their name in arrival order."""
-    scanned = running(ticks, "offset", {"n": ("count", F.lit(1))}, keys=["name"],
+    scanned = running(ticks.select(*USED), "offset", {"n": ("count", F.lit(1))}, keys=["name"],
                       rows_per_chunk=rows_per_chunk, bounds=offset_bounds)
     return scanned.withColumn("n", F.col("n").cast("long"))
 

@@ -19,11 +19,13 @@ The chunk table never holds more than one row per non-empty ``(key, chunk)``.
 
 Numeric orders are cut at approximate quantiles, and between two of them into
 equal slices, so chunks hold like numbers of rows where values crowd together;
-composite and string orders get edges from a bounded sample.  The rows are
-written once to the shared work folder, since both steps read them; chained
-scans therefore never repeat the work before them.  The window and the prefix
-join share explicit null-safe key columns, so the rows are shuffled once.  A keyed scan whose whole input fits one chunk runs as one
-window per key; a keyless scan always uses chunks, never a single task.
+composite and text orders are partitioned by range over their whole values.
+Both steps read the rows.  Rows that are cheap to produce again, such as parsed
+lines, are simply read twice; others are written once to the shared work folder,
+so chained scans never repeat the work before them.  The window and the prefix
+join share explicit null-safe key columns, so the rows are shuffled once.  A
+keyed scan whose whole input fits one chunk runs as one window per key; a keyless
+scan always uses chunks, never a single task.
 """
 
 from __future__ import annotations
@@ -41,10 +43,6 @@ from tallyfeed.session import written_once
 # single task handles, so this bounds per-task work regardless of key skew.
 DEFAULT_ROWS_PER_CHUNK = 4_000_000
 
-# Most chunk edges a sorted scan evaluates per row: a comparison tree of this
-# many leaves stays eleven levels deep; past that, chunks grow instead.
-MAX_SORTED_CHUNKS = 1024
-
 Aggs = Mapping[str, tuple[str, Column]]
 
 _CHUNK = "_scan_chunk"
@@ -144,13 +142,14 @@ def _null_safe_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list
 
 
 def _chunked(df: DataFrame, order_cols: Sequence[str], aggs: Aggs, keys: Sequence[str],
-             exclusive: bool, peers: bool = False) -> DataFrame:
+             exclusive: bool, peers: bool = False, stored: bool = True) -> DataFrame:
     """Scan ``df``, which already carries the chunk column ``_CHUNK``."""
     names = list(aggs)
     values = {f"_scan_v{i}": aggs[n][1] for i, n in enumerate(names)}
     ops = {f"_scan_v{i}": aggs[n][0] for i, n in enumerate(names)}
     staged, part = _null_safe_keys(df.select("*", *[c.alias(v) for v, c in values.items()]), keys)
-    staged = written_once(staged, "scan")
+    if stored:
+        staged = written_once(staged, "scan")
 
     # Per (key, chunk) totals, then the totals of all earlier chunks of the key.
     totals = staged.groupBy(*part, _CHUNK).agg(
@@ -221,7 +220,7 @@ def with_chunk(df: DataFrame, name: str, order: str, bounds: Bounds, chunks: int
 
 def running(df: DataFrame, order: str, aggs: Aggs, keys: Sequence[str] = (),
             exclusive: bool = False, rows_per_chunk: int | None = None,
-            peers: bool = False, bounds: Bounds | None = None) -> DataFrame:
+            peers: bool = False, bounds: Bounds | None = None, stored: bool = True) -> DataFrame:
     """Add running aggregates per ``keys`` in ascending ``order`` (a number).
 
     ``aggs`` maps each output column to ``(op, column)`` with op one of
@@ -230,6 +229,10 @@ def running(df: DataFrame, order: str, aggs: Aggs, keys: Sequence[str] = (),
     unique within a key; with ``peers`` it may repeat, and rows with an equal
     order value are treated alike (all included, or with ``exclusive`` all
     left out).  Batch frames only.
+
+    With ``stored=False`` the rows are computed twice instead of being written:
+    right for rows read straight from a table, whose unused columns are then
+    never read.
     """
     _check(aggs)
     keys = list(keys)
@@ -242,76 +245,28 @@ def running(df: DataFrame, order: str, aggs: Aggs, keys: Sequence[str] = (),
     if not edges or (keys and n <= per_chunk):
         return _plain(df, [order], aggs, keys, exclusive, peers)
     chunks = max(least, math.ceil(n / per_chunk))
-    return _chunked(with_chunk(df, _CHUNK, order, bounds, chunks), [order], aggs, keys, exclusive, peers)
-
-
-def _text_rank(c: Column) -> Column:
-    """Order-preserving image of a string: its first 7 UTF-8 bytes as a long.
-
-    UTF-8 byte order is code point order, and truncating to a zero-padded
-    prefix keeps ``a <= b => f(a) <= f(b)``; equal prefixes simply share a chunk.
-    """
-    prefix = F.rpad(F.hex(F.substring(F.encode(c, "UTF-8"), 1, 7)), 14, "0")
-    return F.conv(prefix, 16, 10).cast("long")
-
-
-def _sortable(df: DataFrame, name: str, descending: bool) -> tuple[Column, str]:
-    dtype = df.schema[name].dataType.simpleString()
-    if dtype == "string":
-        c, kind = _text_rank(F.col(name)), "long"
-    elif dtype in ("double", "float"):
-        c, kind = F.col(name).cast("double"), "double"
-    else:
-        c, kind = F.col(name).cast("long"), "long"
-    return (-c if descending else c), kind
-
-
-def _bucket(point: Column, bounds: list[tuple], kinds: list[str], lo: int, hi: int) -> Column:
-    """Index of the bucket holding ``point``: a balanced tree of comparisons."""
-    if lo == hi:
-        return F.lit(lo).cast("long")
-    mid = (lo + hi + 1) // 2
-    edge = F.struct(*[F.lit(v).cast(k).alias(f"k{i}")
-                      for i, (v, k) in enumerate(zip(bounds[mid - 1], kinds))])
-    return F.when(point < edge, _bucket(point, bounds, kinds, lo, mid - 1)).otherwise(
-        _bucket(point, bounds, kinds, mid, hi))
+    return _chunked(with_chunk(df, _CHUNK, order, bounds, chunks), [order], aggs, keys, exclusive, peers, stored)
 
 
 def running_sorted(df: DataFrame, order: Sequence[tuple[str, bool]], aggs: Aggs,
                    keys: Sequence[str] = (), exclusive: bool = False,
-                   chunks: int | None = None, sample_per_chunk: int = 64,
-                   rows_per_chunk: int | None = None) -> DataFrame:
-    """Like :func:`running` for a composite order of numeric or string columns.
+                   chunks: int | None = None, rows_per_chunk: int | None = None) -> DataFrame:
+    """Like :func:`running` for a composite order of columns of any sortable type.
 
     ``order`` lists ``(column, descending)`` pairs and must be unique within a
-    key (ties get an arbitrary but fixed order).  Chunk edges come from a
-    bounded sample of the sort key, so a hot key receives as many chunks as
-    its share of the rows; the edges are evaluated by a balanced comparison
-    tree, a deterministic expression that every branch of the plan agrees on.
+    key (ties get an arbitrary but fixed order).  The chunks are Spark's range
+    partitions over the keys and the order, so whole values part them, a hot key
+    gets as many as its share of the rows, and their number grows with the rows.
     """
     _check(aggs)
     keys = list(keys)
     sort_cols = [F.col(c).desc() if d else F.col(c).asc() for c, d in order]
-    n_chunks = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if n_chunks <= 1:
-        return _plain(df, sort_cols, aggs, keys, exclusive)
-    mapped = [_sortable(df, k, False) for k in keys] + [_sortable(df, c, d) for c, d in order]
-    point = F.struct(*[m.alias(f"k{i}") for i, (m, _) in enumerate(mapped)])
-    kinds = [k for _, k in mapped]
     total = df.count()
     per_chunk = rows_per_chunk or DEFAULT_ROWS_PER_CHUNK
-    if total == 0 or (keys and chunks is None and total <= per_chunk):
-        # Small keyed input: one window per key is cheaper and still bounded.
-        return _plain(df, sort_cols, aggs, keys, exclusive)
-    n_chunks = min(MAX_SORTED_CHUNKS, max(n_chunks, math.ceil(total / per_chunk)))
-    fraction = min(1.0, n_chunks * sample_per_chunk / total)
-    sample = sorted(tuple(r) for r in df.select(point.alias("p")).sample(fraction, seed=17)
-                    .select("p.*").collect() if None not in tuple(r))
-    if not sample:
-        return _plain(df, sort_cols, aggs, keys, exclusive)
-    step = len(sample) / n_chunks
-    bounds = sorted({sample[int(i * step)] for i in range(1, n_chunks) if int(i * step) < len(sample)})
-    if not bounds:
+    if chunks is None:
+        least = 1 if keys else int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        chunks = max(least, math.ceil(total / per_chunk))
+    if total == 0 or (keys and chunks == 1):
         return _plain(df, sort_cols, aggs, keys, exclusive)
-    chunk = F.coalesce(_bucket(point, bounds, kinds, 0, len(bounds)), F.lit(0).cast("long"))
-    return _chunked(df.withColumn(_CHUNK, chunk), sort_cols, aggs, keys, exclusive)
+    ranged = df.repartitionByRange(chunks, *[F.col(k).asc() for k in keys], *sort_cols)
+    return _chunked(ranged.withColumn(_CHUNK, F.spark_partition_id().cast("long")), sort_cols, aggs, keys, exclusive)

@@ -27,7 +27,7 @@ def with_watermark(ticks: DataFrame, delay_ms: int = 0, rows_per_chunk: int | No
                    bounds: Bounds | None = None) -> DataFrame:
     """Add ``watermark``: max ``time`` of all earlier-arrived ticks minus ``delay_ms``."""
     scanned = running(ticks, "offset", {"_seen": ("max", F.col("time"))},
-                      exclusive=True, rows_per_chunk=rows_per_chunk, bounds=bounds)
+                      exclusive=True, rows_per_chunk=rows_per_chunk, bounds=bounds, stored=False)
     return scanned.withColumn(WATERMARK, minus(F.col("_seen"), delay_ms)).drop("_seen")
 
 

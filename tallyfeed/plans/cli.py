@@ -14,7 +14,7 @@ import argparse
 import inspect
 
 from tallyfeed.plans import analyses, batch, ingestion
-from tallyfeed.session import build_session
+from tallyfeed.session import build_session, work_files
 
 MULTI_OUTPUT = {
     "click_analysis": analyses.run_click_analysis,
@@ -32,13 +32,15 @@ def single_output_jobs() -> dict:
 
 
 def run(spark, job: str, input_root: str, output: str) -> None:
-    if job in MULTI_OUTPUT:
-        MULTI_OUTPUT[job](spark, input_root, output)
-        return
+    """Run ``job`` and write its outputs; its intermediate tables are removed afterwards."""
     jobs = single_output_jobs()
-    if job not in jobs:
+    if job not in jobs and job not in MULTI_OUTPUT:
         raise SystemExit(f"unknown job {job!r}; known: {', '.join(sorted([*jobs, *MULTI_OUTPUT]))}")
-    jobs[job](spark, input_root).write.mode("overwrite").parquet(f"{output.rstrip('/')}/{job}")
+    with work_files():
+        if job in MULTI_OUTPUT:
+            MULTI_OUTPUT[job](spark, input_root, output)
+        else:
+            jobs[job](spark, input_root).write.mode("overwrite").parquet(f"{output.rstrip('/')}/{job}")
 
 
 def main(argv: list[str] | None = None) -> None:

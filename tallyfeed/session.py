@@ -3,14 +3,22 @@
 Jobs that cut lineage or keep streaming checkpoints need a folder every
 executor can reach.  The cluster names it in ``spark.checkpoint.dir``; only
 when that setting is absent (a laptop, a test) do we create one of our own.
+
+Intermediate tables that jobs write there are removed when the work they serve
+ends: at the end of a :func:`work_files` block, or else when the process ends.
 """
 
 from __future__ import annotations
 
+import atexit
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -70,8 +78,46 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
+# Folders of intermediate tables that this process wrote, each with its file system.
+_until_exit: list[tuple] = []
+_block: ContextVar[list[tuple] | None] = ContextVar("work_files", default=None)
+
+
+def _remove(folders: list[tuple]) -> None:
+    while folders:
+        files, folder = folders.pop()
+        try:
+            files.delete(folder, True)
+        except (Py4JError, OSError):
+            # The session's JVM is gone; its folder stays for whoever empties the checkpoint root.
+            return
+
+
+atexit.register(_remove, _until_exit)
+
+
+@contextmanager
+def work_files() -> Iterator[None]:
+    """Remove the intermediate tables written inside the block once it ends.
+
+    Results must be written or collected before that, since they may still read them.
+    """
+    made: list[tuple] = []
+    outer = _block.set(made)
+    try:
+        yield
+    finally:
+        _block.reset(outer)
+        _remove(made)
+
+
 def written_once(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a fresh work folder and read it back, so that later steps start from files."""
-    path = f"{new_work_dir(df.sparkSession, label)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    root = new_work_dir(spark, label)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    made = _block.get()
+    (_until_exit if made is None else made).append(
+        (folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder))
+    df.write.parquet(f"{root}/table")
+    return spark.read.schema(df.schema).parquet(f"{root}/table")

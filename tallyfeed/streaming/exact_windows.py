@@ -91,7 +91,7 @@ def exact_window_stream(spark: SparkSession, landing: str, output: str, state: s
         try:
             seen_before = spark.read.schema(SEEN_SCHEMA).parquet(
                 _folder(seen_path, batch_id - 1)).agg(F.max("seen")).first()[0]
-            scanned = running(ticks, "offset", {"_prior": ("max", F.col("time"))}, exclusive=True)
+            scanned = running(ticks, "offset", {"_prior": ("max", F.col("time"))}, exclusive=True, stored=False)
             prior = F.greatest(F.col("_prior"), F.lit(seen_before).cast("long"))
             marked = scanned.withColumn("_wm", time_windows.minus(prior, delay_ms))
             exploded = marked.withColumn("_ws", F.explode(_window_starts(F.col("time"), size_ms, slide_ms)))
@@ -144,7 +144,7 @@ def exact_session_stream(spark: SparkSession, landing: str, output: str, state:
         try:
             seen_before = spark.read.schema(SEEN_SCHEMA).parquet(
                 _folder(seen_path, batch_id - 1)).agg(F.max("seen")).first()[0]
-            scanned = running(ticks, "offset", {"_prior": ("max", F.col("time"))}, exclusive=True)
+            scanned = running(ticks, "offset", {"_prior": ("max", F.col("time"))}, exclusive=True, stored=False)
             wm = time_windows.minus(F.greatest(F.col("_prior"), F.lit(seen_before).cast("long")), delay_ms)
             kept = scanned.filter(time_windows.still_open(time_windows.plus(F.col("time"), gap_ms), wm))
             carried = spark.read.schema(SPAN_SCHEMA).parquet(_folder(open_path, batch_id - 1))

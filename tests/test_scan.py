@@ -101,3 +101,26 @@ def test_null_keys_form_their_own_group(spark):
                                  "seq long, key int, v long")
     _same(run_scan(nums, "seq", aggs, keys=["key"], rows_per_chunk=7),
           run_scan(nums, "seq", aggs, keys=["key"]))
+
+
+def test_text_order_is_cut_by_whole_values(spark):
+    # Made-up addresses that share a long beginning.
+    rows = [(f"https://example.org/site/{i:05d}", i % 3) for i in range(20_000)]
+    sites = spark.createDataFrame(rows, "website string, clicks long")
+    ranks = running_sorted(sites, [("website", False)], {"rank": ("count", F.lit(1))}, chunks=16)
+    assert [r.rank for r in ranks.orderBy("website").collect()] == list(range(1, 20_001))
+    sizes = [r["count"] for r in spark.read.parquet(ranks.inputFiles()[0].rsplit("/", 1)[0])
+             .groupBy("_scan_chunk").count().collect()]
+    assert len(sizes) == 16 and max(sizes) < 2 * 20_000 / 16
+
+
+def test_work_files_are_removed(spark, root, ticks):
+    from tallyfeed.session import checkpoint_root, work_files
+
+    folder = checkpoint_root(spark).replace("file:", "", 1)
+    before = set(os.listdir(folder))
+    with work_files():
+        time_windows.session_sum(ticks, rows_per_chunk=301).collect()
+        visits.sort_within_group(read_table(spark, root, "visit_records"), chunks=13).collect()
+        assert set(os.listdir(folder)) - before
+    assert set(os.listdir(folder)) == before
