@@ -64,7 +64,7 @@ def _open(end: Column) -> Column:
 
 
 def _first_time() -> Column:
-    return F.min(F.struct("offset", "time")).getField("time").alias("first_time")
+    return F.min_by("time", "offset").alias("first_time")
 
 
 def _bounds(start: Column, size_ms: int) -> list[Column]:
