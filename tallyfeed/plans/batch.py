@@ -1,7 +1,8 @@
 """Batch jobs: each reads the landed tables under ``root`` and returns its result.
 
 Every function takes ``(spark, root)``, where ``root`` is the folder holding
-the landed tables (``<root>/<table>.parquet``), and returns a lazy DataFrame.
+the landed tables (``<root>/<table>.parquet``), and returns a DataFrame; some
+write intermediate tables to the shared work folder while they are built.
 :mod:`tallyfeed.plans.cli` runs any of them as a named job that writes its
 result to an output folder.
 """
@@ -13,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyfeed.operators import count_windows, exclusion, ingest, joins, lines, numbers, running
-from tallyfeed.operators import time_windows, udf, visits
+from tallyfeed.operators import count_windows, engagement, exclusion, ingest, joins, lateness, lines, numbers, running
+from tallyfeed.operators import sales, site_links, staff_history, time_windows, udf, visits
 from tallyfeed.operators.scan import Bounds, scan_bounds
 from tallyfeed.sources.tables import read_table
 
@@ -107,6 +108,11 @@ def late_data_drop(spark: SparkSession, root: str) -> DataFrame:
     return time_windows.late_data_drop(_ticks(spark, root), offset_bounds=_offsets(spark, root))
 
 
+def late_loss_by_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Ticks and windows that the tumbling job would lose at each tolerated delay."""
+    return lateness.late_loss_by_delay(_ticks(spark, root), offset_bounds=_offsets(spark, root))
+
+
 def count_trigger_sum(spark: SparkSession, root: str) -> DataFrame:
     """Cumulative sums on every tenth tick of a name."""
     return count_windows.count_trigger_sum(_ticks(spark, root), offset_bounds=_offsets(spark, root))
@@ -181,6 +187,21 @@ def driver_pax_totals(spark: SparkSession, root: str) -> DataFrame:
 
 # --- visit log ---------------------------------------------------------------
 
+def related_sites(spark: SparkSession, root: str) -> DataFrame:
+    """The five websites that share most visitors with each website."""
+    return site_links.related_sites(read_table(spark, root, "visit_records"))
+
+
+def site_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """The five unvisited websites closest to those each user visited."""
+    return site_links.site_suggestions(read_table(spark, root, "visit_records"))
+
+
+def site_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Durations and main origins of the visits to each website."""
+    return engagement.site_engagement(read_table(spark, root, "visit_records"))
+
+
 def clicks(spark: SparkSession, root: str) -> DataFrame:
     """The visit log, typed."""
     return ingest.type_clicks(read_table(spark, root, "visit_records"))
@@ -258,8 +279,18 @@ def month_purchase_totals(spark: SparkSession, root: str) -> DataFrame:
     return running.month_purchase_totals(read_table(spark, root, "purchase_records"))
 
 
+def category_month_report(spark: SparkSession, root: str) -> DataFrame:
+    """Quantity per calendar month and category."""
+    return sales.category_month_report(read_table(spark, root, "purchase_records"))
+
+
 # --- employees ---------------------------------------------------------------
 
+def employee_history(spark: SparkSession, root: str) -> DataFrame:
+    """Numbered versions of every employee's record."""
+    return staff_history.employee_history(read_table(spark, root, "staff_records"))
+
+
 def employees(spark: SparkSession, root: str) -> DataFrame:
     """The employee feed, typed."""
     return ingest.type_employees(read_table(spark, root, "staff_records"))

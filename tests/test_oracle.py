@@ -5,8 +5,8 @@ import os
 import pytest
 
 from oracle import assert_same, duck
-from tallyfeed.operators import count_windows, exclusion, ingest, joins, lines, numbers, running
-from tallyfeed.operators import time_windows, visits
+from tallyfeed.operators import count_windows, engagement, exclusion, ingest, joins, lateness, lines, numbers, running
+from tallyfeed.operators import sales, site_links, staff_history, time_windows, visits
 from tallyfeed.plans import batch
 
 CASES = {
@@ -64,6 +64,12 @@ CASES = {
     "count_evictor_sum": (batch.count_evictor_sum, count_windows.COUNT_EVICTOR_SUM_SQL),
     "value_state_flush": (batch.value_state_flush, count_windows.VALUE_STATE_FLUSH_SQL),
     "list_state_flush": (batch.list_state_flush, count_windows.LIST_STATE_FLUSH_SQL),
+    "related_sites": (batch.related_sites, site_links.RELATED_SITES_SQL),
+    "site_suggestions": (batch.site_suggestions, site_links.SITE_SUGGESTIONS_SQL),
+    "site_engagement": (batch.site_engagement, engagement.SITE_ENGAGEMENT_SQL),
+    "employee_history": (batch.employee_history, staff_history.EMPLOYEE_HISTORY_SQL),
+    "late_loss_by_delay": (batch.late_loss_by_delay, lateness.LATE_LOSS_BY_DELAY_SQL),
+    "category_month_report": (batch.category_month_report, sales.CATEGORY_MONTH_REPORT_SQL),
     "reducing_state_flush": (batch.reducing_state_flush, count_windows.REDUCING_STATE_FLUSH_SQL),
 }
 
