@@ -53,7 +53,7 @@ def run(job: RunningJob, feed: DataFrame, rows_per_chunk: int | None = None) ->
 
 
 def run_on(job: RunningJob, feed: DataFrame, earlier: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """The job over rows that follow others: its output, and the new totals of all keys.
+    """The job over rows that follow others: its output, and the new totals of their keys.
 
     ``earlier`` holds the totals after the rows before, or is None at the start.
     """

@@ -83,12 +83,9 @@ def _frame(window, exclusive: bool, peers: bool = False):
 
 
 def key_totals(df: DataFrame, aggs: Aggs, keys: Sequence[str], earlier: DataFrame | None = None) -> DataFrame:
-    """The final value of each running aggregate per key, with ``earlier`` totals of the same form added."""
+    """The final value of each running aggregate for the keys of ``df``, carried on from ``earlier`` totals."""
     totals = df.groupBy(*keys).agg(*[_within(op, c).alias(name) for name, (op, c) in aggs.items()])
-    if earlier is None:
-        return totals
-    return totals.unionByName(earlier).groupBy(*keys).agg(
-        *[_across(op, F.col(name)).alias(name) for name, (op, _) in aggs.items()])
+    return totals if earlier is None else continued(totals, aggs, keys, earlier)
 
 
 def continued(scanned: DataFrame, aggs: Aggs, keys: Sequence[str], earlier: DataFrame) -> DataFrame:

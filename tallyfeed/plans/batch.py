@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyfeed.operators import count_windows, engagement, exclusion, ingest, joins, lateness, lines, numbers, running
-from tallyfeed.operators import sales, site_links, staff_history, time_windows, udf, visits
+from tallyfeed.operators import count_windows, engagement, exclusion, fleet, ingest, joins, lateness, lines, messages
+from tallyfeed.operators import numbers, running, sales, site_links, staff_history, tick_hours, time_windows, udf, visits
 from tallyfeed.operators.scan import Bounds, scan_bounds
 from tallyfeed.sources.tables import read_table
 
@@ -108,6 +108,16 @@ def late_data_drop(spark: SparkSession, root: str) -> DataFrame:
     return time_windows.late_data_drop(_ticks(spark, root), offset_bounds=_offsets(spark, root))
 
 
+def tick_hour_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct ticks per name and event hour."""
+    return tick_hours.tick_hour_totals(_ticks(spark, root))
+
+
+def tick_surges(spark: SparkSession, root: str) -> DataFrame:
+    """Hours in which a name sends far more ticks than in any hour of the day before."""
+    return tick_hours.tick_surges(tick_hour_totals(spark, root))
+
+
 def late_loss_by_delay(spark: SparkSession, root: str) -> DataFrame:
     """Ticks and windows that the tumbling job would lose at each tolerated delay."""
     return lateness.late_loss_by_delay(_ticks(spark, root), offset_bounds=_offsets(spark, root))
@@ -185,6 +195,28 @@ def driver_pax_totals(spark: SparkSession, root: str) -> DataFrame:
     return running.pax_totals(read_table(spark, root, "trip_records"), "driver_name")
 
 
+def fleet_status(spark: SparkSession, root: str) -> DataFrame:
+    """The current state of each cab."""
+    return fleet.fleet_status(read_table(spark, root, "trip_records"))
+
+
+def location_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and next pickups between locations."""
+    return fleet.location_flows(read_table(spark, root, "trip_records"))
+
+
+# --- messages ----------------------------------------------------------------
+
+def typed_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Messages that no delete notice names, typed."""
+    return messages.typed_messages(read_table(spark, root, "message_feed"))
+
+
+def daily_tag_trends(spark: SparkSession, root: str) -> DataFrame:
+    """The ten tags most used on each day."""
+    return messages.daily_tag_trends(typed_messages(spark, root))
+
+
 # --- visit log ---------------------------------------------------------------
 
 def related_sites(spark: SparkSession, root: str) -> DataFrame:

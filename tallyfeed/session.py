@@ -83,7 +83,14 @@ _until_exit: list[tuple] = []
 _block: ContextVar[list[tuple] | None] = ContextVar("work_files", default=None)
 
 
-def _remove(folders: list[tuple]) -> None:
+def located(spark: SparkSession, path: str) -> tuple:
+    """A folder and its file system, for :func:`remove_folders`."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
+def remove_folders(folders: list[tuple]) -> None:
+    """Remove folders that this process made, and empty the list."""
     while folders:
         files, folder = folders.pop()
         try:
@@ -93,7 +100,7 @@ def _remove(folders: list[tuple]) -> None:
             return
 
 
-atexit.register(_remove, _until_exit)
+atexit.register(remove_folders, _until_exit)
 
 
 @contextmanager
@@ -108,16 +115,14 @@ def work_files() -> Iterator[None]:
         yield
     finally:
         _block.reset(outer)
-        _remove(made)
+        remove_folders(made)
 
 
 def written_once(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a fresh work folder and read it back, so that later steps start from files."""
     spark = df.sparkSession
     root = new_work_dir(spark, label)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
     made = _block.get()
-    (_until_exit if made is None else made).append(
-        (folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder))
+    (_until_exit if made is None else made).append(located(spark, root))
     df.write.parquet(f"{root}/table")
     return spark.read.schema(df.schema).parquet(f"{root}/table")

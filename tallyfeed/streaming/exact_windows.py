@@ -36,6 +36,7 @@ from tallyfeed import schemas
 from tallyfeed.functions.text import millis_to_timestamp
 from tallyfeed.operators import ingest, time_windows
 from tallyfeed.operators.scan import running
+from tallyfeed.session import work_files
 from tallyfeed.streaming import sinks
 from tallyfeed.streaming.sources import landed_stream
 
@@ -86,7 +87,17 @@ def exact_window_stream(spark: SparkSession, landing: str, output: str, state: s
     spark.createDataFrame([], OPEN_SCHEMA).write.mode("ignore").parquet(_folder(open_path, -1))
     spark.createDataFrame([], SEEN_SCHEMA).write.mode("ignore").parquet(_folder(seen_path, -1))
 
+    old = sinks.OldBatches()
+
     def each(batch: DataFrame, batch_id: int) -> None:
+        with work_files():
+            carry_on(batch, batch_id)
+        # A retry of this batch needs the state of the one before, and nothing older.
+        old.add(spark, open_path, batch_id)
+        old.add(spark, seen_path, batch_id)
+        old.remove_before(batch_id - 1)
+
+    def carry_on(batch: DataFrame, batch_id: int) -> None:
         ticks = ingest.parse_tick_lines(batch).persist()
         try:
             seen_before = spark.read.schema(SEEN_SCHEMA).parquet(
@@ -139,7 +150,17 @@ def exact_session_stream(spark: SparkSession, landing: str, output: str, state:
     spark.createDataFrame([], SPAN_SCHEMA).write.mode("ignore").parquet(_folder(open_path, -1))
     spark.createDataFrame([], SEEN_SCHEMA).write.mode("ignore").parquet(_folder(seen_path, -1))
 
+    old = sinks.OldBatches()
+
     def each(batch: DataFrame, batch_id: int) -> None:
+        with work_files():
+            carry_on(batch, batch_id)
+        # A retry of this batch needs the state of the one before, and nothing older.
+        old.add(spark, open_path, batch_id)
+        old.add(spark, seen_path, batch_id)
+        old.remove_before(batch_id - 1)
+
+    def carry_on(batch: DataFrame, batch_id: int) -> None:
         ticks = ingest.parse_tick_lines(batch).persist()
         try:
             seen_before = spark.read.schema(SEEN_SCHEMA).parquet(

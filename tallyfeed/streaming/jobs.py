@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyfeed import schemas
-from tallyfeed.operators import exclusion, ingest, lines, numbers, running
+from tallyfeed.operators import exclusion, fleet, ingest, lines, messages, numbers, running, tick_hours
 from tallyfeed.operators.running_job import RunningJob
 from tallyfeed.streaming import sinks, state
+from tallyfeed.streaming.sinks import SNAPSHOT_EVERY
 from tallyfeed.streaming.sources import landed_stream
 
 
@@ -99,8 +100,57 @@ def flush_cycles(spark: SparkSession, landing: str, output: str, checkpoint: str
     return [sinks.start_file_sink(form(cycles) if form else cycles, output, checkpoint, trigger=trigger)]
 
 
+def tick_hour_totals(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                     trigger: dict | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> list[StreamingQuery]:
+    """Upsert the ticks per name and event hour; late ticks amend hours that are out already.
+
+    Copies of a tick count once however far apart they land, so the state holds every distinct
+    tick of the feed: on a large feed, choose Spark's RocksDB state store.
+    """
+    ticks = ingest.parse_tick_lines(landed_stream(spark, landing, schemas.TICK_LINES))
+    return [sinks.start_upsert_sink(tick_hours.tick_hour_totals(ticks), table, checkpoint, trigger,
+                                    ["name", "hour"], snapshot_every)]
+
+
+def tick_surges(spark: SparkSession, landing: str, table: str, checkpoint: str, hours: int = 24, factor: int = 3,
+                trigger: dict | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> list[StreamingQuery]:
+    """Upsert the hours in which a name surges, and withdraw those that late ticks disprove.
+
+    The hourly totals behind them lie in ``<checkpoint>/totals``.  An hour that changed bears on
+    itself and on the ``hours`` after it; all of these are judged anew.
+    """
+    totals = _sub(checkpoint, "totals")
+
+    def judge(changed: DataFrame, batch_id: int) -> DataFrame:
+        names = changed.select("name").distinct()
+        known = sinks.read_latest(spark, totals, ["name", "hour"], upto=batch_id).join(names, "name", "left_semi")
+        touched = changed.select("name", F.explode(F.sequence(F.col("hour"), F.col("hour") + hours)).alias("hour")).distinct()
+        return touched.join(tick_hours.tick_surges(known, hours, factor), ["name", "hour"], "left")
+
+    ticks = ingest.parse_tick_lines(landed_stream(spark, landing, schemas.TICK_LINES))
+    return [sinks.start_upsert_sink(tick_hours.tick_hour_totals(ticks), totals, _sub(checkpoint, "stream"), trigger,
+                                    ["name", "hour"], snapshot_every, also=(table, judge))]
+
+
+def read_tick_surges(spark: SparkSession, table: str) -> DataFrame:
+    """Current surges; a withdrawn one has no ticks in its latest row."""
+    return sinks.read_latest(spark, table, ["name", "hour"]).filter(F.col("ticks").isNotNull())
+
+
 # --- trips --------------------------------------------------------------------------
 
+def fleet_status(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                 trigger: dict | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> list[StreamingQuery]:
+    """Upsert the state of each cab that sent records."""
+    trips = landed_stream(spark, landing, schemas.TRIP_RECORDS)
+    return [sinks.start_merging_sink(trips, table, checkpoint, fleet.cab_states, fleet.merge_cab_states, trigger, snapshot_every)]
+
+
+def read_fleet_status(spark: SparkSession, table: str) -> DataFrame:
+    """The current state of every cab."""
+    return fleet.fleet_rows(sinks.read_merged(spark, table, fleet.merge_cab_states))
+
+
 def _running_changelog(feed: DataFrame, job: RunningJob, table: str, checkpoint: str, trigger: dict | None,
                        publish: Callable | None = None) -> StreamingQuery:
     """A running job whose totals lie beside its checkpoint."""
@@ -131,11 +181,6 @@ def read_running_count_changelog(spark: SparkSession, table: str) -> DataFrame:
     return sinks.read_changelog(spark, table).select("batch_id", "seq", "dest_loc", "trips")
 
 
-# Upsert tables write a full snapshot every this many micro-batches, so reading
-# the current table never scans more than that many batch folders of updates.
-SNAPSHOT_EVERY = 100
-
-
 def destination_trip_counts(spark: SparkSession, landing: str, table: str, checkpoint: str,
                             trigger: dict | None = None,
                             snapshot_every: int = SNAPSHOT_EVERY) -> list[StreamingQuery]:
@@ -277,6 +322,22 @@ def read_parity_files(spark: SparkSession, root: str) -> DataFrame:
         F.col("route").cast("string").alias("route"), F.col("value").cast("int").alias("value"))
 
 
+def typed_messages(spark: SparkSession, landing: str, table: str, quarantine: str, checkpoint: str,
+                   trigger: dict | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> list[StreamingQuery]:
+    """Write typed messages, withdraw them when their delete notice lands, and set other values aside."""
+    feed = landed_stream(spark, landing, schemas.MESSAGE_FEED)
+    return [
+        sinks.start_merging_sink(feed, table, _sub(checkpoint, "messages"), messages.message_records,
+                                 messages.merge_messages, trigger, snapshot_every),
+        sinks.start_file_sink(messages.message_rejects(feed), quarantine, _sub(checkpoint, "rejects"), trigger=trigger),
+    ]
+
+
+def read_typed_messages(spark: SparkSession, table: str) -> DataFrame:
+    """Messages that no delete notice has withdrawn so far."""
+    return messages.current_messages(sinks.read_merged(spark, table, messages.merge_messages))
+
+
 def rolling_file_sink(spark: SparkSession, landing: str, folder: str, checkpoint: str,
                       part_bytes: int = sinks.PART_BYTES,
                       trigger: dict | None = None) -> list[StreamingQuery]:

@@ -47,6 +47,11 @@ JOBS = {
         spark, landing, output, checkpoint, trigger=trigger),
     "parity_split_files": lambda spark, landing, output, checkpoint, trigger: jobs.parity_split_files(
         spark, landing, f"{output}/routes", f"{output}/nulls", checkpoint, trigger=trigger),
+    "typed_messages": lambda spark, landing, output, checkpoint, trigger: jobs.typed_messages(
+        spark, landing, f"{output}/messages", f"{output}/quarantine", checkpoint, trigger),
+    "tick_hour_totals": jobs.tick_hour_totals,
+    "tick_surges": jobs.tick_surges,
+    "fleet_status": jobs.fleet_status,
     "running_min": _purchases("min"),
     "running_min_keep_first": _purchases("min_keep_first"),
     "running_min_by": _purchases("min_by"),

@@ -5,6 +5,8 @@
 * :func:`start_running_changelog` and :func:`start_upsert_sink` write each
   micro-batch into its own ``batch_id=N`` folder with overwrite, so a retried
   batch replaces its own output instead of adding to it.
+* :func:`start_merging_sink` writes one partial row per key and micro-batch;
+  readers merge them, so the stream itself keeps no state.
 * :func:`start_rolling_text_sink` writes UTF-8 lines into part files that
   roll at a byte size, also in a folder for each micro-batch.
 """
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyfeed.operators.running_job import RunningJob, run_on
+from tallyfeed.session import located, remove_folders, work_files
 
 # Default trigger: a checkpointed micro-batch every second.
 EVERY_SECOND = {"processingTime": "1 second"}
@@ -47,25 +50,57 @@ def write_batch_folder(batch: DataFrame, path: str, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
+SNAPSHOTS = "_snapshots"
+# Tables of changes write a full snapshot every this many micro-batches, so reading
+# the current table never scans more than that many batch folders of changes.
+SNAPSHOT_EVERY = 100
+
+
+class OldBatches:
+    """Batch folders that this process wrote to working tables, to be removed once replaced."""
+
+    def __init__(self) -> None:
+        self._written: list[tuple[int, tuple]] = []
+
+    def add(self, spark: SparkSession, path: str, batch_id: int) -> None:
+        self._written.append((batch_id, located(spark, f"{path.rstrip('/')}/batch_id={batch_id}")))
+
+    def remove_before(self, batch_id: int) -> None:
+        remove_folders([folder for n, folder in self._written if n < batch_id])
+        self._written = [(n, folder) for n, folder in self._written if n >= batch_id]
+
+
 def start_running_changelog(feed: DataFrame, job: RunningJob, table: str, totals: str, checkpoint: str,
                             trigger: dict | None = None,
-                            publish: Callable[[DataFrame, DataFrame | None], DataFrame] | None = None) -> StreamingQuery:
+                            publish: Callable[[DataFrame, DataFrame | None], DataFrame] | None = None,
+                            snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Publish every update of a running job to a table of updates tagged with its batch.
 
-    The totals of all keys after batch N go to ``totals/batch_id=N``, and batch N + 1
-    carries on from them, so a retried batch writes the same again.  ``publish`` may
-    turn a batch's updates and the totals before it into what is written.
+    The totals of the keys in batch N go to ``totals/batch_id=N``, and later batches carry on
+    from each key's latest ones, so a retried batch writes the same again.  Now and then all
+    totals are written as a snapshot, and the folders that it replaces are removed.  ``publish``
+    may turn a batch's updates and the totals before it into what is written.
     """
+    changes, snapshots = OldBatches(), OldBatches()
+
     def each(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        earlier = None if batch_id == 0 else batch.sparkSession.read.parquet(
-            f"{totals.rstrip('/')}/batch_id={batch_id - 1}")
-        try:
-            updates, now = run_on(job, rows, earlier)
-            write_batch_folder(publish(updates, earlier) if publish else updates, table, batch_id)
-            write_batch_folder(now, totals, batch_id)
-        finally:
-            rows.unpersist()
+        spark, rows = batch.sparkSession, batch.persist()
+        with work_files():
+            try:
+                earlier = None if batch_id == 0 else read_latest(spark, totals, [job.key], upto=batch_id - 1)
+                updates, now = run_on(job, rows, earlier)
+                write_batch_folder(publish(updates, earlier) if publish else updates, table, batch_id)
+                write_batch_folder(now, totals, batch_id)
+                changes.add(spark, totals, batch_id)
+                if (batch_id + 1) % snapshot_every == 0:
+                    folder = f"{totals.rstrip('/')}/{SNAPSHOTS}"
+                    write_batch_folder(read_latest(spark, totals, [job.key], upto=batch_id), folder, batch_id)
+                    snapshots.add(spark, folder, batch_id)
+                    # A retry of this batch still starts from the snapshot before.
+                    changes.remove_before(batch_id - snapshot_every + 1)
+                    snapshots.remove_before(batch_id - snapshot_every)
+            finally:
+                rows.unpersist()
 
     writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each)
     return _trigger(writer, trigger).start()
@@ -77,11 +112,9 @@ def read_changelog(spark: SparkSession, path: str) -> DataFrame:
     return df.withColumn("batch_id", F.col("batch_id").cast("long"))
 
 
-SNAPSHOTS = "_snapshots"
-
-
 def start_upsert_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                      keys: Sequence[str] = (), snapshot_every: int = 0) -> StreamingQuery:
+                      keys: Sequence[str] = (), snapshot_every: int = 0,
+                      also: tuple[str, Callable[[DataFrame, int], DataFrame]] | None = None) -> StreamingQuery:
     """Keep one current row per key: each batch writes the keys it updated.
 
     ``df`` is a streaming aggregation run in update mode, so every batch holds
@@ -90,6 +123,9 @@ def start_upsert_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict |
     that many batches the current table is also written to
     ``path/_snapshots/batch_id=N``, so readers start from the newest snapshot
     and read only later batch folders.  Nothing is deleted.
+
+    ``also`` names a second upsert table with the same keys and a function that derives its
+    changes from the batch's updates and number.
     """
     root = path.rstrip("/")
     if snapshot_every and keys:
@@ -97,10 +133,14 @@ def start_upsert_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict |
             f"{root}/{SNAPSHOTS}/batch_id=-1")
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         write_batch_folder(batch, root, batch_id)
+        if also:
+            # The stream's updates are read back, since its state may be advanced only once.
+            updates = spark.read.schema(df.schema).parquet(f"{root}/batch_id={batch_id}")
+            write_batch_folder(also[1](updates, batch_id), also[0], batch_id)
         if snapshot_every and keys and (batch_id + 1) % snapshot_every == 0:
-            current = read_latest(batch.sparkSession, root, keys, upto=batch_id)
-            current.write.mode("overwrite").parquet(f"{root}/{SNAPSHOTS}/batch_id={batch_id}")
+            write_batch_folder(read_latest(spark, root, keys, upto=batch_id), f"{root}/{SNAPSHOTS}", batch_id)
 
     writer = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(each))
@@ -120,6 +160,19 @@ def _newest_snapshot(spark: SparkSession, root: str, upto: int | None) -> tuple[
     return newest, snaps.filter(F.col("batch_id") == newest)
 
 
+def _since_snapshot(spark: SparkSession, path: str, upto: int | None) -> DataFrame:
+    """The newest snapshot, if there is one, and the changes of later batches."""
+    root = path.rstrip("/")
+    log = read_changelog(spark, root)
+    if upto is not None:
+        log = log.filter(F.col("batch_id") <= upto)
+    snapshot = _newest_snapshot(spark, root, upto)
+    if snapshot is None:
+        return log
+    newest, rows = snapshot
+    return log.filter(F.col("batch_id") > newest).unionByName(rows)
+
+
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str],
                 upto: int | None = None) -> DataFrame:
     """The current table of an upsert sink: each key's row from its latest batch.
@@ -127,20 +180,38 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str],
     Starts from the newest snapshot (when the sink writes them) and reads
     only batch folders after it; ``upto`` reads the table as of that batch.
     """
-    root = path.rstrip("/")
-    log = read_changelog(spark, root)
-    if upto is not None:
-        log = log.filter(F.col("batch_id") <= upto)
-    snapshot = _newest_snapshot(spark, root, upto)
-    if snapshot is not None:
-        newest, rows = snapshot
-        log = log.filter(F.col("batch_id") > newest).unionByName(rows)
+    log = _since_snapshot(spark, path, upto)
     values = [c for c in log.columns if c not in set(keys) | {"batch_id"}]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
+def start_merging_sink(feed: DataFrame, path: str, checkpoint: str, reduce: Callable[[DataFrame], DataFrame],
+                       merge: Callable[[DataFrame], DataFrame], trigger: dict | None = None,
+                       snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
+    """Write what each micro-batch adds to the rows of its keys; :func:`read_merged` puts them together.
+
+    ``reduce`` turns a batch into one partial row per key, and ``merge`` turns any partial rows
+    into one per key, with the same columns.  Only keys that occur in a batch are written.
+    """
+    def each(batch: DataFrame, batch_id: int) -> None:
+        with work_files():
+            write_batch_folder(reduce(batch), path, batch_id)
+            if (batch_id + 1) % snapshot_every == 0:
+                merged = read_merged(batch.sparkSession, path, merge, upto=batch_id)
+                write_batch_folder(merged, f"{path.rstrip('/')}/{SNAPSHOTS}", batch_id)
+
+    writer = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each)
+    return _trigger(writer, trigger).start()
+
+
+def read_merged(spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame],
+                upto: int | None = None) -> DataFrame:
+    """The current table of a merging sink."""
+    return merge(_since_snapshot(spark, path, upto).drop("batch_id"))
+
+
 # Part files roll once adding a line would take them past this many bytes.
 PART_BYTES = 1024
 

@@ -5,8 +5,8 @@ import os
 import pytest
 
 from oracle import assert_same, duck
-from tallyfeed.operators import count_windows, engagement, exclusion, ingest, joins, lateness, lines, numbers, running
-from tallyfeed.operators import sales, site_links, staff_history, time_windows, visits
+from tallyfeed.operators import count_windows, engagement, exclusion, fleet, ingest, joins, lateness, lines, messages
+from tallyfeed.operators import numbers, running, sales, site_links, staff_history, tick_hours, time_windows, visits
 from tallyfeed.plans import batch
 
 CASES = {
@@ -70,6 +70,12 @@ CASES = {
     "employee_history": (batch.employee_history, staff_history.EMPLOYEE_HISTORY_SQL),
     "late_loss_by_delay": (batch.late_loss_by_delay, lateness.LATE_LOSS_BY_DELAY_SQL),
     "category_month_report": (batch.category_month_report, sales.CATEGORY_MONTH_REPORT_SQL),
+    "typed_messages": (batch.typed_messages, messages.TYPED_MESSAGES_SQL),
+    "daily_tag_trends": (batch.daily_tag_trends, messages.DAILY_TAG_TRENDS_SQL),
+    "tick_hour_totals": (batch.tick_hour_totals, tick_hours.TICK_HOUR_TOTALS_SQL),
+    "tick_surges": (batch.tick_surges, tick_hours.TICK_SURGES_SQL),
+    "fleet_status": (batch.fleet_status, fleet.FLEET_STATUS_SQL),
+    "location_flows": (batch.location_flows, fleet.LOCATION_FLOWS_SQL),
     "reducing_state_flush": (batch.reducing_state_flush, count_windows.REDUCING_STATE_FLUSH_SQL),
 }
 
