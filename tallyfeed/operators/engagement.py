@@ -18,10 +18,9 @@ def value_at_shares(counts: DataFrame, keys: list[str], value: str, shares: dict
                     rows_per_chunk: int | None = None) -> DataFrame:
     """Exact percentiles of ``value`` per key, from rows that count ``n`` for each key and value.
 
-    ``shares`` maps output columns to percents: the smallest value that at least so many percent do
+    The counts are read twice, so they should come from a table.  ``shares`` maps output columns to percents: the smallest value that at least so many percent do
     not exceed.  Also returns ``total``, the sum of ``n``.
     """
-    counts = written_once(counts, "value-counts")
     upto = running(counts, value, {"_upto": ("sum", F.col("n"))}, keys=keys, rows_per_chunk=rows_per_chunk)
     totals = counts.groupBy(*keys).agg(F.sum("n").alias("total"))
 
@@ -46,7 +45,7 @@ def site_engagement(visits: DataFrame, rows_per_chunk: int | None = None) -> Dat
     Visits without a duration, or with a negative one, aren't timed but count for the rest.
     """
     timed = visits.filter(F.col("time_spent_seconds") >= 0)
-    counts = timed.groupBy("website", "time_spent_seconds").agg(F.count(F.lit(1)).alias("n"))
+    counts = written_once(timed.groupBy("website", "time_spent_seconds").agg(F.count(F.lit(1)).alias("n")), "durations")
     times = value_at_shares(counts, ["website"], "time_spent_seconds", {"median_seconds": 50, "p95_seconds": 95},
                             rows_per_chunk)
     means = timed.groupBy("website").agg(F.avg("time_spent_seconds").alias("avg_seconds"))

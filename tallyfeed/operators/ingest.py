@@ -7,6 +7,8 @@ predicate into a quarantine output instead of failing the job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def _tick_is_valid(value: Column) -> Column:
                       | (value.rlike(TICK_SHAPE_PATTERN) & fits), F.lit(False))
 
 
-def parse_tick_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+def parse_tick_lines(lines: DataFrame, on_error: str = "drop", keep: Sequence[str] = ()) -> DataFrame:
     """Typed ticks from event feed lines ``(offset, value)``; invalid lines give no row.
 
     A line is valid when, after dropping trailing spaces, it splits on single
@@ -54,7 +56,8 @@ def parse_tick_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     timestamp of ``time`` ms.  Validation is a single anchored regex, and the
     line is split once, in the projection.  Works on batch and streaming
     frames alike.  With ``on_error="raise"`` the job fails on the first
-    invalid line instead of leaving it out.
+    invalid line instead of leaving it out.  ``keep`` names columns of the
+    feed to hand on.
     """
     if on_error not in ("drop", "raise"):
         raise ValueError(f"on_error must be 'drop' or 'raise', not {on_error!r}")
@@ -62,17 +65,22 @@ def parse_tick_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     if on_error == "raise":
         checked = F.when(checked, F.lit(True)).otherwise(F.raise_error(
             F.concat(F.lit("invalid tick line at offset "), F.col("offset").cast("string"))))
-    valid = lines.select("offset", "value").filter(checked)
+    valid = lines.select("offset", "value", *keep).filter(checked)
     fields = _tick_fields(F.col("value"))
     typed = valid.select(
         "offset",
         F.get(fields, 0).alias("id"), F.get(fields, 1).alias("name"),
         F.get(fields, 2).try_cast("int").alias("qty"),
         F.get(fields, 3).try_cast("bigint").alias("time"),
-        F.get(fields, 4).try_cast("int").alias("row_num"))
+        F.get(fields, 4).try_cast("int").alias("row_num"), *keep)
     return typed.withColumn("ts", millis_to_timestamp(F.col("time")))
 
 
+def is_tick_line(value: Column) -> Column:
+    """True for feed lines that :func:`parse_tick_lines` takes."""
+    return _tick_is_valid(value)
+
+
 def reject_tick_lines(lines: DataFrame) -> DataFrame:
     """Event feed lines that fail the tick format, unchanged, for quarantine."""
     return lines.select("offset", "value").filter(~_tick_is_valid(F.col("value")))

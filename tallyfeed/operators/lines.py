@@ -98,3 +98,28 @@ SELECT "offset", concat_ws(' ', id, name, CAST(qty AS VARCHAR), CAST(time AS VAR
                            CAST(row_num AS VARCHAR)) AS value
 FROM v
 """
+
+
+# Words are parted by white space and commas; any other character belongs to them.
+WORD_BREAKS = "[ \\t\\r\\n,]+"
+
+
+def word_counts(lines: DataFrame) -> DataFrame:
+    """How often each word occurs, and in how many lines; words are compared exactly.
+
+    Each line gives its words once as they stand and once without repeats, so one aggregation
+    counts both, combined before the shuffle.
+    """
+    words = F.filter(F.split("value", WORD_BREAKS, -1), lambda w: w != "")
+    marked = F.concat(F.transform(words, lambda w: F.struct(w.alias("word"), F.lit(1).alias("n"), F.lit(0).alias("row"))),
+                      F.transform(F.array_distinct(words), lambda w: F.struct(w.alias("word"), F.lit(0).alias("n"), F.lit(1).alias("row"))))
+    return lines.select(F.explode(marked).alias("_w")).groupBy("_w.word").agg(
+        F.sum("_w.n").alias("cnt"), F.sum("_w.row").alias("lines"))
+
+
+# Occurrences of each word and the lines that hold it.
+WORD_COUNTS_SQL = """
+SELECT word, count(*) AS cnt, count(DISTINCT line_no) AS lines
+FROM (SELECT line_no, unnest(regexp_split_to_array(value, '[ \\t\\r\\n,]+')) AS word FROM text_lines)
+WHERE word <> '' GROUP BY word
+"""

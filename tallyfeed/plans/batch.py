@@ -61,6 +61,11 @@ def first_two_tokens(spark: SparkSession, root: str) -> DataFrame:
     return lines.first_two_tokens(read_table(spark, root, "text_lines"))
 
 
+def word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of each word of the text file, and the lines that hold it."""
+    return lines.word_counts(read_table(spark, root, "text_lines"))
+
+
 # --- event feed -------------------------------------------------------------
 
 def stream_events(spark: SparkSession, root: str) -> DataFrame:
@@ -118,6 +123,11 @@ def tick_surges(spark: SparkSession, root: str) -> DataFrame:
     return tick_hours.tick_surges(tick_hour_totals(spark, root))
 
 
+def feed_health(spark: SparkSession, root: str) -> DataFrame:
+    """Broken and resent lines and delays per landing hour of the event feed."""
+    return tick_hours.feed_health(read_table(spark, root, "tick_lines"))
+
+
 def late_loss_by_delay(spark: SparkSession, root: str) -> DataFrame:
     """Ticks and windows that the tumbling job would lose at each tolerated delay."""
     return lateness.late_loss_by_delay(_ticks(spark, root), offset_bounds=_offsets(spark, root))

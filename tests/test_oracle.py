@@ -70,6 +70,8 @@ CASES = {
     "employee_history": (batch.employee_history, staff_history.EMPLOYEE_HISTORY_SQL),
     "late_loss_by_delay": (batch.late_loss_by_delay, lateness.LATE_LOSS_BY_DELAY_SQL),
     "category_month_report": (batch.category_month_report, sales.CATEGORY_MONTH_REPORT_SQL),
+    "feed_health": (batch.feed_health, tick_hours.FEED_HEALTH_SQL),
+    "word_counts": (batch.word_counts, lines.WORD_COUNTS_SQL),
     "typed_messages": (batch.typed_messages, messages.TYPED_MESSAGES_SQL),
     "daily_tag_trends": (batch.daily_tag_trends, messages.DAILY_TAG_TRENDS_SQL),
     "tick_hour_totals": (batch.tick_hour_totals, tick_hours.TICK_HOUR_TOTALS_SQL),
