@@ -103,16 +103,45 @@ def flush_cycles(ticks: DataFrame, size: int = 10, rows_per_chunk: int | None =
     """
     pos = positions(ticks, rows_per_chunk, offset_bounds)
     span = size + 1 if drop_trigger else size
+    return _row_nums(_gathered(pos, size, span).filter(F.col("_top") == span))
+
+
+def _gathered(pos: DataFrame, size: int, span: int) -> DataFrame:
+    """Each cycle's highest slot so far, ``_top``, and its buffered ticks in order, ``_buf``."""
     staged = pos.select(
-        "name", "row_num",
+        "name", "row_num", "offset",
         (F.floor((F.col("n") - 1) / span).cast("long") + 1).alias("cycle"),
         ((F.col("n") - 1) % span + 1).alias("slot"))
-    grouped = staged.groupBy("name", "cycle").agg(
+    return staged.groupBy("name", "cycle").agg(
         F.max("slot").alias("_top"),
-        F.sort_array(F.collect_list(
-            F.when(F.col("slot") <= size, F.struct("slot", "row_num")))).alias("_buf"))
-    return grouped.filter(F.col("_top") == span).select(
-        "name", "cycle", F.transform("_buf", lambda x: x.getField("row_num")).alias("row_nums"))
+        F.sort_array(F.collect_list(F.when(F.col("slot") <= size, F.struct("offset", "row_num")))).alias("_buf"))
+
+
+def _row_nums(cycles: DataFrame) -> DataFrame:
+    return cycles.select("name", "cycle", F.transform("_buf", lambda x: x.getField("row_num")).alias("row_nums"))
+
+
+def flush_cycles_on(ticks: DataFrame, earlier: DataFrame | None, size: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Buffer cycles of ticks that follow others: the completed ones, and the new buffers of their names.
+
+    Buffers have ``name``, the number of cycles ``done`` and the ticks in ``open``, of which there are at
+    most ``size``.  ``earlier`` holds those after the ticks before, or is None at the start.
+    """
+    span = size + 1
+    rows = ticks.select(*USED)
+    if earlier is not None:
+        earlier = earlier.join(rows.select("name").distinct(), "name", "left_semi")
+        waiting = earlier.select("name", F.explode("open").alias("_t")).select(
+            "_t.offset", "name", F.lit(None).cast("long").alias("time"), "_t.row_num")
+        rows = rows.unionByName(waiting)
+    cycles = _gathered(positions(rows), size, span)
+    if earlier is not None:
+        cycles = cycles.join(earlier.select("name", "done"), "name", "left").withColumn(
+            "cycle", F.col("cycle") + F.coalesce("done", F.lit(0))).drop("done")
+    full = F.col("_top") == span
+    buffers = cycles.groupBy("name").agg(
+        (F.max("cycle") - F.max((~full).cast("int"))).alias("done"), F.max(F.when(~full, F.col("_buf"))).alias("open"))
+    return _row_nums(cycles.filter(full)), buffers
 
 
 def with_totals(cycles: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyfeed import schemas
-from tallyfeed.operators import exclusion, fleet, ingest, lines, messages, numbers, running, tick_hours
+from tallyfeed.operators import count_windows, exclusion, fleet, ingest, lines, messages, numbers, running, tick_hours
 from tallyfeed.operators.running_job import RunningJob
 from tallyfeed.streaming import sinks, state
 from tallyfeed.streaming.sinks import SNAPSHOT_EVERY
@@ -86,18 +86,29 @@ def socket_token_pairs(spark: SparkSession, landing: str, output: str, checkpoin
                                   trigger=trigger)]
 
 
-def flush_cycles(spark: SparkSession, landing: str, output: str, checkpoint: str,
+def stateful_cycles(spark: SparkSession, landing: str, output: str, checkpoint: str,
+                    size: int = 10, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Keyed ten-row buffers by a user function that gets each name's rows and its state."""
+    ticks = ingest.parse_tick_lines(landed_stream(spark, landing, schemas.TICK_LINES)).select("name", "offset", "row_num")
+    cycles = state.ordered_flat_map(ticks, ["name"], "offset", state.flush_cycle_step(size),
+                                    state.FLUSH_OUTPUT, state.FLUSH_STATE)
+    return [sinks.start_file_sink(cycles, output, checkpoint, trigger=trigger)]
+
+
+def flush_cycles(spark: SparkSession, landing: str, table: str, checkpoint: str,
                  size: int = 10, trigger: dict | None = None,
-                 form: Callable[[DataFrame], DataFrame] | None = None) -> list[StreamingQuery]:
-    """Keyed ten-row buffers per name kept in state across micro-batches.
+                 form: Callable[[DataFrame], DataFrame] = lambda cycles: cycles) -> list[StreamingQuery]:
+    """Keyed ten-row buffers per name, carried from one micro-batch to the next.
 
-    ``form`` gives flushed buffers other columns, for instance
-    :func:`tallyfeed.operators.count_windows.with_totals`.
+    The ticks of a very busy name are spread over tasks, as in the batch job.  ``form`` gives flushed
+    buffers other columns, for instance :func:`tallyfeed.operators.count_windows.with_totals`.
     """
-    ticks = ingest.parse_tick_lines(landed_stream(spark, landing, schemas.TICK_LINES))
-    cycles = state.ordered_flat_map(ticks, ["name"], "offset", state.flush_cycle_step(size),
-                                    state.FLUSH_OUTPUT, state.FLUSH_STATE)
-    return [sinks.start_file_sink(form(cycles) if form else cycles, output, checkpoint, trigger=trigger)]
+    def step(lines: DataFrame, earlier: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        flushed, buffers = count_windows.flush_cycles_on(ingest.parse_tick_lines(lines), earlier, size)
+        return form(flushed), buffers
+
+    feed = landed_stream(spark, landing, schemas.TICK_LINES)
+    return [sinks.start_carried_sink(feed, table, _sub(checkpoint, "buffers"), ["name"], _sub(checkpoint, "stream"), step, trigger)]
 
 
 def tick_hour_totals(spark: SparkSession, landing: str, table: str, checkpoint: str,

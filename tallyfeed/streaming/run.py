@@ -65,7 +65,10 @@ JOBS = {
     "avg_pax_by_driver": _pax(jobs.running_pax_changelog, "driver_name"),
     "pickup_pax_totals": _pax(jobs.pax_totals, "pickup_loc"),
     "driver_pax_totals": _pax(jobs.pax_totals, "driver_name"),
-    "flush_cycles": _flush(None),
+    "stateful_cycles": lambda spark, landing, output, checkpoint, trigger: jobs.stateful_cycles(
+        spark, landing, output, checkpoint, trigger=trigger),
+    "flush_cycles": lambda spark, landing, output, checkpoint, trigger: jobs.flush_cycles(
+        spark, landing, output, checkpoint, trigger=trigger),
     "value_state_flush": _flush(count_windows.with_totals),
     "list_state_flush": _flush(count_windows.with_list_text),
     "reducing_state_flush": _flush(count_windows.with_total_text),

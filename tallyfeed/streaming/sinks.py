@@ -70,16 +70,15 @@ class OldBatches:
         self._written = [(n, folder) for n, folder in self._written if n >= batch_id]
 
 
-def start_running_changelog(feed: DataFrame, job: RunningJob, table: str, totals: str, checkpoint: str,
-                            trigger: dict | None = None,
-                            publish: Callable[[DataFrame, DataFrame | None], DataFrame] | None = None,
-                            snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
-    """Publish every update of a running job to a table of updates tagged with its batch.
-
-    The totals of the keys in batch N go to ``totals/batch_id=N``, and later batches carry on
-    from each key's latest ones, so a retried batch writes the same again.  Now and then all
-    totals are written as a snapshot, and the folders that it replaces are removed.  ``publish``
-    may turn a batch's updates and the totals before it into what is written.
+def start_carried_sink(feed: DataFrame, table: str, totals: str, keys: Sequence[str], checkpoint: str,
+                       step: Callable[[DataFrame, DataFrame | None], tuple[DataFrame, DataFrame]],
+                       trigger: dict | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
+    """Write what ``step`` makes of each micro-batch, given the totals of all keys before it.
+
+    ``step`` returns the batch's output and the new totals of its keys.  The totals of batch N go to
+    ``totals/batch_id=N``, and later batches carry on from each key's latest ones, so a retried
+    batch writes the same again.  Now and then all totals are written as a snapshot, and the
+    folders that it replaces are removed.
     """
     changes, snapshots = OldBatches(), OldBatches()
 
@@ -87,14 +86,14 @@ def start_running_changelog(feed: DataFrame, job: RunningJob, table: str, totals
         spark, rows = batch.sparkSession, batch.persist()
         with work_files():
             try:
-                earlier = None if batch_id == 0 else read_latest(spark, totals, [job.key], upto=batch_id - 1)
-                updates, now = run_on(job, rows, earlier)
-                write_batch_folder(publish(updates, earlier) if publish else updates, table, batch_id)
+                earlier = None if batch_id == 0 else read_latest(spark, totals, keys, upto=batch_id - 1)
+                output, now = step(rows, earlier)
+                write_batch_folder(output, table, batch_id)
                 write_batch_folder(now, totals, batch_id)
                 changes.add(spark, totals, batch_id)
                 if (batch_id + 1) % snapshot_every == 0:
                     folder = f"{totals.rstrip('/')}/{SNAPSHOTS}"
-                    write_batch_folder(read_latest(spark, totals, [job.key], upto=batch_id), folder, batch_id)
+                    write_batch_folder(read_latest(spark, totals, keys, upto=batch_id), folder, batch_id)
                     snapshots.add(spark, folder, batch_id)
                     # A retry of this batch still starts from the snapshot before.
                     changes.remove_before(batch_id - snapshot_every + 1)
@@ -106,6 +105,21 @@ def start_running_changelog(feed: DataFrame, job: RunningJob, table: str, totals
     return _trigger(writer, trigger).start()
 
 
+def start_running_changelog(feed: DataFrame, job: RunningJob, table: str, totals: str, checkpoint: str,
+                            trigger: dict | None = None,
+                            publish: Callable[[DataFrame, DataFrame | None], DataFrame] | None = None,
+                            snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
+    """Publish every update of a running job to a table of updates tagged with its batch.
+
+    ``publish`` may turn a batch's updates and the totals before it into what is written.
+    """
+    def step(rows: DataFrame, earlier: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        updates, now = run_on(job, rows, earlier)
+        return (publish(updates, earlier) if publish else updates), now
+
+    return start_carried_sink(feed, table, totals, [job.key], checkpoint, step, trigger, snapshot_every)
+
+
 def read_changelog(spark: SparkSession, path: str) -> DataFrame:
     """All updates of a changelog table, with ``batch_id`` as a bigint column."""
     df = spark.read.option("basePath", path).parquet(path)

@@ -7,8 +7,10 @@ order-sensitive folds see rows in arrival order.  Micro-batches themselves
 are taken in arrival order by the landed-folder source.
 
 State is a small struct per key kept in the state store and checkpointed
-with the query, so a restart resumes with state intact.  Per call the work
-is bounded by one key's rows in one micro-batch, not by the key's history.
+with the query, so a restart resumes with state intact.  The step gets a key's
+rows in slices of bounded size.  A user function needs its key's rows one after
+another, so one task holds the columns it uses of one key's rows in a micro-batch,
+whose size the source bounds; select no others.
 """
 
 from __future__ import annotations
@@ -24,21 +26,24 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 # and returns (output rows, new state tuple or None to drop the state).
 Step = Callable[[tuple, pd.DataFrame, tuple | None], tuple[pd.DataFrame, tuple | None]]
 
+# Rows that a step gets at a time.
+ROWS_PER_STEP = 100_000
+
 
 def ordered_flat_map(df: DataFrame, keys: list[str], order: str, step: Step,
                      output_schema: T.StructType, state_schema: T.StructType) -> DataFrame:
     """Apply ``step`` per key and micro-batch with rows in ``order``; stream only."""
     def run(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(frames), ignore_index=True).sort_values(order, kind="stable")
-        previous = state.get if state.exists else None
-        out, new_state = step(key, rows.reset_index(drop=True), previous)
-        if new_state is None:
-            if state.exists:
-                state.remove()
-        else:
-            state.update(new_state)
-        if len(out):
-            yield out
+        current = state.get if state.exists else None
+        for start in range(0, len(rows), ROWS_PER_STEP):
+            out, current = step(key, rows.iloc[start:start + ROWS_PER_STEP].reset_index(drop=True), current)
+            if len(out):
+                yield out
+        if current is not None:
+            state.update(current)
+        elif state.exists:
+            state.remove()
 
     return df.groupBy(*keys).applyInPandasWithState(
         run, output_schema, state_schema, "append", GroupStateTimeout.NoTimeout)

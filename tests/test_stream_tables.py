@@ -206,3 +206,16 @@ def test_changelog_survives_a_failure_between_its_two_writes(spark, monkeypatch)
     # Replaced totals are gone; the newest snapshots and the changes since stay.
     left = {name for name in os.listdir(f"{feed.ckpt}/totals") if name.startswith("batch_id=")}
     assert "batch_id=7" in left and len(left) < 8
+
+
+def test_buffers_carry_over_batches(spark):
+    lines, feed, size = tick_lines(150), Feed(spark, TICKS), 3
+    for start in range(0, 150, 30):
+        feed.land([(i, None, line) for i, line in enumerate(lines[start:start + 30], start)])
+        jobs.run_to_end(jobs.flush_cycles(spark, feed.landing, feed.out, feed.ckpt, size, NOW))
+    names, want = {}, []
+    for i, line in enumerate(lines):
+        names.setdefault(line.split()[1], []).append(i)
+    for name, numbers in names.items():
+        want += [(name, c // (size + 1) + 1, numbers[c:c + size]) for c in range(0, len(numbers) - size, size + 1)]
+    assert rows_of(sinks.read_changelog(spark, feed.out).drop("batch_id")) == sorted(want, key=str)
