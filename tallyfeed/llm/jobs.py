@@ -44,7 +44,7 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each document with the least id of its near-duplicate group; ``kept`` marks that document."""
     groups = near_duplicates.near_duplicate_groups(_table(spark, root, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id",
-                         F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
+                         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -110,7 +110,8 @@ def train(documents: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageMod
     """Fit a model on ``text`` and ``lang`` of a bounded, balanced sample of documents."""
     sample = balanced_sample(documents.select("doc_id", "lang"), "lang", per_language)
     vectors = per_text(lambda texts: [matrix_column(presence(texts))], "seen array<float>")
-    rows = sampled_texts(documents, sample).select("lang", vectors("text")["seen"].alias("seen")).toArrow()
+    rows = sampled_texts(documents, sample).select(
+        "doc_id", "lang", vectors("text")["seen"].alias("seen")).toArrow().sort_by("doc_id")
     seen = column_matrix(rows["seen"], PLACES)
     return fit(seen, rows["lang"].to_pylist())
 

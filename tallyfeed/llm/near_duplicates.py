@@ -333,8 +333,11 @@ def without_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFram
     groups = near_duplicate_groups(documents, percent)
     stays = groups.filter("group_key is not null").groupBy("group_key").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("row"))
-    stays = stays.select(F.col("row.row_key").alias("_row_key"))
-    keyed = documents.withColumn("_row_key", F.xxhash64("doc_id", "text"))
+    key = "_row_key"
+    while key in documents.columns:
+        key += "_"
+    stays = stays.select(F.col("row.row_key").alias(key))
+    keyed = documents.withColumn(key, F.xxhash64("doc_id", "text"))
     blank = F.coalesce(F.length(F.regexp_replace("text", "[ \\t\\n\\x0B\\f\\r]+", "")), F.lit(0)) == 0
-    kept = keyed.filter(~blank).join(stays, "_row_key", "left_semi").dropDuplicates(["_row_key"])
-    return kept.unionByName(keyed.filter(blank)).drop("_row_key")
+    kept = keyed.filter(~blank).join(stays, key, "left_semi").dropDuplicates([key])
+    return kept.unionByName(keyed.filter(blank)).drop(key)

@@ -86,7 +86,7 @@ def train(documents: DataFrame, labels: DataFrame, label: str, per_class: int =
     prior = known.agg(F.avg("label")).first()[0]
     vectors = per_text(lambda texts: [matrix_column(term_vectors(texts))], "terms array<float>")
     rows = sampled_texts(documents, balanced_sample(known, "label", per_class)).select(
-        "label", vectors("text")["terms"].alias("terms")).toArrow()
+        "doc_id", "label", vectors("text")["terms"].alias("terms")).toArrow().sort_by("doc_id")
     return fit(column_matrix(rows["terms"], PLACES), np.array(rows["label"].to_pylist(), np.float32),
                0.5 if prior is None else prior)
 

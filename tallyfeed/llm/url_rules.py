@@ -52,30 +52,30 @@ class RuleIndex:
         self.table = pa.ipc.open_file(pa.memory_map(path)).read_all()
         column = self.table["digest"]
         self.digests = column.chunk(0).to_numpy() if column.num_chunks else np.zeros(0, np.uint64)
-        lengths = pa.compute.subtract(pa.compute.utf8_length(self.table["rule"]), self.table["host_length"])
-        self.path_lengths = sorted(pa.compute.unique(lengths).to_pylist(), reverse=True)
+        # The path lengths of each host's rules, found by the digest of the host.
+        rules = self.table.select(["rule", "host_length"]).to_pydict()
+        lengths: dict[str, set[int]] = {}
+        for rule, host_length in zip(rules["rule"], rules["host_length"]):
+            lengths.setdefault(rule[:host_length], set()).add(len(rule) - host_length)
+        self.hosts = sorted(lengths, key=xxhash.xxh64_intdigest)
+        self.host_digests = np.array([xxhash.xxh64_intdigest(x) for x in self.hosts], np.uint64)
+        self.path_lengths = [sorted(lengths[host], reverse=True) for host in self.hosts]
 
     def longest(self, hosts: list[str], paths: list[str]) -> list[int]:
         """The row of the longest rule that fits each URL, or -1."""
+        found = [-1] * len(hosts)
+        domains = [(i, host[at:]) for i, host in enumerate(hosts) for at in _domain_starts(host)]
         owners, names, sizes = [], [], []
-        for i, (host, path) in enumerate(zip(hosts, paths)):
-            at = 0
-            while host and at >= 0:
-                suffix = host[at:]
-                for n in self.path_lengths:
-                    if n <= len(path):
+        for k, place in _matches([domain for _, domain in domains], self.host_digests):
+            i, domain = domains[k]
+            if self.hosts[place] == domain:
+                for n in self.path_lengths[place]:
+                    if n <= len(paths[i]):
                         owners.append(i)
-                        names.append(suffix + path[:n])
-                        sizes.append(len(suffix))
-                at = host.find(".", at) + 1 or -1
-        found = [-1] * len(hosts)
-        if not names or not len(self.digests):
-            return found
-        digests = np.fromiter(map(xxhash.xxh64_intdigest, names), np.uint64, len(names))
-        place = np.minimum(np.searchsorted(self.digests, digests), len(self.digests) - 1)
+                        names.append(domain + paths[i][:n])
+                        sizes.append(len(domain))
         best = [-1] * len(hosts)
-        for k in np.flatnonzero(self.digests[place] == digests).tolist():
-            row = int(place[k])
+        for k, row in _matches(names, self.digests):
             # The stored string and host rule out equal digests of other rules.
             if (len(names[k]) > best[owners[k]] and self.table["rule"][row].as_py() == names[k]
                     and self.table["host_length"][row].as_py() == sizes[k]):
@@ -83,6 +83,20 @@ class RuleIndex:
         return found
 
 
+def _domain_starts(host: str) -> list[int]:
+    """Where a host and each of its parent domains begin; none for an empty host."""
+    return [0, *[i + 1 for i, character in enumerate(host) if character == "."]] if host else []
+
+
+def _matches(names: list[str], digests: np.ndarray) -> list[tuple[int, int]]:
+    """Numbers of the names whose digest is in the sorted array, each with its place there."""
+    if not names or not len(digests):
+        return []
+    own = np.fromiter(map(xxhash.xxh64_intdigest, names), np.uint64, len(names))
+    place = np.minimum(np.searchsorted(digests, own), len(digests) - 1)
+    return [(k, int(place[k])) for k in np.flatnonzero(digests[place] == own).tolist()]
+
+
 @lru_cache(maxsize=4)
 def _opened(name: str) -> RuleIndex:
     return RuleIndex(SparkFiles.get(name))

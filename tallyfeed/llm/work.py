@@ -6,11 +6,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfeed.llm import text_arrays as ta
-from tallyfeed.session import new_work_dir
+from tallyfeed.session import written_once
 
 
 def saved(df: DataFrame, label: str) -> DataFrame:
@@ -19,9 +19,7 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     Cuts lineage so that later steps, and retries after a lost executor, start from
     files instead of repeating the work.
     """
-    path = f"{new_work_dir(df.sparkSession, label)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return written_once(df, label)
 
 
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], list], schema: str) -> DataFrame:
@@ -77,18 +75,20 @@ def per_text(function: Callable[[ta.Texts], list], schema: str) -> Callable:
 
 
 def balanced_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
-    """About ``per_label`` rows of each value of ``label``, picked by a hash of ``doc_id``.
+    """At most ``per_label`` rows of each value of ``label``, those with the least hashes of ``doc_id``.
 
     A rarer value gives all its rows.  Rows without an id or a label are left out, and an id
     counts once.  The number of label values must be small.
     """
     rows = rows.filter(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
-    counts = rows.groupBy(label).count().collect()
     share = F.lit(0.0)
-    for value, n in counts:
-        share = F.when(F.col(label) == value, F.lit(min(1.0, per_label / n))).otherwise(share)
-    place = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 20))
-    return rows.filter(place < share * (1 << 20)).dropDuplicates(["doc_id"])
+    for value, n in rows.groupBy(label).count().collect():
+        # Twice as many as wanted come near the least hashes, so few rows are left to rank.
+        share = F.when(F.col(label) == value, F.lit(min(1.0, (2 * per_label + 100) / n))).otherwise(share)
+    place = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("sample")), 1)
+    near = rows.withColumn("_place", place).filter(F.col("_place") <= share * float(1 << 63)).dropDuplicates(["doc_id"])
+    rank = F.row_number().over(Window.partitionBy(label).orderBy("_place", "doc_id"))
+    return near.withColumn("_rank", rank).filter(F.col("_rank") <= per_label).drop("_place", "_rank")
 
 
 def sampled_texts(documents: DataFrame, sample: DataFrame) -> DataFrame:

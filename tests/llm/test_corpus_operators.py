@@ -239,6 +239,10 @@ def test_licences_of_one_family_are_told_apart(spark):
              "acknowledgement: This product includes software developed by Example Ltd.\n"
     end = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""
     commons = "This work is licensed under a Creative Commons {} International License."
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+           "files (the \"Software\"), to {} the Software without restriction, including without limitation the rights to use, copy, "
+           "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the "
+           "Software is furnished to {}")
     gpl2, agpl = header.format("General Public License", 2), header.format("Affero General Public License", 3)
     cases = [
         (gpl2, {"GPL-2.0"}), (header.format("General Public License", 3), {"GPL-3.0"}), (agpl, {"AGPL-3.0"}),
@@ -252,6 +256,22 @@ def test_licences_of_one_family_are_told_apart(spark):
         (bsd.format("1. ", "2. ") + advert + third.format("4. ") + end, {"BSD-4-Clause"}),
         (commons.format("Attribution 4.0"), {"CC-BY-4.0"}), (commons.format("Attribution-ShareAlike 4.0"), {"CC-BY-SA-4.0"}),
         (commons.format("Attribution-NonCommercial 4.0"), {"CC-BY-NC-4.0"}),
+        (commons.format("Attribution 2.0").replace("International", "Generic"), {"CC-BY-2.0"}),
+        # Another version that is only mentioned further on.
+        (header.format("General Public License", 3) + " It is newer than the GNU General Public License version 2 of old.", {"GPL-3.0"}),
+        (mit.format("deal in", "do so, subject to the following conditions:\n\nThe above copyright notice and this permission notice "
+                    "shall be included in all copies or substantial portions of the Software."), {"MIT"}),
+        (mit.format("deal in", "do so.\n\nTHE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY"), {"MIT-0"}),
+        (mit.format("deal with", "do so, subject to the following conditions:\n* Redistributions of source code must retain the above "
+                    "copyright notice, this list of conditions and the following disclaimers."), {"NCSA"}),
+        ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided "
+         "that the above copyright notice and this permission notice appear in all copies.", {"ISC"}),
+        ("This is free and unencumbered software released into the public domain.", {"Unlicense"}),
+        ("Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/\n\nTERMS AND CONDITIONS FOR USE, REPRODUCTION, "
+         "AND DISTRIBUTION", {"Apache-2.0"}),
+        ("# SPDX-License-Identifier: MIT", {"MIT"}), ("/* spdx-license-identifier: GPL-2.0-or-later WITH GCC-exception-3.1 */", {"GPL-2.0"}),
+        ("SPDX-License-Identifier: (Apache-2.0 OR BSD-3-Clause) AND GPL-3.0+ and more", {"Apache-2.0", "BSD-3-Clause", "GPL-3.0"}),
+        ("SPDX-License-Identifier:", set()), ("Written by MIT, released by Apache.", set()),
     ]
     texts = [prose(i, 70) + "\n" + text + "\n" + prose(i + 50, 70) for i, (text, _) in enumerate(cases)]
     got = [set() for _ in cases]
