@@ -21,6 +21,7 @@ MULTI_OUTPUT = {
     "cab_trip_analysis": analyses.run_cab_trip_analysis,
     "ingest_stream_events": ingestion.run_ingest_stream_events,
     "ingest_purchases": ingestion.run_ingest_purchases,
+    "category_month_report": ingestion.run_category_month_report,
     "export_event_lines": ingestion.run_export_event_lines,
 }
 
@@ -35,7 +36,7 @@ def run(spark, job: str, input_root: str, output: str) -> None:
     """Run ``job`` and write its outputs; its intermediate tables are removed afterwards."""
     jobs = single_output_jobs()
     if job not in jobs and job not in MULTI_OUTPUT:
-        raise SystemExit(f"unknown job {job!r}; known: {', '.join(sorted([*jobs, *MULTI_OUTPUT]))}")
+        raise SystemExit(f"unknown job {job!r}; known: {', '.join(sorted({*jobs, *MULTI_OUTPUT}))}")
     with work_files():
         if job in MULTI_OUTPUT:
             MULTI_OUTPUT[job](spark, input_root, output)
@@ -44,7 +45,7 @@ def run(spark, job: str, input_root: str, output: str) -> None:
 
 
 def main(argv: list[str] | None = None) -> None:
-    names = sorted([*single_output_jobs(), *MULTI_OUTPUT])
+    names = sorted({*single_output_jobs(), *MULTI_OUTPUT})
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0],
                                      epilog="jobs: " + ", ".join(names))
     parser.add_argument("job", help="name of the job to run")

@@ -1,11 +1,11 @@
-"""Ingestion jobs that write a typed table and a quarantine folder side by side."""
+"""Jobs that write their result and a quarantine folder side by side."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tallyfeed.operators import ingest, lines
+from tallyfeed.operators import ingest, lines, sales
 from tallyfeed.sources.tables import read_table
 
 
@@ -23,6 +23,13 @@ def run_ingest_purchases(spark: SparkSession, input_root: str, output: str) -> N
     ingest.purchase_rejects(feed).write.mode("overwrite").parquet(f"{output}/quarantine")
 
 
+def run_category_month_report(spark: SparkSession, input_root: str, output: str) -> None:
+    """The sales report to ``output/report``; valid purchases without a real date to ``output/quarantine``."""
+    feed = read_table(spark, input_root, "purchase_records")
+    sales.category_month_report(feed).write.mode("overwrite").parquet(f"{output}/report")
+    sales.undated_purchases(feed).write.mode("overwrite").parquet(f"{output}/quarantine")
+
+
 def run_export_event_lines(spark: SparkSession, input_root: str, output: str) -> None:
     """Valid ticks written back as feed lines to the text folder ``output/lines``.
 

@@ -18,6 +18,9 @@ def test_ingestion_jobs_write_table_and_quarantine(spark, data_dir):
     cli.run(spark, "export_event_lines", root, out)
     assert spark.read.text(f"{out}/lines").count() == ticks
     cli.run(spark, "ingest_purchases", root, out)
+    cli.run(spark, "category_month_report", root, f"{out}/sales")
+    dated = spark.read.parquet(f"{out}/sales/report").agg({"purchases": "sum"}).first()[0]
+    assert dated + spark.read.parquet(f"{out}/sales/quarantine").count() == spark.read.parquet(f"{out}/purchases").count()
     cli.run(spark, "prefix_line_count", root, out)
     assert spark.read.parquet(f"{out}/prefix_line_count").columns == ["line", "cnt"]
     cli.run(spark, "click_analysis", root, out)
