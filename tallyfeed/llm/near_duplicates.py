@@ -16,7 +16,8 @@ form a group.
    of all partitions by rounds of star contraction, which are ordinary joins.
 5. Large buckets that still hold several groups are searched for links between them:
    the nodes outside a bucket's main group are compared with all its nodes, in blocks of
-   bounded size.  So no candidate pair is left out, and only links leave a block.
+   bounded size.  Two sets that are alike enough share one of their rarest shingles, so only
+   nodes that do are compared in full.  No link is left out, and only links leave a block.
 
 Bands get shorter with the threshold, so that a pair at the threshold shares one with
 probability 0.9999 or more: 32 bands of 8 rows at 0.85, and 42 bands of 6 rows at 0.8.
@@ -32,7 +33,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfeed.llm import text_arrays as ta
-from tallyfeed.llm.work import list_array, map_batches, saved
+from tallyfeed.llm.work import free_name, list_array, map_batches, saved
+from tallyfeed.operators.joins import broadcast_if_bounded
 
 WORDS_PER_SHINGLE = 5
 #: Values of a signature, and the most of them in a band.
@@ -45,6 +47,8 @@ SMALL_BUCKET = 12
 HASHED_PIVOTS = 3
 #: Shingles in a block of a larger bucket, and what every node counts besides its own.
 BLOCK_SHINGLES, NODE_SHINGLES = 1 << 20, 1 << 10
+#: Pairs that one copy of a set serves; the set of a node with more pairs, a pivot, is copied.
+PAIRS_PER_COPY = 1000
 
 _STEP = 0x9E3779B97F4A7C15
 _EMPTY = np.uint64(2**64 - 1)
@@ -175,16 +179,66 @@ def _sets_of(keyed: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame
     return saved(map_batches(texts, _sets, "node binary, elements array<bigint>"), "sets").dropDuplicates(["node"])
 
 
+def _joined_sets(rows: DataFrame, pairs: DataFrame, sets: DataFrame, side: str, name: str) -> DataFrame:
+    """``rows`` of pairs with the set of one side; pairs of a busy node are spread over copies of its set."""
+    busy = broadcast_if_bounded(
+        pairs.groupBy(side).count().filter(F.col("count") > PAIRS_PER_COPY)
+        .select(side, F.ceil(F.col("count") / PAIRS_PER_COPY).alias("copies")))
+    other = "b" if side == "a" else "a"
+    dealt = rows.join(busy, side, "left").withColumn(
+        "copy", F.coalesce(F.pmod(F.xxhash64(other), "copies"), F.lit(0))).drop("copies")
+    copied = sets.select(F.col("node").alias(side), F.col("elements").alias(name)).join(busy, side, "left").select(
+        side, name, F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("copies", F.lit(1)) - 1)).alias("copy"))
+    return dealt.join(copied, [side, "copy"]).drop("copy")
+
+
 def _confirmed(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are alike enough."""
-    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("elements").alias("x")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("elements").alias("y")), "b"))
+    both = _joined_sets(_joined_sets(pairs, pairs, sets, "a", "x"), pairs, sets, "b", "y")
     common = F.size(F.array_intersect("x", "y"))
     return (both.select("a", "b", F.size("x").alias("n"), F.size("y").alias("m"), common.alias("common"))
             .filter(100 * F.col("common") >= percent * (F.col("n") + F.col("m") - F.col("common")))
             .select("a", "b"))
 
 
+def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of several runs, one after another."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+def links_between(elements: np.ndarray, sizes: np.ndarray, roots: np.ndarray, chosen: np.ndarray,
+                  percent: int) -> list[tuple[int, int]]:
+    """Links from the chosen sets to sets of other groups, one for each set and group.
+
+    ``elements`` holds all sets one after another.  With elements in order of rarity, a link of sets
+    of n elements needs a common one among the first n - ceil(n * percent / 100) + 1 of each.
+    """
+    values, ids, uses = np.unique(elements, return_inverse=True, return_counts=True)
+    rarity = np.empty(len(values), np.int64)
+    rarity[np.argsort(uses, kind="stable")] = np.arange(len(values))
+    rows = np.repeat(np.arange(len(sizes)), sizes)
+    ids = rarity[ids]
+    ids = ids[np.lexsort((ids, rows))]
+    starts = np.cumsum(sizes) - sizes
+    rare = np.where(sizes > 0, sizes + -sizes * percent // 100 + 1, 0)
+    heads = _spans(starts, rare)
+    heads = heads[np.argsort(ids[heads], kind="stable")]
+    head_ids, head_rows = ids[heads], rows[heads]
+    own, found = np.zeros(len(values), bool), []
+    for row in np.flatnonzero(chosen):
+        mine = ids[starts[row]:starts[row] + sizes[row]]
+        left = np.searchsorted(head_ids, mine[:rare[row]])
+        near = np.unique(head_rows[_spans(left, np.searchsorted(head_ids, mine[:rare[row]], "right") - left)])
+        near = near[roots[near] != roots[row]]
+        own[mine] = True
+        common = ta.per_row(own[ids[_spans(starts[near], sizes[near])]], np.concatenate([[0], np.cumsum(sizes[near])]))
+        own[mine] = False
+        hits = near[100 * common >= percent * (sizes[near] + sizes[row] - common)]
+        # One link joins two groups.
+        found += [(row, hit) for hit in hits[np.unique(roots[hits], return_index=True)[1]]]
+    return found
+
+
 def _links_between_groups(sets: DataFrame, large: DataFrame, linked: DataFrame, percent: int) -> DataFrame:
     """Links between nodes of a large bucket that are in different groups so far.
 
@@ -217,18 +271,8 @@ def _links_between_groups(sets: DataFrame, large: DataFrame, linked: DataFrame,
     def compare(block: pa.Table) -> pa.Table:
         elements = block["elements"].combine_chunks()
         sizes = np.asarray(pa.compute.list_value_length(elements)).astype(np.int64)
-        values, ids = np.unique(elements.flatten().to_numpy(), return_inverse=True)
-        bounds = np.concatenate([[0], np.cumsum(sizes)])
         roots = np.unique(np.array(block["root"].to_pylist(), object), return_inverse=True)[1]
-        found = []
-        for row in np.flatnonzero(block["in_rest"].to_numpy()):
-            own = np.zeros(len(values), bool)
-            own[ids[bounds[row]:bounds[row + 1]]] = True
-            common = ta.per_row(own[ids], bounds)
-            alike = (100 * common >= percent * (sizes + sizes[row] - common)) & (roots != roots[row])
-            # One link joins two groups.
-            hits = np.flatnonzero(alike)
-            found += [(row, hit) for hit in hits[np.unique(roots[hits], return_index=True)[1]]]
+        found = links_between(elements.flatten().to_numpy(), sizes, roots, block["in_rest"].to_numpy(), percent)
         first, second = np.array(found, np.int64).reshape(-1, 2).T
         nodes = block["node"].combine_chunks()
         return pa.table({"a": nodes.take(pa.array(first)), "b": nodes.take(pa.array(second))})
@@ -333,9 +377,7 @@ def without_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFram
     groups = near_duplicate_groups(documents, percent)
     stays = groups.filter("group_key is not null").groupBy("group_key").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("row"))
-    key = "_row_key"
-    while key in documents.columns:
-        key += "_"
+    key = free_name(documents, "_row_key")
     stays = stays.select(F.col("row.row_key").alias(key))
     keyed = documents.withColumn(key, F.xxhash64("doc_id", "text"))
     blank = F.coalesce(F.length(F.regexp_replace("text", "[ \\t\\n\\x0B\\f\\r]+", "")), F.lit(0)) == 0

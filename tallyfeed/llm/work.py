@@ -22,6 +22,14 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return written_once(df, label)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], list], schema: str) -> DataFrame:
     """Replace every Arrow batch by the columns that ``function`` returns for it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -147,12 +147,35 @@ def test_contamination_equals_brute_force(spark):
     assert contamination.without_contaminated(docs(spark, texts), benchmark).count() == sum(not x[3] for x in want.values())
 
 
-def test_a_large_benchmark_is_scanned_in_parts(spark, monkeypatch):
-    items = spark.createDataFrame([(i, prose(i, 20)) for i in range(30)], "item_id long, text string")
-    frame = docs(spark, [prose(i, 20) + " " + prose(i + 1, 20) for i in range(29)] + ODD)
-    whole = sorted(map(str, contamination.scan_documents(frame, items).collect()))
-    monkeypatch.setattr(contamination, "PART_BYTES", 700)
-    assert sorted(map(str, contamination.scan_documents(frame, items).collect())) == whole
+def test_a_benchmark_too_large_to_broadcast_is_joined(spark, monkeypatch):
+    items = spark.createDataFrame(
+        [(i, prose(i, 20)) for i in range(30)] + [(31, "Tiny Item"), (None, prose(40, 20)), (7, prose(7, 20)), (32, None), (33, "...")],
+        "item_id long, text string")
+    texts = [prose(i, 20) + " " + prose(i + 1, 20) for i in range(29)] + [
+        *ODD, prose(40, 20), "a TINY, item " * 3, "a TINY, item " * 3, prose(3, 20).upper() * 2]
+    # A column of the same name as one that the join adds.
+    frame = docs(spark, texts).withColumnRenamed("kept", "_text_key")
+    results = lambda: [sorted(map(str, found.collect())) for found in (
+        contamination.scan_documents(frame, items), contamination.without_contaminated(frame, items),
+        contamination.without_contaminated_spans(frame, items))]
+    whole = results()
+    monkeypatch.setattr(contamination, "BROADCAST_BYTES", 700)
+    assert results() == whole
+
+
+def test_rare_shingles_lose_no_link():
+    rng = np.random.default_rng(5)
+    for percent in (80, 85, 100):
+        bases = [rng.choice(400, rng.integers(1, 60), replace=False) for _ in range(12)]
+        sets = [np.unique(np.concatenate([base[rng.random(len(base)) < 0.95], rng.integers(0, 400, rng.integers(0, 3))]))
+                for base in bases for _ in range(8)]
+        chosen = rng.random(len(sets)) < 0.6
+        links = near_duplicates.links_between(
+            np.concatenate(sets), np.array([len(x) for x in sets]), np.arange(len(sets)), chosen, percent)
+        alike = lambda a, b: 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b))
+        assert set(links) == {(i, j) for i in np.flatnonzero(chosen) for j in range(len(sets))
+                              if i != j and len(sets[i]) and len(sets[j]) and alike(sets[i], sets[j])}
+        assert links
 
 
 def test_quality_rules_count_as_stated(spark):
