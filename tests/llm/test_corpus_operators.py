@@ -163,6 +163,13 @@ def test_a_benchmark_too_large_to_broadcast_is_joined(spark, monkeypatch):
     assert results() == whole
 
 
+def test_training_texts_have_bounded_words(spark):
+    rows = spark.createDataFrame([(1, 0, [1] * 5), (2, 0, [1] * 3), (3, 0, [1] * 3), (4, 1, [1] * 9), (5, 1, []), (6, 0, [1] * 90)],
+                                 "doc_id long, label int, word array<int>")
+    kept = lambda most: sorted(r.doc_id for r in toxicity.shortest_texts(rows, most).collect())
+    assert (kept(1000), kept(11), kept(6), kept(0)) == ([1, 2, 3, 4, 5, 6], [1, 2, 3, 4, 5], [2, 3, 5], [5])
+
+
 def test_rare_shingles_lose_no_link():
     rng = np.random.default_rng(5)
     for percent in (80, 85, 100):
