@@ -63,7 +63,11 @@ def count_evictor_sum(ticks: DataFrame, every: int = 10, keep: int = 6,
                       rows_per_chunk: int | None = None,
                       offset_bounds: Bounds | None = None) -> DataFrame:
     """On every ``every``-th tick of a name, aggregate only its last ``keep`` ticks."""
-    pos = positions(ticks, rows_per_chunk, offset_bounds)
+    return _last_ticks(positions(ticks, rows_per_chunk, offset_bounds), every, keep)
+
+
+def _last_ticks(pos: DataFrame, every: int, keep: int) -> DataFrame:
+    """The last ``keep`` ticks at every firing, aggregated, from ticks with their positions."""
     # The n-th tick belongs to every firing among the n-th to the (n + keep - 1)-th tick.
     first = F.ceil(F.col("n") / every).cast("long")
     last = F.floor((F.col("n") + keep - 1) / every).cast("long")
@@ -78,6 +82,53 @@ def count_evictor_sum(ticks: DataFrame, every: int = 10, keep: int = 6,
                        F.col("cnt").cast("long").alias("cnt"), F.col("_last.offset").alias("offset"))
 
 
+def count_trigger_sum_on(ticks: DataFrame, earlier: DataFrame | None, every: int = 10) -> tuple[DataFrame, DataFrame]:
+    """``count_trigger_sum`` of ticks that follow others, and the new totals of their names.
+
+    Totals have ``name``, ``cnt``, ``total`` and ``first_time``.  ``earlier`` holds those after the
+    ticks before, or is None at the start.
+    """
+    fired = count_trigger_sum(ticks, 1)
+    totals = ticks.groupBy("name").agg(
+        F.count(F.lit(1)).alias("cnt"), F.sum(F.col("row_num").cast("long")).alias("total"),
+        F.min(F.struct("offset", "time")).getField("time").alias("first_time"))
+    if earlier is not None:
+        before = earlier.select("name", F.struct("cnt", "total", "first_time").alias("_b"))
+        fired, totals = ((
+            df.join(before, "name", "left")
+            .withColumn("cnt", F.col("cnt") + F.coalesce("_b.cnt", F.lit(0)))
+            .withColumn("total", F.col("total") + F.coalesce("_b.total", F.lit(0)))
+            .withColumn("first_time", F.coalesce("_b.first_time", "first_time")).drop("_b")) for df in (fired, totals))
+    return fired.filter(F.col("cnt") % every == 0), totals
+
+
+def count_evictor_sum_on(ticks: DataFrame, earlier: DataFrame | None, every: int = 10,
+                         keep: int = 6) -> tuple[DataFrame, DataFrame]:
+    """``count_evictor_sum`` of ticks that follow others, and the new last ticks of their names.
+
+    The latter have ``name``, its number of ticks ``done`` and its last ``keep - 1`` ones in ``tail``.
+    ``earlier`` holds those after the ticks before, or is None at the start.
+    """
+    rows = ticks.select(*USED)
+    if earlier is not None:
+        earlier = earlier.join(rows.select("name").distinct(), "name", "left_semi")
+        tails = earlier.select("name", F.explode("tail").alias("_t"))
+        rows = rows.unionByName(tails.select("name", "_t.*"))
+    pos = positions(rows)
+    if earlier is not None:
+        skipped = earlier.select("name", (F.col("done") - F.size("tail")).alias("_skipped"))
+        pos = pos.join(skipped, "name", "left").withColumn("n", F.col("n") + F.coalesce("_skipped", F.lit(0))).drop("_skipped")
+    fired = _last_ticks(pos, every, keep)
+    if earlier is not None:
+        # The last tick before may have fired already.
+        fired = fired.join(earlier.select("name", "done"), "name", "left").filter(
+            F.col("n") > F.coalesce("done", F.lit(0))).drop("done")
+    done = pos.groupBy("name").agg(F.max("n").alias("done"))
+    recent = F.when(F.col("n") > F.col("done") - (keep - 1), F.struct("offset", "time", "row_num"))
+    tails = pos.join(done, "name").groupBy("name", "done").agg(F.sort_array(F.collect_list(recent)).alias("tail"))
+    return fired, tails
+
+
 # Last six ticks' sum on every tenth tick of a name.
 COUNT_EVICTOR_SUM_SQL = _POSITIONED_SQL + """
 , e AS (

@@ -111,6 +111,20 @@ def flush_cycles(spark: SparkSession, landing: str, table: str, checkpoint: str,
     return [sinks.start_carried_sink(feed, table, _sub(checkpoint, "buffers"), ["name"], _sub(checkpoint, "stream"), step, trigger)]
 
 
+def count_windows_changelog(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                            window: Callable[[DataFrame, DataFrame | None], tuple[DataFrame, DataFrame]],
+                            trigger: dict | None = None) -> list[StreamingQuery]:
+    """Firings of a count window per name, each once, with what the window holds carried between micro-batches.
+
+    ``window`` is :func:`tallyfeed.operators.count_windows.count_trigger_sum_on` or ``count_evictor_sum_on``.
+    """
+    def step(lines: DataFrame, earlier: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        return window(ingest.parse_tick_lines(lines), earlier)
+
+    feed = landed_stream(spark, landing, schemas.TICK_LINES)
+    return [sinks.start_carried_sink(feed, table, _sub(checkpoint, "open"), ["name"], _sub(checkpoint, "stream"), step, trigger)]
+
+
 def tick_hour_totals(spark: SparkSession, landing: str, table: str, checkpoint: str,
                      trigger: dict | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> list[StreamingQuery]:
     """Upsert the ticks per name and event hour; late ticks amend hours that are out already.

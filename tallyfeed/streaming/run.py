@@ -31,6 +31,11 @@ def _flush(form):
         spark, landing, output, checkpoint, trigger=trigger, form=form)
 
 
+def _count_windows(window):
+    return lambda spark, landing, output, checkpoint, trigger: jobs.count_windows_changelog(
+        spark, landing, output, checkpoint, window, trigger)
+
+
 def _windows(job, **options):
     return lambda spark, landing, output, checkpoint, trigger: [job(
         spark, landing, output, f"{checkpoint}/state", f"{checkpoint}/stream", trigger=trigger, **options)]
@@ -72,6 +77,8 @@ JOBS = {
     "value_state_flush": _flush(count_windows.with_totals),
     "list_state_flush": _flush(count_windows.with_list_text),
     "reducing_state_flush": _flush(count_windows.with_total_text),
+    "count_trigger_sum": _count_windows(count_windows.count_trigger_sum_on),
+    "count_evictor_sum": _count_windows(count_windows.count_evictor_sum_on),
     "tumbling_sum": _windows(exact_windows.exact_window_stream),
     "sliding_sum": _windows(exact_windows.exact_window_stream, slide_ms=1000, value="row_num"),
     "session_sum": _windows(exact_windows.exact_session_stream),

@@ -5,8 +5,9 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyfeed.operators import fleet, ingest, messages, tick_hours
+from tallyfeed.operators import count_windows, fleet, ingest, messages, tick_hours
 from tallyfeed.session import new_work_dir
 from tallyfeed.streaming import jobs, sinks
 
@@ -219,3 +220,20 @@ def test_buffers_carry_over_batches(spark):
     for name, numbers in names.items():
         want += [(name, c // (size + 1) + 1, numbers[c:c + size]) for c in range(0, len(numbers) - size, size + 1)]
     assert rows_of(sinks.read_changelog(spark, feed.out).drop("batch_id")) == sorted(want, key=str)
+
+
+@pytest.mark.parametrize("split", [1, 3, 9])
+def test_count_windows_go_on_where_earlier_ticks_ended(spark, split):
+    rows = [(i, "ab"[i % 7 == 0], 1000 + i * 37 % 11, i * i % 13) for i in range(90)]
+    ticks = spark.createDataFrame(rows, "offset long, name string, time long, row_num int")
+    for whole, onward in ((count_windows.count_trigger_sum, count_windows.count_trigger_sum_on),
+                          (count_windows.count_evictor_sum, count_windows.count_evictor_sum_on)):
+        want = whole(ticks)
+        got, held = [], None
+        for start in range(0, 90, 90 // split):
+            fired, held = onward(ticks.filter(F.col("offset").between(start, start + 90 // split - 1)), held)
+            got += fired.select(want.columns).collect()
+            held = spark.createDataFrame(held.collect(), held.schema)
+            if split == 9 and start == 0:
+                assert {r.name for r in held.collect()} == {"a", "b"}
+        assert sorted(got) == sorted(want.collect()) and got
