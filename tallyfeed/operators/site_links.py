@@ -8,6 +8,11 @@ is left out.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +21,11 @@ from tallyfeed.session import written_once
 
 # Websites of one user in a block: a task pairs at most about this many with as many others.
 SITES_PER_BLOCK = 1000
+# Visits, and links between websites, that a task compares at most, about.
+VISITS_PER_TASK = 250_000
+LINKS_PER_TASK = 1_000_000
+# Scores, and links being summed up, that a task holds at a time.
+SCORES_HELD = 2_000_000
 
 
 def _visited(visits: DataFrame) -> DataFrame:
@@ -93,19 +103,67 @@ FROM links QUALIFY rank <= 5
 WEIGHT_UNIT = 1_000_000_000
 
 
-def site_suggestions(visits: DataFrame, k: int = 5, per_block: int = SITES_PER_BLOCK) -> DataFrame:
+def closest_sites(visited: pa.Table, links: pa.Table, k: int) -> pa.Table:
+    """The ``k`` unvisited websites with the highest sums of weights for each user of ``visited``."""
+    sites = pc.unique(links["related"])
+    sites = sites.take(pc.sort_indices(sites))
+    number = lambda names: pc.fill_null(pc.index_in(names, value_set=sites), -1).to_numpy()
+    known = pc.unique(links["website"])
+    start = pc.index_in(links["website"], value_set=known).to_numpy()
+    order = np.argsort(start, kind="stable")
+    related, weight = number(links["related"])[order], links["weight"].to_numpy()[order]
+    sizes = np.append(np.bincount(start, minlength=len(known)), 0)
+    firsts = np.cumsum(sizes) - sizes
+
+    names = pc.unique(visited["user_id"])
+    users = pc.index_in(visited["user_id"], value_set=names).to_numpy()
+    order = np.argsort(users, kind="stable")
+    users, own = users[order], number(visited["website"])[order]
+    # A website without links here has the last number, and no links.
+    site = pc.fill_null(pc.index_in(visited["website"], value_set=known), len(known)).to_numpy()[order]
+    found = []
+    some = max(1, SCORES_HELD // max(len(sites), 1))
+    for low in range(0, len(names), some):
+        scores = np.zeros((min(some, len(names) - low), len(sites)), np.int64)
+        left, right = np.searchsorted(users, [low, low + some])
+        step = max(1, SCORES_HELD // max(int(sizes.max()), 1))
+        for at in range(left, right, step):
+            part = slice(at, min(at + step, right))
+            count = sizes[site[part]]
+            link = np.arange(count.sum()) + np.repeat(firsts[site[part]] - np.cumsum(count) + count, count)
+            np.add.at(scores.reshape(-1), np.repeat((users[part] - low) * len(sites), count) + related[link], weight[link])
+        seen = np.flatnonzero(own[left:right] >= 0) + left
+        scores[users[seen] - low, own[seen]] = 0
+        # Websites are numbered by name, so a stable order breaks ties by name.
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        value = np.take_along_axis(scores, best, axis=1)
+        row, place = np.nonzero(value > 0)
+        found.append((row + low, best[row, place], value[row, place]))
+    user, site, score = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*found) if found else ((), (), ())))
+    return pa.table({"user_id": names.take(pa.array(user)), "website": sites.take(pa.array(site)), "score": score})
+
+
+def site_suggestions(visits: DataFrame, k: int = 5, per_block: int = SITES_PER_BLOCK,
+                     visits_per_task: int = VISITS_PER_TASK, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For each visitor, the ``k`` unvisited websites closest to those they have visited.
 
-    A website's score is the sum of its similarities, in billionths, to the visited ones.
+    A website's score is the sum of its similarities, in billionths, to the visited ones.  There are
+    about as many scores as users times websites, so they are never shuffled: users and suggested
+    websites are dealt into groups, each pair of groups is scored in one task, and only its best leave.
     """
     visited = _visited(visits)
     pairs = shared_users(visited, per_block).selectExpr(
         "website", "related", f"({WEIGHT_UNIT} * shared_users) div all_users AS weight")
-    links = written_once(_both_ways(pairs), "site-links")
-    scored = (visited.join(broadcast_if_bounded(links), "website")
-              .groupBy("user_id", F.col("related").alias("website")).agg(F.sum("weight").alias("score")))
-    fresh = scored.filter(F.col("score") > 0).join(visited, ["user_id", "website"], "left_anti")
-    return _first(fresh, "user_id", "score", "website", k).select("user_id", "rank", "website", "score")
+    links = written_once(_both_ways(pairs.filter("weight > 0")), "site-links")
+    rows, columns = (max(1, math.ceil(table.count() / most)) for table, most in
+                     ((visited, visits_per_task), (links, links_per_task)))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    dealt = lambda name, n: F.pmod(F.xxhash64(name), F.lit(n)).cast("int")
+    left = visited.select("user_id", "website", dealt("user_id", rows).alias("_row"), every(columns).alias("_column"))
+    right = links.select("website", "related", "weight", every(rows).alias("_row"), dealt("related", columns).alias("_column"))
+    best = (left.groupBy("_row", "_column").cogroup(right.groupBy("_row", "_column"))
+            .applyInArrow(lambda users, near: closest_sites(users, near, k), "user_id string, website string, score bigint"))
+    return _first(best, "user_id", "score", "website", k).select("user_id", "rank", "website", "score")
 
 
 # The five websites each user has not visited that are closest to those they have.

@@ -46,7 +46,8 @@ def test_related_sites_equal_brute_force(spark, per_block):
     assert rows_of(site_links.related_sites(visits, per_block=per_block)) == sorted(want, key=str)
 
 
-def test_site_suggestions_equal_brute_force(spark):
+@pytest.mark.parametrize("sizes", [{}, {"visits_per_task": 60, "links_per_task": 40}])
+def test_site_suggestions_equal_brute_force(spark, sizes):
     log, visits = visit_log(spark, 150)
     users, shared = similarities(log)
     want = []
@@ -55,7 +56,16 @@ def test_site_suggestions_equal_brute_force(spark):
         score = {o: sum(10**9 * shared[s, o][0] // shared[s, o][1] for s in seen) for o in set(users) - seen}
         best = sorted((o for o in score if score[o]), key=lambda o: (-score[o], o))[:5]
         want += [(user, i + 1, o, score[o]) for i, o in enumerate(best)]
-    assert rows_of(site_links.site_suggestions(visits, per_block=6)) == sorted(want, key=str)
+    assert rows_of(site_links.site_suggestions(visits, per_block=6, **sizes)) == sorted(want, key=str)
+
+
+def test_scores_of_unvisited_sites_are_not_shuffled(spark):
+    # 300 visitors of one site each, which all share visitors with 60 others.
+    rows = [(f"u{i}", f"s{i % 60:02}") for i in range(300)] + [(f"all{i}", f"s{j:02}") for i in range(2) for j in range(60)]
+    best = site_links.site_suggestions(spark.createDataFrame(rows, "user_id string, website string"), k=2)
+    assert best.count() == 600
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" not in plan and "FlatMapCoGroupsInArrow" in plan
 
 
 @pytest.mark.parametrize("rows_per_chunk", [None, 3])
