@@ -15,14 +15,16 @@ For stateful streams see :func:`tallyfeed.streaming.state.ordered_flat_map`.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from decimal import Decimal
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyfeed.operators.scan import scan_bounds, with_chunk
 
@@ -46,16 +48,31 @@ def map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
 
 
 def group_reduce(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                 fn: Callable[[pd.DataFrame], pd.DataFrame], schema: T.StructType | str) -> DataFrame:
-    """Hand each group, sorted by ``order``, to ``fn``; it returns any number of rows.
+                 fn: Callable[[list[Record]], Iterable[Record]], schema: T.StructType | str) -> DataFrame:
+    """Hand each group, sorted by ``order`` with nulls last, to ``fn``; it returns any number of rows.
 
-    A whole group is one pandas frame, so groups should be bounded (for
-    example a key plus a cycle or window number).
+    A whole group is one list of records, so groups should be bounded (for
+    example a key plus a cycle or window number).  Many groups travel to
+    Python and back in one batch, so small groups are cheap.
     """
-    def run(frame: pd.DataFrame) -> pd.DataFrame:
-        return fn(frame.sort_values(list(order), kind="stable").reset_index(drop=True))
-
-    return df.groupBy(*keys).applyInPandas(run, schema)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order]))
+    out_type = df.sparkSession.createDataFrame([], schema).schema
+    arrow_type = to_arrow_schema(out_type)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group: list[Record] = []
+        for batch in batches:
+            found: list[Record] = []
+            for first, row in zip(batch["_first"].to_pylist(), batch.select(batch.schema.names[:-1]).to_pylist()):
+                if first and group:
+                    found.extend(fn(group))
+                    group = []
+                group.append(row)
+            yield pa.RecordBatch.from_pylist(found, schema=arrow_type)
+        if group:
+            yield pa.RecordBatch.from_pylist(list(fn(group)), schema=arrow_type)
+
+    return df.withColumn("_first", place == 1).mapInArrow(run, out_type)
 
 
 def _fold(rows: pd.DataFrame, values: Sequence[str], reduce: Reducer,

@@ -425,14 +425,10 @@ def udf_keyed_reduce(spark: SparkSession, root: str) -> DataFrame:
                             _month_reduce, schema)
 
 
-def _flush_group(frame: pd.DataFrame) -> pd.DataFrame:
-    if frame["slot"].max() < 11:
-        return pd.DataFrame({"name": pd.Series([], dtype=object),
-                             "cycle": pd.Series([], dtype="int64"),
-                             "row_nums": pd.Series([], dtype=object)})
-    buffered = frame[frame["slot"] <= 10]["row_num"].astype("int32").tolist()
-    return pd.DataFrame({"name": [frame["name"].iloc[0]], "cycle": [int(frame["cycle"].iloc[0])],
-                         "row_nums": [buffered]})
+def _flush_group(ticks: list[dict]) -> list[dict]:
+    if ticks[-1]["slot"] < 11:
+        return []
+    return [{"name": ticks[0]["name"], "cycle": ticks[0]["cycle"], "row_nums": [tick["row_num"] for tick in ticks[:10]]}]
 
 
 def udf_group_reduce(spark: SparkSession, root: str) -> DataFrame:

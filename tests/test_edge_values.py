@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tallyfeed.functions import text
 from tallyfeed.operators import scan, time_windows
 from tallyfeed.operators.count_windows import count_evictor_sum
-from tallyfeed.operators.udf import keyed_reduce
+from tallyfeed.operators.udf import group_reduce, keyed_reduce
 from tallyfeed.session import new_work_dir
 from tallyfeed.streaming.sinks import start_file_sink
 from tallyfeed.streaming.sources import landed_stream
@@ -73,3 +73,23 @@ def test_chunks_hold_like_numbers_of_rows_where_values_crowd(spark):
     bounds = scan.scan_bounds(rows, "v")["v"]
     sizes = scan.with_chunk(rows, "chunk", "v", bounds, 200).groupBy("chunk").count().agg(F.max("count")).first()[0]
     assert sizes <= 400
+
+
+def test_group_function_gets_whole_sorted_groups_with_exact_values(spark):
+    big = 2**53 + 1
+    rows = [(key, place, big + place if place else None) for key in [None, *map(str, range(400))] for place in (2, None, 1, 0)]
+    frame = spark.createDataFrame(rows, "key string, place int, value long").repartition(3)
+
+    def outline(group):
+        return [{"key": group[0]["key"], "places": [r["place"] for r in group], "value": r["value"]}
+                for r in group if r["value"] is not None]
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    try:
+        # Batches end inside groups.
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+        got = group_reduce(frame, ["key"], ["place"], outline, "key string, places array<int>, value long").collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert len(got) == 802 and all(r.places == [0, 1, 2, None] for r in got)
+    assert {(r.key, r.value) for r in got} == {(row[0], row[2]) for row in rows if row[2]}
