@@ -2,18 +2,17 @@
 
 The model file is parsed, and its vocabulary, scores or merges, normaliser, metaspace marker
 and byte fallback are rebuilt as a tokenizer of the ``tokenizers`` library, which encodes
-batches on several threads.  The ids equal those of the original library; a fixed share of
-all texts is compared with it, and so are all that hold the metaspace marker.
+batches on several threads.  The ids of every text are compared with those of the original
+library, which are used where the two differ.
 
 Models whose pieces never reach past a space, as is usual, allow a shortcut: a text is cut
-into words with their leading spaces or markers, a new word is encoded once and remembered, and the
-ids are put together by array indexing.
+into words with their leading spaces or markers, a new word is encoded and compared once and
+remembered, and the ids are put together by array indexing.
 """
 
 from __future__ import annotations
 
 import os
-import zlib
 from functools import lru_cache
 from itertools import chain
 
@@ -28,8 +27,6 @@ from tallyfeed.llm.work import list_array, per_text
 
 #: Threads that encode a batch, beside each other in every task.
 THREADS = 2
-#: One in so many texts is compared with the original library.
-COMPARED_SHARE = 64
 #: A task forgets all words beyond so many.
 REMEMBERED_WORDS = 1_000_000
 _MARKER = "▁"
@@ -101,16 +98,25 @@ class PieceTokenizer:
         return (" ⁇ " if piece.type == _UNKNOWN else piece.piece.replace(_MARKER, " ")).encode()
 
     def _forget(self) -> None:
-        """Start without known words: sorted hashes, their numbers, and ids by number."""
+        """Start without known words: sorted hashes, their numbers, and ids and agreement by number."""
         self.known, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self.same = np.zeros(0, bool)
 
     def _encode_strings(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [x.ids for x in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
         return np.array(list(chain.from_iterable(found)), np.int32), np.cumsum([0, *map(len, found)])
 
-    def _encode_words(self, words: ta.Words) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words and the bounds of each."""
+    def _original_words(self, strings: list[str]) -> list[list[int]]:
+        """The original library's ids of words with their leading spaces."""
+        if not self.prefix:
+            return self.original.encode(strings)
+        # The library puts a space before a text itself, but not before an empty one.
+        found = self.original.encode([string[1:] or "a " for string in strings])
+        return [ids if len(string) > 1 else ids[len(self.original.encode("a")):] for string, ids in zip(strings, found)]
+
+    def _encode_words(self, words: ta.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words, the bounds of each, and whether the original library gives the same."""
         data = words.texts.data
         hashes, sample, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED_WORDS:
@@ -119,15 +125,22 @@ class PieceTokenizer:
         new = np.append(self.known, np.uint64(0))[place] != hashes
         new |= place == len(self.known)
         starts, ends = words.starts[sample[new]].tolist(), words.ends[sample[new]].tolist()
-        ids, bounds = self._encode_strings([data[a:b].tobytes().decode() for a, b in zip(starts, ends)])
+        strings = [data[a:b].tobytes().decode() for a, b in zip(starts, ends)]
+        ids, bounds = self._encode_strings(strings)
+        own, wanted = np.split(ids, bounds[1:-1]) if strings else [], self._original_words(strings)
+        same = np.array([mine.tolist() == original for mine, original in zip(own, wanted)], bool)
+        if not same.all():
+            ids, bounds = np.array(list(chain.from_iterable(wanted)), np.int32), np.cumsum([0, *map(len, wanted)])
+        self.same = np.concatenate([self.same, same])
         numbers = len(self.ends) - 1 + np.arange(len(starts))
         self.ids, self.ends = np.concatenate([self.ids, ids]), np.concatenate([self.ends, self.ends[-1] + bounds[1:]])
         self.numbers = np.insert(self.numbers, place[new], numbers)
         self.known = np.insert(self.known, place[new], hashes[new])
-        return _gather(self.ids, self.ends, self.numbers[np.searchsorted(self.known, hashes)][which])
+        used = self.numbers[np.searchsorted(self.known, hashes)][which]
+        return *_gather(self.ids, self.ends, used), self.same[used]
 
-    def encode(self, texts: ta.Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and the bounds of each."""
+    def encode(self, texts: ta.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all texts, the bounds of each, and whether the original library was found to give the same."""
         data, bounds = texts.data, texts.bounds
         if self.by_word:
             filled = np.diff(bounds) > 0
@@ -142,9 +155,10 @@ class PieceTokenizer:
             starts = np.flatnonzero(opens)
             ends = np.append(starts[1:], len(data))
             units = ta.Words(ta.Texts(0, data, bounds), starts, ends, np.searchsorted(starts, bounds))
-            ids, at = self._encode_words(units)
-            return ids, at[units.bounds]
-        return self._encode_strings([data[a:b].tobytes().decode() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())])
+            ids, at, same = self._encode_words(units)
+            return ids, at[units.bounds], ta.per_row(~same, units.bounds) == 0
+        ids, at = self._encode_strings([data[a:b].tobytes().decode() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())])
+        return ids, at, np.zeros(len(texts), bool)
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all texts, and the bounds of each; the space put before a text is gone."""
@@ -173,32 +187,30 @@ def _built(model_file: bytes) -> PieceTokenizer:
 
 def _encode(texts: ta.Texts, model_file: bytes) -> list:
     tokenizer = _built(model_file)
-    ids, bounds = tokenizer.encode(texts)
-    marked = texts.count(_markers(texts.data)) > 0
-    same = np.full(len(texts), None, object)
-    for row in range(len(texts)):
-        text = texts.data[texts.bounds[row]:texts.bounds[row + 1]].tobytes()
-        if marked[row] or zlib.crc32(text) % COMPARED_SHARE == 0:
-            original, own = tokenizer.original.encode(text.decode()), ids[bounds[row]:bounds[row + 1]]
-            same[row] = original == own.tolist()
-            if not same[row]:
-                ids = np.concatenate([ids[:bounds[row]], np.array(original, ids.dtype), ids[bounds[row + 1]:]])
-                bounds = np.concatenate([bounds[:row + 1], bounds[row + 1:] + len(original) - len(own)])
+    ids, bounds, same = tokenizer.encode(texts)
+    # Words do not settle texts that hold the marker, nor models whose texts cannot be cut into words.
+    whole = texts.count(_markers(texts.data)) > 0 if tokenizer.by_word else np.ones(len(texts), bool)
+    parts = np.split(ids, bounds[1:-1])
+    for row in np.flatnonzero(whole):
+        original = tokenizer.original.encode(texts.data[texts.bounds[row]:texts.bounds[row + 1]].tobytes().decode())
+        same[row] = original == parts[row].tolist()
+        parts[row] = np.array(original, ids.dtype)
+    if whole.any():
+        ids, bounds = np.concatenate(parts), np.cumsum([0, *map(len, parts)])
     data, ends = tokenizer.decode(ids, bounds)
     back = np.zeros(len(texts), bool)
     for row in range(len(texts)):
         text = texts.data[texts.bounds[row]:texts.bounds[row + 1]].tobytes()
         back[row] = data[ends[row]:ends[row + 1]].tobytes() == text
-    return [np.diff(bounds), list_array(ids, bounds), back, pa.array(same.tolist(), pa.bool_())]
+    return [np.diff(bounds), list_array(ids, bounds), back, same]
 
 
 def encode_documents(documents: DataFrame, model_path: str) -> DataFrame:
     """All columns of ``documents``, and the struct ``encoded``.
 
     Its fields: ``n_tokens``, ``tokens`` (the ids), ``round_trip``, true if decoding gives the text
-    back byte for byte, and ``as_original``.  That one tells, for one in ``COMPARED_SHARE`` texts by
-    checksum and for all with the metaspace marker, whether the ids equalled the SentencePiece
-    library's; if not, the library's are used.  It is null for texts that were not compared.  Models that normalise, and texts that hold the metaspace marker
+    back byte for byte, and ``as_original``, whether the ids equalled the SentencePiece library's; if
+    not, the library's are used.  Models that normalise, and texts that hold the metaspace marker
     itself, can differ there.  Null and empty texts have no tokens.  A column ``encoded`` of the
     input is replaced.  ``model_path`` is read once, here; tasks get its content.
     """

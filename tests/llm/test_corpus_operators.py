@@ -234,6 +234,27 @@ def test_tokens_equal_the_original_library(spark):
     assert back == {i: t or "" for i, t in enumerate(texts)}
 
 
+def test_every_text_is_compared_with_the_original_library(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(path, "rb") as file:
+        model = file.read()
+    texts = [f"plain text {i} " for i in range(200)] + ["", " ", "a  b ", "wrong word", "\n"]
+    piece_tokenizer._built.cache_clear()
+    tokenizer = piece_tokenizer._built(model)
+    encode = tokenizer._encode_strings
+
+    def faulty(strings):
+        # Stands for any fault of the rebuilt tokenizer: one word gets other ids.
+        return encode([" wring" if string == " wrong" else string for string in strings])
+
+    monkeypatch.setattr(tokenizer, "_encode_strings", faulty)
+    for _ in range(2):
+        counts, ids, back, same = piece_tokenizer._encode(next(ta.slices(pa.array(texts))), model)
+        assert ids.to_pylist() == [tokenizer.original.encode(text) for text in texts] and back.all()
+        assert same.tolist() == [text != "wrong word" for text in texts]
+    piece_tokenizer._built.cache_clear()
+
+
 def test_markers_in_texts_give_the_original_tokens(spark):
     """The texts hold U+2581 itself, as text charts do."""
     import sentencepiece
