@@ -7,10 +7,14 @@ of its blocks; so its value is the mean of theirs.  A Nyström
 approximation stands every text by its kernel values against a few hundred landmark texts,
 and a one-versus-rest kernel ridge regression on top gives each language a value.  Both are
 folded into two matrices, so a batch is scored by two matrix products.
+
+Only the landmarks are picked from a sample.  The regression needs no more than sums over texts,
+which Spark adds up over all of them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,14 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfeed.llm import text_arrays as ta
-from tallyfeed.llm.work import balanced_sample, column_matrix, matrix_column, per_text, sampled_texts
+from tallyfeed.llm.work import balanced_sample, column_matrix, matrix_column, per_text, sampled_texts, total
 
 LONGEST = 4
 #: N-grams are hashed to so many places.
 PLACES = 1 << 12
 #: Bytes in a block of a longer text, at most, and blocks that are held at a time.
 BLOCK_BYTES, BLOCKS = 1 << 10, 1 << 9
-#: Texts of each language that a model is fitted on, and landmarks among all of them.
+#: Texts of each language that landmarks are picked from, and the number of landmarks.
 PER_LANGUAGE, LANDMARKS = 400, 256
 RIDGE = 1e-3
 UNDETERMINED = "und"
@@ -87,33 +91,76 @@ def _has_letter(texts: ta.Texts) -> np.ndarray:
     return ascii_letters
 
 
-def fit(vectors: np.ndarray, languages: list[str]) -> LanguageModel:
-    """Fit a model on presence vectors and their languages."""
-    names = sorted(set(languages))
-    if not names:
-        return LanguageModel([], np.zeros((PLACES, 0), np.float32), np.zeros((0, 0), np.float32))
+def _space(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Landmarks as columns, and what turns kernel values against them into features."""
     picked = np.random.default_rng(7).permutation(len(vectors))[:LANDMARKS]
     landmarks = vectors[picked].T.copy()
     values, axes = np.linalg.eigh((landmarks.T @ landmarks).astype(np.float64))
     strong = values > 1e-4
-    to_features = axes[:, strong] / np.sqrt(values[strong])
-    features = (vectors @ landmarks) @ to_features
-    wanted = (np.array(languages)[:, None] == np.array(names)).astype(np.float64)
-    # Every language weighs the same, however many texts it has.
-    weight = (1 / wanted.sum(axis=0))[wanted.argmax(axis=1)][:, None]
-    square = features.T @ (weight * features) + RIDGE * np.eye(features.shape[1])
-    weights = to_features @ np.linalg.solve(square, features.T @ (weight * wanted))
+    return landmarks, axes[:, strong] / np.sqrt(values[strong])
+
+
+def _products(features: np.ndarray, wanted: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Sums that the regression needs: features by features, then features by languages.
+
+    Every language weighs the same, however many texts it has.
+    """
+    weight = (1 / counts)[wanted.argmax(axis=1)][:, None]
+    return np.concatenate([features.T @ (weight * features), features.T @ (weight * wanted)], axis=1)
+
+
+def _solved(names: list[str], landmarks: np.ndarray, to_features: np.ndarray, products: np.ndarray) -> LanguageModel:
+    size = to_features.shape[1]
+    weights = to_features @ np.linalg.solve(products[:, :size] + RIDGE * np.eye(size), products[:, size:])
     return LanguageModel(names, landmarks, weights.astype(np.float32))
 
 
+def _one_hot(languages: list[str], names: list[str]) -> np.ndarray:
+    return (np.array(languages)[:, None] == np.array(names)).astype(np.float64)
+
+
+def fit(vectors: np.ndarray, languages: list[str]) -> LanguageModel:
+    """Fit a model on presence vectors and their languages."""
+    names = sorted(set(languages))
+    if not names:
+        return LanguageModel([], np.zeros((PLACES, 0), np.float32), np.zeros((0, 0), np.float32))
+    landmarks, to_features = _space(vectors)
+    wanted = _one_hot(languages, names)
+    return _solved(names, landmarks, to_features,
+                   _products((vectors @ landmarks) @ to_features, wanted, wanted.sum(axis=0)))
+
+
 def train(documents: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
-    """Fit a model on ``text`` and ``lang`` of a bounded, balanced sample of documents."""
+    """Fit a model on ``text`` and ``lang`` of all documents that have both.
+
+    Landmarks come from a bounded, balanced sample.
+    """
     sample = balanced_sample(documents.select("doc_id", "lang"), "lang", per_language)
     vectors = per_text(lambda texts: [matrix_column(presence(texts))], "seen array<float>")
     rows = sampled_texts(documents, sample).select(
         "doc_id", "lang", vectors("text")["seen"].alias("seen")).toArrow().sort_by("doc_id")
-    seen = column_matrix(rows["seen"], PLACES)
-    return fit(seen, rows["lang"].to_pylist())
+    seen, languages = column_matrix(rows["seen"], PLACES), rows["lang"].to_pylist()
+    known = documents.select("doc_id", "text", "lang").dropna()
+    counts = {r.lang: r.n for r in known.groupBy("lang").agg(F.count_distinct("doc_id").alias("n")).collect()}
+    if sum(counts.values()) <= len(seen):
+        return fit(seen, languages)
+    names = sorted(counts)
+    landmarks, to_features = _space(seen)
+    sizes = np.array([counts[name] for name in names], np.float64)
+    shared = documents.sparkSession.sparkContext.broadcast((landmarks, to_features))
+
+    def products(batches: Iterator[pa.RecordBatch]) -> np.ndarray | None:
+        found, (marks, axes) = None, shared.value
+        with np.errstate(over="ignore"):
+            for batch in batches:
+                for texts in ta.slices(batch["text"]):
+                    wanted = _one_hot(batch["lang"].slice(texts.first, len(texts)).to_pylist(), names)
+                    own = _products((presence(texts) @ marks) @ axes, wanted, sizes)
+                    found = own if found is None else found + own
+        return found
+
+    return _solved(names, landmarks, to_features,
+                   total(known.select("text", "lang"), products).reshape(to_features.shape[1], -1))
 
 
 def identify(texts: ta.Texts, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:

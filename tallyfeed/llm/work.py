@@ -82,6 +82,32 @@ def per_text(function: Callable[[ta.Texts], list], schema: str) -> Callable:
     return run
 
 
+#: Tasks that add up the parts of a total.
+ADDING_TASKS = 4
+
+
+def total(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], np.ndarray | None]) -> np.ndarray | None:
+    """The sum of the float64 arrays that ``function`` returns for each partition, or None without rows.
+
+    The arrays have one length, whatever the number of rows, and are added up by a few tasks.
+    """
+    def part(values: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+        if values is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([values.tobytes()], pa.binary())], ["part"])
+
+    def added(batches: Iterator[pa.RecordBatch]) -> np.ndarray | None:
+        found = None
+        for batch in batches:
+            for value in batch["part"]:
+                values = np.frombuffer(value.as_buffer(), np.float64)
+                found = values.copy() if found is None else np.add(found, values, out=found)
+        return found
+
+    parts = rows.mapInArrow(lambda batches: part(function(batches)), "part binary")
+    sums = parts.repartition(ADDING_TASKS).mapInArrow(lambda batches: part(added(batches)), "part binary")
+    return added(iter(sums.toArrow().to_batches()))
+
+
 def balanced_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
     """At most ``per_label`` rows of each value of ``label``, those with the least hashes of ``doc_id``.
 

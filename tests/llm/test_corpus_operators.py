@@ -400,3 +400,30 @@ def test_empty_tables(spark):
     assert saved(quality_rules.judged(none), "none").count() == quality_rules.ablation(quality_rules.ledger(none), "base-1").count() == 0
     chats = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert chat_format.format_conversations(chats).count() == 0
+
+
+def test_toxicity_learns_from_texts_beyond_the_start(spark):
+    """Made-up texts: each marked word is too rare for a start on a few texts."""
+    marks = [f"vile{chr(97 + i)}{chr(97 + j)}" for i in range(4) for j in range(5)]
+    texts = [prose(i, 30) + (f" {marks[i // 2 % 20]} " * 2 if i % 2 else "") for i in range(1200)]
+    frame = docs(spark, texts).withColumn("lang", F.lit("aa"))
+    labels = frame.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("y"))
+    model = toxicity.train(frame, labels.filter("doc_id % 5 != 1"), "y", per_class=40)
+    unseen = toxicity.score_toxicity(frame.filter("doc_id % 5 = 1"), model).collect()
+    assert sum(r.predicted == r.doc_id % 2 for r in unseen) >= 0.95 * len(unseen)
+
+
+def test_languages_are_learned_from_all_texts(spark):
+    """The sums over all texts give the model that a fit on all of them gives."""
+    pools = {"xa": "abcdeft", "xb": "klmnoet"}
+    rows = [(i, prose(i, 40, pools[lang]), lang) for i, lang in enumerate(list(pools) * 60)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(5)
+    model = language_id.train(frame, per_language=10)
+    with np.errstate(over="ignore"):
+        seen = language_id.presence(next(ta.slices(pa.array([text for _, text, _ in rows]))))
+    features = seen @ model.landmarks
+    wanted = np.array([[lang == name for name in model.languages] for *_, lang in rows], float)
+    fitted = np.linalg.norm(features @ model.weights - wanted)
+    assert model.landmarks.shape[1] == 20
+    # No other weights are nearer, but for the ridge term.
+    assert fitted <= np.linalg.norm(features @ np.linalg.lstsq(features, wanted, rcond=None)[0] - wanted) * 1.05 + 0.05
