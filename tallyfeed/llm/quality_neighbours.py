@@ -3,26 +3,30 @@
 A text is a vector of hashed term weights: byte trigrams, which carry style (case,
 punctuation, markup) as well as words, and a term for every word that repeats the two
 before it.  Truncated singular value decomposition of a labelled sample gives a
-latent-semantic space of a few dozen dimensions.  The labelled vectors are broadcast; every
-document is compared with all of them by blocked matrix products, and the labels of the
-nearest vote, weighted by cosine similarity.
+latent-semantic space of a few dozen dimensions.  The vectors of the sample are broadcast.  Each
+stands for all labelled texts that are nearest to it, and has the share of their labels.  Every
+document is compared with all vectors by blocked matrix products, and the nearest vote, weighted
+by cosine similarity.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfeed.llm import text_arrays as ta
-from tallyfeed.llm.work import balanced_sample, column_matrix, matrix_column, per_text, sampled_texts
+from tallyfeed.llm.work import balanced_sample, column_matrix, matrix_column, per_text, sampled_texts, total
+from tallyfeed.operators.joins import broadcast_if_bounded
 
 #: Trigrams are hashed to all places but the last, which counts repeated words.
 PLACES = 1 << 12
 DIMENSIONS = 48
-#: Labelled texts of each class that are kept, and how many of them vote.
+#: Labelled texts of each class whose vectors are kept, and how many of them vote.
 PER_CLASS, VOTERS = 1500, 15
 #: Similarities are raised to this power, so that near texts outweigh far ones.
 SHARPNESS = 4
@@ -30,7 +34,7 @@ SHARPNESS = 4
 
 @dataclass
 class NeighbourModel:
-    """Labelled vectors of unit length, their labels and how to get there from term weights.
+    """Vectors of unit length, the share of label 1 of each and how to get there from term weights.
 
     ``prior`` is the share of label 1 among all labelled texts.
     """
@@ -80,20 +84,52 @@ def fit(terms: np.ndarray, labels: np.ndarray, prior: float) -> NeighbourModel:
 def train(documents: DataFrame, labels: DataFrame, label: str, per_class: int = PER_CLASS) -> NeighbourModel:
     """Fit a model on texts whose ``label`` (0 or 1) is known by ``doc_id``.
 
-    A bounded, balanced sample is read; other documents are not.
+    Vectors come from a bounded, balanced sample, and their labels from all these texts.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).filter("label IN (0, 1)")
     prior = known.agg(F.avg("label")).first()[0]
     vectors = per_text(lambda texts: [matrix_column(term_vectors(texts))], "terms array<float>")
     rows = sampled_texts(documents, balanced_sample(known, "label", per_class)).select(
         "doc_id", "label", vectors("text")["terms"].alias("terms")).toArrow().sort_by("doc_id")
-    return fit(column_matrix(rows["terms"], PLACES), np.array(rows["label"].to_pylist(), np.float32),
-               0.5 if prior is None else prior)
+    model = fit(column_matrix(rows["terms"], PLACES), np.array(rows["label"].to_pylist(), np.float32),
+                0.5 if prior is None else prior)
+    known = broadcast_if_bounded(known.dropna().dropDuplicates(["doc_id"]))
+    labelled = documents.select("doc_id", "text").dropna().join(known, "doc_id")
+    counts = {r.label: r.n for r in labelled.groupBy("label").agg(F.count_distinct("doc_id").alias("n")).collect()}
+    if sum(counts.values()) <= rows.num_rows:
+        return model
+    return replace(model, labels=_shares(model, labelled.select("text", "label")))
+
+
+def _shares(model: NeighbourModel, labelled: DataFrame) -> np.ndarray:
+    """The share of label 1 among the texts nearest to each vector, each class counting the same."""
+    shared, size = labelled.sparkSession.sparkContext.broadcast(model), len(model.vectors)
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        found = np.zeros(2 * size)
+        with np.errstate(over="ignore"):
+            for batch in batches:
+                for texts in ta.slices(batch["text"]):
+                    labels = batch["label"].slice(texts.first, len(texts)).to_numpy()
+                    near = similarities(term_vectors(texts), shared.value).argmax(axis=1)
+                    found += np.bincount(labels * size + near, minlength=2 * size)
+        return found
+
+    by_class = total(labelled, nearest).reshape(2, size)
+    by_class /= np.maximum(by_class.sum(axis=1, keepdims=True), 1)
+    every = by_class.sum(axis=0)
+    # A vector that is nearest to no text, such as a later copy of another, keeps its own label.
+    return np.where(every > 0, by_class[1] / np.where(every > 0, every, 1), model.labels).astype(np.float32)
+
+
+def similarities(terms: np.ndarray, model: NeighbourModel) -> np.ndarray:
+    """Cosine similarities of rows of term weights to all vectors of the model."""
+    return _unit((terms * model.term_weights) @ model.axes) @ model.vectors.T
 
 
 def vote(terms: np.ndarray, model: NeighbourModel) -> np.ndarray:
     """Scores from 0 to 1 for rows of term weights."""
-    near = np.maximum(_unit((terms * model.term_weights) @ model.axes) @ model.vectors.T, 0)
+    near = np.maximum(similarities(terms, model), 0)
     voters = min(VOTERS, near.shape[1])
     if not voters:
         return np.full(len(terms), model.prior)

@@ -427,3 +427,14 @@ def test_languages_are_learned_from_all_texts(spark):
     assert model.landmarks.shape[1] == 20
     # No other weights are nearer, but for the ridge term.
     assert fitted <= np.linalg.norm(features @ np.linalg.lstsq(features, wanted, rcond=None)[0] - wanted) * 1.05 + 0.05
+
+
+def test_quality_votes_count_all_labelled_texts(spark):
+    """A tenth of the labels is wrong; each vector has the share of all labels near it."""
+    frame = docs(spark, [prose(i, 60) if i % 2 else prose(i, 60).upper() for i in range(300)])
+    wrong = F.col("doc_id") % 10 == 1
+    labels = frame.select("doc_id", F.when(wrong, 0).otherwise(F.col("doc_id") % 2).cast("int").alias("y"))
+    model = quality_neighbours.train(frame, labels, "y", per_class=20)
+    assert len(model.labels) == 40 and ((model.labels > 0) & (model.labels < 1)).any()
+    rows = quality_neighbours.score_quality(frame, model).collect()
+    assert sum(r.predicted == r.doc_id % 2 for r in rows) >= 0.95 * len(rows)
