@@ -13,11 +13,16 @@
 
 from __future__ import annotations
 
+import os
+import re
+import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -228,6 +233,8 @@ def read_merged(spark: SparkSession, path: str, merge: Callable[[DataFrame], Dat
 
 # Part files roll once adding a line would take them past this many bytes.
 PART_BYTES = 1024
+# Tasks for each core that read the parts back, at most.
+READERS_PER_CORE = 16
 
 
 def _blocks(part_bytes: int, route: str | None) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -256,6 +263,46 @@ def _blocks(part_bytes: int, route: str | None) -> Callable[[Iterator[pd.DataFra
     return run
 
 
+def _part_files(writing: str, part_bytes: int, route: str | None) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Write each block to a part file below ``writing`` and return the folder that the task filled."""
+    blocks = _blocks(part_bytes, route)
+
+    def route_folder(value: str | None) -> str:
+        # Named as Spark names partition folders.
+        escaped = re.sub(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda found: f"%{ord(found[0]):02X}", value or "")
+        return f"{route}={escaped or '__HIVE_DEFAULT_PARTITION__'}"
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        task, n = TaskContext.get(), 0
+        # Every attempt has its own folder, so what a failed one leaves is never taken.
+        own = f"{writing}/{task.taskAttemptId()}"
+        for frame in blocks(frames):
+            for value, text in zip(frame[route] if route else [None] * len(frame), frame["value"]):
+                place = f"{own}/{route_folder(value)}" if route else own
+                os.makedirs(place, exist_ok=True)
+                with open(f"{place}/part-{task.partitionId():05d}-{n:06d}.txt", "wb") as part:
+                    part.write(text.encode("utf-8") + b"\n")
+                n += 1
+        if n:
+            yield pd.DataFrame({"folder": [own]})
+
+    return run
+
+
+def _moved_to(target: str) -> Callable[[str], None]:
+    """Move all part files of a folder to the same places below ``target``."""
+    def run(source: str) -> None:
+        for place, _, names in os.walk(source):
+            into = os.path.normpath(os.path.join(target, os.path.relpath(place, source)))
+            os.makedirs(into, exist_ok=True)
+            for name in names:
+                # Another attempt of this task may have moved it.
+                with suppress(FileNotFoundError):
+                    os.replace(f"{place}/{name}", f"{into}/{name}")
+
+    return run
+
+
 def write_rolled_text(batch: DataFrame, folder: str, batch_id: int, line: Column,
                       order: str | None = None, route: str | None = None,
                       part_bytes: int = PART_BYTES) -> None:
@@ -271,12 +318,30 @@ def write_rolled_text(batch: DataFrame, folder: str, batch_id: int, line: Column
     staged = batch.select(*columns, *([F.col(order).alias("_order")] if order else []))
     if order:
         staged = staged.sortWithinPartitions("_order").drop("_order")
-    blocks = staged.mapInPandas(_blocks(part_bytes, route), staged.schema)
-    # A block is one record of Spark's text writer, which starts a new file after each.
-    writer = blocks.write.mode("overwrite").option("maxRecordsPerFile", 1).option("lineSep", "\n")
-    if route:
-        writer = writer.partitionBy(route)
-    writer.text(f"{folder.rstrip('/')}/batch_id={batch_id}")
+    target = f"{folder.rstrip('/')}/batch_id={batch_id}"
+    files, path = located(batch.sparkSession, target)
+    if files.getUri().getScheme() != "file":
+        # A block is one record of Spark's text writer, which starts a new file after each.
+        blocks = staged.mapInPandas(_blocks(part_bytes, route), staged.schema)
+        _text_writer(blocks, route).option("maxRecordsPerFile", 1).text(target)
+        return
+    # On a mounted folder, Hadoop starts processes to set the permissions of each file, which takes far
+    # longer than to write a small part.  So tasks write the parts, and Spark's writer only clears the batch's folder.
+    local = files.makeQualified(path).toUri().getPath()
+    writing = f"{os.path.dirname(local)}/_writing-{uuid.uuid4().hex}"
+    os.makedirs(writing)
+    try:
+        written = [r.folder for r in staged.mapInPandas(_part_files(writing, part_bytes, route), "folder string").collect()]
+        _text_writer(staged.sparkSession.createDataFrame([], staged.schema), route).text(target)
+        if written:
+            batch.sparkSession.sparkContext.parallelize(written, len(written)).foreach(_moved_to(local))
+    finally:
+        remove_folders([located(batch.sparkSession, f"file:{writing}")])
+
+
+def _text_writer(rows: DataFrame, route: str | None) -> DataFrameWriter:
+    writer = rows.write.mode("overwrite").option("lineSep", "\n")
+    return writer.partitionBy(route) if route else writer
 
 
 def start_rolling_text_sink(df: DataFrame, folder: str, checkpoint: str, line: Column,
@@ -292,4 +357,6 @@ def start_rolling_text_sink(df: DataFrame, folder: str, checkpoint: str, line: C
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the text part files under ``folder`` (route folders become columns)."""
-    return spark.read.option("lineSep", "\n").text(folder).drop("batch_id")
+    lines = spark.read.option("lineSep", "\n").text(folder).drop("batch_id")
+    # Spark plans a task for some 30 parts, however small they are.
+    return lines.coalesce(READERS_PER_CORE * spark.sparkContext.defaultParallelism)
