@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfeed.llm import text_arrays as ta
-from tallyfeed.llm.work import balanced_sample, column_matrix, matrix_column, per_text, sampled_texts, total
+from tallyfeed.llm.work import balanced_sample, collected_matrix, matrix_columns, per_text, sampled_texts, total
 
 LONGEST = 4
 #: N-grams are hashed to so many places.
@@ -136,16 +136,16 @@ def train(documents: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageMod
     Landmarks come from a bounded, balanced sample.
     """
     sample = balanced_sample(documents.select("doc_id", "lang"), "lang", per_language)
-    vectors = per_text(lambda texts: [matrix_column(presence(texts))], "seen array<float>")
-    rows = sampled_texts(documents, sample).select(
-        "doc_id", "lang", vectors("text")["seen"].alias("seen")).toArrow().sort_by("doc_id")
-    seen, languages = column_matrix(rows["seen"], PLACES), rows["lang"].to_pylist()
+    vectors = per_text(lambda texts: matrix_columns(presence(texts)), "places array<int>, shares array<float>")
+    seen, languages = collected_matrix(sampled_texts(documents, sample).select(
+        "doc_id", F.col("lang").alias("label"), vectors("text").alias("v")).select("doc_id", "label", "v.*"), PLACES)
     known = documents.select("doc_id", "text", "lang").dropna()
     counts = {r.lang: r.n for r in known.groupBy("lang").agg(F.count_distinct("doc_id").alias("n")).collect()}
     if sum(counts.values()) <= len(seen):
         return fit(seen, languages)
     names = sorted(counts)
     landmarks, to_features = _space(seen)
+    del seen
     sizes = np.array([counts[name] for name in names], np.float64)
     shared = documents.sparkSession.sparkContext.broadcast((landmarks, to_features))
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfeed.llm import text_arrays as ta
-from tallyfeed.llm.work import balanced_sample, column_matrix, matrix_column, per_text, sampled_texts, total
+from tallyfeed.llm.work import balanced_sample, collected_matrix, matrix_columns, per_text, sampled_texts, total
 from tallyfeed.operators.joins import broadcast_if_bounded
 
 #: Trigrams are hashed to all places but the last, which counts repeated words.
@@ -69,11 +69,11 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 
 def fit(terms: np.ndarray, labels: np.ndarray, prior: float) -> NeighbourModel:
-    """Fit the latent space on term vectors and keep their places in it."""
+    """Fit the latent space on term vectors and keep their places in it.  Overwrites ``terms``."""
     # Terms that all texts share say little.
     share = (terms > 0).mean(axis=0) if len(terms) else np.zeros(PLACES)
     term_weights = (np.log((1 + len(terms)) / (1 + share * len(terms))) + 0.3).astype(np.float32)
-    weighted = terms * term_weights
+    weighted = np.multiply(terms, term_weights, out=terms)
     # Subspace iteration finds the space of the leading singular vectors.
     axes = np.random.default_rng(7).standard_normal((PLACES, DIMENSIONS), np.float32)
     for _ in range(8):
@@ -88,15 +88,15 @@ def train(documents: DataFrame, labels: DataFrame, label: str, per_class: int =
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).filter("label IN (0, 1)")
     prior = known.agg(F.avg("label")).first()[0]
-    vectors = per_text(lambda texts: [matrix_column(term_vectors(texts))], "terms array<float>")
-    rows = sampled_texts(documents, balanced_sample(known, "label", per_class)).select(
-        "doc_id", "label", vectors("text")["terms"].alias("terms")).toArrow().sort_by("doc_id")
-    model = fit(column_matrix(rows["terms"], PLACES), np.array(rows["label"].to_pylist(), np.float32),
-                0.5 if prior is None else prior)
+    vectors = per_text(lambda texts: matrix_columns(term_vectors(texts)), "places array<int>, shares array<float>")
+    sample = sampled_texts(documents, balanced_sample(known, "label", per_class))
+    terms, sampled = collected_matrix(sample.select("doc_id", "label", vectors("text").alias("v")).select("doc_id", "label", "v.*"), PLACES)
+    model = fit(terms, np.array(sampled, np.float32), 0.5 if prior is None else prior)
+    del terms
     known = broadcast_if_bounded(known.dropna().dropDuplicates(["doc_id"]))
     labelled = documents.select("doc_id", "text").dropna().join(known, "doc_id")
     counts = {r.label: r.n for r in labelled.groupBy("label").agg(F.count_distinct("doc_id").alias("n")).collect()}
-    if sum(counts.values()) <= rows.num_rows:
+    if sum(counts.values()) <= len(sampled):
         return model
     return replace(model, labels=_shares(model, labelled.select("text", "label")))
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,15 +53,32 @@ def list_array(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values))
 
 
-def matrix_column(rows: np.ndarray) -> pa.ListArray:
-    """The rows of a matrix as a list column."""
-    return list_array(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])
+def matrix_columns(rows: np.ndarray) -> list[pa.ListArray]:
+    """The rows of a matrix as two list columns: the places that are not zero, and their values."""
+    owner, place = np.nonzero(rows)
+    bounds = np.searchsorted(owner, np.arange(len(rows) + 1))
+    return [list_array(place.astype(np.int32), bounds), list_array(rows[owner, place], bounds)]
 
 
-def column_matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    """A list column of equal lengths as a float matrix."""
-    flat = [chunk.flatten().to_numpy(zero_copy_only=False) for chunk in column.chunks]
-    return np.concatenate([np.zeros(0), *flat]).astype(np.float32).reshape(-1, width)
+def collected_matrix(rows: DataFrame, width: int) -> tuple[np.ndarray, list]:
+    """A matrix from the ``places`` and ``shares`` of a bounded table, in the order of ``doc_id``, and the ``label`` of each row.
+
+    Zeros are neither sent nor held twice, so that the driver needs little more than the matrix.
+    """
+    table = rows.select("doc_id", "label", "places", "shares").toArrow()
+    order = pc.sort_indices(table["doc_id"])
+    labels = table["label"].take(order).to_pylist()
+    row = np.empty(len(order), np.int64)
+    row[order.to_numpy()] = np.arange(len(order))
+    matrix, first = np.zeros((len(order), width), np.float32), 0
+    for batch in table.to_batches():
+        own = np.repeat(row[first:first + len(batch)], pc.list_value_length(batch["places"]).to_numpy(zero_copy_only=False))
+        matrix[own, batch["places"].flatten().to_numpy()] = batch["shares"].flatten().to_numpy()
+        first += len(batch)
+    # Give back what the sent rows took.
+    table = batch = None
+    pa.default_memory_pool().release_unused()
+    return matrix, labels
 
 
 def per_text(function: Callable[[ta.Texts], list], schema: str) -> Callable:
@@ -104,8 +122,10 @@ def total(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], np.nda
         return found
 
     parts = rows.mapInArrow(lambda batches: part(function(batches)), "part binary")
-    sums = parts.repartition(ADDING_TASKS).mapInArrow(lambda batches: part(added(batches)), "part binary")
-    return added(iter(sums.toArrow().to_batches()))
+    # The driver gets a single array.
+    for tasks in (ADDING_TASKS, 1):
+        parts = parts.repartition(tasks).mapInArrow(lambda batches: part(added(batches)), "part binary")
+    return added(iter(parts.toArrow().to_batches()))
 
 
 def balanced_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -438,3 +439,16 @@ def test_quality_votes_count_all_labelled_texts(spark):
     assert len(model.labels) == 40 and ((model.labels > 0) & (model.labels < 1)).any()
     rows = quality_neighbours.score_quality(frame, model).collect()
     assert sum(r.predicted == r.doc_id % 2 for r in rows) >= 0.95 * len(rows)
+
+
+def test_quality_training_holds_its_sample_once(spark):
+    # Made-up texts; each is labelled by its punctuation.
+    rows = [(i, f"text {i} of {i * 7919 % 1000} words" + "!?"[i % 2] * 9, i % 2) for i in range(800)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    tracemalloc.start()
+    try:
+        quality_neighbours.train(table.select("doc_id", "text"), table.select("doc_id", "quality"), "quality")
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * len(rows) * quality_neighbours.PLACES * 4
