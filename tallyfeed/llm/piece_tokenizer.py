@@ -27,6 +27,8 @@ from tallyfeed.llm.work import list_array, per_text
 
 #: Threads that encode a batch, beside each other in every task.
 THREADS = 2
+#: Strings given to the libraries at once.  What they return takes many times the memory of the ids.
+STRINGS_AT_ONCE = 2048
 #: A task forgets all words beyond so many.
 REMEMBERED_WORDS = 1_000_000
 _MARKER = "▁"
@@ -104,8 +106,9 @@ class PieceTokenizer:
         self.same = np.zeros(0, bool)
 
     def _encode_strings(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        return np.array(list(chain.from_iterable(found)), np.int32), np.cumsum([0, *map(len, found)])
+        parts = [_flat([x.ids for x in self.tokenizer.encode_batch_fast(strings[i:i + STRINGS_AT_ONCE], add_special_tokens=False)])
+                 for i in range(0, len(strings), STRINGS_AT_ONCE)]
+        return _joined(parts)
 
     def _original_words(self, strings: list[str]) -> list[list[int]]:
         """The original library's ids of words with their leading spaces."""
@@ -124,14 +127,16 @@ class PieceTokenizer:
         place = np.searchsorted(self.known, hashes)
         new = np.append(self.known, np.uint64(0))[place] != hashes
         new |= place == len(self.known)
-        starts, ends = words.starts[sample[new]].tolist(), words.ends[sample[new]].tolist()
-        strings = [data[a:b].tobytes().decode() for a, b in zip(starts, ends)]
-        ids, bounds = self._encode_strings(strings)
-        own, wanted = np.split(ids, bounds[1:-1]) if strings else [], self._original_words(strings)
-        same = np.array([mine.tolist() == original for mine, original in zip(own, wanted)], bool)
-        if not same.all():
-            ids, bounds = np.array(list(chain.from_iterable(wanted)), np.int32), np.cumsum([0, *map(len, wanted)])
-        self.same = np.concatenate([self.same, same])
+        starts, ends = words.starts[sample[new]], words.ends[sample[new]]
+        parts, same = [], [self.same]
+        for i in range(0, len(starts), STRINGS_AT_ONCE):
+            some = slice(i, i + STRINGS_AT_ONCE)
+            strings = [data[a:b].tobytes().decode() for a, b in zip(starts[some].tolist(), ends[some].tolist())]
+            (ids, bounds), wanted = self._encode_strings(strings), self._original_words(strings)
+            same.append(np.array([mine.tolist() == original for mine, original in zip(np.split(ids, bounds[1:-1]), wanted)], bool))
+            parts.append((ids, bounds) if same[-1].all() else _flat(wanted))
+        ids, bounds = _joined(parts)
+        self.same = np.concatenate(same)
         numbers = len(self.ends) - 1 + np.arange(len(starts))
         self.ids, self.ends = np.concatenate([self.ids, ids]), np.concatenate([self.ends, self.ends[-1] + bounds[1:]])
         self.numbers = np.insert(self.numbers, place[new], numbers)
@@ -172,6 +177,17 @@ class PieceTokenizer:
         return data, ends
 
 
+def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all lists, one after the other, and the bounds of each."""
+    return np.array(list(chain.from_iterable(lists)), np.int32), np.cumsum([0, *map(len, lists)])
+
+
+def _joined(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and bounds of consecutive parts as one."""
+    sizes = [np.diff(bounds) for _, bounds in parts]
+    return np.concatenate([np.zeros(0, np.int32), *(ids for ids, _ in parts)]), np.cumsum(np.concatenate([[0], *sizes]).astype(np.int64))
+
+
 def _gather(values: np.ndarray, bounds: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The runs of ``values`` with the given numbers, one after the other, and their bounds."""
     lengths = np.diff(bounds)[which]

@@ -85,18 +85,22 @@ def per_text(function: Callable[[ta.Texts], list], schema: str) -> Callable:
     """A column function from a text column to a struct with the fields of ``schema``.
 
     ``function`` gets slices of bounded size and returns one array of values for each
-    field.  Only the texts go to Python; other columns of the table stay where they are.
+    field.  The values of a slice go back to Spark before the next slice is read, so that a task
+    never holds those of a whole Arrow batch.  Only the texts go to Python; other columns of the
+    table stay where they are.
     """
     fields = [part.split()[0] for part in schema.split(", ")]
 
-    @F.arrow_udf(schema)
-    def run(column: pa.Array) -> pa.Array:
+    def values(texts: ta.Texts) -> pa.Array:
         with np.errstate(over="ignore"):
-            parts = [[x if isinstance(x, pa.Array) else pa.array(x) for x in function(texts)]
-                     for texts in ta.slices(column)]
-        columns = [pa.concat_arrays(values) for values in zip(*parts)]
+            columns = [x if isinstance(x, pa.Array) else pa.array(x) for x in function(texts)]
         return pa.StructArray.from_arrays(columns, fields)
 
+    @F.arrow_udf(schema)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in batches:
+            yield from map(values, ta.slices(column))
+
     return run
 
 

@@ -18,7 +18,7 @@ import corpus_pipeline
 from tallyfeed.llm import (chat_format, contamination, language_id, licenses, near_duplicates, piece_tokenizer,
                            quality_neighbours, quality_rules, toxicity, url_rules)
 from tallyfeed.llm import text_arrays as ta
-from tallyfeed.llm.work import saved
+from tallyfeed.llm.work import per_text, saved
 
 SCHEMA = "doc_id long, text string, score double, kept string, node int"
 ODD = [None, "", " \n\t ", "one", "é", "a b c d", "\x00\x01", "日本語 テキスト", "x" * 5000, "word " * 3000]
@@ -452,3 +452,30 @@ def test_quality_training_holds_its_sample_once(spark):
     finally:
         tracemalloc.stop()
     assert peak < 2 * len(rows) * quality_neighbours.PLACES * 4
+
+
+def test_values_go_back_slice_by_slice(spark):
+    read = []
+
+    def lengths(texts):
+        read.append(len(texts))
+        return [np.diff(texts.bounds)]
+
+    texts = ["x" * (ta.SLICE_BYTES - i) for i in range(5)] + [None, ""]
+    values = per_text(lengths, "n bigint").func(iter([pa.array(texts), pa.array([], pa.string()), pa.array(["ab"])]))
+    first = next(values)
+    # The rest of the batch waits until the first values are taken.
+    assert read == [1] and first.to_pylist() == [{"n": ta.SLICE_BYTES}]
+    assert [row["n"] for part in values for row in part.to_pylist()] == [len(text or "") for text in texts[1:]] + [2]
+
+
+def test_the_libraries_get_few_strings_at_once(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        tokenizer = piece_tokenizer.PieceTokenizer(file.read())
+    most, original = [], tokenizer._original_words
+    monkeypatch.setattr(tokenizer, "_original_words", lambda strings: most.append(len(strings)) or original(strings))
+    texts = [" ".join(f"w{i}" for i in range(start, start + 3000)) for start in (0, 2000, 4000)]
+    with np.errstate(over="ignore"):
+        ids, bounds, same = tokenizer.encode(next(ta.slices(pa.array(texts))))
+    assert sum(most) == 7000 and max(most) <= piece_tokenizer.STRINGS_AT_ONCE
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == tokenizer.original.encode(texts) and same.all()
