socket_token_pairs: split each line once for both tokens

Symptom: The feed-reading job spent most of its time splitting lines, not reading or writing them.
Evidence: The plan held the whole split in both output columns, and each split searched the line twice for trailing blanks; over 1,836,018 lines the job's two stages took 16 s of task time, against 3 s to write the same rows plainly.
Fix: The pieces are a column of their own that both tokens read, and only lines that end with the delimiter are searched for trailing ones.
Effect: at 1 GB of input CPU 488 -> 225 s, shuffle 1.22 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 3.26 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2158 -> 972 s, shuffle 7.31 -> 7.31 GB, spill 0.00 -> 0.00 GB, read 20.05 -> 20.05 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 473 -> 296 s, shuffle 1.22 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 3.26 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -33,6 +33,8 @@ def jvm_split(value: Column, delimiter: str = ",") -> Column:
     return (
         F.when(value.isNull(), F.lit(None))
         .when(value == "", F.array(F.lit("")))
+        # Most lines have nothing to strip, and need no search for it.
+        .when(~value.endswith(delimiter), F.split(value, pattern, -1))
         .when(stripped == "", F.array().cast("array<string>"))
         .otherwise(F.split(stripped, pattern, -1))
     )

@@ -67,9 +67,13 @@ SELECT line_no, {_trailing_empty_trimmed("string_split(value, ',')")} AS fields
 
 
 def first_two_tokens(lines: DataFrame, key: str = "line_no") -> DataFrame:
-    """First two single-space pieces of each line, both null when fewer than two."""
-    first, second = first_two(jvm_split(F.col("value"), " "))
-    return lines.select(key, first.alias("first"), second.alias("second"))
+    """First two single-space pieces of each line, both null when fewer than two.
+
+    The pieces are a column of their own, so that a line is split once for both.
+    """
+    first, second = first_two(F.col("_pieces"))
+    return lines.select(key, jvm_split(F.col("value"), " ").alias("_pieces")).select(
+        key, first.alias("first"), second.alias("second"))
 
 
 # First two space-separated pieces of each line.

@@ -33,6 +33,12 @@ def test_first_two_tokens_edge_cases(spark):
                    8: (None, None)}
 
 
+def test_first_two_tokens_of_null_blank_and_repeated_lines(spark):
+    df = spark.createDataFrame([(1, None), (2, "  "), (3, "a b  "), (3, "a b  "), (None, "c d")], TEXT_LINES)
+    got = [tuple(r) for r in lines.first_two_tokens(df).collect()]
+    assert got == [(1, None, None), (2, None, None), (3, "a", "b"), (3, "a", "b"), (None, "c", "d")]
+
+
 def test_tick_parsing_and_rejects_partition_the_feed(spark):
     # Made-up feed lines covering the malformed shapes.
     values = ["u1 alpha 5 1000 1", "u2 beta -3 2000 2 ", "u3 gamma 7 3000", "u4 delta x 1 4",

@@ -53,6 +53,11 @@ def test_scans_prune_columns_and_push_filters(spark, data_dir):
     assert "IsNotNull(qty)" in plan
 
 
+def test_lines_are_split_once_for_both_tokens(spark, data_dir):
+    plan = _plan(batch.first_two_tokens(spark, os.path.join(data_dir, "sf0.01")))
+    assert plan.count("ELSE split(") == 1, plan
+
+
 def test_unpartitioned_windows_are_detected():
     plan = ("Window [max(x#1) windowspecdefinition(_scan_chunk#2L ASC NULLS FIRST, frame) AS m#3], "
             "[_scan_chunk#2L ASC NULLS FIRST]\n"
