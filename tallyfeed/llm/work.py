@@ -104,32 +104,39 @@ def per_text(function: Callable[[ta.Texts], list], schema: str) -> Callable:
     return run
 
 
-#: Tasks that add up the parts of a total.
-ADDING_TASKS = 4
+#: Neighbouring values of an array that make up a row while arrays are added up.
+ROW_VALUES = 8
 
 
 def total(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], np.ndarray | None]) -> np.ndarray | None:
     """The sum of the float64 arrays that ``function`` returns for each partition, or None without rows.
 
-    The arrays have one length, whatever the number of rows, and are added up by a few tasks.
+    The arrays have one length, whatever the number of rows.  They are sent as short rows and added up place by
+    place, so that the work spreads over all tasks and none holds many arrays.  Rows of zeros are not sent.
     """
-    def part(values: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-        if values is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([values.tobytes()], pa.binary())], ["part"])
-
-    def added(batches: Iterator[pa.RecordBatch]) -> np.ndarray | None:
-        found = None
-        for batch in batches:
-            for value in batch["part"]:
-                values = np.frombuffer(value.as_buffer(), np.float64)
-                found = values.copy() if found is None else np.add(found, values, out=found)
-        return found
-
-    parts = rows.mapInArrow(lambda batches: part(function(batches)), "part binary")
-    # The driver gets a single array.
-    for tasks in (ADDING_TASKS, 1):
-        parts = parts.repartition(tasks).mapInArrow(lambda batches: part(added(batches)), "part binary")
-    return added(iter(parts.toArrow().to_batches()))
+    names = [f"v{i}" for i in range(ROW_VALUES)]
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = function(batches)
+        if found is not None:
+            values = np.zeros((-(-found.size // ROW_VALUES), ROW_VALUES))
+            values.ravel()[:found.size] = found.ravel()
+            sent = values.any(axis=1)
+            # The end of the last row tells how long the array is.
+            sent[-1] = True
+            ends = np.minimum((np.flatnonzero(sent) + 1) * ROW_VALUES, found.size)
+            yield pa.RecordBatch.from_arrays([pa.array(ends), *map(pa.array, values[sent].T)], ["upto", *names])
+
+    parted = rows.mapInArrow(parts, ", ".join(["upto bigint", *(f"{name} double" for name in names)]))
+    # A partition has each place once, so nothing can be added up before the shuffle.
+    added = parted.repartition("upto").groupBy("upto").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
+    if not len(added):
+        return None
+    ends = added["upto"].to_numpy()
+    sums = np.zeros((-(-ends.max() // ROW_VALUES), ROW_VALUES))
+    for i, name in enumerate(names):
+        sums[(ends - 1) // ROW_VALUES, i] = added[name].to_numpy()
+    return sums.ravel()[:ends.max()]
 
 
 def balanced_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:

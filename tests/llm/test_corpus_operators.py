@@ -18,7 +18,7 @@ import corpus_pipeline
 from tallyfeed.llm import (chat_format, contamination, language_id, licenses, near_duplicates, piece_tokenizer,
                            quality_neighbours, quality_rules, toxicity, url_rules)
 from tallyfeed.llm import text_arrays as ta
-from tallyfeed.llm.work import per_text, saved
+from tallyfeed.llm.work import per_text, saved, total
 
 SCHEMA = "doc_id long, text string, score double, kept string, node int"
 ODD = [None, "", " \n\t ", "one", "é", "a b c d", "\x00\x01", "日本語 テキスト", "x" * 5000, "word " * 3000]
@@ -479,3 +479,23 @@ def test_the_libraries_get_few_strings_at_once(monkeypatch):
         ids, bounds, same = tokenizer.encode(next(ta.slices(pa.array(texts))))
     assert sum(most) == 7000 and max(most) <= piece_tokenizer.STRINGS_AT_ONCE
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == tokenizer.original.encode(texts) and same.all()
+
+
+def test_arrays_are_added_up_place_by_place(spark, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+    collected = frame.toArrow
+    monkeypatch.setattr(frame, "toArrow", lambda df: plans.append(df._jdf.queryExecution().toString()) or collected(df))
+    rows = spark.range(100).repartition(7, "id")
+
+    def counted(batches, size=1003):
+        found = np.zeros(size)
+        for batch in batches:
+            found[10 * batch["id"].to_numpy()] += 0.5
+        return found
+
+    sums = total(rows, counted)
+    assert len(sums) == 1003 and np.flatnonzero(sums).tolist() == [*range(0, 1000, 10)] and sums.sum() == 50
+    # However many arrays there are, no task gets all of them.
+    assert not re.search(r"RoundRobinPartitioning|SinglePartition", plans[0])
+    assert total(rows, lambda batches: np.zeros(3)).tolist() == [0, 0, 0]
+    assert total(rows, lambda batches: None) is None
